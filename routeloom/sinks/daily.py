@@ -1,0 +1,104 @@
+"""Growing Parquet tables, partitioned by day, that loads can update and safely repeat.
+
+A load lists, reads and rewrites only the partitions that it touches, so its cost follows the size
+of the load and not the age of the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from routeloom.sinks import tables
+from routeloom.workspace import child_names, is_flag_raised, set_flag
+
+# The values of a partition's leading columns, as they appear in folder names.
+Partition = tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """A table whose first partition column is a date called ``day``. It has a single writer."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str] = ("day",)
+    order_by: Sequence[str] = ()
+
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, **layout: Sequence[str]) -> DailyTable:
+        """The table at ``path`` that has the columns of ``rows``."""
+        return cls(rows.sparkSession, path, rows.schema, **layout)
+
+    def days(self) -> list[str]:
+        """The days that have a folder."""
+        names = child_names(self.spark, self.path)
+        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+
+    def read(self, partitions: Iterable[Partition] = ((),)) -> DataFrame:
+        """The rows of some partitions, or by default of all."""
+        folders = [
+            "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
+            for partition in partitions
+        ]
+        return tables.read_stored(self.spark, self.path, self.schema, folders)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose key their day doesn't hold yet."""
+        if self.days():
+            rows = rows.join(self.read(partitions_of(rows)), list(keys), "left_anti")
+        writer = tables.table_writer(rows, self.partition_by, self.order_by)
+        writer.mode("append").parquet(self.path)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert rows, replacing stored ones with the same key. A key never changes partition."""
+        self.rewrite(
+            partitions_of(rows, self.partition_by),
+            lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
+        )
+
+    def rewrite(
+        self, partitions: Sequence[Partition], update: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some partitions by ``update`` of the rows that they hold.
+
+        Swapping folders isn't atomic, and a failure halfway would lose stored rows. The new
+        content therefore goes to a journal first, from which :meth:`recover` can finish the job.
+        """
+        self.recover()
+        if not partitions:
+            return
+        stored = self.read(partitions)
+        update(stored).write.mode("overwrite").parquet(self._journal)
+        if self.days():
+            updated = self.spark.read.schema(self.schema).parquet(self._journal)
+            marked = tables.with_placeholders(updated, stored.select(*self.partition_by).distinct())
+            marked.where(tables.PLACEHOLDER).write.mode("append").parquet(self._journal)
+        set_flag(self.spark, self._pending_flag, True)
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a rewrite whose journal is complete, if there is one."""
+        if is_flag_raised(self.spark, self._pending_flag):
+            journal = self.spark.read.schema(tables.stored_schema(self.schema)).parquet(self._journal)
+            tables.replace_partitions(journal, self.path, self.partition_by, self.order_by)
+            set_flag(self.spark, self._pending_flag, False)
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.path}.journal/rows"
+
+    @property
+    def _pending_flag(self) -> str:
+        return f"{self.path}.journal/pending"
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str] = ("day",)) -> list[Partition]:
+    """The partitions that ``rows`` falls in: a list as long as the folders that it would fill."""
+    values = rows.select(*columns).distinct().select(*(F.col(c).cast("string") for c in columns))
+    return sorted(tuple(row) for row in values.collect())
