@@ -7,6 +7,8 @@ one agency's fleet at one instant, so it doesn't grow with the archive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,12 +56,14 @@ def render_feed(messages: DataFrame) -> DataFrame:
     ).drop("message")
 
 
-def encode_feed(entities: DataFrame, headers: DataFrame) -> DataFrame:
+def encode_feed(entities: DataFrame, headers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One binary ``payload`` per header, with its ``entity_count``, size and SHA-256.
 
     Entities are encoded where they lie, and only their bytes are shuffled and joined in id order.
+    If just some ``keys`` name a message, the other columns of ``headers`` are passed on.
     """
-    keys = headers.columns
+    keys = keys or headers.columns
+    passed_on = [F.max(name).alias(name) for name in headers.columns if name not in keys]
     as_message = message_struct(entity=F.array("entity"))
     bodies = entities.select(*keys, "entity_id", encode_feed_message(as_message).alias("piece"))
     heads = headers.withColumn("piece", encode_feed_message(message_struct(header=feed_header())))
@@ -67,7 +71,7 @@ def encode_feed(entities: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         bodies.unionByName(heads, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.count("entity_id").alias("entity_count"), payload.alias("payload"))
+        .agg(*passed_on, F.count("entity_id").alias("entity_count"), payload.alias("payload"))
         .withColumns(
             {
                 "payload_size": F.octet_length("payload").cast("bigint"),
