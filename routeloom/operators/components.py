@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.workspace import stage_and_count
+from routeloom.workspace import stage
 
 # How many links a task holds in memory at once.
 LINKS_PER_CHUNK = 1_000_000
@@ -29,18 +29,18 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_local_roots, _in_chunks(batches, links_per_chunk))
 
-    is_disputed = F.col("root") != F.col("component")
     levels = []
     while True:
         ordered = links.select("feed_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         roots = ordered.distinct().repartitionByRange("feed_id", "a", "b").mapInPandas(contract, schema)
         # A node has at most one row per chunk, so even a hub's window is small.
         lowest = F.min("root").over(Window.partitionBy("feed_id", "node"))
-        labelled, disputes = stage_and_count(roots.withColumn("component", lowest), is_disputed)
-        levels.append(labelled.select("feed_id", "node", "component").distinct())
-        if not disputes:
+        labelled = stage(roots.withColumn("component", lowest))
+        levels.append(labelled.drop("root").distinct())
+        disputed = labelled.where(F.col("root") != F.col("component"))
+        if disputed.isEmpty():
             break
-        links = labelled.where(is_disputed).select("feed_id", "root", "component").toDF("feed_id", "a", "b")
+        links = disputed.drop("node").toDF("feed_id", "a", "b")
 
     labels = levels.pop()
     for finer in reversed(levels):

@@ -18,7 +18,7 @@ from routeloom.operators.keys import distinct_keys
 from routeloom.operators.service import SERVICE
 from routeloom.operators.stops import STOP
 from routeloom.operators.timetable import TEMPLATE
-from routeloom.workspace import stage, stage_and_count
+from routeloom.workspace import stage
 
 _PROFILE = [*SERVICE, "profile_id"]
 
@@ -123,8 +123,7 @@ def _settle(labels: DataFrame, cost: str, extend: Callable[[DataFrame], DataFram
     while True:
         offers = extend(improved).select(*keys, cost)
         pooled = labels.withColumn("known", F.col(cost)).unionByName(offers, allowMissingColumns=True)
-        best = pooled.groupBy(*keys).agg(F.min(cost).alias(cost), F.min("known").alias("known"))
-        best, improvements = stage_and_count(best, is_improved)
+        best = stage(pooled.groupBy(*keys).agg(F.min(cost).alias(cost), F.min("known").alias("known")))
         labels, improved = best.drop("known"), best.where(is_improved).drop("known")
-        if not improvements:
+        if improved.isEmpty():
             return labels

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import ColumnOrName, as_column
-from routeloom.functions.geo import EARTH_RADIUS_M, point_distance
+from routeloom.functions.geo import EARTH_RADIUS_M, point, point_distance
 
 CELL = ["cell_x", "cell_y", "cell_z"]
 
@@ -24,6 +24,12 @@ def earth_centred(vertex: ColumnOrName) -> list[Column]:
     return [from_axis * F.cos(lon), from_axis * F.sin(lon), F.sin(lat) * EARTH_RADIUS_M]
 
 
+def centroid(vertex: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
+    """An aggregate: the mean of some nearby points, to seven decimals; right across the date line too."""
+    x, y, z = (F.sum(axis if weight is None else axis * as_column(weight)) for axis in earth_centred(vertex))
+    return point(F.round(F.degrees(F.atan2(y, x)), 7), F.round(F.degrees(F.atan2(z, F.hypot(x, y))), 7))
+
+
 def with_home_cell(rows: DataFrame, vertex: ColumnOrName, side_m: float) -> DataFrame:
     """Add the cell that holds each row's point."""
     return rows.withColumns(

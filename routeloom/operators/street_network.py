@@ -17,7 +17,7 @@ from routeloom.functions.geo import EARTH_RADIUS_M, line_segments, point, point_
 from routeloom.operators.components import connected_components, label_components
 from routeloom.operators.keys import dedup_keep_first, union_all
 from routeloom.operators.street_map import WAY, layer_ways, located_nodes
-from routeloom.workspace import stage, stage_and_count
+from routeloom.workspace import stage
 
 # A task searches one tile of the map at a time. Tiles overlap by a tenth of their width.
 TILE_DEG = 0.2
@@ -101,9 +101,9 @@ def shortest_paths(edges: DataFrame, searches: DataFrame, tile_deg: float = TILE
     at_target = point() == point("to_lon", "to_lat")
     found = []
     for passes in count(1):
-        labels, open_labels = stage_and_count(_advance(labels, tiled_edges, tile_deg), F.col("is_open"))
+        labels = stage(_advance(labels, tiled_edges, tile_deg))
         found.append(labels.where(at_target & ~F.col("is_running")).select("search_id", "path_m", "ways"))
-        if not open_labels:
+        if labels.where("is_open").isEmpty():
             return searches.join(union_all(found), "search_id", "left").drop("search_id")
         labels = labels.where("is_running").drop("is_running")
         if passes == _PASSES_BEFORE_CHECK:
