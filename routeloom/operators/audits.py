@@ -12,11 +12,11 @@ from routeloom.functions.geo import point_distance
 from routeloom.operators.edits import TRIP, pattern_hits, rules_of_kind
 from routeloom.operators.entities import destination_contains
 from routeloom.operators.keys import distinct_keys, first_rows, union_all
-from routeloom.operators.service import SERVICE, trip_spans
+from routeloom.operators.service import SERVICE, trip_spans, trips_having
 from routeloom.operators.shapes import RETURN_SUFFIX, SHAPE
 from routeloom.operators.stops import STOP, located_stops
 from routeloom.operators.street_map import RELATION
-from routeloom.operators.timetable import TEMPLATE, zero_first_offset, zeroed_offset_counts
+from routeloom.operators.timetable import CALL, TEMPLATE, Timetable, zero_first_offset, zeroed_offset_counts
 from routeloom.workspace import stage
 
 # Offsets are whole minutes, so a hop is never timed at less than one.
@@ -54,7 +54,7 @@ def implausible_hops(templates: DataFrame, stops: DataFrame, max_kmh: float = 10
     )
 
 
-def block_overlaps(calls: DataFrame, trips: DataFrame) -> DataFrame:
+def block_overlaps(timetable: Timetable, trips: DataFrame) -> DataFrame:
     """Pairs of trips that one vehicle would have to run at the same time.
 
     Two trips overlap when one starts while the other is under way. Each trip is therefore
@@ -63,9 +63,9 @@ def block_overlaps(calls: DataFrame, trips: DataFrame) -> DataFrame:
     block = [*SERVICE, "block_id"]
     start, end = F.col("start_sec"), F.col("end_sec")
     spans = stage(
-        trip_spans(calls)
+        trip_spans(timetable)
         .where(start < end)
-        .join(trips.where(all_present("service_id", "block_id")), TRIP)
+        .join(trips_having(trips, "service_id", "block_id"), TRIP)
         .select(*block, F.struct("start_sec", "trip_id", "end_sec").alias("span"))
     )
     earlier, later = F.col("earlier"), F.col("later")
@@ -88,17 +88,48 @@ def block_overlaps(calls: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def cancelled_trips(trips: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each cancelled trip with the first rule that hits it, and the number of rules that do."""
+    named = rules_of_kind(rules, "cancel", "trip_id").join(trips, TRIP, "left_semi")
+    return (
+        union_all([named, pattern_hits(trips, rules)])
+        .groupBy(*TRIP)
+        .agg(F.min("rule_id").alias("first_rule_id"), F.count("*").alias("rule_count"))
+    )
+
+
+def removed_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each call that a truncate or skip rule removes, with the first such rule."""
+    removing = original_rules(rules.where(F.col("kind").isin("truncate", "skip")))
+    return (
+        _calls_hit(removing, calls)
+        .groupBy(*CALL)
+        .agg(F.min("rule_id").alias("rule_id"), F.min_by("kind", "rule_id").alias("kind"))
+    )
+
+
+def changed_trips(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per trip whose calls differ between two timetables: how many calls stay, go and come."""
+    sides = [calls.select(*CALL, F.lit(calls is after).alias("is_after")) for calls in (before, after)]
+    old, new = F.col("old"), F.col("new")
+    return (
+        union_all(sides)
+        .repartition(*TRIP)
+        .groupBy(*CALL)
+        .agg(F.count_if(~F.col("is_after")).alias("old"), F.count_if("is_after").alias("new"))
+        .groupBy(*TRIP)
+        .agg(
+            F.sum(F.least(old, new)).alias("kept_calls"),
+            F.sum(old - F.least(old, new)).alias("removed_calls"),
+            F.sum(new - F.least(old, new)).alias("added_calls"),
+        )
+        .where(F.col("removed_calls") + F.col("added_calls") > 0)
+    )
+
+
 def call_rule_hits(rules: DataFrame, calls: DataFrame) -> DataFrame:
     """A ``hits`` row for each call that a truncate, skip or remap rule touches."""
-    sequence, seq1, seq2 = F.col("stop_sequence"), F.col("seq1"), F.col("seq2")
-    kind = F.col("kind")
-    is_hit = (
-        ((kind == "truncate") & (sequence > seq1))
-        | ((kind == "skip") & sequence.between(seq1, seq2))
-        | ((kind == "remap") & (sequence == seq1) & seq2.isNotNull())
-    )
-    by_trip = rules.withColumnRenamed("target", "trip_id")
-    return calls.join(by_trip, TRIP).where(is_hit).select("rule_id", F.lit(1).alias("hits"))
+    return _calls_hit(rules, calls).select("rule_id", F.lit(1).alias("hits"))
 
 
 def trip_rule_hits(rules: DataFrame, trips: DataFrame) -> DataFrame:
@@ -153,17 +184,17 @@ def rule_impact(rules: DataFrame, originals: DataFrame, hits: DataFrame) -> Data
     )
 
 
-def unused_stops(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
+def unused_stops(stops: DataFrame, timetable: Timetable) -> DataFrame:
     """Stops without a call that aren't the station of a stop with one."""
-    called = stops.join(distinct_keys(stop_times, "stop_id"), STOP, "left_semi")
+    called = stops.join(distinct_keys(timetable.model_calls, "stop_id"), STOP, "left_semi")
     needed = called.select("feed_id", F.explode(F.array("stop_id", "parent_station")).alias("stop_id"))
     return distinct_keys(stops, "stop_id").join(distinct_keys(needed, "stop_id"), STOP, "left_anti")
 
 
-def unused_templates(templates: DataFrame, trip_heads: DataFrame, stop_times: DataFrame) -> DataFrame:
+def unused_templates(templates: DataFrame, trip_heads: DataFrame, timetable: Timetable) -> DataFrame:
     """Templates that no head of a published trip names."""
-    running = trip_heads.join(distinct_keys(stop_times, "trip_id"), TRIP, "left_semi")
-    named = distinct_keys(running, "template_id")
+    published = timetable.for_every_trip(distinct_keys(timetable.model_calls, "trip_id"))
+    named = distinct_keys(trip_heads.join(published, TRIP, "left_semi"), "template_id")
     return distinct_keys(templates, "template_id").join(named, TEMPLATE, "left_anti")
 
 
@@ -175,10 +206,10 @@ def unused_shapes(route_relations: DataFrame, trips: DataFrame) -> DataFrame:
     return distinct_keys(route_relations, "shape_id").join(run, SHAPE, "left_anti")
 
 
-def unused_trips(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+def unused_trips(trips: DataFrame, timetable: Timetable) -> DataFrame:
     """Trips that carry nobody anywhere, having fewer than two calls."""
-    ridable = stop_times.groupBy(*TRIP).count().where(F.col("count") >= 2)
-    return distinct_keys(trips, "trip_id").join(ridable, TRIP, "left_anti")
+    ridable = timetable.model_calls.groupBy(*TRIP).count().where(F.col("count") >= 2)
+    return distinct_keys(trips, "trip_id").join(timetable.for_every_trip(ridable), TRIP, "left_anti")
 
 
 def repair_counts(templates: DataFrame, oriented_ways: DataFrame) -> DataFrame:
@@ -224,5 +255,15 @@ def unknown_realtime_ids(
     return seen.join(known.distinct(), named_id, "left_anti").select(*seen.columns)
 
 
+def _calls_hit(rules: DataFrame, calls: DataFrame) -> DataFrame:
+    kind, sequence, seq1, seq2 = map(F.col, ("kind", "stop_sequence", "seq1", "seq2"))
+    is_hit = (
+        ((kind == "truncate") & (sequence > seq1))
+        | ((kind == "skip") & sequence.between(seq1, seq2))
+        | ((kind == "remap") & (sequence == seq1) & seq2.isNotNull())
+    )
+    return calls.join(rules.withColumnRenamed("target", "trip_id"), TRIP).where(is_hit)
+
+
 def _rule_content(rules: DataFrame) -> list[str]:
     return [name for name in rules.columns if name != "rule_id"]

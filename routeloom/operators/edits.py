@@ -13,8 +13,10 @@ from routeloom.functions.text import ascii_lower
 
 TRIP = ["feed_id", "trip_id"]
 
-# A pattern is looked up by at most this many of its literal characters.
-_FRAGMENT_LENGTH = 8
+# A pattern is looked up by its literal prefix if that has at least this many characters.
+_MIN_PREFIX = 4
+# Fragments are cut to the longest of these lengths that they reach, which bounds the lookups per id.
+_FRAGMENT_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16, 24)
 
 
 def rules_of_kind(rules: DataFrame, kind: str, target: str, *needs: str) -> DataFrame:
@@ -23,6 +25,11 @@ def rules_of_kind(rules: DataFrame, kind: str, target: str, *needs: str) -> Data
     return rules.where(usable).select("feed_id", "rule_id", F.col("target").alias(target), *needs)
 
 
+def named_trips(rules: DataFrame, *kinds: str) -> DataFrame:
+    """The trips that rules of some kinds name."""
+    return rules.where(F.col("kind").isin(*kinds)).select("feed_id", F.col("target").alias("trip_id"))
+
+
 def truncate_trips(calls: DataFrame, rules: DataFrame) -> DataFrame:
     """Short turns: remove a trip's calls after the sequence that a ``truncate`` rule names."""
     cuts = rules_of_kind(rules, "truncate", "trip_id", "seq1")
@@ -91,21 +98,25 @@ def pattern_hits(table: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``%`` is any run and ``_`` one character; ASCII case is ignored and there are no escapes.
     Trying every pattern on every trip would be quadratic in the size of a feed. An id can only
-    fit a pattern if it contains the pattern's longest literal fragment, so ids are cut into
-    fragments and joined to the patterns on those.
+    fit a pattern if it starts with the pattern's literal prefix and contains its longest literal
+    run. Each pattern picks one of those as its fragment, and ids are joined to it on that.
     """
     literals = F.split("pattern", "[%_]")
+    is_prefix = F.length(literals[0]) >= _MIN_PREFIX
     longest = F.array_max(F.transform(literals, lambda t: F.struct(F.length(t), t.alias("text"))))
+    width = F.array_max(F.filter(F.lit(list(_FRAGMENT_LENGTHS)), lambda n: n <= F.length("literal")))
     patterns = (
         rules_of_kind(rules, "cancel_like", "pattern")
         .withColumn("pattern", ascii_lower("pattern"))
-        .withColumn("fragment", F.substring(longest["text"], 1, _FRAGMENT_LENGTH))
+        .withColumns({"is_prefix": is_prefix, "literal": F.when(is_prefix, literals[0]).otherwise(longest["text"])})
+        .withColumn("fragment", F.left("literal", width))
     )
-    widths = patterns.select("feed_id", F.length("fragment").alias("width")).distinct()
-    last_start = F.when(F.col("width") > 0, F.length("trip_id") - F.col("width") + 1).otherwise(1)
+    lookups = patterns.select("feed_id", "is_prefix", F.length("fragment").alias("width")).distinct()
+    slides = ~F.col("is_prefix") & (F.col("width") > 0)
+    last_start = F.when(slides, F.length("trip_id") - F.col("width") + 1).otherwise(1)
     fragments = (
         table.select(*TRIP, ascii_lower("trip_id").alias("folded"))
-        .join(widths, "feed_id")
+        .join(lookups, "feed_id")
         .where(F.length("trip_id") >= F.col("width"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .select(*TRIP, "folded", F.substr("folded", "start", "width").alias("fragment"))

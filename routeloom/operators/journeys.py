@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from routeloom.functions.times import HOUR_SEC
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import distinct_keys
-from routeloom.operators.service import SERVICE
+from routeloom.operators.service import SERVICE, trips_having
 from routeloom.operators.stops import STOP
-from routeloom.operators.timetable import TEMPLATE
+from routeloom.operators.timetable import TEMPLATE, Timetable
 from routeloom.workspace import stage
 
-_PROFILE = [*SERVICE, "profile_id"]
+_PROFILE = [*SERVICE, "model_id"]
 
 
 def fewest_rides(platforms: DataFrame, templates: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def fewest_rides(platforms: DataFrame, templates: DataFrame) -> DataFrame:
 
 def earliest_arrivals(
     platforms: DataFrame,
-    calls: DataFrame,
+    timetable: Timetable,
     trips: DataFrame,
     leave_sec: int = 8 * HOUR_SEC,
     change_sec: int = 120,
@@ -50,26 +50,26 @@ def earliest_arrivals(
 
     Riders leave at ``leave_sec`` or later and need ``change_sec`` to change vehicles at a stop.
     """
-    profiles = stage(trip_profiles(calls, trips))
+    profiles = stage(trip_profiles(timetable, trips))
     boarding = F.col("boarding")
 
     def ride_on(reached: DataFrame) -> DataFrame:
-        ready = F.col("arrival_sec") + change_sec - F.col("departure_offset")
-        first_trip = F.get(F.filter("starts", lambda start: start >= ready), 0).alias("start_sec")
+        ready = F.col("arrival_sec") + change_sec - F.col("departs")
+        first_trip = F.get(F.filter("shifts", lambda shift: shift >= ready), 0).alias("shift_sec")
         before = Window.partitionBy(*_PROFILE, "station_id").orderBy("boarded_at")
         best_before = F.min(boarding).over(before.rowsBetween(Window.unboundedPreceding, -1))
         # Boarding is pointless if the same or an earlier trip could be caught further up the line.
-        is_dominated = (F.col("best_before.start_sec") <= boarding["start_sec"]) & (
-            F.col("best_before.departure_offset") <= boarding["departure_offset"]
+        is_dominated = (F.col("best_before.shift_sec") <= boarding["shift_sec"]) & (
+            F.col("best_before.departs") <= boarding["departs"]
         )
         boardings = (
             reached.join(profiles, [*SERVICE, "stop_id"])
-            .where(F.element_at("starts", -1) >= ready)
+            .where(F.element_at("shifts", -1) >= ready)
             .select(
                 *_PROFILE,
                 "station_id",
                 F.col("stop_sequence").alias("boarded_at"),
-                F.struct(first_trip, "departure_offset").alias("boarding"),
+                F.struct(first_trip, "departs").alias("boarding"),
             )
             .withColumn("best_before", best_before)
             .where(~is_dominated.eqNullSafe(True))
@@ -77,8 +77,8 @@ def earliest_arrivals(
         return (
             boardings.join(profiles, _PROFILE)
             .where(F.col("stop_sequence") > F.col("boarded_at"))
-            .where(F.col("arrival_offset") >= boarding["departure_offset"])
-            .withColumn("arrival_sec", boarding["start_sec"] + F.col("arrival_offset"))
+            .where(F.col("arrives") >= boarding["departs"])
+            .withColumn("arrival_sec", boarding["shift_sec"] + F.col("arrives"))
         )
 
     origins = platforms.join(distinct_keys(profiles, "service_id", "stop_id"), STOP).select(
@@ -88,30 +88,20 @@ def earliest_arrivals(
     return arrivals.join(platforms, platforms.columns, "left_anti").select(*origins.columns)
 
 
-def trip_profiles(calls: DataFrame, trips: DataFrame) -> DataFrame:
-    """The calls of each group of trips that differ only in when they start, with those ``starts``.
+def trip_profiles(timetable: Timetable, trips: DataFrame) -> DataFrame:
+    """The calls of each model trip, with the ``shifts`` at which each service runs it, in order.
 
-    Such trips never overtake each other, so only the first that can be caught matters. The list
-    of starts is no longer than a service day has seconds.
+    Trips of one model never overtake each other, so only the first that can be caught matters.
+    The list of shifts is no longer than a service day has seconds.
     """
-    start = F.min("departure_sec").over(Window.partitionBy(*TRIP))
-    call = F.struct(
-        "stop_sequence",
-        "stop_id",
-        (F.col("arrival_sec") - F.col("start_sec")).alias("arrival_offset"),
-        (F.col("departure_sec") - F.col("start_sec")).alias("departure_offset"),
+    calls = timetable.model_calls.withColumnsRenamed(
+        {"trip_id": "model_id", "arrival_sec": "arrives", "departure_sec": "departs"}
     )
     return (
-        calls.withColumn("start_sec", start)
-        .groupBy(*TRIP, "start_sec")
-        .agg(F.sort_array(F.collect_list(call)).alias("calls"))
-        .join(trips.where(F.col("service_id").isNotNull()), TRIP)
-        .groupBy(*SERVICE, "calls")
-        .agg(
-            F.min("trip_id").alias("profile_id"),
-            F.sort_array(F.collect_set("start_sec")).alias("starts"),
-        )
-        .select(*_PROFILE, "starts", F.inline("calls"))
+        timetable.trips.join(trips_having(trips, "service_id"), TRIP)
+        .groupBy(*_PROFILE)
+        .agg(F.sort_array(F.collect_set("shift_sec")).alias("shifts"))
+        .join(calls, ["feed_id", "model_id"])
     )
 
 

@@ -10,6 +10,8 @@ from routeloom.functions.text import read_compact_date, read_integer
 from routeloom.functions.times import parse_service_time
 from routeloom.operators.edits import TRIP
 from routeloom.operators.shapes import SHAPE
+from routeloom.operators.timetable import TIMES, Timetable
+from routeloom.workspace import stage
 
 SERVICE = ["feed_id", "service_id"]
 ROUTE = ["feed_id", "route_id"]
@@ -42,11 +44,17 @@ def mark_trip_ends(calls: DataFrame) -> DataFrame:
     )
 
 
-def trip_spans(calls: DataFrame) -> DataFrame:
+def trip_spans(timetable: Timetable) -> DataFrame:
     """Each trip's earliest departure, ``start_sec``, and latest arrival, ``end_sec``."""
-    return calls.groupBy(*TRIP).agg(
+    spans = timetable.model_calls.groupBy(*TRIP).agg(
         F.min("departure_sec").alias("start_sec"), F.max("arrival_sec").alias("end_sec")
     )
+    return timetable.for_every_trip(spans, ["start_sec", "end_sec"])
+
+
+def trips_having(trips: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the trips that have a value in all of them."""
+    return trips.select(*TRIP, *columns).where(all_present(*columns))
 
 
 def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     )
 
 
-def expand_frequencies(calls: DataFrame, frequencies: DataFrame) -> DataFrame:
+def expand_frequencies(timetable: Timetable, frequencies: DataFrame) -> DataFrame:
     """Turn headway-based trips into runs, each with the trip's calls shifted to its ``start_sec``."""
     first, end, headway = F.col("first"), F.col("end"), F.col("headway")
     departures = F.when((headway > 0) & (first < end), F.sequence(first, end - 1, headway))
@@ -99,22 +107,16 @@ def expand_frequencies(calls: DataFrame, frequencies: DataFrame) -> DataFrame:
         .distinct()
     )
     own_start = F.min_by("departure_sec", "stop_sequence").over(Window.partitionBy(*TRIP))
-    shift = F.col("start_sec") - F.col("own_start")
+    from_start = timetable.model_calls.withColumns({name: F.col(name) - own_start for name in TIMES})
     return (
-        calls.withColumn("own_start", own_start)
-        .join(runs, TRIP)
-        .select(
-            *TRIP,
-            "start_sec",
-            "stop_sequence",
-            "stop_id",
-            *((F.col(name) + shift).alias(name) for name in ("arrival_sec", "departure_sec")),
-        )
+        timetable.with_details(runs)
+        .for_every_trip(from_start)
+        .withColumns({name: F.col(name) + F.col("start_sec") for name in TIMES})
     )
 
 
 def route_daily_service(
-    calls: DataFrame, trips: DataFrame, days: DataFrame, shape_lengths: DataFrame
+    timetable: Timetable, trips: DataFrame, days: DataFrame, shape_lengths: DataFrame
 ) -> DataFrame:
     """The trips, hours and distance of each route on each date.
 
@@ -129,7 +131,7 @@ def route_daily_service(
     }
     routed = trips.where(all_present("route_id", "service_id"))
     return (
-        trip_spans(calls)
+        trip_spans(timetable)
         .join(routed.join(shape_lengths.select(*SHAPE, "length_m"), SHAPE, "left"), TRIP)
         .groupBy(*ROUTE, "service_id")
         .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
@@ -139,23 +141,23 @@ def route_daily_service(
     )
 
 
-def stop_headways(calls: DataFrame, trips: DataFrame) -> DataFrame:
+def stop_headways(timetable: Timetable, trips: DataFrame) -> DataFrame:
     """The intervals between departures at each stop, by route, direction and service.
 
     Simultaneous departures are counted together first, so a group holds at most one row for each
     second of the service day. Each beyond the first adds a gap of zero.
     """
     group = [*ROUTE, "direction_id", "service_id", "stop_id"]
-    known = trips.where(all_present("route_id", "direction_id", "service_id"))
     before = F.lag("departure_sec").over(Window.partitionBy(*group).orderBy("departure_sec"))
     gaps = F.array(
         F.struct(F.col("since_before").alias("gap"), F.lit(1).cast("bigint").alias("departures")),
         F.struct(F.lit(0).alias("gap"), (F.col("count") - 1).alias("departures")),
     )
     return (
-        mark_trip_ends(calls)
+        timetable.with_details(trips_having(trips, "route_id", "direction_id", "service_id"))
+        .transform(mark_trip_ends)
+        .calls()
         .where(~F.col("is_last"))
-        .join(known, TRIP)
         .groupBy(*group, "departure_sec")
         .count()
         .withColumn("since_before", F.col("departure_sec") - before)
@@ -173,16 +175,18 @@ def stop_headways(calls: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_patterns(calls: DataFrame, trips: DataFrame) -> DataFrame:
+def trip_patterns(timetable: Timetable, trips: DataFrame) -> DataFrame:
     """Each route's distinct stop lists, ranked by how many trips run them."""
     stop_list = F.sort_array(F.collect_list(F.struct("stop_sequence", "stop_id")))["stop_id"]
     by_use = Window.partitionBy(*ROUTE).orderBy(F.desc("trip_count"), "first_trip_id")
+    patterns = timetable.model_calls.groupBy(*TRIP).agg(stop_list.alias("pattern"))
     return (
-        calls.groupBy(*TRIP)
-        .agg(stop_list.alias("pattern"))
-        .join(trips.where(F.col("route_id").isNotNull()), TRIP)
-        .groupBy(*ROUTE, "pattern")
+        timetable.trips.join(trips_having(trips, "route_id"), TRIP)
+        .groupBy(*ROUTE, F.col("model_id").alias("trip_id"))
         .agg(F.min("trip_id").alias("first_trip_id"), F.count("*").alias("trip_count"))
+        .join(patterns, TRIP)
+        .groupBy(*ROUTE, "pattern")
+        .agg(F.min("first_trip_id").alias("first_trip_id"), F.sum("trip_count").alias("trip_count"))
         .select(
             *ROUTE,
             "first_trip_id",
@@ -196,14 +200,15 @@ def trip_patterns(calls: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def timed_connections(
-    visits: DataFrame, min_wait_sec: int = 120, max_wait_sec: int = 900
+    timetable: Timetable, trips: DataFrame, min_wait_sec: int = 120, max_wait_sec: int = 900
 ) -> DataFrame:
     """For every arrival, the next departure of each other route from the same stop.
 
-    ``visits`` are calls with their trip's route and service and with :func:`mark_trip_ends`. Each
-    departure is the next one of its route for a known span of arrival times. Those spans don't
-    overlap, so joining arrivals to them gives the answers and no other pairs.
+    Each departure is the next one of its route for a known span of arrival times. Those spans
+    don't overlap, so joining arrivals to them gives the answers and no other pairs.
     """
+    routed = timetable.with_details(trips_having(trips, "route_id", "service_id"))
+    visits = routed.transform(mark_trip_ends).transform(stage).calls()
     platform = [*SERVICE, "stop_id"]
     departure = F.col("departure_sec")
     before = F.lag(departure).over(Window.partitionBy(*platform, "to_route_id").orderBy(departure))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.geo import line_endpoints, line_reverse, line_size, point, point_distance
 from routeloom.operators import street_map
 from routeloom.operators.edits import rules_of_kind
-from routeloom.operators.keys import distinct_keys, first_rows
+from routeloom.operators.keys import dedup_keep_first, distinct_keys, first_rows
 from routeloom.operators.street_map import RELATION
 from routeloom.workspace import stage
 
@@ -176,32 +176,33 @@ def listed_shapes(route_relations: DataFrame) -> DataFrame:
     return first_rows(drawn, "shape_id").select(*SHAPE, "relation_id")
 
 
-def reverse_shapes(catalog: DataFrame, rules: DataFrame, suffix: str = RETURN_SUFFIX) -> DataFrame:
-    """A catalog entry for the way back of each shape that a ``return_shape`` rule names."""
-    wanted = rules_of_kind(rules, "return_shape", "shape_id")
-    return catalog.join(wanted, SHAPE, "left_semi").withColumns(
-        {"shape_id": F.concat("shape_id", F.lit(suffix)), "is_return": F.lit(True)}
+def append_return_shapes(listed: DataFrame, rules: DataFrame, suffix: str = RETURN_SUFFIX) -> DataFrame:
+    """Add an entry, marked ``is_return``, for the way back of each shape that a rule names.
+
+    ``listed`` has one row per shape with points. Such a shape keeps its id against a return shape.
+    """
+    wanted = distinct_keys(rules_of_kind(rules, "return_shape", "shape_id"), "shape_id")
+    shape_id = F.when(F.col("is_return"), F.concat("shape_id", F.lit(suffix))).otherwise(F.col("shape_id"))
+    entries = (
+        listed.join(wanted.withColumn("directions", F.lit([False, True])), SHAPE, "left")
+        .select(*listed.columns, F.explode(F.coalesce("directions", F.lit([False]))).alias("is_return"))
+        .withColumn("shape_id", shape_id)
     )
+    return dedup_keep_first(entries, SHAPE, ["is_return"])
 
 
-def append_return_shapes(catalog: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the requested return shapes, except where their id already has points of its own."""
-    return catalog.unionByName(reverse_shapes(catalog, rules).join(catalog, SHAPE, "left_anti"))
+def reverse_shapes(points: DataFrame) -> DataFrame:
+    """Count the points marked ``is_return`` from the far end, given ``point_count`` and ``length_m``."""
+    far_ends = {"shape_pt_sequence": F.col("point_count") + 1, "shape_dist_traveled": F.col("length_m")}
+    return points.withColumns(
+        {n: F.when(F.col("is_return"), end - F.col(n)).otherwise(F.col(n)) for n, end in far_ends.items()}
+    )
 
 
 def attach_shape_ids(points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Copy each relation's points to its shapes, counting from the far end for return shapes."""
-    sequence, distance = F.col("shape_pt_sequence"), F.col("shape_dist_traveled")
-    is_return = F.col("is_return")
-    return points.join(catalog, RELATION).select(
-        *SHAPE,
-        "shape_pt_lat",
-        "shape_pt_lon",
-        F.when(is_return, F.col("point_count") + 1 - sequence)
-        .otherwise(sequence)
-        .alias("shape_pt_sequence"),
-        F.when(is_return, F.col("length_m") - distance).otherwise(distance).alias("shape_dist_traveled"),
-    )
+    """Copy each relation's points to the shapes that it draws."""
+    columns = ["shape_pt_lat", "shape_pt_lon", "shape_pt_sequence", "shape_dist_traveled"]
+    return reverse_shapes(points.join(catalog, RELATION)).select(*SHAPE, *columns)
 
 
 @dataclass(frozen=True)
@@ -235,7 +236,7 @@ def shapes_from_ways(
     """Build the listed shapes, and their return shapes, from route ways as stored."""
     points = stage(relation_points(ways, compat))
     forward = listed_shapes(route_relations).join(shape_lengths(points), RELATION)
-    return Shapes(points, append_return_shapes(forward.withColumn("is_return", F.lit(False)), rules))
+    return Shapes(points, stage(append_return_shapes(forward, rules)))
 
 
 def build_shapes(

@@ -1,12 +1,18 @@
 """From one departure per trip and shared travel-time templates to a time at every stop.
 
 A *head* is a trip's first call as the planner entered it; a *call* is one visit to a stop, with
-``arrival_sec`` and ``departure_sec`` in service seconds. Calls are shuffled once, by trip, and
-every later step works within that partitioning.
+``arrival_sec`` and ``departure_sec`` in service seconds.
+
+Most trips are another trip run at a different time. Only one *model* of each such family is
+expanded, deduplicated, edited and spread, within a single shuffle by trip. The calls of all the
+others are the model's, shifted, and come from a plain join that needs no sort.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +20,12 @@ from routeloom.functions.columns import all_present
 from routeloom.functions.times import DAY_SEC, NIGHT_END_SEC, add_offset, parse_service_time
 from routeloom.operators import edits
 from routeloom.operators.edits import TRIP
-from routeloom.operators.keys import dedup_keep_first
+from routeloom.operators.keys import dedup_keep_first, union_all
+from routeloom.workspace import stage
 
 TEMPLATE = ["feed_id", "template_id"]
-CALL = [*TRIP, "stop_sequence", "stop_id", "arrival_sec", "departure_sec"]
+TIMES = ("arrival_sec", "departure_sec")
+CALL = [*TRIP, "stop_sequence", "stop_id", *TIMES]
 HEAD_ATTRIBUTES = ["stop_headsign", "pickup_type", "drop_off_type", "shape_dist_traveled"]
 
 # Tied calls are spread over the seconds that remain of their minute.
@@ -25,6 +33,34 @@ _SPARE_SECONDS = 59
 _AFTER_ALL_HEADS = 2**63 - 1
 
 
+@dataclass(frozen=True)
+class Timetable:
+    """The calls of the model trips, and each trip's ``model_id`` and ``shift_sec`` from it."""
+
+    model_calls: DataFrame
+    trips: DataFrame
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timetable:
+        """Apply a step that treats each trip alone and doesn't care when it starts."""
+        return replace(self, model_calls=step(self.model_calls))
+
+    def with_details(self, details: DataFrame) -> Timetable:
+        """Keep the trips that ``details`` has, and add its columns to all their rows."""
+        return replace(self, trips=self.trips.join(details, TRIP))
+
+    def for_every_trip(self, model_rows: DataFrame, times: Sequence[str] = ()) -> DataFrame:
+        """Repeat rows about the model trips for all trips, shifting their ``times`` columns."""
+        return (
+            self.trips.join(model_rows.withColumnRenamed("trip_id", "model_id"), ["feed_id", "model_id"])
+            .withColumns({name: F.col(name) + F.col("shift_sec") for name in times})
+            .drop("model_id", "shift_sec")
+        )
+
+    def calls(self) -> DataFrame:
+        """The calls of all trips."""
+        return self.for_every_trip(self.model_calls, TIMES)
+
+
 def zero_first_offset(templates: DataFrame) -> DataFrame:
     """Read the templates' times as seconds, and zero them where a first stop has an offset."""
     seconds = {
@@ -62,7 +98,7 @@ def expand_stop_times(heads: DataFrame, templates: DataFrame, compat: bool = Fal
         .select(*TEMPLATE, "stop_sequence", "stop_id", "offset_sec")
         .distinct()
     )
-    times = {name: add_offset(name, "offset_sec", compat) for name in ("arrival_sec", "departure_sec")}
+    times = {name: add_offset(name, "offset_sec", compat) for name in TIMES}
     return departures.join(offsets, TEMPLATE).withColumns(times).select(*CALL)
 
 
@@ -106,31 +142,66 @@ def spread_tied_times(calls: DataFrame, compat: bool = False) -> DataFrame:
         return _delay(calls, earlier * step)
     return (
         calls.withColumn("moved_sec", F.when(earlier > 0, F.col("arrival_sec") + step))
-        .withColumns({n: F.coalesce("moved_sec", n) for n in ("arrival_sec", "departure_sec")})
+        .withColumns({n: F.coalesce("moved_sec", n) for n in TIMES})
         .drop("moved_sec")
     )
 
 
-def unedited_calls(trip_heads: DataFrame, templates: DataFrame) -> DataFrame:
-    """Every trip's distinct calls, before any edit rule applies."""
+def choose_models(heads: DataFrame, *singled_out: DataFrame) -> DataFrame:
+    """Give each trip a ``model_id``, and the ``shift_sec`` by which it runs later than that model.
+
+    Trips share a model, the one with the lowest id, if their heads differ only in when they
+    start. A trip with several heads, or one that is ``singled_out``, is its own model.
+    """
+    start = F.coalesce(*TIMES, F.lit(0))
+    relative_times = [(F.col(name) - start).alias(name) for name in TIMES]
+    family = F.struct("template_id", "stop_sequence", "stop_id", *relative_times, *HEAD_ATTRIBUTES)
+    mentions = [heads.select(*TRIP, family.alias("family"), start.alias("start_sec"))]
+    trips = (
+        union_all(mentions + [named.select(*TRIP) for named in singled_out])
+        .groupBy(*TRIP)
+        .agg(F.when(F.count("*") == 1, F.first("family")).alias("family"), F.min("start_sec").alias("start_sec"))
+        .where(F.col("start_sec").isNotNull())
+    )
+    itself = F.struct("trip_id", "start_sec")
+    model = F.coalesce("model", itself)
+    models = trips.groupBy("feed_id", "family").agg(F.min(itself).alias("model"))
+    return trips.join(models, ["feed_id", "family"], "left").select(
+        *TRIP,
+        model["trip_id"].alias("model_id"),
+        (F.col("start_sec") - model["start_sec"]).alias("shift_sec"),
+    )
+
+
+def expand_timetable(trip_heads: DataFrame, templates: DataFrame, *singled_out: DataFrame) -> Timetable:
+    """Every trip's distinct calls before edits. Trips that are to be edited must be ``singled_out``."""
     heads = _sequenced_heads(trip_heads)
-    return merge_stop_times(heads, expand_stop_times(heads, templates))
+    return _expand_models(choose_models(heads, *singled_out), heads, templates)
+
+
+def build_timetable(trip_heads: DataFrame, templates: DataFrame, rules: DataFrame) -> Timetable:
+    """The timetable to publish: expanded, edited, renumbered, and with tied times separated."""
+    heads = _sequenced_heads(trip_heads)
+    trips = choose_models(edits.cancel_trips(heads, rules), edits.named_trips(rules, "truncate", "skip"))
+    return _expand_models(trips, heads, templates).transform(
+        lambda calls: spread_tied_times(renumber_stops(shorten_trips(calls, rules)))
+    )
 
 
 def build_stop_times(
     trip_heads: DataFrame, templates: DataFrame, rules: DataFrame, compat: bool = False
 ) -> DataFrame:
-    """The calls to publish: expanded, edited, renumbered, and with tied times separated.
+    """The calls of :func:`build_timetable`; with ``compat``, those of a legacy timetable.
 
-    ``compat`` reproduces legacy timetables, in which stop-level rules saw only the heads, sums
-    wrapped at midnight and were patched afterwards, and nothing was renumbered.
+    There, stop-level rules saw only the heads, sums wrapped at midnight and were patched
+    afterwards, and nothing was renumbered. As that depends on the time of day, trips share nothing.
     """
-    heads = _sequenced_heads(edits.cancel_trips(trip_heads, rules))
-    if compat:
-        heads = edits.remap_stop_sequence(shorten_trips(heads, rules), rules)
-    calls = merge_stop_times(heads, expand_stop_times(heads, templates, compat)).drop("is_head")
-    calls = roll_past_midnight(calls) if compat else renumber_stops(shorten_trips(calls, rules))
-    return spread_tied_times(calls, compat)
+    if not compat:
+        return build_timetable(trip_heads, templates, rules).calls()
+    running = _sequenced_heads(edits.cancel_trips(trip_heads, rules))
+    heads = stage(edits.remap_stop_sequence(shorten_trips(running, rules), rules))
+    calls = merge_stop_times(heads, expand_stop_times(heads, templates, compat))
+    return spread_tied_times(roll_past_midnight(calls), compat)
 
 
 def shorten_trips(calls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -184,10 +255,16 @@ def _sequenced_heads(trip_heads: DataFrame) -> DataFrame:
     return timed_heads(trip_heads.where(F.col("stop_sequence").isNotNull()))
 
 
+def _expand_models(trips: DataFrame, heads: DataFrame, templates: DataFrame) -> Timetable:
+    trips = stage(trips)
+    heads = heads.join(trips.where(F.col("trip_id") == F.col("model_id")), TRIP, "left_semi")
+    return Timetable(merge_stop_times(heads, expand_stop_times(heads, templates)), trips)
+
+
 def _tie_step(call_count: Column) -> Column:
     return F.floor(_SPARE_SECONDS / call_count).cast("int")
 
 
 def _delay(calls: DataFrame, seconds: Column) -> DataFrame:
-    later = {name: F.col(name) + F.col("delay") for name in ("arrival_sec", "departure_sec")}
+    later = {name: F.col(name) + F.col("delay") for name in TIMES}
     return calls.withColumn("delay", seconds).withColumns(later).drop("delay")

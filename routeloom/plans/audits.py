@@ -5,31 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.operators import audits, timetable
+from routeloom.jobs import job
+from routeloom.operators import audits, edits, timetable
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import union_all
 from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
 from routeloom.plans.realtime import archived_trip_updates, archived_vehicles
-from routeloom.plans.service import sound_calls, trip_details
+from routeloom.plans.service import sound_timetable, trip_details
 from routeloom.plans.shapes import oriented_ways
-from routeloom.plans.timetable import published_calls, published_trips
+from routeloom.plans.timetable import published_timetable, published_trips
 from routeloom.sources.csv_files import read_gtfs_table
 from routeloom.sources.tables import read_table, read_tables
 from routeloom.workspace import run_together, stage
 
 
+@job
 def repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many first offsets were zeroed per template, and how many ways reversed per route."""
     return audits.repair_counts(read_table(spark, data_dir, "templates"), oriented_ways(spark, data_dir))
 
 
+@job
 def edit_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hand-written rule touches on its own, exposing stale, repeated and broad rules."""
     rules, heads, templates = read_tables(spark, data_dir, "edit_rules", "trip_heads", "templates")
     originals = stage(audits.original_rules(rules))
     named_heads = heads.join(originals.withColumnRenamed("target", "trip_id"), TRIP, "left_semi")
     hits = [
-        audits.call_rule_hits(originals, timetable.unedited_calls(named_heads, templates)),
+        audits.call_rule_hits(originals, timetable.expand_timetable(named_heads, templates).calls()),
         audits.trip_rule_hits(originals, read_table(spark, data_dir, "trips")),
         audits.shape_rule_hits(originals, read_table(spark, data_dir, "route_relations")),
         audits.variant_rule_hits(originals, read_table(spark, data_dir, "estimates")),
@@ -37,21 +40,22 @@ def edit_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rule_impact(rules, originals, union_all(hits))
 
 
+@job
 def unused_feed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops, templates, shapes and trips that the edited timetable never uses."""
     stops, templates, heads, listed = read_tables(
         spark, data_dir, "stops", "templates", "trip_heads", "route_relations"
     )
-    calls, trips = run_together(
+    published, trips = run_together(
         spark,
-        lambda: stage(published_calls(spark, data_dir).select(*TRIP, "stop_id")),
+        lambda: published_timetable(spark, data_dir).transform(lambda c: stage(c.select(*TRIP, "stop_id"))),
         lambda: stage(published_trips(spark, data_dir).select(*TRIP, "shape_id")),
     )
     unused = {
-        "stop": audits.unused_stops(stops, calls),
-        "template": audits.unused_templates(templates, heads, calls),
+        "stop": audits.unused_stops(stops, published),
+        "template": audits.unused_templates(templates, heads, published),
         "shape": audits.unused_shapes(listed, trips),
-        "trip": audits.unused_trips(trips, calls),
+        "trip": audits.unused_trips(trips, published),
     }
     return union_all(
         ids.select("feed_id", F.lit(kind).alias("object_type"), F.col(f"{kind}_id").alias("object_id"))
@@ -59,16 +63,19 @@ def unused_feed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def implausible_hop_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Template hops that run backwards or over 100 km/h, betraying wrong offsets or places."""
     return audits.implausible_hops(*read_tables(spark, data_dir, "templates", "stops"))
 
 
+@job
 def block_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of trips that one vehicle would have to run at the same time."""
-    return audits.block_overlaps(sound_calls(spark, data_dir), trip_details(spark, data_dir))
+    return audits.block_overlaps(sound_timetable(spark, data_dir), trip_details(spark, data_dir))
 
 
+@job
 def realtime_static_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route, trip and stop ids in the realtime feeds that the static feed doesn't know."""
     published = {
@@ -81,3 +88,29 @@ def realtime_static_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         "stop_id": read_table(spark, data_dir, "stops"),
     }
     return audits.unknown_realtime_ids(published, known)
+
+
+@job
+def cancelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of the sheet that are not published, each with the first rule that cancels it."""
+    return audits.cancelled_trips(*read_tables(spark, data_dir, "trips", "edit_rules"))
+
+
+@job
+def removed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that short turns and express runs take out, for notices at the stops affected."""
+    rules, heads, templates = read_tables(spark, data_dir, "edit_rules", "trip_heads", "templates")
+    edited = heads.join(edits.named_trips(rules, "truncate", "skip"), TRIP, "left_semi")
+    return audits.removed_calls(timetable.expand_timetable(edited, templates).calls(), rules)
+
+
+@job
+def legacy_timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose published calls change when a feed moves off the legacy rules, and by how much."""
+    inputs = read_tables(spark, data_dir, "trip_heads", "templates", "edit_rules")
+    legacy, current = run_together(
+        spark,
+        lambda: timetable.build_stop_times(*inputs, compat=True),
+        lambda: timetable.build_stop_times(*inputs),
+    )
+    return audits.changed_trips(legacy, current)

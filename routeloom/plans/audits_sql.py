@@ -4,7 +4,14 @@ from routeloom.plans.realtime_sql import TRIP_UPDATE_FEED, VEHICLE_POSITION_FEED
 from routeloom.plans.service_sql import TRIP_SPANS
 from routeloom.plans.shapes_sql import ORIENT_ROUTE_WAYS
 from routeloom.plans.terms_sql import LOCATED_STOPS, csv_records, distance, first_rows, fits_pattern
-from routeloom.plans.timetable_sql import BUILD_TRIPS, EXPAND_STOP_TIMES, PUBLISHED_CALLS, REPAIR_TEMPLATES
+from routeloom.plans.timetable_sql import (
+    BUILD_STOP_TIMES,
+    BUILD_STOP_TIMES_LEGACY,
+    BUILD_TRIPS,
+    EXPAND_STOP_TIMES,
+    PUBLISHED_CALLS,
+    REPAIR_TEMPLATES,
+)
 
 REPAIR_COUNTS = f"""
     SELECT feed_id, 'first_offset' AS repair, template_id AS subject, count(*) AS repair_count
@@ -85,3 +92,29 @@ REALTIME_STATIC_MISMATCHES = f"""
         min(snapshot_at) AS first_seen_at, max(snapshot_at) AS last_seen_at
     FROM carried ANTI JOIN known USING (feed_id, field_name, unknown_id)
     WHERE unknown_id IS NOT NULL GROUP BY ALL"""
+
+CANCELLED_TRIPS = f"""
+    SELECT feed_id, trip_id, min(rule_id) AS first_rule_id, count(DISTINCT rule_id) AS rule_count
+    FROM trips JOIN edit_rules USING (feed_id)
+    WHERE kind = 'cancel' AND trip_id = target OR kind = 'cancel_like' AND {fits_pattern("trip_id", "target")}
+    GROUP BY ALL"""
+
+REMOVED_CALLS = f"""
+    SELECT c.* EXCLUDE (stop_headsign, is_head), min(r.rule_id) AS rule_id, arg_min(r.kind, r.rule_id) AS kind
+    FROM ({EXPAND_STOP_TIMES}) c JOIN edit_rules r ON r.feed_id = c.feed_id AND target = trip_id
+    WHERE r.kind = 'truncate' AND stop_sequence > seq1
+        OR r.kind = 'skip' AND stop_sequence BETWEEN seq1 AND seq2
+    GROUP BY ALL"""
+
+_PUBLISHED_CALL = "feed_id, trip_id, stop_sequence, stop_id, arrival_time, departure_time"
+
+LEGACY_TIMETABLE_CHANGES = f"""
+    WITH legacy AS MATERIALIZED (SELECT {_PUBLISHED_CALL} FROM ({BUILD_STOP_TIMES_LEGACY})),
+    present AS MATERIALIZED (SELECT {_PUBLISHED_CALL} FROM ({BUILD_STOP_TIMES})),
+    fates AS (
+        SELECT *, 'kept' AS fate FROM (FROM legacy INTERSECT ALL FROM present)
+        UNION ALL SELECT *, 'removed' FROM (FROM legacy EXCEPT ALL FROM present)
+        UNION ALL SELECT *, 'added' FROM (FROM present EXCEPT ALL FROM legacy))
+    SELECT feed_id, trip_id, count(*) FILTER (fate = 'kept') AS kept_calls,
+        count(*) FILTER (fate = 'removed') AS removed_calls, count(*) FILTER (fate = 'added') AS added_calls
+    FROM fates GROUP BY ALL HAVING removed_calls + added_calls > 0"""

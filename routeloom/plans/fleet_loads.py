@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.times import service_weekday, utc_date
+from routeloom.jobs import job
 from routeloom.operators import fixes, loading, matching
 from routeloom.operators.loading import BROKEN_FILE, OK
 from routeloom.schemas import FLEET_DATASETS
@@ -33,6 +34,7 @@ def with_verdict(records: DataFrame, verdict: Column) -> DataFrame:
     return records.withColumn("verdict", judged).drop("is_broken")
 
 
+@job
 def reload_and_match_fleet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each feed's latest fetch of the five fleet datasets, and label its positions with trips.
 
@@ -55,6 +57,22 @@ def reload_and_match_fleet(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.select(*_RECORD, "trip_id", "event_code", *values)
 
 
+@job
+def landed_duty_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed schedule event with its service weekday, beside the one legacy matching gave it."""
+    events = read_fleet_csv(read_table(spark, data_dir, "landed_files"), "duty_schedule")
+    return events.select(
+        *_RECORD,
+        "trip_id",
+        "service",
+        "event_code",
+        "modified_at",
+        "sched_sec",
+        service_weekday("modified_at", "sched_sec").alias("service_weekday"),
+        service_weekday("modified_at", "sched_sec", compat=True).alias("legacy_weekday"),
+    )
+
+
 def ingest_files(files: DataFrame, dataset: str, verdict: Column, out_dir: str) -> DataFrame:
     """Append usable records to the archive and the rest to the quarantine; return all, judged.
 
@@ -78,6 +96,7 @@ def ingest_files(files: DataFrame, dataset: str, verdict: Column, out_dir: str)
     return judged.where(F.col("record_no").isNotNull())
 
 
+@job
 def ingest_position_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append landed position files to a typed archive, and quarantine unusable records."""
     files = read_table(spark, data_dir, "landed_files")
@@ -86,6 +105,7 @@ def ingest_position_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     return records.select(*_RECORD, "snapshot_at", *values, "verdict")
 
 
+@job
 def ingest_estimate_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append landed estimate files to a typed archive, and quarantine unusable records."""
     files = read_table(spark, data_dir, "landed_files")
@@ -127,6 +147,7 @@ def halves(archive: DataFrame) -> list[DataFrame]:
     return [archive.where(F.col("record_id") <= middle), archive.where(F.col("record_id") > middle)]
 
 
+@job
 def replace_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the archive, load by load, into a table that holds each feed's latest snapshot."""
     out_dir = output_folder(spark, out_dir)
@@ -136,6 +157,7 @@ def replace_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
     return current.select("record_id", "feed_id", "snapshot_at", *values)
 
 
+@job
 def merge_fix_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the archive, load by load, into a history that holds each measurement once."""
     out_dir = output_folder(spark, out_dir)

@@ -26,6 +26,12 @@ RELOAD_AND_MATCH_FLEET = f"""
         speed_kmh, observed_at
     FROM {current_trips(_reloaded("positions"), _reloaded("duty_schedule"), "p.file_id, p.record_no")}"""
 
+LANDED_DUTY_SCHEDULE = f"""
+    SELECT feed_id, file_id, record_no, trip_id, service, event_code, modified_at, sched_sec,
+        CAST((weekday + if(sched_sec >= 86400, 6, 0)) % 7 AS INT) AS service_weekday,
+        CAST(weekday - if(sched_sec > 86400, 1, 0) AS INT) AS legacy_weekday
+    FROM (SELECT *, dayofweek(timezone('UTC', modified_at)) AS weekday FROM {csv_records("duty_schedule")})"""
+
 INGEST_POSITION_FILES = f"""
     SELECT feed_id, file_id, record_no, snapshot_at, vehicle_id, fix_index, line, run, service, lat,
         lon, observed_at, speed_kmh,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.jobs import job
 from routeloom.operators import countdowns, forecasts, matching
 from routeloom.operators.edits import TRIP
 from routeloom.operators.forecasts import ARRIVAL_CORRECTION, RUNNING_TIMES, Slowdown
@@ -27,6 +28,7 @@ HOLDOUT_FROM = "2024-04-04T00:00:00Z"
 _TRIP_RUN = ["feed_id", "service", "trip_id", "due_at"]
 
 
+@job
 def learn_arrival_correction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def learn_arrival_correction(
     return scored.select("record_id", "feed_id", "eta1_sec", "actual_sec", "predicted_sec")
 
 
+@job
 def learn_running_times(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
@@ -49,6 +52,7 @@ def learn_running_times(
     return scored.select(*_TRIP_RUN, "from_stop_id", "to_stop_id", "scheduled_sec", "actual_sec", "predicted_sec")
 
 
+@job
 def learn_late_trips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
@@ -73,16 +77,19 @@ def learn_late_trips(
     return scored.select(*_TRIP_RUN, "first_delay_sec", "is_late", "late_probability")
 
 
+@job
 def discover_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from standing vehicles where the stops really are, to expose missing or misplaced ones."""
     return stopping_places(archived_fixes(spark, data_dir))
 
 
+@job
 def map_match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each vehicle's noisy fixes into the connected sequence of ways that it most likely drove."""
     return match_tracks(archived_fixes(spark, data_dir), way_lines(read_table(spark, data_dir, "map_elements")))
 
 
+@job
 def learn_shapes_from_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each tracked shape without the map, to stand in where its relation is missing or broken."""
     # Every measurement is wanted here, not only those that were the newest of their poll.

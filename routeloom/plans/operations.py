@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.functions.geo import is_valid_point
+from routeloom.jobs import job
 from routeloom.operators import countdowns, fixes, matching, polylines, punctuality, snapshots
 from routeloom.operators.edits import TRIP
 from routeloom.operators.stops import boarding_stops
@@ -19,32 +20,38 @@ def archived_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes.distinct_fixes(read_table(spark, data_dir, "positions"))
 
 
+@job
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, staleness, bad rows and polling gap of every position snapshot."""
     return snapshots.snapshot_health(read_table(spark, data_dir, "positions"))
 
 
+@job
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of vehicles that appear, vanish, or change line or duty between snapshots."""
     return snapshots.snapshot_changes(read_table(spark, data_dir, "positions"))
 
 
+@job
 def unserved_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which scheduled trips had no vehicle reporting, told apart from those in a polling gap."""
     return punctuality.trip_coverage(*read_tables(spark, data_dir, "duty_schedule", "positions"))
 
 
+@job
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early or late vehicles passed each scheduled timing point."""
     inputs = read_tables(spark, data_dir, "duty_schedule", "positions", "stops")
     return punctuality.timing_point_passages(*inputs)
 
 
+@job
 def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality per line and service date."""
     return punctuality.line_punctuality(schedule_adherence(spark, data_dir))
 
 
+@job
 def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published arrival estimate beside the arrival that its countdown finally reached."""
     errors = countdowns.estimate_errors(read_table(spark, data_dir, "estimates"))
@@ -53,11 +60,13 @@ def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def bunching_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which two vehicles of a line approached a stop almost together."""
     return countdowns.bunching_episodes(read_table(spark, data_dir, "estimates"))
 
 
+@job
 def off_route_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions over 100 metres from their trip's shape: detours, bad fixes or wrong shapes."""
     located = distinct_positions(spark, data_dir, "lat", "lon").where(is_valid_point())
@@ -68,27 +77,32 @@ def off_route_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return polylines.far_from_shape(on_trips, published_shapes(spark, data_dir)).drop("lat", "lon")
 
 
+@job
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance that each vehicle drove per service date, leaving out jumps and gaps."""
     return fixes.daily_distance(archived_fixes(spark, data_dir))
 
 
+@job
 def vehicle_dwells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how long vehicles stood still, and at which stop."""
     stops = boarding_stops(read_table(spark, data_dir, "stops"))
     return fixes.dwells(archived_fixes(spark, data_dir), stops)
 
 
+@job
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet speeds on a 250-metre Web Mercator grid, showing where vehicles are held up."""
     return fixes.speed_cells(archived_fixes(spark, data_dir))
 
 
+@job
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high speeds per line and hour of day over the whole archive, approximately."""
     return fixes.speed_quantiles(archived_fixes(spark, data_dir))
 
 
+@job
 def approx_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicles and measurements per feed, by service date and overall, approximately."""
     return fixes.fleet_counts(read_table(spark, data_dir, "positions"))

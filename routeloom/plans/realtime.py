@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.jobs import job
 from routeloom.operators import entities, loading, matching, messages
 from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, VEHICLE_FIELDS, VEHICLE_STATES
 from routeloom.operators.keys import union_all
@@ -50,18 +51,21 @@ def archived_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return pooled, snapshots.withColumn("kind", F.explode(F.lit(list(by_kind))))
 
 
+@job
 def match_current_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived position with the trip that its duty started most recently."""
     schedule = read_table(spark, data_dir, "duty_schedule")
     return matching.match_current_trip(distinct_positions(spark, data_dir), schedule).select(*_MATCH)
 
 
+@job
 def match_earlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy matching, which pairs a position with every earlier trip start of its duty."""
     inputs = read_tables(spark, data_dir, "positions", "duty_schedule")
     return matching.match_trips(*inputs, compat=True).select(*_MATCH)
 
 
+@job
 def match_trips_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions matched to trips by each agency's own wall clock, across clock changes."""
     schedule, feeds = read_tables(spark, data_dir, "duty_schedule", "feeds")
@@ -69,6 +73,7 @@ def match_trips_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(*_MATCH, "local_sec")
 
 
+@job
 def vehicle_position_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the trip-matched vehicle entities of every archived snapshot."""
     rows = archived_vehicles(spark, data_dir).select(*SNAPSHOT, *VEHICLE_FIELDS, *VEHICLE_STATES, "entity")
@@ -76,6 +81,7 @@ def vehicle_position_feed(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_table(rows, path, BY_FEED, ["snapshot_at", "entity_id"]).drop("entity")
 
 
+@job
 def trip_update_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the trip updates of every archived snapshot, with route variants."""
     rows = archived_trip_updates(spark, data_dir).select(*SNAPSHOT, *TRIP_UPDATE_FIELDS, "entity")
@@ -83,6 +89,7 @@ def trip_update_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(rows, path, BY_FEED, ["snapshot_at", "entity_id"]).drop("entity")
 
 
+@job
 def build_realtime_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish both GTFS Realtime payloads for every archived snapshot, replacing earlier ones."""
     payloads = messages.encode_feed(*archived_messages(spark, data_dir))
@@ -90,6 +97,7 @@ def build_realtime_feeds(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(payloads, path, BY_FEED, ["snapshot_at", "kind"]).drop("payload")
 
 
+@job
 def render_feed_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every realtime message as a line of JSON, for debugging."""
     dumps = stage(messages.render_feed(messages.feed_messages(*archived_messages(spark, data_dir))))
@@ -99,6 +107,7 @@ def render_feed_dumps(spark: SparkSession, data_dir: str, out_dir: str | None =
     return dumps
 
 
+@job
 def direct_vehicle_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each landed JSON position document as it is, with the duty standing in for the trip."""
     files, feeds = read_tables(spark, data_dir, "landed_files", "feeds")
@@ -110,6 +119,7 @@ def direct_vehicle_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     return rows.select("feed_id", "file_id", *VEHICLE_FIELDS, *VEHICLE_STATES)
 
 
+@job
 def direct_trip_update_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each landed JSON estimate document as a trip update feed, without start dates."""
     files, rules, feeds = read_tables(spark, data_dir, "landed_files", "edit_rules", "feeds")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.jobs import job
 from routeloom.operators import journeys, service, stops
-from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import first_rows
+from routeloom.operators.timetable import Timetable
 from routeloom.plans.shapes import published_shapes
-from routeloom.plans.timetable import published_calls
+from routeloom.plans.timetable import published_timetable
 from routeloom.sources.csv_files import read_gtfs_table
 from routeloom.sources.tables import read_table
-from routeloom.workspace import stage
+from routeloom.workspace import run_together
 
 
-def sound_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def sound_timetable(spark: SparkSession, data_dir: str) -> Timetable:
     """The published calls that have a stop, both times and an unambiguous order."""
-    return service.sound_calls(published_calls(spark, data_dir))
+    return published_timetable(spark, data_dir).transform(service.sound_calls)
 
 
 def trip_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,62 +25,69 @@ def trip_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_rows(read_table(spark, data_dir, "trips"), "trip_id")
 
 
+@job
 def service_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which each service runs, from weekly calendars and their exceptions."""
     files = read_table(spark, data_dir, "landed_files")
     return service.service_days(read_gtfs_table(files, "calendar"), read_gtfs_table(files, "calendar_dates"))
 
 
+@job
 def expand_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headway-based trips as explicit runs with a time at every stop."""
     frequencies = read_gtfs_table(read_table(spark, data_dir, "landed_files"), "frequencies")
-    return service.expand_frequencies(sound_calls(spark, data_dir), frequencies)
+    return service.expand_frequencies(sound_timetable(spark, data_dir), frequencies)
 
 
+@job
 def route_daily_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips, hours and distance that each route offers on each date."""
-    return service.route_daily_service(
-        sound_calls(spark, data_dir),
-        trip_details(spark, data_dir),
-        service_days(spark, data_dir),
-        published_shapes(spark, data_dir).catalog,
+    timetable, shapes = run_together(
+        spark, lambda: sound_timetable(spark, data_dir), lambda: published_shapes(spark, data_dir)
     )
+    trips, days = trip_details(spark, data_dir), service_days(spark, data_dir)
+    return service.route_daily_service(timetable, trips, days, shapes.catalog)
 
 
+@job
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled intervals between departures at each stop, by route, direction and service."""
-    return service.stop_headways(sound_calls(spark, data_dir), trip_details(spark, data_dir))
+    return service.stop_headways(sound_timetable(spark, data_dir), trip_details(spark, data_dir))
 
 
+@job
 def trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's trips grouped by their exact stop list, exposing short turns and express runs."""
-    return service.trip_patterns(sound_calls(spark, data_dir), trip_details(spark, data_dir))
+    return service.trip_patterns(sound_timetable(spark, data_dir), trip_details(spark, data_dir))
 
 
+@job
 def timed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every arrival, each other route's next departure from that stop, 2 to 15 minutes later."""
-    routed = trip_details(spark, data_dir).select(*TRIP, "route_id", "service_id").dropna()
-    visits = service.mark_trip_ends(sound_calls(spark, data_dir)).join(routed, TRIP)
-    return service.timed_connections(stage(visits))
+    return service.timed_connections(sound_timetable(spark, data_dir), trip_details(spark, data_dir))
 
 
+@job
 def walking_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of stops within 250 metres of each other, in both directions."""
     return stops.walking_transfers(stops.boarding_stops(read_table(spark, data_dir, "stops")))
 
 
+@job
 def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops grouped into interchanges by chains of walks of at most 150 metres."""
     return stops.stop_clusters(stops.boarding_stops(read_table(spark, data_dir, "stops")))
 
 
+@job
 def fewest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides needed to get from each station to every stop that it can reach."""
     platforms = stops.station_platforms(read_table(spark, data_dir, "stops"))
     return journeys.fewest_rides(platforms, read_table(spark, data_dir, "templates"))
 
 
+@job
 def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A travel-time matrix: the earliest arrival at every stop when leaving each station at 08:00."""
     platforms = stops.station_platforms(read_table(spark, data_dir, "stops"))
-    return journeys.earliest_arrivals(platforms, sound_calls(spark, data_dir), trip_details(spark, data_dir))
+    return journeys.earliest_arrivals(platforms, sound_timetable(spark, data_dir), trip_details(spark, data_dir))

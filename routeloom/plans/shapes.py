@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.geo import line_size, line_wkt
+from routeloom.jobs import job
 from routeloom.operators import polylines, routes, shapes
 from routeloom.operators.audits import located_template_stops
 from routeloom.operators.edits import TRIP
@@ -28,29 +29,34 @@ def oriented_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.orient_ways(shapes.route_ways(read_table(spark, data_dir, "map_elements")))
 
 
+@job
 def build_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn map relations into measured points, add return shapes and publish ``shapes.txt``."""
-    points = stage(published_shapes(spark, data_dir).points())
+    points = published_shapes(spark, data_dir).points()
     write_gtfs_table(points, f"{output_folder(spark, out_dir)}/gtfs", "shapes")
     return points
 
 
+@job
 def build_shapes_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes as legacy feeds had them, so that a migration can be compared point by point."""
     return published_shapes(spark, data_dir, compat=True).points()
 
 
+@job
 def misoriented_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route ways that, as stored, end where the way before them ends."""
     return shapes.misoriented_ways(shapes.route_ways(read_table(spark, data_dir, "map_elements")))
 
 
+@job
 def orient_route_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ways of each route must be reversed, and the endpoints that they then have."""
     ends = [F.col(end)[axis].alias(f"{end}_{axis}") for end in ("start", "end") for axis in ("lat", "lon")]
     return oriented_ways(spark, data_dir).select(*RELATION, "way_order", "way_id", "is_reversed", *ends)
 
 
+@job
 def merge_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's touching ways joined into continuous lines, as WKT."""
     pieces = routes.route_pieces(oriented_ways(spark, data_dir))
@@ -58,11 +64,20 @@ def merge_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumns(drawn).drop("geometry")
 
 
+@job
 def route_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places where a route still jumps once its ways are oriented, for map editors to repair."""
     return routes.route_breaks(oriented_ways(spark, data_dir)).drop("source", "target")
 
 
+@job
+def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points and length of every route on the map, including those that no shape uses yet."""
+    ways = shapes.route_ways(read_table(spark, data_dir, "map_elements"))
+    return shapes.shape_lengths(shapes.relation_points(ways))
+
+
+@job
 def shape_lengths_and_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shape's length and termini, beside the length that legacy feeds gave it."""
     elements, listed, rules = read_tables(spark, data_dir, "map_elements", "route_relations", "edit_rules")
@@ -84,6 +99,7 @@ def shape_lengths_and_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stops_along_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each template's stops placed on the shapes it runs on, with the distance travelled so far."""
     trips, heads, templates, stops = read_tables(spark, data_dir, "trips", "trip_heads", "templates", "stops")
@@ -95,6 +111,7 @@ def stops_along_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def simplify_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published shapes with fewer points, within ten metres of the full line."""
     return polylines.simplify_shapes(published_shapes(spark, data_dir).lines())

@@ -29,18 +29,22 @@ def _oriented(first_is_reversed: str) -> str:
         FROM decided d"""
 
 
-def _shapes(ways: str, loses_last: str, step_mm: str) -> str:
+def _measured(ways: str, loses_last: str, step_mm: str) -> str:
     return f"""
         WITH trimmed AS (
             SELECT *, if({loses_last}, line[:-2], line) AS kept FROM ({ways}) {_ALONG}),
         points AS (
             SELECT feed_id, relation_id, b, row_number() OVER along AS seq, lag(b) OVER along AS a
             FROM trimmed, unnest(kept) WITH ORDINALITY AS v(b, n)
-            WINDOW along AS (PARTITION BY feed_id, relation_id ORDER BY way_order, n)),
-        measured AS (
-            SELECT *, CAST(sum(coalesce(CAST({step_mm} AS BIGINT), 0))
-                OVER (PARTITION BY feed_id, relation_id ORDER BY seq) // 1000 AS BIGINT) AS dist
-            FROM points),
+            WINDOW along AS (PARTITION BY feed_id, relation_id ORDER BY way_order, n))
+        SELECT *, CAST(sum(coalesce(CAST({step_mm} AS BIGINT), 0))
+            OVER (PARTITION BY feed_id, relation_id ORDER BY seq) // 1000 AS BIGINT) AS dist
+        FROM points"""
+
+
+def _shapes(points: str) -> str:
+    return f"""
+        WITH measured AS ({points}),
         listed AS (
             SELECT feed_id, shape_id, arg_min(relation_id, row_id) AS relation_id FROM route_relations
             WHERE shape_id IS NOT NULL AND relation_id IS NOT NULL GROUP BY ALL),
@@ -96,9 +100,9 @@ MERGE_ROUTE_LINES = f"""
             list_transform(vertices, lambda v: printf('%.7f %.7f', v.lon, v.lat)), ', ') || ')' AS line_wkt
     FROM pieces"""
 
-BUILD_SHAPES = _shapes(_ORIENTED, "lead(head) OVER along = tail", f"round({distance('a', 'b')} * 1000)")
+_POINTS = _measured(_ORIENTED, "lead(head) OVER along = tail", f"round({distance('a', 'b')} * 1000)")
 
-BUILD_SHAPES_LEGACY = _shapes(
+_LEGACY_POINTS = _measured(
     _oriented("false"),
     "true",
     """CASE WHEN abs(a.lon) < 90 AND abs(b.lon) < 90 THEN 1000 * floor(sqrt(
@@ -107,6 +111,14 @@ BUILD_SHAPES_LEGACY = _shapes(
             - 6378137 * ln(tan(pi() / 4 + radians(a.lon) / 2)), 2))) END""",
 )
 
+BUILD_SHAPES = _shapes(_POINTS)
+
+BUILD_SHAPES_LEGACY = _shapes(_LEGACY_POINTS)
+
+ROUTE_LENGTHS = f"""
+    SELECT feed_id, relation_id, CAST(count(*) AS INT) AS point_count, max(dist) AS length_m
+    FROM ({_POINTS}) GROUP BY ALL"""
+
 SHAPE_LENGTHS_AND_ENDS = f"""
     SELECT feed_id, shape_id, CAST(count(*) AS INT) AS point_count,
         max(shape_dist_traveled) AS length_m, legacy_length_m,

@@ -7,14 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.jobs import job
 from routeloom.operators import loading
 from routeloom.schemas import SHEETS
+from routeloom.sinks.gtfs import read_published_table, write_gtfs_table
 from routeloom.sinks.tables import BY_FEED, replace_feeds, write_table
-from routeloom.sources.csv_files import bind_fields, csv_files, csv_records, read_gtfs_table, read_route_relations
+from routeloom.sources.csv_files import (
+    bind_fields,
+    csv_files,
+    csv_records,
+    drop_header_rows,
+    read_gtfs_table,
+    read_route_relations,
+)
 from routeloom.sources.tables import read_table, read_tables
 from routeloom.workspace import output_folder, run_together, stage
 
 
+@job
 def load_static_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the eleven sheets into typed tables, and report what each column received.
 
@@ -38,6 +48,7 @@ def load_static_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return loading.profile_columns(fields)
 
 
+@job
 def read_route_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the route lists and mark each relation's first use, so a shared route is built once."""
     files = csv_files(read_table(spark, data_dir, "landed_files"), "route_relations")
@@ -46,9 +57,18 @@ def read_route_lists(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return listed
 
 
+@job
 def upsert_trip_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge landed editions of the trips sheet into the loaded trips, and say what changed."""
     trips, files = read_tables(spark, data_dir, "trips", "landed_files")
     merged = stage(loading.merge_trip_editions(trips, read_gtfs_table(files, "trips")))
     write_table(merged.drop("action"), f"{output_folder(spark, out_dir)}/sheets/merged_trips", BY_FEED, ["trip_id"])
     return merged
+
+
+@job
+def publish_stops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish ``stops.txt`` on its own, without stray header rows, and return it as consumers read it."""
+    folder = f"{output_folder(spark, out_dir)}/gtfs"
+    write_gtfs_table(drop_header_rows(read_table(spark, data_dir, "stops"), "stop_id"), folder, "stops")
+    return read_published_table(spark, folder, "stops")

@@ -39,3 +39,10 @@ UPSERT_TRIP_SHEETS = f"""
             THEN 'unchanged' ELSE 'updated' END AS action,
         {", ".join(f"if(file_id IS NULL, s.{name}, i.{name}) AS {name}" for name in _TRIP_VALUES)}
     FROM {first_rows("trips", "trip_id")} s FULL JOIN incoming i USING (feed_id, trip_id)"""
+
+_STOP_FIELDS = ", ".join(
+    f"nullif({name}, '') AS {name}" if sql_type == "string" else name
+    for name, sql_type in SHEETS["stops"].items()
+)
+
+PUBLISH_STOPS = f"SELECT feed_id, {_STOP_FIELDS} FROM stops WHERE lower(stop_id) IS DISTINCT FROM 'stop_id'"

@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.jobs import job
 from routeloom.operators.validation import validate_feed
 from routeloom.plans.shapes import published_shapes
-from routeloom.plans.timetable import published_calls, published_trips, report_sheet_faults
+from routeloom.plans.timetable import published_timetable, published_trips, report_sheet_faults
 from routeloom.schemas import PASS_THROUGH_SHEETS
 from routeloom.sinks.archives import bundle_feeds, describe_archives
 from routeloom.sinks.gtfs import write_gtfs_table
@@ -22,8 +23,8 @@ def static_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables of the feed by name, each computed once for export and validation alike."""
     shapes, stop_times, trips, records = run_together(
         spark,
-        lambda: stage(published_shapes(spark, data_dir).points()),
-        lambda: stage(published_calls(spark, data_dir)),
+        lambda: published_shapes(spark, data_dir).points(),
+        lambda: published_timetable(spark, data_dir).transform(stage).calls(),
         lambda: stage(published_trips(spark, data_dir)),
         lambda: stage(csv_records(read_table(spark, data_dir, "landed_files"), *PASS_THROUGH_SHEETS)),
     )
@@ -42,6 +43,7 @@ def report_findings(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return write_table(validate_feed(tables), f"{out_dir}/reports/findings", BY_FEED, order)
 
 
+@job
 def build_static_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, validate: bool = True
 ) -> DataFrame:
@@ -59,6 +61,7 @@ def build_static_feed(
     return describe_archives(bundle_feeds(spark, f"{out_dir}/gtfs", list(tables), f"{out_dir}/archives"))
 
 
+@job
 def validate_static_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each built feed for repeated keys, dangling ids, bad times and bad coordinates."""
     return report_findings(static_tables(spark, data_dir), output_folder(spark, out_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.geo import line_endpoints, line_length, point_wkt
+from routeloom.jobs import job
 from routeloom.operators import routes, shapes, street_map, street_network
 from routeloom.operators.street_map import ELEMENT, LAYERS, RELATION, WAY
 from routeloom.sinks.tables import BY_FEED, replace_feeds, write_table
@@ -28,6 +29,7 @@ def scan_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     return scanned.where(~F.col("is_broken"))
 
 
+@job
 def import_map_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import landed map XML into node, way and relation tables and the road and rail layers.
 
@@ -48,6 +50,7 @@ def import_map_extracts(spark: SparkSession, data_dir: str, out_dir: str | None
     return lines.drop("geometry")
 
 
+@job
 def read_relation_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the relations of landed map XML into a table of their ways, in order."""
     out_dir = output_folder(spark, out_dir)
@@ -60,6 +63,7 @@ def read_relation_members(spark: SparkSession, data_dir: str, out_dir: str | Non
     return members
 
 
+@job
 def upsert_map_elements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the stored map from landed extracts, by version, and say what became of each element."""
     out_dir = output_folder(spark, out_dir)
@@ -82,6 +86,7 @@ def upsert_map_elements(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+@job
 def clip_map_to_box(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut each feed's map to its bounding box, keeping whole the ways that touch it."""
     clipped = street_map.clip_map(*read_tables(spark, data_dir, "map_elements", "feeds"))
@@ -89,6 +94,7 @@ def clip_map_to_box(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(clipped, path, BY_FEED, ["element_type", "element_id"]).select(*ELEMENT, "reason")
 
 
+@job
 def assemble_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve road and rail ways into lines, store them, and give their endpoints and length."""
     lines = street_map.way_lines(read_table(spark, data_dir, "map_elements"))
@@ -107,6 +113,7 @@ def assemble_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+@job
 def relation_line_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public line number of each route relation, and how many shapes use it."""
     elements, listed = read_tables(spark, data_dir, "map_elements", "route_relations")
@@ -115,6 +122,7 @@ def relation_line_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     return refs.join(uses, RELATION, "left").fillna({"shape_count": 0})
 
 
+@job
 def shared_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much road or track each two lines have in common."""
     elements = read_table(spark, data_dir, "map_elements")
@@ -122,16 +130,19 @@ def shared_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.shared_corridors(members, street_map.member_lines(elements, members))
 
 
+@job
 def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relations over nearly the same ways: opposite directions, short turns and duplicates."""
     return routes.similar_routes(street_map.way_relations(read_table(spark, data_dir, "map_elements")))
 
 
+@job
 def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected networks of each road and rail layer, which expose unreachable islands."""
     return street_network.network_components(read_table(spark, data_dir, "map_elements"))
 
 
+@job
 def bridge_route_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the shortest path over the map across each break in a route."""
     elements = read_table(spark, data_dir, "map_elements")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routeloom.jobs import job
 from routeloom.operators import edits, timetable
 from routeloom.operators.edits import TRIP
+from routeloom.operators.timetable import CALL, TIMES, Timetable
 from routeloom.schemas import GTFS_FILES
 from routeloom.sinks.gtfs import project_gtfs, write_gtfs_table
 from routeloom.sinks.tables import write_table
@@ -14,15 +16,15 @@ from routeloom.sources.tables import read_table, read_tables
 from routeloom.workspace import output_folder, run_together, stage
 
 
-def unedited_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip's calls before edits, in service seconds."""
-    return timetable.unedited_calls(*read_tables(spark, data_dir, "trip_heads", "templates"))
+def unedited_timetable(spark: SparkSession, data_dir: str, *singled_out: DataFrame) -> Timetable:
+    """Every trip's calls before edits."""
+    heads, templates = read_tables(spark, data_dir, "trip_heads", "templates")
+    return timetable.expand_timetable(heads, templates, *singled_out)
 
 
-def published_calls(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
-    """The calls of ``stop_times.txt``, in service seconds."""
-    inputs = read_tables(spark, data_dir, "trip_heads", "templates", "edit_rules")
-    return timetable.build_stop_times(*inputs, compat=compat)
+def published_timetable(spark: SparkSession, data_dir: str) -> Timetable:
+    """The timetable of ``stop_times.txt``."""
+    return timetable.build_timetable(*read_tables(spark, data_dir, "trip_heads", "templates", "edit_rules"))
 
 
 def published_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +40,27 @@ def report_sheet_faults(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     write_table(zeroed, f"{out_dir}/reports/zeroed_first_offsets")
 
 
+@job
 def build_stop_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expand each departure with its template, apply service edits and publish ``stop_times.txt``."""
     out_dir = output_folder(spark, out_dir)
     calls, _ = run_together(
         spark,
-        lambda: stage(published_calls(spark, data_dir)),
+        lambda: published_timetable(spark, data_dir).transform(stage).calls(),
         lambda: report_sheet_faults(spark, data_dir, out_dir),
     )
     write_gtfs_table(calls, f"{out_dir}/gtfs", "stop_times")
     return project_gtfs(calls, "stop_times")
 
 
+@job
 def build_stop_times_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop times as legacy feeds had them, so that a migration can be compared row by row."""
-    return project_gtfs(published_calls(spark, data_dir, compat=True), "stop_times")
+    inputs = read_tables(spark, data_dir, "trip_heads", "templates", "edit_rules")
+    return project_gtfs(timetable.build_stop_times(*inputs, compat=True), "stop_times")
 
 
+@job
 def build_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``trips.txt`` after cancellations and headsign overrides."""
     trips = stage(published_trips(spark, data_dir))
@@ -62,6 +68,7 @@ def build_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return trips
 
 
+@job
 def repair_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel-time templates in seconds, repaired so that each starts at zero."""
     return timetable.zero_first_offset(read_table(spark, data_dir, "templates")).select(
@@ -77,33 +84,36 @@ def repair_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def expand_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time at which each trip reaches each of its stops, before any edits."""
-    return unedited_calls(spark, data_dir).select(*timetable.CALL, "stop_headsign", "is_head")
+    return unedited_timetable(spark, data_dir).calls().select(*CALL, "stop_headsign", "is_head")
 
 
+@job
 def duplicate_trip_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that have more than one head, and whether those heads disagree."""
     return timetable.duplicate_trips(read_table(spark, data_dir, "trip_heads"))
 
 
+@job
 def tied_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls of a trip that share an arrival time, which feed validators reject."""
-    return timetable.tied_arrivals(unedited_calls(spark, data_dir))
+    expanded = unedited_timetable(spark, data_dir)
+    return expanded.for_every_trip(timetable.tied_arrivals(expanded.model_calls), ["arrival_sec"])
 
 
+@job
 def remap_stop_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls after short turns, skipped stops and hand-written renumbering, with clashes flagged."""
     rules = read_table(spark, data_dir, "edit_rules")
-    remaining = timetable.shorten_trips(unedited_calls(spark, data_dir), rules)
-    remapped = edits.remap_stop_sequence(remaining.withColumn("old_sequence", F.col("stop_sequence")), rules)
-    sharing = F.count("*").over(Window.partitionBy(*TRIP, "stop_sequence"))
-    return remapped.select(
-        *TRIP,
-        "old_sequence",
-        "stop_sequence",
-        "stop_id",
-        "arrival_sec",
-        "departure_sec",
-        (sharing > 1).alias("has_clash"),
-    )
+
+    def edit(calls: DataFrame) -> DataFrame:
+        remaining = timetable.shorten_trips(calls, rules).withColumn("old_sequence", F.col("stop_sequence"))
+        sharing = F.count("*").over(Window.partitionBy(*TRIP, "stop_sequence"))
+        return edits.remap_stop_sequence(remaining, rules).select(
+            *TRIP, "old_sequence", "stop_sequence", "stop_id", *TIMES, (sharing > 1).alias("has_clash")
+        )
+
+    named = edits.named_trips(rules, "truncate", "skip", "remap")
+    return unedited_timetable(spark, data_dir, named).transform(edit).calls()

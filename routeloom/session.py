@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Heads fan out into calls and ways into points, so small shuffles still deserve every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Iterative and streaming jobs run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +34,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": str(cores),
             # Listing a local folder is quicker than starting a job to list it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routeloom.jobs import job
 from routeloom.operators import entities, matching, messages
 from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, VEHICLE_FIELDS
 from routeloom.operators.fixes import is_usable_fix
@@ -18,7 +19,7 @@ from routeloom.plans.fleet_loads import fleet_records
 from routeloom.sinks.daily import DailyTable
 from routeloom.sinks.tables import read_stored, replace_snapshot
 from routeloom.sources.tables import read_table, read_tables
-from routeloom.streaming.runner import Ledger, Pace, StreamJob
+from routeloom.streaming.runner import Ledger, Pace, Runner
 from routeloom.workspace import run_together, stage
 
 POLLED_DATASETS = ("positions", "estimates")
@@ -27,9 +28,9 @@ _PAYLOAD = """feed_id string, snapshot_at timestamp, day date, batch_id bigint,
     payload binary, payload_size bigint, payload_sha256 string"""
 
 
-def stream_snapshots(job: StreamJob) -> DataFrame:
+def stream_snapshots(runner: Runner) -> DataFrame:
     """The landed position and estimate files as they arrive; each is one snapshot."""
-    files = job.source("landed_files")
+    files = runner.source("landed_files")
     return files.where(F.col("dataset").isin(*POLLED_DATASETS) & F.col("file_format").isin("csv", "json"))
 
 
@@ -52,6 +53,7 @@ def load_log(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_landed_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -60,11 +62,11 @@ def stream_landed_snapshots(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Load position and estimate files into typed tables as they land, and return the load log."""
-    job = StreamJob.named("landed_snapshots", spark, data_dir, out_dir, restart_dir, pace)
-    stream = stream_snapshots(job)
+    runner = Runner.named("landed_snapshots", spark, data_dir, out_dir, restart_dir, pace)
+    stream = stream_snapshots(runner)
 
     def ledger(rows: DataFrame, name: str) -> Ledger:
-        return Ledger(rows, f"{job.out_dir}/{name}", "snapshot_at")
+        return Ledger(rows, f"{runner.out_dir}/{name}", "snapshot_at")
 
     def load_dataset(files: DataFrame, batch_id: int, dataset: str) -> DataFrame:
         parsed = stage(fleet_records(files, dataset))
@@ -81,10 +83,11 @@ def stream_landed_snapshots(
         }
         run_together(spark, *(partial(ledger(rows, n).append, rows, batch_id) for n, rows in outputs.items()))
 
-    job.run(stream, load)
+    runner.run(stream, load)
     return ledger(load_log(stream, fleet_records(stream, "positions")), "load_log").read()
 
 
+@job
 def stream_vehicle_positions(
     spark: SparkSession,
     data_dir: str,
@@ -93,13 +96,14 @@ def stream_vehicle_positions(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Match arriving positions to trips and append their vehicle entities to a table."""
-    job = StreamJob.named(VEHICLE_POSITIONS, spark, data_dir, out_dir, restart_dir, pace)
+    runner = Runner.named(VEHICLE_POSITIONS, spark, data_dir, out_dir, restart_dir, pace)
     schedule, feeds = read_tables(spark, data_dir, "duty_schedule", "feeds")
-    usable = entities.position_inputs(job.source("positions"), "record_id").where(is_usable_fix())
+    usable = entities.position_inputs(runner.source("positions"), "record_id").where(is_usable_fix())
     matched = matching.match_timeline(usable, stage(matching.duty_timeline(schedule)))
-    return _append_entities(job, entities.vehicle_position_entities(matched, feeds), VEHICLE_FIELDS)
+    return _append_entities(runner, entities.vehicle_position_entities(matched, feeds), VEHICLE_FIELDS)
 
 
+@job
 def stream_trip_updates(
     spark: SparkSession,
     data_dir: str,
@@ -108,12 +112,13 @@ def stream_trip_updates(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Turn arriving estimates into trip update entities and append them to a table."""
-    job = StreamJob.named(TRIP_UPDATES, spark, data_dir, out_dir, restart_dir, pace)
-    usable = job.source("estimates").where(entities.is_publishable_estimate())
+    runner = Runner.named(TRIP_UPDATES, spark, data_dir, out_dir, restart_dir, pace)
+    usable = runner.source("estimates").where(entities.is_publishable_estimate())
     updates = entities.trip_update_entities(usable, *read_tables(spark, data_dir, "edit_rules", "feeds"))
-    return _append_entities(job, updates, TRIP_UPDATE_FIELDS)
+    return _append_entities(runner, updates, TRIP_UPDATE_FIELDS)
 
 
+@job
 def stream_publish_feeds(
     spark: SparkSession,
     data_dir: str,
@@ -122,25 +127,25 @@ def stream_publish_feeds(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep both realtime feeds of every agency current, and describe the current payloads."""
-    job = StreamJob.named("published", spark, data_dir, out_dir, restart_dir, pace)
+    runner = Runner.named("published", spark, data_dir, out_dir, restart_dir, pace)
     schedule, rules, feeds = read_tables(spark, data_dir, "duty_schedule", "edit_rules", "feeds")
 
     def vehicle_positions() -> DataFrame:
         timeline = stage(matching.duty_timeline(schedule))
         build = partial(entities.snapshot_vehicles, timeline=timeline, feeds=feeds)
-        records = entities.position_inputs(job.source("positions"), "record_id")
-        return publish_snapshots(job, VEHICLE_POSITIONS, records, build)
+        records = entities.position_inputs(runner.source("positions"), "record_id")
+        return publish_snapshots(runner, VEHICLE_POSITIONS, records, build)
 
     def trip_updates() -> DataFrame:
         build = partial(entities.snapshot_trip_updates, rules=rules, feeds=feeds)
-        records = entities.estimate_inputs(job.source("estimates"), "record_id")
-        return publish_snapshots(job, TRIP_UPDATES, records, build)
+        records = entities.estimate_inputs(runner.source("estimates"), "record_id")
+        return publish_snapshots(runner, TRIP_UPDATES, records, build)
 
     return union_all(run_together(spark, vehicle_positions, trip_updates))
 
 
 def publish_snapshots(
-    job: StreamJob, kind: str, records: DataFrame, build: Callable[[DataFrame], DataFrame]
+    runner: Runner, kind: str, records: DataFrame, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Publish each snapshot in a stream of records as a full dataset that supersedes the last.
 
@@ -149,11 +154,11 @@ def publish_snapshots(
     it touches. A payload is filed under the batch that first published it, so amending one later
     rewrites only that batch's payloads.
     """
-    job = StreamJob.named(kind, job.spark, job.data_dir, job.out_dir, job.restart_dir, job.pace)
-    ledger = Ledger(records, f"{job.out_dir}/records", "snapshot_at")
+    runner = Runner.named(kind, runner.spark, runner.data_dir, runner.out_dir, runner.restart_dir, runner.pace)
+    ledger = Ledger(records, f"{runner.out_dir}/records", "snapshot_at")
     schema = StructType.fromDDL(_PAYLOAD)
-    history = DailyTable(job.spark, f"{job.out_dir}/payloads", schema, ["day", "batch_id"], SNAPSHOT)
-    current_path = f"{job.out_dir}/current"
+    history = DailyTable(runner.spark, f"{runner.out_dir}/payloads", schema, ["day", "batch_id"], SNAPSHOT)
+    current_path = f"{runner.out_dir}/current"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         ledger.append(batch, batch_id)
@@ -161,25 +166,25 @@ def publish_snapshots(
         headers = touched.groupBy(*SNAPSHOT, "day").agg(F.min("batch_id").alias("batch_id"))
         payloads = stage(messages.encode_feed(build(touched), headers, SNAPSHOT))
         run_together(
-            job.spark,
+            runner.spark,
             lambda: history.upsert(payloads, SNAPSHOT),
             lambda: replace_snapshot(payloads, current_path, amend=True),
         )
 
-    job.run(records, publish)
+    runner.run(records, publish)
     counts = history.read().groupBy("feed_id").agg(F.count("*").alias("snapshot_count"))
-    current = read_stored(job.spark, current_path, schema).withColumn("kind", F.lit(kind))
+    current = read_stored(runner.spark, current_path, schema).withColumn("kind", F.lit(kind))
     return current.join(counts, "feed_id").select(
         "feed_id", "kind", "snapshot_at", "snapshot_count", "entity_count", "payload_sha256"
     )
 
 
-def _append_entities(job: StreamJob, stream: DataFrame, fields: list[str]) -> DataFrame:
+def _append_entities(runner: Runner, stream: DataFrame, fields: list[str]) -> DataFrame:
     stream = stream.select("record_id", *SNAPSHOT, *fields, "entity")
-    ledger = Ledger(stream, f"{job.out_dir}/entities", "snapshot_at")
+    ledger = Ledger(stream, f"{runner.out_dir}/entities", "snapshot_at")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         ledger.append(ledger.unseen(batch, batch_id, ["record_id"]), batch_id)
 
-    job.run(stream, append)
+    runner.run(stream, append)
     return ledger.read().drop("entity")

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 from routeloom.functions.columns import all_present
 from routeloom.functions.text import read_integer
 from routeloom.functions.times import seconds_between, shifted, time_bucket, utc_date
+from routeloom.jobs import job
 from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, VEHICLE, has_plausible_speed, is_usable_fix
 from routeloom.operators.keys import union_all
 from routeloom.operators.matching import newest_fixes
 from routeloom.operators.series import find_runs
 from routeloom.sinks.daily import DailyTable, partitions_of
 from routeloom.sinks.tables import read_stored, replace_partitions
-from routeloom.streaming.runner import Ledger, Pace, StreamJob, time_extent
+from routeloom.streaming.runner import Ledger, Pace, Runner, time_extent
 from routeloom.workspace import stage
 
 SPEED_WINDOW_SEC = 600
@@ -29,6 +30,7 @@ _SESSION = """feed_id string, vehicle_id bigint, started_at timestamp, ended_at
     report_count bigint, batch_id bigint, day date"""
 
 
+@job
 def stream_last_known_position(
     spark: SparkSession,
     data_dir: str,
@@ -40,10 +42,10 @@ def stream_last_known_position(
 
     Measurements dated after their own poll are ignored, so a fast clock cannot pin a vehicle.
     """
-    job = StreamJob.named("last_known_position", spark, data_dir, out_dir, restart_dir, pace)
+    runner = Runner.named("last_known_position", spark, data_dir, out_dir, restart_dir, pace)
     values = F.struct("record_id", "observed_at", "line", "service", "lat", "lon", "speed_kmh")
     vehicles = (
-        job.source("positions")
+        runner.source("positions")
         .where(is_usable_fix() & (F.col("observed_at") <= F.col("snapshot_at")))
         .groupBy(*VEHICLE)
         .agg(
@@ -52,11 +54,12 @@ def stream_last_known_position(
         )
         .select(*VEHICLE, "last.*", "first_observed_at")
     )
-    path = f"{job.out_dir}/vehicles"
-    job.run(vehicles, lambda batch, _: replace_partitions(batch, path), "complete")
+    path = f"{runner.out_dir}/vehicles"
+    runner.run(vehicles, lambda batch, _: replace_partitions(batch, path), "complete")
     return read_stored(spark, path, vehicles.schema)
 
 
+@job
 def stream_line_speed_windows(
     spark: SparkSession,
     data_dir: str,
@@ -68,10 +71,10 @@ def stream_line_speed_windows(
 
     A batch recomputes just the windows that its records fall in, however late they are.
     """
-    job = StreamJob.named("line_speeds", spark, data_dir, out_dir, restart_dir, pace)
+    runner = Runner.named("line_speeds", spark, data_dir, out_dir, restart_dir, pace)
     is_fresh = seconds_between("observed_at", "snapshot_at").between(0, MAX_READING_AGE_SEC)
     readings = (
-        newest_fixes(job.source("positions"))
+        newest_fixes(runner.source("positions"))
         .where(all_present("line", "vehicle_id") & has_plausible_speed() & is_fresh)
         .select("record_id", *FIX, "line", "speed_kmh")
     )
@@ -90,8 +93,8 @@ def stream_line_speed_windows(
             utc_date("window_start").alias("day"),
         )
 
-    ledger = Ledger(readings, f"{job.out_dir}/readings", "observed_at")
-    windows = DailyTable.like(summarise(in_windows(readings)), f"{job.out_dir}/windows", order_by=window)
+    ledger = Ledger(readings, f"{runner.out_dir}/readings", "observed_at")
+    windows = DailyTable.like(summarise(in_windows(readings)), f"{runner.out_dir}/windows", order_by=window)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         ledger.append(ledger.unseen(batch, batch_id, ["record_id"]), batch_id)
@@ -99,10 +102,11 @@ def stream_line_speed_windows(
         nearby = in_windows(ledger.around(batch, SPEED_WINDOW_SEC))
         windows.upsert(stage(summarise(nearby.join(touched, window, "left_semi"))), window)
 
-    job.run(readings, update)
+    runner.run(readings, update)
     return windows.read().drop("day")
 
 
+@job
 def stream_vehicle_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -114,10 +118,10 @@ def stream_vehicle_sessions(
 
     Sessions are filed under the day on which they end, so a punctual batch only meets today's.
     """
-    job = StreamJob.named("vehicle_sessions", spark, data_dir, out_dir, restart_dir, pace)
-    reports = job.source("positions").where(all_present("vehicle_id", "observed_at")).select(*FIX)
-    ledger = Ledger(reports, f"{job.out_dir}/reports", "observed_at")
-    sessions = DailyTable(spark, f"{job.out_dir}/sessions", StructType.fromDDL(_SESSION), order_by=VEHICLE)
+    runner = Runner.named("vehicle_sessions", spark, data_dir, out_dir, restart_dir, pace)
+    reports = runner.source("positions").where(all_present("vehicle_id", "observed_at")).select(*FIX)
+    ledger = Ledger(reports, f"{runner.out_dir}/reports", "observed_at")
+    sessions = DailyTable(spark, f"{runner.out_dir}/sessions", StructType.fromDDL(_SESSION), order_by=VEHICLE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         unseen = stage(ledger.unseen(batch, batch_id, FIX))
@@ -126,7 +130,7 @@ def stream_vehicle_sessions(
         sessions.recover()
         sessions.rewrite(_days_in_touch(sessions, runs), lambda stored: merge_sessions(stored, runs, batch_id))
 
-    job.run(reports, update)
+    runner.run(reports, update)
     return sessions.read().drop("batch_id", "day")
 
 
@@ -156,6 +160,7 @@ def merge_sessions(stored: DataFrame, runs: DataFrame, batch_id: int) -> DataFra
     )
 
 
+@job
 def stream_unbacked_estimates(
     spark: SparkSession,
     data_dir: str,
@@ -167,20 +172,20 @@ def stream_unbacked_estimates(
 
     An estimate is flagged as soon as it arrives unbacked, and cleared if a late position backs it.
     """
-    job = StreamJob.named("unbacked_estimates", spark, data_dir, out_dir, restart_dir, pace)
+    runner = Runner.named("unbacked_estimates", spark, data_dir, out_dir, restart_dir, pace)
     estimates = (
-        job.source("estimates")
+        runner.source("estimates")
         .where(all_present("line", "observed_at", "eta1_sec"))
         .select("record_id", "feed_id", "line", "stop_id", "observed_at", "eta1_sec")
         .withColumn("day", utc_date("observed_at"))
     )
     reports = (
-        job.source("positions")
+        runner.source("positions")
         .where(all_present("line", "observed_at"))
         .select("feed_id", F.col("line").alias("line_number"), "observed_at")
     )
-    ledger = Ledger(reports, f"{job.out_dir}/reports", "observed_at")
-    flagged = DailyTable.like(estimates, f"{job.out_dir}/flagged")
+    ledger = Ledger(reports, f"{runner.out_dir}/reports", "observed_at")
+    flagged = DailyTable.like(estimates, f"{runner.out_dir}/flagged")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         is_report = F.col("line_number").isNotNull()
@@ -195,7 +200,7 @@ def stream_unbacked_estimates(
             lambda stored: unbacked(stored.unionByName(arrived), nearby).distinct(),
         )
 
-    job.run(union_all([estimates, reports]), update)
+    runner.run(union_all([estimates, reports]), update)
     return flagged.read().drop("day")
 
 

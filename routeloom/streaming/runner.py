@@ -25,7 +25,7 @@ class Pace:
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class Runner:
     """The folders and pace of one streaming job."""
 
     spark: SparkSession
@@ -43,7 +43,7 @@ class StreamJob:
         out_dir: str | None,
         restart_dir: str | None,
         pace: Pace,
-    ) -> StreamJob:
+    ) -> Runner:
         """Give a job its own sub-folders, so that several can share an output and restart folder."""
         out_dir = output_folder(spark, out_dir)
         restart_dir = restart_dir or f"{out_dir}/restart"
