@@ -6,7 +6,7 @@ taken apart by arithmetic on Unix time, so no result depends on the session's ti
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import ColumnOrName, as_column, floor_div
@@ -120,6 +120,7 @@ def due_instant(dated: ColumnOrName, sched_sec: ColumnOrName) -> Column:
 
 
 def known_zone(name: ColumnOrName) -> Column:
-    """The name of a time zone if there is such a zone, else null."""
-    some_time = map(F.lit, (2000, 1, 1, 12, 0, 0))
-    return F.when(F.try_make_timestamp(*some_time, as_column(name)).isNotNull(), as_column(name))
+    """The name of an IANA time zone if Spark knows such a zone, else null."""
+    java = SparkSession.active()._jvm.java
+    zones = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
+    return F.when(F.find_in_set(name, F.lit(zones)) > 0, as_column(name))

@@ -62,12 +62,13 @@ def encode_feed_message(message: Column) -> Column:
 
     @F.arrow_udf("binary")
     def encode(messages: pa.Array) -> pa.Array:
-        return _encode_message(messages, "FeedMessage")
+        return encode_messages(messages, "FeedMessage")
 
     return encode(message)
 
 
-def _encode_message(messages: pa.StructArray, message_type: str) -> pa.Array:
+def encode_messages(messages: pa.StructArray, message_type: str) -> pa.Array:
+    """Encode an Arrow column of structs as messages of one type."""
     fields = GTFS_REALTIME[message_type]
     children = dict(zip(messages.type.names, messages.flatten()))
     parts = [_encode_field(children[name], *fields[name]) for name in sorted(children, key=fields.get)]
@@ -85,7 +86,7 @@ def _encode_field(values: pa.Array, number: int, field_type: str) -> pa.Array:
         wire_type, parts = _FIXED32, [values.view(pa.binary(4)).cast(pa.binary())]
     else:
         is_text = field_type == "string"
-        body = values.cast(pa.binary()) if is_text else _encode_message(values, field_type)
+        body = values.cast(pa.binary()) if is_text else encode_messages(values, field_type)
         wire_type, parts = _LENGTH_DELIMITED, [_varints(pc.binary_length(body)), body]
     return pc.binary_join_element_wise(bytes([number << 3 | wire_type]), *parts, b"")
 

@@ -39,6 +39,12 @@ def has_plausible_speed() -> Column:
     return F.col("speed_kmh").between(0, MAX_SPEED_KMH)
 
 
+def is_jump() -> Column:
+    """Whether getting from the ``previous`` fix to this one would take an impossible speed."""
+    allowed_m = seconds_between("previous.observed_at", "observed_at") * MAX_SPEED_KMH / 3.6
+    return point_distance("previous.point", "point") > allowed_m
+
+
 def distinct_fixes(positions: DataFrame) -> DataFrame:
     """Each usable measurement once, as first loaded, with its coordinates also as ``point``."""
     firsts = dedup_keep_first(positions.where(is_usable_fix()), FIX, ["record_id"])
@@ -65,23 +71,21 @@ def daily_distance(fixes: DataFrame) -> DataFrame:
     """How far and how long each vehicle drove per service date, leaving out gaps and jumps."""
     vehicle_day = [*VEHICLE, "service_date"]
     dated = fixes.select(*FIX, "point", service_date("observed_at").alias("service_date"))
-    steps = with_previous(dated, vehicle_day, "observed_at", MAX_SILENCE_SEC, ["point"]).withColumns(
-        {
-            "step_m": point_distance("previous.point", "point"),
-            "step_sec": seconds_between("previous.observed_at", "observed_at"),
-        }
-    )
-    is_jump = F.col("step_m") * 3.6 > F.col("step_sec") * MAX_SPEED_KMH
+    steps = with_previous(dated, vehicle_day, "observed_at", MAX_SILENCE_SEC, ["point"])
 
-    def driven(amount: str) -> Column:
-        return F.sum(F.when(~is_jump, F.col(amount)).otherwise(0.0))
+    def driven(amount: Column) -> Column:
+        return F.sum(F.when(~F.col("is_jump"), amount).otherwise(0.0))
 
-    return steps.groupBy(*vehicle_day).agg(
-        F.count("*").alias("fix_count"),
-        (F.count("*") - F.count("step_sec") - 1).alias("gap_count"),
-        F.count_if(is_jump).alias("jump_count"),
-        driven("step_m").alias("distance_m"),
-        driven("step_sec").alias("tracked_sec"),
+    return (
+        steps.withColumn("is_jump", is_jump())
+        .groupBy(*vehicle_day)
+        .agg(
+            F.count("*").alias("fix_count"),
+            (F.count("*") - F.count("previous") - 1).alias("gap_count"),
+            F.count_if("is_jump").alias("jump_count"),
+            driven(point_distance("previous.point", "point")).alias("distance_m"),
+            driven(seconds_between("previous.observed_at", "observed_at")).alias("tracked_sec"),
+        )
     )
 
 

@@ -51,9 +51,10 @@ def first_landings(files: DataFrame) -> DataFrame:
     return files.join(stage(repeats), "file_id", "left_anti")
 
 
-def latest_fetch(files: DataFrame) -> DataFrame:
-    """The files of each feed that share its latest ``snapshot_at``, whatever order they landed in."""
-    latest = stage(files.groupBy("feed_id").agg(F.max("snapshot_at").alias("snapshot_at")))
+def latest_fetch(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The files of each feed's latest ``snapshot_at``, unless a later one is already ``loaded``."""
+    fetches = files.select(*loaded.columns).unionByName(loaded)
+    latest = stage(fetches.groupBy("feed_id").agg(F.max("snapshot_at").alias("snapshot_at")))
     return files.join(latest, latest.columns, "left_semi")
 
 

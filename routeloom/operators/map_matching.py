@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.geo import line_segments, point, point_distance, segment_offset
 from routeloom.functions.times import service_date
-from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, VEHICLE
+from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, VEHICLE, is_jump
 from routeloom.operators.series import with_previous
 from routeloom.operators.spatial import join_within
 from routeloom.operators.street_map import WAY
@@ -40,11 +40,11 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
     """The ways that each vehicle most likely drove, in order; consecutive ones share a vertex.
 
     A *track* ends where the vehicle falls silent, the service day ends, or the map has no plausible
-    path on. Fixes with no way within ``reach_m`` are passed over. Ways that lie between two fixes
-    have a ``fix_count`` of 0 and no times.
+    path on. Fixes that jump, or have no way within ``reach_m``, are passed over. Ways that lie
+    between two fixes have a ``fix_count`` of 0 and no times.
     """
     lines = stage(lines.select(*WAY, "geometry"))
-    moves = stage(_moves(_candidates(fixes, lines, reach_m)))
+    moves = stage(_moves(_candidates(_without_jumps(fixes), lines, reach_m)))
     move = ["feed_id", "source", "target"]
     straight_m = point_distance("source", "target")
     searches = (
@@ -78,6 +78,11 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
     return _way_sequences(chosen)
 
 
+def _without_jumps(fixes: DataFrame) -> DataFrame:
+    steps = with_previous(fixes.select(*FIX, "point"), VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"])
+    return steps.where(~is_jump().eqNullSafe(True)).select(*FIX, "point")
+
+
 def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame:
     """Each fix with the ways in reach: how far each is, and the vertex that stands for it there."""
     start, end = F.col("start"), F.col("end")
@@ -91,7 +96,7 @@ def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame
     )
     nearer_end = F.when(point_distance("point", start) <= point_distance("point", end), start).otherwise(end)
     return (
-        join_within(markers, fixes.select(*FIX, "point"), ["feed_id"], "marker", "point", 2 * reach_m)
+        join_within(markers, fixes, ["feed_id"], "marker", "point", 2 * reach_m)
         .withColumn("offset_m", segment_offset("point", start, end))
         .where(F.col("offset_m") <= reach_m)
         .select(*FIX, "way_id", F.struct("offset_m", "way_id", nearer_end.alias("vertex")).alias("near"))

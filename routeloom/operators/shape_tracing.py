@@ -18,6 +18,8 @@ _MIN_SUPPORT = 0.05
 # How far apart a second of trip time sets two waypoints. It keeps apart stretches that lie side
 # by side but are driven at different times, such as the two ends of a loop.
 _METRES_PER_SEC = 0.15
+# A waypoint's weight is the logarithm of its fixes. Each unit of weight pays for this much gap.
+_METRES_PER_WEIGHT = 250
 
 
 def trace_shapes(fixes: DataFrame) -> DataFrame:
@@ -35,7 +37,32 @@ def trace_shapes(fixes: DataFrame) -> DataFrame:
         per_shape = np.split(table, np.cumsum(shapes.value_lengths().to_numpy()))[:-1]
         return pa.array([main_path(rows[:, :4], rows[:, 4]) for rows in per_shape], pa.list_(pa.int32()))
 
-    waypoints = stage(
+    waypoints = _waypoints(fixes)
+    features = F.array(*earth_centred("point"), F.col("elapsed_sec") * _METRES_PER_SEC, F.log1p("fix_count"))
+    waypoint = F.struct("point", "fix_count", features.alias("features"))
+    on_path = F.transform("path", lambda i: F.get("waypoints", i))
+    along = Window.partitionBy(*SHAPE).orderBy("position")
+    travelled = F.sum(F.zeroifnull(point_distance("previous", "waypoint.point"))).over(along)
+    return (
+        waypoints.groupBy(*SHAPE)
+        .agg(F.sort_array(F.collect_list(waypoint)).alias("waypoints"))
+        .where(F.array_size("waypoints") >= 2)
+        .withColumn("path", trace("waypoints.features"))
+        .select(*SHAPE, F.posexplode_outer(on_path).alias("position", "waypoint"))
+        .withColumn("previous", F.lag("waypoint.point").over(along))
+        .select(
+            *SHAPE,
+            F.col("waypoint.point.lat").alias("shape_pt_lat"),
+            F.col("waypoint.point.lon").alias("shape_pt_lon"),
+            (F.col("position") + 1).alias("shape_pt_sequence"),
+            F.floor(travelled).alias("shape_dist_traveled"),
+            "waypoint.fix_count",
+        )
+    )
+
+
+def _waypoints(fixes: DataFrame) -> DataFrame:
+    pooled = stage(
         with_home_cell(fixes, "point", _WAYPOINT_M)
         .groupBy(*SHAPE, *CELL)
         .agg(
@@ -45,64 +72,45 @@ def trace_shapes(fixes: DataFrame) -> DataFrame:
         )
     )
     fix_count = F.col("fix_count")
-    usual = waypoints.groupBy(*SHAPE).agg(F.percentile("fix_count", 0.25, fix_count).alias("usual"))
-    in_space_time = F.array(
-        *earth_centred("point"), F.col("elapsed_sec") * _METRES_PER_SEC, F.log1p("fix_count")
-    )
-    along = Window.partitionBy(*SHAPE).orderBy("position")
-    return (
-        waypoints.join(usual, SHAPE)
-        .where(fix_count >= F.col("usual") * _MIN_SUPPORT)
-        .groupBy(*SHAPE)
-        .agg(F.sort_array(F.collect_list(F.struct("point", "fix_count", in_space_time.alias("at")))).alias("all"))
-        .withColumn("path", trace("all.at"))
-        .select(*SHAPE, F.posexplode_outer(F.transform("path", lambda i: F.get("all", i))).alias("position", "w"))
-        .select(*SHAPE, "position", "w.point", "w.fix_count")
-        .where(F.col("position").isNotNull())
-        .withColumn("previous", F.lag("point").over(along))
-        .select(
-            *SHAPE,
-            F.col("point.lat").alias("shape_pt_lat"),
-            F.col("point.lon").alias("shape_pt_lon"),
-            (F.col("position") + 1).alias("shape_pt_sequence"),
-            F.floor(F.sum(F.zeroifnull(point_distance("previous", "point"))).over(along)).alias("shape_dist_traveled"),
-            "fix_count",
-        )
-    )
+    usual = pooled.groupBy(*SHAPE).agg(F.percentile(fix_count, 0.25, fix_count).alias("usual"))
+    return pooled.join(usual, SHAPE).where(fix_count >= F.col("usual") * _MIN_SUPPORT)
 
 
 def main_path(positions: np.ndarray, weights: np.ndarray) -> list[int]:
     """The heaviest path in the minimum spanning tree of some points, their last coordinate rising."""
-    if len(positions) < 2:
-        return []
-    # Prim's algorithm. Each point joins the tree after its parent.
-    joined, parent = [0], np.zeros(len(positions), dtype=int)
-    gap, is_free = np.full(len(positions), np.inf), np.arange(len(positions)) > 0
-    while is_free.any():
-        distance = np.linalg.norm(positions - positions[joined[-1]], axis=1)
-        is_closer = is_free & (distance < gap)
-        gap[is_closer], parent[is_closer] = distance[is_closer], joined[-1]
-        joined.append(int(np.where(is_free, gap, np.inf).argmin()))
-        is_free[joined[-1]] = False
-
     # Leaves first, find each point's heaviest branch, and the best pair of branches that meet.
     branch_weight, onward = weights.copy(), {}
     best = (-np.inf, 0, None, None)
-    for child in reversed(joined[1:]):
-        top = int(parent[child])
-        if branch_weight[top] + branch_weight[child] > best[0]:
-            best = (branch_weight[top] + branch_weight[child], top, onward.get(top), child)
-        if weights[top] + branch_weight[child] > branch_weight[top]:
-            branch_weight[top], onward[top] = weights[top] + branch_weight[child], child
-
-    def branch(start: int | None) -> list[int]:
-        points = []
-        while start is not None:
-            points.append(start)
-            start = onward.get(start)
-        return points
-
-    _, top, left, right = best
-    path = [*reversed(branch(left)), top, *branch(right)]
+    for child, parent, gap_m in reversed(_spanning_tree(positions)):
+        gain = branch_weight[child] - gap_m / _METRES_PER_WEIGHT
+        if branch_weight[parent] + gain > best[0]:
+            best = (branch_weight[parent] + gain, parent, onward.get(parent), child)
+        if weights[parent] + gain > branch_weight[parent]:
+            branch_weight[parent], onward[parent] = weights[parent] + gain, child
+
+    def branch(index: int | None) -> list[int]:
+        indices = []
+        while index is not None:
+            indices.append(index)
+            index = onward.get(index)
+        return indices
+
+    _, fork, left, right = best
+    path = [*reversed(branch(left)), fork, *branch(right)]
     trend = np.cov(np.arange(len(path)), positions[path, -1])[0, 1]
     return path if trend >= 0 else path[::-1]
+
+
+def _spanning_tree(positions: np.ndarray) -> list[tuple[int, int, float]]:
+    """Prim's algorithm: ``(child, parent, distance)`` for each point but the first, parents first."""
+    links, newest = [], 0
+    parent, gap = np.zeros(len(positions), dtype=int), np.full(len(positions), np.inf)
+    is_free = np.arange(len(positions)) > 0
+    while is_free.any():
+        distance = np.linalg.norm(positions - positions[newest], axis=1)
+        is_closer = is_free & (distance < gap)
+        gap[is_closer], parent[is_closer] = distance[is_closer], newest
+        newest = int(np.where(is_free, gap, np.inf).argmin())
+        is_free[newest] = False
+        links.append((newest, int(parent[newest]), gap[newest]))
+    return links

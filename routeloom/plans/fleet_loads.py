@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.times import service_weekday, utc_date
 from routeloom.jobs import job
 from routeloom.operators import fixes, loading, matching
+from routeloom.operators.entities import SNAPSHOT
 from routeloom.operators.loading import BROKEN_FILE, OK
 from routeloom.schemas import FLEET_DATASETS
 from routeloom.sinks.daily import DailyTable, partitions_of
@@ -38,11 +39,15 @@ def with_verdict(records: DataFrame, verdict: Column) -> DataFrame:
 def reload_and_match_fleet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each feed's latest fetch of the five fleet datasets, and label its positions with trips.
 
-    The fetch replaces all of the feed's tables, even those for which it has no file.
+    The fetch replaces all of the feed's tables, even those for which it has no file. Its time is
+    noted first, so that an older fetch that lands later cannot undo it.
     """
     out_dir = output_folder(spark, out_dir)
-    files = csv_files(read_table(spark, data_dir, "landed_files"), *FLEET_DATASETS)
-    records = stage(csv_records(loading.latest_fetch(files), *FLEET_DATASETS))
+    landed = csv_files(read_table(spark, data_dir, "landed_files"), *FLEET_DATASETS)
+    fetch_log = f"{out_dir}/fleet/fetches"
+    files = loading.latest_fetch(landed, read_stored(spark, fetch_log, landed.select(*SNAPSHOT).schema))
+    files.select(*SNAPSHOT).distinct().write.mode("append").parquet(fetch_log)
+    records = stage(csv_records(files, *FLEET_DATASETS))
     tables = {dataset: bind_fields(records, dataset) for dataset in FLEET_DATASETS}
     tables["matched_positions"] = matching.match_current_trip(tables["positions"], tables["duty_schedule"])
     tables["duty_schedule"] = tables["duty_schedule"].withColumn(
@@ -116,7 +121,7 @@ def ingest_estimate_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def load_current_state(positions: DataFrame, out_dir: str) -> DataFrame:
-    """Apply one load of snapshots to the table of current fleets, and return that table."""
+    """Apply one load of whole snapshots to the table of current fleets, and return that table."""
     path = f"{out_dir}/current_positions"
     replace_snapshot(positions.dropDuplicates(["feed_id", "snapshot_at", "record_id"]), path)
     return read_stored(positions.sparkSession, path, positions.schema)
@@ -142,9 +147,11 @@ def load_fix_history(positions: DataFrame, out_dir: str) -> DataFrame:
 
 
 def halves(archive: DataFrame) -> list[DataFrame]:
-    """An archive as two successive loads, cut in the middle of its load order."""
-    middle = archive.agg(F.floor(F.min("record_id") / 2 + F.max("record_id") / 2)).first()[0] or 0
-    return [archive.where(F.col("record_id") <= middle), archive.where(F.col("record_id") > middle)]
+    """An archive as two successive loads of whole snapshots, cut in the middle of its time span."""
+    polled = F.unix_seconds("snapshot_at")
+    middle = archive.agg(F.floor((F.min(polled) + F.max(polled)) / 2)).first()[0] or 0
+    is_earlier = F.col("snapshot_at") <= F.timestamp_seconds(F.lit(middle))
+    return [archive.where(is_earlier), archive.where(~is_earlier)]
 
 
 @job

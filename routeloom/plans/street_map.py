@@ -12,7 +12,7 @@ from routeloom.jobs import job
 from routeloom.operators import routes, shapes, street_map, street_network
 from routeloom.operators.street_map import ELEMENT, LAYERS, RELATION, WAY
 from routeloom.sinks.tables import BY_FEED, replace_feeds, write_table
-from routeloom.sources.osm_files import read_osm, scan_osm
+from routeloom.sources.osm_files import read_osm, read_osm_relations, scan_osm
 from routeloom.sources.tables import read_table, read_tables
 from routeloom.workspace import output_folder, run_together, stage
 
@@ -55,7 +55,7 @@ def read_relation_members(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Read the relations of landed map XML into a table of their ways, in order."""
     out_dir = output_folder(spark, out_dir)
     scanned = scan_extracts(spark, data_dir, out_dir)
-    relations = street_map.way_relations(read_osm(scanned, "relation"), _FILE)
+    relations = street_map.way_relations(read_osm_relations(scanned), _FILE)
     members = street_map.relation_way_members(relations).select(
         *_FILE, "relation_id", "way_order", "way_id", "role", "line_ref"
     )

@@ -28,7 +28,9 @@ def read_fleet_json(files: DataFrame, dataset: str) -> DataFrame:
     """
     field_names = FLEET_FIELD_NAMES[dataset]
     documents = spread(files.where((F.col("file_format") == "json") & (F.col("dataset") == dataset)))
-    records = documents.withColumn("resources", _resources(F.col("body"), field_names)).select(
+    parsed = documents.withColumn("parsed", _parse(F.col("body"), field_names))
+    resources = F.when(F.col("parsed.complete"), F.col("parsed.document.resources"))
+    records = parsed.withColumn("resources", resources).select(
         *FILE_COLUMNS,
         F.col("resources").isNull().alias("is_broken"),
         F.posexplode_outer("resources").alias("position", "record"),
@@ -41,8 +43,8 @@ def read_fleet_json(files: DataFrame, dataset: str) -> DataFrame:
     return records.select(*FILE_COLUMNS, "is_broken", record_no, *values)
 
 
-def _resources(body: Column, field_names: list[str]) -> Column:
-    """The document's records with every value as text; null if the document is broken."""
+def _parse(body: Column, field_names: list[str]) -> Column:
+    """The ``document`` with every value as text, and whether it was ``complete``."""
     # Left bare, a number would be respelt by the parser: 0.0002 would come out as 2.0E-4.
     numbers_quoted = F.regexp_replace(body, _NEXT_BARE_NUMBER, '$1"$2"')
     # The parser stops at the end of the first value. An envelope makes it notice what follows.
@@ -50,4 +52,7 @@ def _resources(body: Column, field_names: list[str]) -> Column:
     record = ddl(dict.fromkeys(field_names, "string"))
     schema = f"document struct<resources array<struct<{record}>>>, complete boolean"
     parsed = F.from_json(enveloped, schema, _STRICT_JSON)
-    return F.transform(F.array(parsed), lambda p: F.when(p["complete"], p["document"]["resources"]))[0]
+    # That gives up on an array with a stray scalar in it, which the slower variant cast survives.
+    tolerant = F.try_variant_get(F.try_parse_json(enveloped), "$", f"struct<{schema}>")
+    succeeded = F.filter(F.array(parsed), lambda result: result["document"]["resources"].isNotNull())
+    return F.coalesce(F.get(succeeded, 0), tolerant)

@@ -81,6 +81,11 @@ def read_osm(scanned: DataFrame, *element_types: str) -> DataFrame:
     return scanned.where(wanted & ~F.col("is_deleted")).drop("is_broken", "is_deleted")
 
 
+def read_osm_relations(scanned: DataFrame) -> DataFrame:
+    """The live relations, with their members in document order."""
+    return read_osm(scanned, "relation").drop("lat", "lon", "node_refs")
+
+
 def _parse_extract(body: str, origin: dict) -> list[dict]:
     elements: list[dict] = []
     open_tags: list[str] = []
@@ -101,5 +106,5 @@ def _parse_extract(body: str, origin: dict) -> list[dict]:
     try:
         parser.Parse(body, True)
     except expat.ExpatError:
-        return [{**origin, "is_broken": True}]
+        return [{**origin, "is_broken": True, "position": 0}]
     return elements

@@ -18,7 +18,7 @@ from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
 from routeloom.plans.fleet_loads import fleet_records
 from routeloom.sinks.daily import DailyTable
 from routeloom.sinks.tables import read_stored, replace_snapshot
-from routeloom.sources.tables import read_table, read_tables
+from routeloom.sources.tables import read_tables
 from routeloom.streaming.runner import Ledger, Pace, Runner
 from routeloom.workspace import run_together, stage
 

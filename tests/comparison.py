@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from routeloom.schemas import TABLES
 
@@ -47,3 +53,35 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             agrees = np.array([a == b for a, b in zip(actual[name], expected[name])])
         row = int(agrees.argmin()) if len(agrees) else 0
         assert agrees.all(), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+
+
+def records(frame: DataFrame) -> list[dict]:
+    """A DataFrame's rows as dictionaries, with instants in UTC."""
+    return frame.toArrow().to_pylist()
+
+
+def values(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a DataFrame as sorted tuples, nulls first."""
+    rows = (tuple(row.values()) for row in records(frame.select(*columns or "*")))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def haversine(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """Metres between two ``(lon, lat)`` pairs."""
+    lon1, lat1, lon2, lat2 = map(math.radians, (*a, *b))
+    inner = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    return 2 * 6_371_008.8 * math.asin(min(1.0, math.sqrt(inner)))
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
+    """Dictionaries by the values of some keys."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def statement_of(function: Callable) -> str | None:
+    """The SQL that states a job's result: its name in capitals, in the ``_sql`` module beside it."""
+    module = f"{function.__module__}_sql"
+    return getattr(import_module(module), function.__name__.upper(), None) if find_spec(module) else None
