@@ -24,3 +24,8 @@ def all_present(*values: ColumnOrName) -> Column:
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division that goes down for negative numbers too."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+
+
+def surrogate_key(*values: ColumnOrName) -> Column:
+    """A 128-bit digest that names a combination of values, nulls included, without a shuffle."""
+    return F.md5(F.to_json(F.struct(*values)))

@@ -68,7 +68,9 @@ def plain_decimal(number: ColumnOrName) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def make_id(prefix: str, *parts: ColumnOrName, sep: str = "_") -> Column:

@@ -1,8 +1,7 @@
 """Protocol-buffer encoding of struct columns that are shaped like GTFS Realtime messages.
 
 Spark's ``to_protobuf`` needs a jar that plain installations lack, so whole Arrow batches are
-encoded here, column by column. Encoded messages concatenate: a header followed by one-entity
-messages is the same bytes as the full message, which lets entities be encoded where they lie.
+encoded here, column by column, with no Python loop over rows.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.functions.columns import all_present
+from routeloom.functions.columns import all_present, surrogate_key
 from routeloom.functions.geo import point_distance
 from routeloom.operators.edits import TRIP, pattern_hits, rules_of_kind
 from routeloom.operators.entities import destination_contains
@@ -22,6 +22,7 @@ from routeloom.workspace import stage
 # Offsets are whole minutes, so a hop is never timed at less than one.
 _SHORTEST_HOP_SEC = 60
 _BLOCK_SLOT_SEC = 900
+_SEQUENCE = [*TRIP, "stop_sequence"]
 
 
 def located_template_stops(templates: DataFrame, stops: DataFrame) -> DataFrame:
@@ -101,35 +102,50 @@ def cancelled_trips(trips: DataFrame, rules: DataFrame) -> DataFrame:
 def removed_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each call that a truncate or skip rule removes, with the first such rule."""
     removing = original_rules(rules.where(F.col("kind").isin("truncate", "skip")))
-    return (
-        _calls_hit(removing, calls)
-        .groupBy(*CALL)
+    first_rules = (
+        _sequences_hit(removing, calls)
+        .groupBy(*_SEQUENCE)
         .agg(F.min("rule_id").alias("rule_id"), F.min_by("kind", "rule_id").alias("kind"))
     )
+    return calls.select(*CALL).join(first_rules, _SEQUENCE)
 
 
-def changed_trips(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per trip whose calls differ between two timetables: how many calls stay, go and come."""
-    sides = [calls.select(*CALL, F.lit(calls is after).alias("is_after")) for calls in (before, after)]
-    old, new = F.col("old"), F.col("new")
-    return (
+def changed_trips(before: Timetable, after: Timetable) -> DataFrame:
+    """Per trip whose calls differ between two timetables: how many calls stay, go and come.
+
+    Trips that have the same two models, shifted equally far apart, are compared only once.
+    """
+    old_trips = before.trips.withColumnsRenamed({"model_id": "old_model", "shift_sec": "old_shift"})
+    trips = old_trips.join(after.trips, TRIP, "full").withColumn(
+        "shift_sec", F.col("shift_sec") - F.zeroifnull("old_shift")
+    )
+    trips = stage(trips.withColumn("case_id", surrogate_key("old_model", "model_id", "shift_sec")))
+    cases = trips.select("feed_id", F.col("case_id").alias("trip_id"), "old_model", "model_id", "shift_sec")
+    cases = cases.distinct()
+    old_cases = cases.select(*TRIP, F.col("old_model").alias("model_id"), F.lit(0).alias("shift_sec"))
+    sides = [
+        Timetable(before.model_calls, old_cases).calls().select(*CALL, F.lit(1).alias("old")),
+        Timetable(after.model_calls, cases).calls().select(*CALL, F.lit(1).alias("new")),
+    ]
+    kept = F.least("old", "new")
+    changes = (
         union_all(sides)
-        .repartition(*TRIP)
         .groupBy(*CALL)
-        .agg(F.count_if(~F.col("is_after")).alias("old"), F.count_if("is_after").alias("new"))
-        .groupBy(*TRIP)
+        .agg(F.count("old").alias("old"), F.count("new").alias("new"))
+        .groupBy("feed_id", F.col("trip_id").alias("case_id"))
         .agg(
-            F.sum(F.least(old, new)).alias("kept_calls"),
-            F.sum(old - F.least(old, new)).alias("removed_calls"),
-            F.sum(new - F.least(old, new)).alias("added_calls"),
+            F.sum(kept).alias("kept_calls"),
+            F.sum(F.col("old") - kept).alias("removed_calls"),
+            F.sum(F.col("new") - kept).alias("added_calls"),
         )
         .where(F.col("removed_calls") + F.col("added_calls") > 0)
     )
+    return trips.select(*TRIP, "case_id").join(changes, ["feed_id", "case_id"]).drop("case_id")
 
 
 def call_rule_hits(rules: DataFrame, calls: DataFrame) -> DataFrame:
-    """A ``hits`` row for each call that a truncate, skip or remap rule touches."""
-    return _calls_hit(rules, calls).select("rule_id", F.lit(1).alias("hits"))
+    """``hits`` rows that count the calls that a truncate, skip or remap rule touches."""
+    return _sequences_hit(rules, calls).select("rule_id", "hits")
 
 
 def trip_rule_hits(rules: DataFrame, trips: DataFrame) -> DataFrame:
@@ -255,14 +271,16 @@ def unknown_realtime_ids(
     return seen.join(known.distinct(), named_id, "left_anti").select(*seen.columns)
 
 
-def _calls_hit(rules: DataFrame, calls: DataFrame) -> DataFrame:
+def _sequences_hit(rules: DataFrame, calls: DataFrame) -> DataFrame:
+    """Rules with the sequences that they touch, and the number of calls there as ``hits``."""
     kind, sequence, seq1, seq2 = map(F.col, ("kind", "stop_sequence", "seq1", "seq2"))
     is_hit = (
         ((kind == "truncate") & (sequence > seq1))
         | ((kind == "skip") & sequence.between(seq1, seq2))
         | ((kind == "remap") & (sequence == seq1) & seq2.isNotNull())
     )
-    return calls.join(rules.withColumnRenamed("target", "trip_id"), TRIP).where(is_hit)
+    sequences = calls.groupBy(*_SEQUENCE).agg(F.count("*").alias("hits"))
+    return sequences.join(rules.withColumnRenamed("target", "trip_id"), TRIP).where(is_hit)
 
 
 def _rule_content(rules: DataFrame) -> list[str]:

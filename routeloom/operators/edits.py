@@ -77,14 +77,18 @@ def drop_trips(table: DataFrame, rules: DataFrame) -> DataFrame:
     return table.join(cancelled, TRIP, "left_anti").select(*table.columns)
 
 
-def drop_trips_like(table: DataFrame, rules: DataFrame) -> DataFrame:
-    """Remove the rows of trips whose id fits a ``cancel_like`` pattern."""
-    return table.join(pattern_hits(table, rules), TRIP, "left_anti").select(*table.columns)
+def drop_trips_like(table: DataFrame, rules: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
+    """Remove the rows of trips whose id fits a ``cancel_like`` pattern.
+
+    ``table`` is read twice, unless a cheaper table with the same ``trip_ids`` is given.
+    """
+    hits = pattern_hits(table if trip_ids is None else trip_ids, rules)
+    return table.join(hits, TRIP, "left_anti").select(*table.columns)
 
 
-def cancel_trips(table: DataFrame, rules: DataFrame) -> DataFrame:
+def cancel_trips(table: DataFrame, rules: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
     """Apply both kinds of cancellation."""
-    return drop_trips(drop_trips_like(table, rules), rules)
+    return drop_trips(drop_trips_like(table, rules, trip_ids), rules)
 
 
 def publish_trips(trips: DataFrame, rules: DataFrame) -> DataFrame:

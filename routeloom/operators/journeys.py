@@ -1,26 +1,28 @@
 """Where riders can get to from each station, for all stations at once.
 
 Both searches go ride by ride, as RAPTOR does (Delling et al., 2012): board every line that calls
-at a newly improved stop, ride it to its later stops, and keep the best value for each stop. One
-pass is a few joins, and there are as many passes as the longest journey has rides.
+at a newly improved stop, ride it to its later stops, and keep the best value for each stop. There
+are as many passes as the longest journey has rides. The network is partitioned once for all of
+them, so a pass shuffles only the labels of the searches that are still running.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.times import HOUR_SEC
 from routeloom.operators.edits import TRIP
-from routeloom.operators.keys import distinct_keys
+from routeloom.operators.keys import distinct_keys, union_all
 from routeloom.operators.service import SERVICE, trips_having
 from routeloom.operators.stops import STOP
 from routeloom.operators.timetable import TEMPLATE, Timetable
-from routeloom.workspace import stage
+from routeloom.workspace import held_for_joins, stage
 
 _PROFILE = [*SERVICE, "model_id"]
+_SERVICE_STOP = [*SERVICE, "stop_id"]
 
 
 def fewest_rides(platforms: DataFrame, templates: DataFrame) -> DataFrame:
@@ -29,14 +31,19 @@ def fewest_rides(platforms: DataFrame, templates: DataFrame) -> DataFrame:
 
     def ride_on(reached: DataFrame) -> DataFrame:
         boardings = (
-            reached.join(calls, STOP)
+            reached.join(calls_by_stop, STOP)
             .groupBy(*TEMPLATE, "station_id", "ride_count")
             .agg(F.min("stop_sequence").alias("boarded_at"))
         )
-        rides = boardings.join(calls, TEMPLATE).where(F.col("stop_sequence") > F.col("boarded_at"))
-        return rides.withColumn("ride_count", F.col("ride_count") + 1)
+        return (
+            boardings.join(calls_by_template, TEMPLATE)
+            .where(F.col("stop_sequence") > F.col("boarded_at"))
+            .withColumn("ride_count", F.col("ride_count") + 1)
+        )
 
-    return _settle(platforms.withColumn("ride_count", F.lit(0)), "ride_count", ride_on)
+    with held_for_joins(calls, STOP) as calls_by_stop, held_for_joins(calls, TEMPLATE) as calls_by_template:
+        origins = platforms.withColumn("ride_count", F.lit(0))
+        return _settle(origins, ["feed_id", "station_id"], "ride_count", ride_on)
 
 
 def earliest_arrivals(
@@ -50,41 +57,27 @@ def earliest_arrivals(
 
     Riders leave at ``leave_sec`` or later and need ``change_sec`` to change vehicles at a stop.
     """
-    profiles = stage(trip_profiles(timetable, trips))
-    boarding = F.col("boarding")
+    last_visit = F.element_at("shifts", -1) + F.greatest("arrives", "departs")
+    profiles = stage(trip_profiles(timetable, trips).where(last_visit >= leave_sec))
+    search = ["feed_id", "station_id", "service_id"]
+    origins = platforms.join(profiles, STOP).select(
+        *search, "stop_id", F.lit(leave_sec - change_sec).alias("arrival_sec")
+    )
 
     def ride_on(reached: DataFrame) -> DataFrame:
-        ready = F.col("arrival_sec") + change_sec - F.col("departs")
-        first_trip = F.get(F.filter("shifts", lambda shift: shift >= ready), 0).alias("shift_sec")
-        before = Window.partitionBy(*_PROFILE, "station_id").orderBy("boarded_at")
-        best_before = F.min(boarding).over(before.rowsBetween(Window.unboundedPreceding, -1))
-        # Boarding is pointless if the same or an earlier trip could be caught further up the line.
-        is_dominated = (F.col("best_before.shift_sec") <= boarding["shift_sec"]) & (
-            F.col("best_before.departs") <= boarding["departs"]
-        )
-        boardings = (
-            reached.join(profiles, [*SERVICE, "stop_id"])
-            .where(F.element_at("shifts", -1) >= ready)
-            .select(
-                *_PROFILE,
-                "station_id",
-                F.col("stop_sequence").alias("boarded_at"),
-                F.struct(first_trip, "departs").alias("boarding"),
-            )
-            .withColumn("best_before", best_before)
-            .where(~is_dominated.eqNullSafe(True))
-        )
         return (
-            boardings.join(profiles, _PROFILE)
+            _first_boardings(reached.join(departures, _SERVICE_STOP), change_sec)
+            .join(onward_calls, _PROFILE)
             .where(F.col("stop_sequence") > F.col("boarded_at"))
-            .where(F.col("arrives") >= boarding["departs"])
-            .withColumn("arrival_sec", boarding["shift_sec"] + F.col("arrives"))
+            .where(F.col("arrives") >= F.col("boarding.departs"))
+            .withColumn("arrival_sec", F.col("boarding.shift_sec") + F.col("arrives"))
         )
 
-    origins = platforms.join(distinct_keys(profiles, "service_id", "stop_id"), STOP).select(
-        "feed_id", "station_id", "service_id", "stop_id", F.lit(leave_sec - change_sec).alias("arrival_sec")
-    )
-    arrivals = _settle(origins, "arrival_sec", ride_on)
+    with (
+        held_for_joins(profiles.drop("arrives"), _SERVICE_STOP) as departures,
+        held_for_joins(profiles.drop("departs", "shifts"), _PROFILE) as onward_calls,
+    ):
+        arrivals = _settle(origins.distinct(), search, "arrival_sec", ride_on)
     return arrivals.join(platforms, platforms.columns, "left_anti").select(*origins.columns)
 
 
@@ -105,15 +98,42 @@ def trip_profiles(timetable: Timetable, trips: DataFrame) -> DataFrame:
     )
 
 
-def _settle(labels: DataFrame, cost: str, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Extend the labels that last improved, keeping the lowest ``cost`` of each, until none does."""
-    keys = [name for name in labels.columns if name != cost]
-    is_improved = ~F.col(cost).eqNullSafe(F.col("known"))
-    improved = labels
-    while True:
-        offers = extend(improved).select(*keys, cost)
-        pooled = labels.withColumn("known", F.col(cost)).unionByName(offers, allowMissingColumns=True)
-        best = stage(pooled.groupBy(*keys).agg(F.min(cost).alias(cost), F.min("known").alias("known")))
-        labels, improved = best.drop("known"), best.where(is_improved).drop("known")
-        if improved.isEmpty():
-            return labels
+def _first_boardings(waiting: DataFrame, change_sec: int) -> DataFrame:
+    """The first trip that riders can catch at each call, unless they could catch it further up."""
+    ready = F.col("arrival_sec") + change_sec - F.col("departs")
+    first_trip = F.get(F.filter("shifts", lambda shift: shift >= ready), 0).alias("shift_sec")
+    along = Window.partitionBy(*_PROFILE, "station_id").orderBy("boarded_at")
+    is_dominated = (F.col("upstream.shift_sec") <= F.col("boarding.shift_sec")) & (
+        F.col("upstream.departs") <= F.col("boarding.departs")
+    )
+    return (
+        waiting.where(F.element_at("shifts", -1) >= ready)
+        .select(
+            *_PROFILE,
+            "station_id",
+            F.col("stop_sequence").alias("boarded_at"),
+            F.struct(first_trip, "departs").alias("boarding"),
+        )
+        .withColumn("upstream", F.min("boarding").over(along.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(~is_dominated.eqNullSafe(True))
+    )
+
+
+def _settle(
+    origins: DataFrame, search: Sequence[str], cost: str, extend: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Extend the labels that last improved, keeping each stop's lowest ``cost``, until none does."""
+    label = [*search, "stop_id"]
+    labels = improved = stage(origins)
+    finished = []
+    while not improved.isEmpty():
+        running = improved.select(*search).distinct()
+        finished.append(labels.join(running, list(search), "left_anti"))
+        known = labels.join(running, list(search), "left_semi").withColumn("known", F.col(cost))
+        best = stage(
+            union_all([known, extend(improved).select(*label, cost)])
+            .groupBy(*label)
+            .agg(F.min(cost).alias(cost), F.min("known").alias("known"))
+        )
+        labels, improved = best.drop("known"), best.where(~F.col(cost).eqNullSafe(F.col("known")))
+    return union_all([labels, *finished])

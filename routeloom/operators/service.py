@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import all_present
 from routeloom.functions.text import read_compact_date, read_integer
-from routeloom.functions.times import parse_service_time
+from routeloom.functions.times import HOUR_SEC, parse_service_time
 from routeloom.operators.edits import TRIP
 from routeloom.operators.shapes import SHAPE
 from routeloom.operators.timetable import TIMES, Timetable
-from routeloom.workspace import stage
+from routeloom.workspace import stage, stage_all
 
 SERVICE = ["feed_id", "service_id"]
 ROUTE = ["feed_id", "route_id"]
 
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+_CONNECTION_SLOT_SEC = HOUR_SEC
 
 
 def sound_calls(stop_times: DataFrame) -> DataFrame:
@@ -144,33 +145,38 @@ def route_daily_service(
 def stop_headways(timetable: Timetable, trips: DataFrame) -> DataFrame:
     """The intervals between departures at each stop, by route, direction and service.
 
-    Simultaneous departures are counted together first, so a group holds at most one row for each
-    second of the service day. Each beyond the first adds a gap of zero.
+    A group keeps its distinct departure times, of which a service day has only so many, and a
+    count. Each departure beyond those coincides with another and adds a gap of zero.
     """
     group = [*ROUTE, "direction_id", "service_id", "stop_id"]
-    before = F.lag("departure_sec").over(Window.partitionBy(*group).orderBy("departure_sec"))
-    gaps = F.array(
-        F.struct(F.col("since_before").alias("gap"), F.lit(1).cast("bigint").alias("departures")),
-        F.struct(F.lit(0).alias("gap"), (F.col("count") - 1).alias("departures")),
-    )
+    times, gap_count = F.col("times"), F.col("departure_count") - 1
+    steps = F.array_size(times) - 1
+    positive_gaps = F.zip_with(F.slice(times, 1, steps), F.slice(times, 2, steps), lambda a, b: b - a)
+
+    def gap(rank: Column) -> Column:
+        among_positive = F.greatest(rank - (gap_count - steps), F.lit(-1)).cast("int")
+        return F.when(gap_count > 0, F.zeroifnull(F.get("positive_gaps", among_positive)))
+
+    middle = (gap_count - 1) / 2
     return (
         timetable.with_details(trips_having(trips, "route_id", "direction_id", "service_id"))
         .transform(mark_trip_ends)
         .calls()
         .where(~F.col("is_last"))
-        .groupBy(*group, "departure_sec")
-        .count()
-        .withColumn("since_before", F.col("departure_sec") - before)
-        .select(*group, "departure_sec", F.inline(gaps))
-        .where(F.col("departures") > 0)
         .groupBy(*group)
         .agg(
-            F.sum("departures").alias("departure_count"),
-            F.min("departure_sec").alias("first_sec"),
-            F.max("departure_sec").alias("last_sec"),
-            F.min("gap").alias("min_gap_sec"),
-            F.max("gap").alias("max_gap_sec"),
-            F.percentile("gap", 0.5, F.col("departures")).alias("median_gap_sec"),
+            F.count("*").alias("departure_count"),
+            F.sort_array(F.collect_set("departure_sec")).alias("times"),
+        )
+        .withColumn("positive_gaps", F.sort_array(positive_gaps))
+        .select(
+            *group,
+            "departure_count",
+            F.array_min(times).alias("first_sec"),
+            F.array_max(times).alias("last_sec"),
+            gap(F.lit(0)).alias("min_gap_sec"),
+            gap(gap_count - 1).alias("max_gap_sec"),
+            ((gap(F.floor(middle)) + gap(F.ceil(middle))) / 2).alias("median_gap_sec"),
         )
     )
 
@@ -205,36 +211,45 @@ def timed_connections(
     """For every arrival, the next departure of each other route from the same stop.
 
     Each departure is the next one of its route for a known span of arrival times. Those spans
-    don't overlap, so joining arrivals to them gives the answers and no other pairs.
+    don't overlap, so joining arrivals to them gives the answers and no other pairs. Only stops
+    where routes meet are looked at, and their departures are put in order an hour at a time.
     """
     routed = timetable.with_details(trips_having(trips, "route_id", "service_id"))
-    visits = routed.transform(mark_trip_ends).transform(stage).calls()
-    platform = [*SERVICE, "stop_id"]
-    departure = F.col("departure_sec")
-    before = F.lag(departure).over(Window.partitionBy(*platform, "to_route_id").orderBy(departure))
-    from_sec, until_sec = F.col("from_sec"), departure - min_wait_sec
-    spans = (
+    visits = _at_interchanges(routed.transform(mark_trip_ends)).calls()
+    slot = [*SERVICE, "stop_id", "slot"]
+    arrival, departure = F.col("arrival_sec"), F.col("departure_sec")
+
+    def slot_of(seconds: Column) -> Column:
+        return F.floor(seconds / _CONNECTION_SLOT_SEC)
+
+    served = F.sequence(slot_of(departure - max_wait_sec), slot_of(departure - min_wait_sec))
+    in_order = Window.partitionBy(*slot).orderBy("to_route_id", departure, "to_trip_id")
+    same_route = F.lag("to_route_id").over(in_order) == F.col("to_route_id")
+    departures = (
         visits.where(~F.col("is_last"))
-        .groupBy(*platform, F.col("route_id").alias("to_route_id"), departure)
-        .agg(F.min("trip_id").alias("to_trip_id"))
-        .withColumn("from_sec", F.greatest(departure - max_wait_sec, before - min_wait_sec + 1))
-        .withColumn(
-            "bucket",
-            F.explode(F.sequence(F.floor(from_sec / max_wait_sec), F.floor(until_sec / max_wait_sec))),
-        )
+        .withColumn("slot", F.explode(served))
+        .select(*slot, F.col("route_id").alias("to_route_id"), F.col("trip_id").alias("to_trip_id"), departure)
+        .withColumn("earlier_sec", F.when(same_route, F.lag(departure).over(in_order)))
     )
-    arrival = F.col("arrival_sec")
-    arrivals = visits.where(~F.col("is_first")).drop("departure_sec")
+    arrivals = visits.where(~F.col("is_first")).withColumn("slot", slot_of(arrival)).drop("departure_sec")
+    misses_earlier = F.col("earlier_sec").isNull() | (F.col("earlier_sec") - arrival < min_wait_sec)
+    wait = (departure - arrival).alias("wait_sec")
     return (
-        arrivals.withColumn("bucket", F.floor(arrival / max_wait_sec))
-        .join(spans, [*platform, "bucket"])
-        .where(arrival.between(from_sec, until_sec) & (F.col("route_id") != F.col("to_route_id")))
-        .select(
-            *TRIP,
-            "stop_sequence",
-            "to_route_id",
-            "stop_id",
-            "to_trip_id",
-            (departure - arrival).alias("wait_sec"),
-        )
+        arrivals.join(departures, slot)
+        .where(wait.between(min_wait_sec, max_wait_sec) & misses_earlier)
+        .where(F.col("route_id") != F.col("to_route_id"))
+        .select(*TRIP, "stop_sequence", "to_route_id", "stop_id", "to_trip_id", wait)
+    )
+
+
+def _at_interchanges(routed: Timetable) -> Timetable:
+    """Keep the calls at stops that more than one route serves."""
+    calls, trips = stage_all(routed.model_calls, routed.trips)
+    model_routes = trips.select(*ROUTE, F.col("model_id").alias("trip_id")).distinct()
+    interchanges = (
+        calls.join(model_routes, TRIP)
+        .groupBy("feed_id", "stop_id")
+        .agg((F.min("route_id") < F.max("route_id")).alias("routes_meet"))
+        .where("routes_meet")
     )
+    return Timetable(stage(calls.join(interchanges, ["feed_id", "stop_id"], "left_semi")), trips)

@@ -16,11 +16,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.functions.columns import all_present
+from routeloom.functions.columns import all_present, surrogate_key
 from routeloom.functions.times import DAY_SEC, NIGHT_END_SEC, add_offset, parse_service_time
 from routeloom.operators import edits
 from routeloom.operators.edits import TRIP
-from routeloom.operators.keys import dedup_keep_first, union_all
+from routeloom.operators.keys import dedup_keep_first, distinct_keys, union_all
 from routeloom.workspace import stage
 
 TEMPLATE = ["feed_id", "template_id"]
@@ -28,6 +28,8 @@ TIMES = ("arrival_sec", "departure_sec")
 CALL = [*TRIP, "stop_sequence", "stop_id", *TIMES]
 HEAD_ATTRIBUTES = ["stop_headsign", "pickup_type", "drop_off_type", "shape_dist_traveled"]
 
+_HEAD_CONTENT = ["template_id", "stop_sequence", "stop_id", *HEAD_ATTRIBUTES]
+
 # Tied calls are spread over the seconds that remain of their minute.
 _SPARE_SECONDS = 59
 _AFTER_ALL_HEADS = 2**63 - 1
@@ -35,11 +37,20 @@ _AFTER_ALL_HEADS = 2**63 - 1
 
 @dataclass(frozen=True)
 class Timetable:
-    """The calls of the model trips, and each trip's ``model_id`` and ``shift_sec`` from it."""
+    """The calls of the models, and each trip's ``model_id`` and ``shift_sec`` from its model.
+
+    In ``model_calls`` a model's id stands in ``trip_id``, so whatever works on calls works on them.
+    """
 
     model_calls: DataFrame
     trips: DataFrame
 
+    @classmethod
+    def of(cls, calls: DataFrame) -> Timetable:
+        """The timetable of calls that come from elsewhere: every trip is its own model."""
+        own_model = {"model_id": F.col("trip_id"), "shift_sec": F.lit(0)}
+        return cls(calls, distinct_keys(calls, "trip_id").withColumns(own_model))
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timetable:
         """Apply a step that treats each trip alone and doesn't care when it starts."""
         return replace(self, model_calls=step(self.model_calls))
@@ -102,13 +113,16 @@ def expand_stop_times(heads: DataFrame, templates: DataFrame, compat: bool = Fal
     return departures.join(offsets, TEMPLATE).withColumns(times).select(*CALL)
 
 
-def merge_stop_times(heads: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Pool heads and expanded calls. Of equal calls the first head wins and keeps its attributes."""
+def merge_stop_times(heads: DataFrame, expanded: DataFrame, by_trip: bool = False) -> DataFrame:
+    """Pool heads and expanded calls. Of equal calls the first head wins and keeps its attributes.
+
+    ``by_trip`` partitions the calls by trip, so that windows over trips need no second shuffle.
+    """
     pooled = heads.select(*CALL, *HEAD_ATTRIBUTES, "row_id").unionByName(
         expanded.withColumn("row_id", F.lit(_AFTER_ALL_HEADS)), allowMissingColumns=True
     )
     return (
-        dedup_keep_first(pooled.repartition(*TRIP), CALL, ["row_id"])
+        dedup_keep_first(pooled.repartition(*TRIP) if by_trip else pooled, CALL, ["row_id"])
         .withColumn("is_head", F.col("row_id") < _AFTER_ALL_HEADS)
         .drop("row_id")
     )
@@ -147,61 +161,67 @@ def spread_tied_times(calls: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
-def choose_models(heads: DataFrame, *singled_out: DataFrame) -> DataFrame:
-    """Give each trip a ``model_id``, and the ``shift_sec`` by which it runs later than that model.
+def assign_models(heads: DataFrame, *singled_out: DataFrame) -> DataFrame:
+    """Give each head its trip's ``model_id``, and the ``shift_sec`` by which the trip runs later.
 
-    Trips share a model, the one with the lowest id, if their heads differ only in when they
-    start. A trip with several heads, or one that is ``singled_out``, is its own model.
+    Trips whose heads differ only in when they start share a model, which starts at 06:00. A trip
+    with several heads, or one that is ``singled_out``, is its own model. ``is_first`` marks one
+    head of each trip.
     """
-    start = F.coalesce(*TIMES, F.lit(0))
-    relative_times = [(F.col(name) - start).alias(name) for name in TIMES]
-    family = F.struct("template_id", "stop_sequence", "stop_id", *relative_times, *HEAD_ATTRIBUTES)
-    mentions = [heads.select(*TRIP, family.alias("family"), start.alias("start_sec"))]
-    trips = (
-        union_all(mentions + [named.select(*TRIP) for named in singled_out])
+    unshared = (
+        union_all([heads.select(*TRIP, "row_id"), *(named.select(*TRIP) for named in singled_out)])
         .groupBy(*TRIP)
-        .agg(F.when(F.count("*") == 1, F.first("family")).alias("family"), F.min("start_sec").alias("start_sec"))
-        .where(F.col("start_sec").isNotNull())
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("mentions"))
+        .where(F.col("mentions") > 1)
     )
-    itself = F.struct("trip_id", "start_sec")
-    model = F.coalesce("model", itself)
-    models = trips.groupBy("feed_id", "family").agg(F.min(itself).alias("model"))
-    return trips.join(models, ["feed_id", "family"], "left").select(
-        *TRIP,
-        model["trip_id"].alias("model_id"),
-        (F.col("start_sec") - model["start_sec"]).alias("shift_sec"),
+    is_shared = F.col("mentions").isNull()
+    dwell = (F.col("departure_sec") - F.col("arrival_sec")).alias("dwell")
+    unread = [F.isnull(name).alias(name) for name in TIMES]
+    family = surrogate_key(*_HEAD_CONTENT, dwell, *unread)
+    return heads.join(unshared, TRIP, "left").select(
+        *heads.columns,
+        F.when(is_shared, family).otherwise(F.col("trip_id")).alias("model_id"),
+        F.zeroifnull(F.when(is_shared, F.least(*TIMES) - NIGHT_END_SEC)).alias("shift_sec"),
+        (is_shared | (F.col("row_id") == F.col("first_row_id"))).alias("is_first"),
     )
 
 
 def expand_timetable(trip_heads: DataFrame, templates: DataFrame, *singled_out: DataFrame) -> Timetable:
     """Every trip's distinct calls before edits. Trips that are to be edited must be ``singled_out``."""
-    heads = _sequenced_heads(trip_heads)
-    return _expand_models(choose_models(heads, *singled_out), heads, templates)
+    return _expand_models(assign_models(_sequenced_heads(trip_heads), *singled_out), templates, by_trip=False)
 
 
 def build_timetable(trip_heads: DataFrame, templates: DataFrame, rules: DataFrame) -> Timetable:
     """The timetable to publish: expanded, edited, renumbered, and with tied times separated."""
-    heads = _sequenced_heads(trip_heads)
-    trips = choose_models(edits.cancel_trips(heads, rules), edits.named_trips(rules, "truncate", "skip"))
-    return _expand_models(trips, heads, templates).transform(
+    heads = assign_models(_sequenced_heads(trip_heads), edits.named_trips(rules, "truncate", "skip"))
+    return _expand_models(edits.cancel_trips(heads, rules, trip_heads), templates, by_trip=True).transform(
         lambda calls: spread_tied_times(renumber_stops(shorten_trips(calls, rules)))
     )
 
 
-def build_stop_times(
-    trip_heads: DataFrame, templates: DataFrame, rules: DataFrame, compat: bool = False
-) -> DataFrame:
-    """The calls of :func:`build_timetable`; with ``compat``, those of a legacy timetable.
+def build_legacy_timetable(trip_heads: DataFrame, templates: DataFrame, rules: DataFrame) -> Timetable:
+    """The timetable as legacy feeds had it.
 
     There, stop-level rules saw only the heads, sums wrapped at midnight and were patched
-    afterwards, and nothing was renumbered. As that depends on the time of day, trips share nothing.
+    afterwards, and nothing was renumbered. Trips that touch the night therefore share no model.
     """
-    if not compat:
-        return build_timetable(trip_heads, templates, rules).calls()
     running = _sequenced_heads(edits.cancel_trips(trip_heads, rules))
     heads = stage(edits.remap_stop_sequence(shorten_trips(running, rules), rules))
-    calls = merge_stop_times(heads, expand_stop_times(heads, templates, compat))
-    return spread_tied_times(roll_past_midnight(calls), compat)
+    durations = zero_first_offset(templates).groupBy(*TEMPLATE).agg(F.max("offset_sec").alias("duration"))
+    night_trips = heads.join(durations, TEMPLATE, "left").where(
+        (F.least(*TIMES) < NIGHT_END_SEC) | (F.greatest(*TIMES) + F.col("duration") >= DAY_SEC)
+    )
+    return _expand_models(assign_models(heads, night_trips), templates, by_trip=True, compat=True).transform(
+        lambda calls: spread_tied_times(roll_past_midnight(calls), compat=True)
+    )
+
+
+def build_stop_times(
+    trip_heads: DataFrame, templates: DataFrame, rules: DataFrame, compat: bool = False
+) -> DataFrame:
+    """The calls of :func:`build_timetable`, or with ``compat`` of :func:`build_legacy_timetable`."""
+    build = build_legacy_timetable if compat else build_timetable
+    return build(trip_heads, templates, rules).calls()
 
 
 def shorten_trips(calls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -255,10 +275,15 @@ def _sequenced_heads(trip_heads: DataFrame) -> DataFrame:
     return timed_heads(trip_heads.where(F.col("stop_sequence").isNotNull()))
 
 
-def _expand_models(trips: DataFrame, heads: DataFrame, templates: DataFrame) -> Timetable:
-    trips = stage(trips)
-    heads = heads.join(trips.where(F.col("trip_id") == F.col("model_id")), TRIP, "left_semi")
-    return Timetable(merge_stop_times(heads, expand_stop_times(heads, templates)), trips)
+def _expand_models(heads: DataFrame, templates: DataFrame, by_trip: bool, compat: bool = False) -> Timetable:
+    model_times = [(F.col(name) - F.col("shift_sec")).alias(name) for name in TIMES]
+    trip_columns = [*TRIP, "model_id", "shift_sec"]
+    heads = stage(heads.select(*trip_columns, "is_first", "row_id", *_HEAD_CONTENT, *model_times))
+    model_heads = heads.groupBy("feed_id", F.col("model_id").alias("trip_id"), *_HEAD_CONTENT, *TIMES).agg(
+        F.min("row_id").alias("row_id")
+    )
+    calls = merge_stop_times(model_heads, expand_stop_times(model_heads, templates, compat), by_trip)
+    return Timetable(calls, heads.where("is_first").select(*trip_columns))
 
 
 def _tie_step(call_count: Column) -> Column:

@@ -12,6 +12,7 @@ from routeloom.functions.geo import is_valid_point
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import distinct_keys, union_all
 from routeloom.operators.shapes import SHAPE
+from routeloom.operators.timetable import Timetable
 
 # The id by which a finding names the offending row of each table.
 _ENTITY_IDS = {
@@ -24,10 +25,11 @@ _ENTITY_IDS = {
 }
 
 
-def validate_feed(tables: Mapping[str, DataFrame]) -> DataFrame:
+def validate_feed(tables: Mapping[str, DataFrame], timetable: Timetable | None = None) -> DataFrame:
     """Find repeated keys, dangling ids, bad times and bad coordinates. A clean feed gives no rows.
 
-    ``tables`` maps GTFS table names to their rows; stop times carry service seconds.
+    ``tables`` maps GTFS table names to their rows; stop times carry service seconds. Given the
+    ``timetable`` that those came from, each of its models is checked once for all its trips.
     """
     repeated = {"duplicate_key": F.count("*") > 1}
     misplaced = {"bad_point": F.bool_or(~is_valid_point("stop_lon", "stop_lat"))}
@@ -36,7 +38,7 @@ def validate_feed(tables: Mapping[str, DataFrame]) -> DataFrame:
         "routes": _judge(tables["routes"], "routes", repeated),
         "calendar": _judge(tables["calendar"], "calendar", repeated),
         "trips": _judge_trips(tables, repeated),
-        "stop_times": _judge_stop_times(tables),
+        "stop_times": _judge_stop_times(timetable or Timetable.of(tables["stop_times"]), tables),
         "shapes": _judge_shapes(tables["shapes"]),
     }
     return union_all(_findings(verdict, table) for table, verdict in verdicts.items())
@@ -55,17 +57,17 @@ def _judge_trips(tables: Mapping[str, DataFrame], rules: dict[str, Column]) -> D
     return _judge(trips, "trips", rules | dangling)
 
 
-def _judge_stop_times(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _judge_stop_times(timetable: Timetable, tables: Mapping[str, DataFrame]) -> DataFrame:
     in_order = Window.partitionBy(*TRIP).orderBy("stop_sequence")
     lower_sequences = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    calls = _flag_unknown(tables["stop_times"], tables["stops"], "stop_id", "unknown_stop")
+    calls = _flag_unknown(timetable.model_calls, tables["stops"], "stop_id", "unknown_stop")
     faults = {
         "duplicate_key": F.lag("stop_sequence").over(in_order) == F.col("stop_sequence"),
         "missing_time": ~all_present("arrival_sec", "departure_sec"),
         "time_not_increasing": F.col("arrival_sec") <= F.max("arrival_sec").over(lower_sequences),
     }
     rules = {name: F.bool_or(name) for name in [*faults, "unknown_stop"]}
-    verdicts = _judge(calls.withColumns(faults), "stop_times", rules)
+    verdicts = timetable.for_every_trip(_judge(calls.withColumns(faults), "stop_times", rules))
     return _flag_unknown(verdicts, tables["trips"], "trip_id", "unknown_trip")
 
 

@@ -101,7 +101,7 @@ def removed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that short turns and express runs take out, for notices at the stops affected."""
     rules, heads, templates = read_tables(spark, data_dir, "edit_rules", "trip_heads", "templates")
     edited = heads.join(edits.named_trips(rules, "truncate", "skip"), TRIP, "left_semi")
-    return audits.removed_calls(timetable.expand_timetable(edited, templates).calls(), rules)
+    return audits.removed_calls(stage(timetable.expand_timetable(edited, templates).calls()), rules)
 
 
 @job
@@ -110,7 +110,7 @@ def legacy_timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_tables(spark, data_dir, "trip_heads", "templates", "edit_rules")
     legacy, current = run_together(
         spark,
-        lambda: timetable.build_stop_times(*inputs, compat=True),
-        lambda: timetable.build_stop_times(*inputs),
+        lambda: timetable.build_legacy_timetable(*inputs),
+        lambda: timetable.build_timetable(*inputs),
     )
     return audits.changed_trips(legacy, current)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.jobs import job
+from routeloom.operators.timetable import Timetable
 from routeloom.operators.validation import validate_feed
 from routeloom.plans.shapes import published_shapes
 from routeloom.plans.timetable import published_timetable, published_trips, report_sheet_faults
@@ -19,28 +20,29 @@ from routeloom.sources.tables import read_table
 from routeloom.workspace import output_folder, run_together, stage
 
 
-def static_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The tables of the feed by name, each computed once for export and validation alike."""
-    shapes, stop_times, trips, records = run_together(
+def static_tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], Timetable]:
+    """The feed's tables by name and its timetable, computed once for export and validation alike."""
+    shapes, timetable, trips, records = run_together(
         spark,
         lambda: published_shapes(spark, data_dir).points(),
-        lambda: published_timetable(spark, data_dir).transform(stage).calls(),
+        lambda: published_timetable(spark, data_dir).transform(stage),
         lambda: stage(published_trips(spark, data_dir)),
         lambda: stage(csv_records(read_table(spark, data_dir, "landed_files"), *PASS_THROUGH_SHEETS)),
     )
-    return {
-        "stop_times": stop_times,
+    tables = {
+        "stop_times": timetable.calls(),
         "shapes": shapes,
         "trips": trips,
         "stops": read_table(spark, data_dir, "stops"),
         **{name: bind_fields(records, name, typed=False) for name in PASS_THROUGH_SHEETS},
     }
+    return tables, timetable
 
 
-def report_findings(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def report_findings(tables: dict[str, DataFrame], timetable: Timetable, out_dir: str) -> DataFrame:
     """Validate the tables and store each feed's findings."""
     order = ["table_name", "rule", "entity_id"]
-    return write_table(validate_feed(tables), f"{out_dir}/reports/findings", BY_FEED, order)
+    return write_table(validate_feed(tables, timetable), f"{out_dir}/reports/findings", BY_FEED, order)
 
 
 @job
@@ -52,11 +54,11 @@ def build_static_feed(
     Findings are reported beside the archives and never hold up publication.
     """
     out_dir = output_folder(spark, out_dir)
-    tables = static_tables(spark, data_dir)
+    tables, timetable = static_tables(spark, data_dir)
     steps = [partial(write_gtfs_table, rows, f"{out_dir}/gtfs", name) for name, rows in tables.items()]
     steps.append(partial(report_sheet_faults, spark, data_dir, out_dir))
     if validate:
-        steps.append(partial(report_findings, tables, out_dir))
+        steps.append(partial(report_findings, tables, timetable, out_dir))
     run_together(spark, *steps)
     return describe_archives(bundle_feeds(spark, f"{out_dir}/gtfs", list(tables), f"{out_dir}/archives"))
 
@@ -64,4 +66,4 @@ def build_static_feed(
 @job
 def validate_static_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each built feed for repeated keys, dangling ids, bad times and bad coordinates."""
-    return report_findings(static_tables(spark, data_dir), output_folder(spark, out_dir))
+    return report_findings(*static_tables(spark, data_dir), output_folder(spark, out_dir))

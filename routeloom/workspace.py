@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,6 +55,24 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage several frames at the same time."""
+    return run_together(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))
+
+
+@contextmanager
+def held_for_joins(staged: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache a table partitioned and sorted by ``keys``, so that repeated joins don't shuffle it.
+
+    What a lost executor held is rebuilt from the staged files.
+    """
+    held = staged.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield held.hint("merge")
+    finally:
+        held.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones share the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

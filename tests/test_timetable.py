@@ -7,7 +7,7 @@ import pytest
 
 from routeloom.operators import edits, timetable
 from routeloom.sinks.gtfs import project_gtfs
-from tests.comparison import values
+from tests.comparison import grouped, records, values
 from tests.inputs import rule
 
 
@@ -74,9 +74,13 @@ def test_only_trips_that_differ_in_nothing_but_their_start_share_a_model(table):
         head("elsewhere", "08:00", feed_id="g"),
     )
     edited = edits.named_trips(table("edit_rules", rule("skip", "edited"), rule("skip", "gone")), "skip")
-    models = values(timetable.choose_models(timetable.timed_heads(heads), edited), "trip_id", "model_id", "shift_sec")
-    alone = ["dwells", "edited", "elsewhere", "signed", "twice"]
-    assert models == [("a", "a", 0), ("b", "a", -1800), *((name, name, 0) for name in alone)]
+    trips = records(timetable.assign_models(timetable.timed_heads(heads), edited).where("is_first"))
+    families = [
+        sorted((trip["trip_id"], trip["shift_sec"] / 3600) for trip in family)
+        for family in grouped(trips, "feed_id", "model_id").values()
+    ]
+    alone = [("dwells", 3), ("edited", 0), ("elsewhere", 2), ("signed", 5), ("twice", 0)]
+    assert sorted(families) == [[("a", 2), ("b", 1.5)], *([trip] for trip in alone)]
 
 
 @pytest.mark.parametrize(
