@@ -39,10 +39,10 @@ def has_plausible_speed() -> Column:
     return F.col("speed_kmh").between(0, MAX_SPEED_KMH)
 
 
-def is_jump() -> Column:
-    """Whether getting from the ``previous`` fix to this one would take an impossible speed."""
-    allowed_m = seconds_between("previous.observed_at", "observed_at") * MAX_SPEED_KMH / 3.6
-    return point_distance("previous.point", "point") > allowed_m
+def is_jump(earlier: str = "previous") -> Column:
+    """Whether getting from an ``earlier`` fix to this one would take an impossible speed."""
+    allowed_m = seconds_between(f"{earlier}.observed_at", "observed_at") * MAX_SPEED_KMH / 3.6
+    return point_distance(f"{earlier}.point", "point") > allowed_m
 
 
 def distinct_fixes(positions: DataFrame) -> DataFrame:

@@ -79,8 +79,12 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
 
 
 def _without_jumps(fixes: DataFrame) -> DataFrame:
-    steps = with_previous(fixes.select(*FIX, "point"), VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"])
-    return steps.where(~is_jump().eqNullSafe(True)).select(*FIX, "point")
+    """Drop fixes that neither of the two before can explain, but not the way back from such a fix."""
+    steps = with_previous(
+        fixes.select(*FIX, "point"), VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"], names=("previous", "before")
+    )
+    is_stray = is_jump("previous").eqNullSafe(True) & ~is_jump("before").eqNullSafe(False)
+    return steps.where(~is_stray).select(*FIX, "point")
 
 
 def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame:
@@ -96,7 +100,7 @@ def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame
     )
     nearer_end = F.when(point_distance("point", start) <= point_distance("point", end), start).otherwise(end)
     return (
-        join_within(markers, fixes, ["feed_id"], "marker", "point", 2 * reach_m)
+        join_within(markers.hint("merge"), fixes, ["feed_id"], "marker", "point", 2 * reach_m)
         .withColumn("offset_m", segment_offset("point", start, end))
         .where(F.col("offset_m") <= reach_m)
         .select(*FIX, "way_id", F.struct("offset_m", "way_id", nearer_end.alias("vertex")).alias("near"))

@@ -106,7 +106,7 @@ def timing_point_passages(
         F.abs(delay), F.col("observed_at").alias("passed_at"), "vehicle_id", delay.alias("delay_sec")
     )
     return (
-        join_within(events, fixes, [*DUTY, "bucket"], "place", "point", reach_m)
+        join_within(events, fixes, [*DUTY, "bucket"], "place", "point", reach_m, radii_per_cell=20)
         .where(delay.between(earliest, latest))
         .groupBy(*event, "line")
         .agg(F.min(passage).alias("best"))

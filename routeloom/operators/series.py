@@ -25,20 +25,24 @@ def with_previous(
     reach_sec: int,
     columns: Sequence[ColumnOrName] = (),
     bucket_sec: int = HOUR_SEC,
+    names: Sequence[str] = ("previous",),
 ) -> DataFrame:
     """Add ``previous``: the time and ``columns`` of the key's row before, if within ``reach_sec``.
 
-    Times must be unique per key. Rows near the end of a ``bucket`` are lent to the next one.
+    More ``names`` look more rows back. Times must be unique per key. Rows near the end of a
+    ``bucket`` are lent to the next one.
     """
     home = time_bucket(time, bucket_sec)
     reached = F.sequence(home, time_bucket(time, bucket_sec, reach_sec))
     in_order = Window.partitionBy(*keys, "bucket").orderBy(time)
-    is_near = seconds_between(F.col("previous")[time], time) <= reach_sec
+    row = F.struct(time, *columns)
+    earlier = {name: F.lag(row, back).over(in_order) for back, name in enumerate(names, 1)}
+    near = {name: F.when(seconds_between(F.col(name)[time], time) <= reach_sec, F.col(name)) for name in names}
     return (
         rows.withColumn("bucket", F.explode(reached))
-        .withColumn("previous", F.lag(F.struct(time, *columns)).over(in_order))
+        .withColumns(earlier)
         .where(F.col("bucket") == home)
-        .withColumn("previous", F.when(is_near, F.col("previous")))
+        .withColumns(near)
     )
 
 

@@ -55,12 +55,14 @@ def join_within(
     left_point: str,
     right_point: str,
     radius_m: float,
+    radii_per_cell: float = 3,
 ) -> DataFrame:
     """Pair rows with equal keys whose points are at most ``radius_m`` apart; adds ``distance_m``.
 
     Each pair appears once. ``left`` is repeated about five times, so it should be the smaller side.
+    Larger cells repeat it less, which pays where the keys leave few pairs to begin with.
     """
-    side_m = 3 * radius_m
+    side_m = radii_per_cell * radius_m
     probes = with_cells_in_reach(left, left_point, radius_m, side_m)
     return (
         probes.join(with_home_cell(right, right_point, side_m), [*keys, *CELL])
