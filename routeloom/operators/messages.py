@@ -31,14 +31,21 @@ def feed_header() -> Column:
     )
 
 
-def feed_messages(entities: DataFrame, headers: DataFrame) -> DataFrame:
-    """One nested ``message`` per header, with its entities in id order, or an empty list."""
+def feed_messages(entities: DataFrame, headers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One nested ``message`` per header, with its entities in id order, or an empty list.
+
+    If just some ``keys`` name a message, the other columns of ``headers`` are passed on.
+    """
+    keys = keys or headers.columns
+    passed_on = [F.max(name).alias(name) for name in headers.columns if name not in keys]
     in_order = F.sort_array(F.collect_list("entity"))
     return (
-        entities.select(*headers.columns, "entity")
+        entities.select(*keys, "entity")
         .unionByName(headers, allowMissingColumns=True)
-        .groupBy(*headers.columns)
-        .agg(message_struct(header=feed_header(), entity=in_order).alias("message"))
+        # Partial lists would be no smaller than their entities, and cost a sort on the map side.
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(*passed_on, message_struct(header=feed_header(), entity=in_order).alias("message"))
     )
 
 
@@ -57,25 +64,13 @@ def render_feed(messages: DataFrame) -> DataFrame:
 
 
 def encode_feed(entities: DataFrame, headers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One binary ``payload`` per header, with its ``entity_count``, size and SHA-256.
-
-    Entities are encoded where they lie, and only their bytes are shuffled and joined in id order.
-    If just some ``keys`` name a message, the other columns of ``headers`` are passed on.
-    """
-    keys = keys or headers.columns
-    passed_on = [F.max(name).alias(name) for name in headers.columns if name not in keys]
-    as_message = message_struct(entity=F.array("entity"))
-    bodies = entities.select(*keys, "entity_id", encode_feed_message(as_message).alias("piece"))
-    heads = headers.withColumn("piece", encode_feed_message(message_struct(header=feed_header())))
-    payload = F.expr("listagg(piece) WITHIN GROUP (ORDER BY entity_id NULLS FIRST)")
-    return (
-        bodies.unionByName(heads, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*passed_on, F.count("entity_id").alias("entity_count"), payload.alias("payload"))
-        .withColumns(
-            {
-                "payload_size": F.octet_length("payload").cast("bigint"),
-                "payload_sha256": F.sha2("payload", 256),
-            }
-        )
-    )
+    """The :func:`feed_messages` as a binary ``payload``, with ``entity_count``, size and SHA-256."""
+    content = {
+        "entity_count": F.array_size("message.entity").cast("bigint"),
+        "payload": encode_feed_message(F.col("message")),
+    }
+    digest = {
+        "payload_size": F.octet_length("payload").cast("bigint"),
+        "payload_sha256": F.sha2("payload", 256),
+    }
+    return feed_messages(entities, headers, keys).withColumns(content).withColumns(digest).drop("message")

@@ -13,7 +13,7 @@ from routeloom.operators import fixes, loading, matching
 from routeloom.operators.entities import SNAPSHOT
 from routeloom.operators.loading import BROKEN_FILE, OK
 from routeloom.schemas import FLEET_DATASETS
-from routeloom.sinks.daily import DailyTable, partitions_of
+from routeloom.sinks.partitioned import PartitionedTable, partitions_of
 from routeloom.sinks.tables import read_stored, replace_feeds, replace_snapshot
 from routeloom.sources.csv_files import bind_fields, csv_files, csv_records, read_fleet_csv
 from routeloom.sources.json_files import read_fleet_json
@@ -81,21 +81,22 @@ def landed_duty_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_files(files: DataFrame, dataset: str, verdict: Column, out_dir: str) -> DataFrame:
     """Append usable records to the archive and the rest to the quarantine; return all, judged.
 
-    Both tables are laid out by day of fetch and feed. Records that they already hold are skipped,
-    so a rerun adds nothing twice and completes a run that stopped halfway.
+    Both are laid out by day of fetch, and the archive also by feed. Records that they already
+    hold are skipped, so a rerun adds nothing twice and completes a run that stopped halfway.
     """
     firsts = loading.first_landings(
         files.where((F.col("dataset") == dataset) & F.col("file_format").isin("csv", "json"))
     )
-    judged = stage(with_verdict(fleet_records(firsts, dataset), verdict).withColumn("day", utc_date("snapshot_at")))
+    dated = fleet_records(firsts, dataset).withColumn("day", utc_date("snapshot_at"))
+    judged = stage(with_verdict(dated, verdict))
 
-    def append(rows: DataFrame, area: str) -> None:
-        table = DailyTable.like(rows, f"{out_dir}/{area}/{dataset}", partition_by=["day", "feed_id"])
+    def append(rows: DataFrame, area: str, *subfolders: str) -> None:
+        table = PartitionedTable.like(rows, f"{out_dir}/{area}/{dataset}", partition_by=["day", *subfolders])
         table.append_new(rows, ["feed_id", "path", "record_no"])
 
     run_together(
         files.sparkSession,
-        lambda: append(judged.where(F.col("verdict") == OK).drop("verdict"), "archive"),
+        lambda: append(judged.where(F.col("verdict") == OK).drop("verdict"), "archive", "feed_id"),
         lambda: append(judged.where(F.col("verdict") != OK).fillna({"record_no": 0}), "quarantine"),
     )
     return judged.where(F.col("record_no").isNotNull())
@@ -123,15 +124,15 @@ def ingest_estimate_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 def load_current_state(positions: DataFrame, out_dir: str) -> DataFrame:
     """Apply one load of whole snapshots to the table of current fleets, and return that table."""
     path = f"{out_dir}/current_positions"
-    replace_snapshot(positions.dropDuplicates(["feed_id", "snapshot_at", "record_id"]), path)
+    replace_snapshot(positions, path)
     return read_stored(positions.sparkSession, path, positions.schema)
 
 
 def load_fix_history(positions: DataFrame, out_dir: str) -> DataFrame:
     """Merge one load of positions into the history of fixes, and return that history."""
     rows = fixes.history_rows(positions).withColumn("day", utc_date("observed_at"))
-    history = DailyTable.like(rows, f"{out_dir}/fix_history", order_by=fixes.FIX)
-    rejected = positions.where(~fixes.is_usable_fix()).dropDuplicates(["record_id"]).withColumns(
+    history = PartitionedTable.like(rows, f"{out_dir}/fix_history", order_by=fixes.FIX)
+    rejected = positions.where(~fixes.is_usable_fix()).distinct().withColumns(
         {"verdict": loading.position_verdict(), "day": utc_date("snapshot_at")}
     )
 
@@ -141,7 +142,7 @@ def load_fix_history(positions: DataFrame, out_dir: str) -> DataFrame:
     run_together(
         positions.sparkSession,
         lambda: history.rewrite(partitions_of(rows), merge),
-        lambda: DailyTable.like(rejected, f"{out_dir}/quarantine/fixes").append_new(rejected, ["record_id"]),
+        lambda: PartitionedTable.like(rejected, f"{out_dir}/quarantine/fixes").append_new(rejected, ["record_id"]),
     )
     return history.read().drop("day")
 

@@ -142,6 +142,6 @@ def _publish_documents(records: DataFrame, rows: DataFrame, kind: str, out_dir:
     payloads = messages.encode_feed(rows, sound)
     run_together(
         records.sparkSession,
-        lambda: write_table(payloads, f"{out_dir}/direct/{kind}", BY_FEED, ["snapshot_at"]),
+        lambda: write_table(payloads, f"{out_dir}/direct/{kind}", order_by=SNAPSHOT),
         lambda: write_table(records.where(verdict != loading.OK), f"{out_dir}/quarantine/direct_{kind}"),
     )

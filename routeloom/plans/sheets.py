@@ -11,7 +11,7 @@ from routeloom.jobs import job
 from routeloom.operators import loading
 from routeloom.schemas import SHEETS
 from routeloom.sinks.gtfs import read_published_table, write_gtfs_table
-from routeloom.sinks.tables import BY_FEED, replace_feeds, write_table
+from routeloom.sinks.tables import replace_feeds, write_table
 from routeloom.sources.csv_files import (
     bind_fields,
     csv_files,
@@ -62,7 +62,7 @@ def upsert_trip_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge landed editions of the trips sheet into the loaded trips, and say what changed."""
     trips, files = read_tables(spark, data_dir, "trips", "landed_files")
     merged = stage(loading.merge_trip_editions(trips, read_gtfs_table(files, "trips")))
-    write_table(merged.drop("action"), f"{output_folder(spark, out_dir)}/sheets/merged_trips", BY_FEED, ["trip_id"])
+    write_table(merged.drop("action"), f"{output_folder(spark, out_dir)}/sheets/merged_trips")
     return merged
 
 

@@ -11,7 +11,7 @@ from routeloom.functions.geo import line_endpoints, line_length, point_wkt
 from routeloom.jobs import job
 from routeloom.operators import routes, shapes, street_map, street_network
 from routeloom.operators.street_map import ELEMENT, LAYERS, RELATION, WAY
-from routeloom.sinks.tables import BY_FEED, replace_feeds, write_table
+from routeloom.sinks.tables import write_table
 from routeloom.sources.osm_files import read_osm, read_osm_relations, scan_osm
 from routeloom.sources.tables import read_table, read_tables
 from routeloom.workspace import output_folder, run_together, stage
@@ -33,21 +33,23 @@ def scan_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 def import_map_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import landed map XML into node, way and relation tables and the road and rail layers.
 
-    Each file stands alone: a way's nodes are looked up in the file that holds the way.
+    Each file stands alone: a way's nodes are looked up in the file that holds the way. An earlier
+    import is replaced.
     """
     out_dir = output_folder(spark, out_dir)
     scanned = scan_extracts(spark, data_dir, out_dir)
-    lines = stage(street_map.way_lines(read_osm(scanned), _FILE).withColumn("length_m", line_length("geometry")))
-    tables = {
+    lines = stage(street_map.way_lines(read_osm(scanned), _FILE))
+    layers = {f"{layer}_lines": lines.where(F.col("layer") == layer).drop("layer") for layer in LAYERS}
+    elements = {
         f"{kind}s": read_osm(scanned, kind).select(*_FILE, "element_id", "version", *content, "tags")
         for kind, content in _ELEMENT_CONTENT.items()
     }
-    tables |= {f"{layer}_lines": lines.where(F.col("layer") == layer).drop("layer") for layer in LAYERS}
-    run_together(
-        spark,
-        *(partial(replace_feeds, rows, f"{out_dir}/map/{name}", scanned) for name, rows in tables.items()),
+    highways, railways, *_ = run_together(
+        spark, *(partial(write_table, rows, f"{out_dir}/map/{name}") for name, rows in (layers | elements).items())
     )
-    return lines.drop("geometry")
+    described = lines.drop("geometry").columns
+    stored = street_map.union_way_layers(highways, railways)
+    return stored.select(*described, line_length("geometry").alias("length_m"))
 
 
 @job
@@ -59,8 +61,7 @@ def read_relation_members(spark: SparkSession, data_dir: str, out_dir: str | Non
     members = street_map.relation_way_members(relations).select(
         *_FILE, "relation_id", "way_order", "way_id", "role", "line_ref"
     )
-    replace_feeds(members, f"{out_dir}/map/relation_members", scanned)
-    return members
+    return write_table(members, f"{out_dir}/map/relation_members")
 
 
 @job
@@ -70,7 +71,7 @@ def upsert_map_elements(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = read_table(spark, data_dir, "map_elements")
     merged = stage(street_map.merge_map_versions(stored, scan_extracts(spark, data_dir, out_dir)))
     remaining = merged.where(F.col("action") != "deleted").select(*stored.columns)
-    write_table(remaining, f"{out_dir}/map_elements.parquet", BY_FEED, ["element_type", "element_id"])
+    write_table(remaining, f"{out_dir}/map_elements.parquet")
     element_type = F.col("element_type")
     children = F.when(element_type == "way", F.array_size("node_refs")).when(
         element_type == "relation", F.array_size("members")
@@ -91,14 +92,15 @@ def clip_map_to_box(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Cut each feed's map to its bounding box, keeping whole the ways that touch it."""
     clipped = street_map.clip_map(*read_tables(spark, data_dir, "map_elements", "feeds"))
     path = f"{output_folder(spark, out_dir)}/map/clipped"
-    return write_table(clipped, path, BY_FEED, ["element_type", "element_id"]).select(*ELEMENT, "reason")
+    return write_table(clipped, path, order_by=ELEMENT).select(*ELEMENT, "reason")
 
 
 @job
 def assemble_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve road and rail ways into lines, store them, and give their endpoints and length."""
     lines = street_map.way_lines(read_table(spark, data_dir, "map_elements"))
-    stored = write_table(lines, f"{output_folder(spark, out_dir)}/map/lines", ["layer"], WAY)
+    measured = lines.withColumn("length_m", line_length("geometry"))
+    stored = write_table(measured, f"{output_folder(spark, out_dir)}/map/lines")
     start, end = line_endpoints("geometry")
     return stored.select(
         *WAY,
@@ -109,7 +111,7 @@ def assemble_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None
         point_wkt(start).alias("start_wkt"),
         point_wkt(end).alias("end_wkt"),
         (start == end).alias("is_closed"),
-        line_length("geometry").alias("length_m"),
+        "length_m",
     )
 
 

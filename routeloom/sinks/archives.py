@@ -10,22 +10,22 @@ from __future__ import annotations
 
 import io
 import struct
-import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv, fs
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.operators.keys import union_all
-from routeloom.workspace import absolute_uri, stage
+from routeloom.sinks.files import arrow_location, feed_file, replacing
+from routeloom.workspace import absolute_uri, run_together, stage
 
 _PART_FILE = "path string, modificationTime timestamp, length bigint, content binary, feed_id string"
 _PART_NUMBERS = r"part-(\d+)-[^/]*c(\d+)\.csv$"
@@ -50,6 +50,10 @@ def bundle_feeds(
     """
     folder_uri = absolute_uri(spark, archive_folder)
 
+    def list_parts(file_name: str) -> DataFrame:
+        files = spark.read.format("binaryFile").schema(_PART_FILE).load(f"{tables_folder}/{file_name}")
+        return files.withColumn("file_name", F.lit(file_name))
+
     @F.arrow_udf(_BLOCK)
     def compress(parts: pa.Array) -> pa.Array:
         return pa.array([_compress_part(part.as_py()) for part in parts])
@@ -59,13 +63,7 @@ def bundle_feeds(
         for feed_id, feed_blocks in groupby(blocks, itemgetter("feed_id")):
             yield pa.RecordBatch.from_pylist(_write_archive(folder_uri, feed_id, feed_blocks))
 
-    parts = union_all(
-        spark.read.format("binaryFile")
-        .schema(_PART_FILE)
-        .load(f"{tables_folder}/{table}.txt")
-        .withColumn("file_name", F.lit(f"{table}.txt"))
-        for table in tables
-    )
+    parts = union_all(run_together(spark, *(partial(list_parts, f"{table}.txt") for table in tables)))
     order = [F.regexp_extract("path", _PART_NUMBERS, group).cast("bigint") for group in (1, 2)]
     return stage(
         parts.select("feed_id", "file_name", "path", compress("content").alias("block"))
@@ -109,21 +107,15 @@ def _compress(data: bytes) -> dict:
 
 
 def _write_archive(folder_uri: str, feed_id: str, blocks: Iterable[dict]) -> list[dict]:
-    """Write under a private name and rename, so that a retried task never leaves half a zip."""
-    archive = f"{folder_uri}/{quote(quote(feed_id, safe=''))}.zip"
-    file_system, path = _locate(archive)
-    folder = path.rpartition("/")[0]
-    file_system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    archive = feed_file(folder_uri, feed_id, "zip")
     entries, placed = [], []
-    with file_system.open_output_stream(draft) as stream:
+    with replacing(archive) as stream:
         for file_name, file_blocks in groupby(blocks, itemgetter("file_name")):
             entries.append(zipfile.ZipInfo(file_name))
             origin = {"feed_id": feed_id, "file_name": file_name, "archive": archive}
             placed += [origin | place for place in _write_entry(stream, entries[-1], file_blocks)]
         with zipfile.ZipFile(stream, "w") as directory:
             directory.filelist.extend(entries)
-    file_system.move(draft, path)
     return placed
 
 
@@ -151,7 +143,7 @@ def _write_entry(stream: pa.NativeFile, entry: zipfile.ZipInfo, blocks: Iterator
 
 
 def _inspect_block(archive: str, is_header: bool, offset: int, length: int) -> dict:
-    file_system, path = _locate(archive)
+    file_system, path = arrow_location(archive)
     with file_system.open_input_file(path) as stream:
         text = zlib.decompressobj(_RAW_DEFLATE).decompress(stream.read_at(length, offset))
     if is_header:
@@ -185,8 +177,3 @@ def _multiply(a: int, b: int) -> int:
             product ^= b
         b = b >> 1 ^ (_CRC32_POLYNOMIAL if b & 1 else 0)
     return product
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -1,4 +1,4 @@
-"""Growing Parquet tables, partitioned by day, that loads can update and safely repeat.
+"""Growing, partitioned Parquet tables that loads can update and safely repeat.
 
 A load lists, reads and rewrites only the partitions that it touches, so its cost follows the size
 of the load and not the age of the table.
@@ -18,11 +18,12 @@ from routeloom.workspace import child_names, is_flag_raised, set_flag
 
 # The values of a partition's leading columns, as they appear in folder names.
 Partition = tuple[str, ...]
+EVERYTHING: tuple[Partition, ...] = ((),)
 
 
 @dataclass(frozen=True)
-class DailyTable:
-    """A table whose first partition column is a date called ``day``. It has a single writer."""
+class PartitionedTable:
+    """A table with a single writer. Its leading partition columns are dates or numbers."""
 
     spark: SparkSession
     path: str
@@ -31,16 +32,17 @@ class DailyTable:
     order_by: Sequence[str] = ()
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, **layout: Sequence[str]) -> DailyTable:
+    def like(cls, rows: DataFrame, path: str, **layout: Sequence[str]) -> PartitionedTable:
         """The table at ``path`` that has the columns of ``rows``."""
         return cls(rows.sparkSession, path, rows.schema, **layout)
 
-    def days(self) -> list[str]:
-        """The days that have a folder."""
+    def partitions(self) -> list[Partition]:
+        """The values of the first partition column that have a folder."""
+        prefix = f"{self.partition_by[0]}="
         names = child_names(self.spark, self.path)
-        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        return [(name.removeprefix(prefix),) for name in names if name.startswith(prefix)]
 
-    def read(self, partitions: Iterable[Partition] = ((),)) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] = EVERYTHING) -> DataFrame:
         """The rows of some partitions, or by default of all."""
         folders = [
             "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
@@ -49,9 +51,10 @@ class DailyTable:
         return tables.read_stored(self.spark, self.path, self.schema, folders)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key their day doesn't hold yet."""
-        if self.days():
-            rows = rows.join(self.read(partitions_of(rows)), list(keys), "left_anti")
+        """Append the rows whose key their partition doesn't hold yet."""
+        if self.partitions():
+            stored = self.read(partitions_of(rows, self.partition_by[:1]))
+            rows = rows.join(stored, list(keys), "left_anti")
         writer = tables.table_writer(rows, self.partition_by, self.order_by)
         writer.mode("append").parquet(self.path)
 
@@ -75,7 +78,7 @@ class DailyTable:
             return
         stored = self.read(partitions)
         update(stored).write.mode("overwrite").parquet(self._journal)
-        if self.days():
+        if self.partitions():
             updated = self.spark.read.schema(self.schema).parquet(self._journal)
             marked = tables.with_placeholders(updated, stored.select(*self.partition_by).distinct())
             marked.where(tables.PLACEHOLDER).write.mode("append").parquet(self._journal)

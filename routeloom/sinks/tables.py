@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from routeloom.workspace import exists
+from routeloom.workspace import exists, stage
 
 BY_FEED = ("feed_id",)
 
@@ -20,18 +20,19 @@ PLACEHOLDER = "_placeholder"
 def table_writer(
     rows: DataFrame, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
 ) -> DataFrameWriter:
-    """A writer that makes few, evenly sized files: small partitions share a task, huge ones split."""
-    balanced = rows.hint("rebalance", *partition_by)
+    """A writer of few, evenly sized, sorted files: small partitions share a task, huge ones split."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     if order_by:
-        balanced = balanced.sortWithinPartitions(*partition_by, *order_by)
-    return balanced.write.partitionBy(*partition_by)
+        rows = rows.sortWithinPartitions(*partition_by, *order_by)
+    return rows.write.partitionBy(*partition_by) if partition_by else rows.write
 
 
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the table at ``path``, and return it as stored."""
-    writer = table_writer(rows, partition_by, order_by) if partition_by else rows.write
+    writer = table_writer(rows, partition_by, order_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -51,21 +52,17 @@ def replace_feeds(rows: DataFrame, path: str, loaded: DataFrame) -> None:
     replace_partitions(rows, path)
 
 
-def replace_snapshot(
-    rows: DataFrame, path: str, keys: Sequence[str] = BY_FEED, amend: bool = False
-) -> None:
-    """Keep only the latest ``snapshot_at`` of each feed, or other key, in the table at ``path``.
+def replace_snapshot(rows: DataFrame, path: str) -> None:
+    """Keep only the latest ``snapshot_at`` of each feed in the table at ``path``.
 
-    A newer snapshot replaces all stored rows of its key and an older one changes nothing. One
-    that is already stored is ignored too, unless ``amend`` says that it may have grown.
+    A newer snapshot replaces all stored rows of its feed; an older or replayed one changes nothing.
     """
-    latest = rows.groupBy(*keys).agg(F.max("snapshot_at").alias("snapshot_at"))
+    latest = rows.groupBy(*BY_FEED).agg(F.max("snapshot_at").alias("snapshot_at"))
     stored = read_stored(rows.sparkSession, path, rows.schema)
-    held = stored.groupBy(*keys).agg(F.max("snapshot_at").alias("held_at"))
-    offered, held_at = F.col("snapshot_at"), F.col("held_at")
-    wins = held_at.isNull() | (offered >= held_at if amend else offered > held_at)
-    winners = latest.join(held, list(keys), "left").where(wins)
-    replace_partitions(rows.join(winners, [*keys, "snapshot_at"], "left_semi"), path, keys)
+    held = stored.groupBy(*BY_FEED).agg(F.max("snapshot_at").alias("held_at"))
+    is_newer = F.col("held_at").isNull() | (F.col("snapshot_at") > F.col("held_at"))
+    winners = stage(latest.join(held, list(BY_FEED), "left").where(is_newer))
+    replace_partitions(rows.join(winners, [*BY_FEED, "snapshot_at"], "left_semi").distinct(), path)
 
 
 def with_placeholders(rows: DataFrame, partitions: DataFrame) -> DataFrame:

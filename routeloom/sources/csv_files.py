@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.text import read_as
 from routeloom.schemas import CSV_DATASETS, FLEET_DATASETS, FLEET_FIELD_NAMES, SHEETS
+from routeloom.sources.tables import spread
 
 # What every record remembers about the file it came from.
 FILE_COLUMNS = ("feed_id", "file_id", "snapshot_at", "path")
@@ -42,7 +43,7 @@ def csv_records(files: DataFrame, *datasets: str) -> DataFrame:
         lambda fields, i: first_name.isNull() | ((i > 0) & ~_names(fields[0], first_name)),
     )
     return (
-        csv_files(files, *datasets)
+        spread(csv_files(files, *datasets))
         .withColumn("first_name", _first_header_field(datasets))
         .select(*FILE_COLUMNS, "dataset", F.posexplode(records).alias("record_no", "fields"))
         .withColumn("record_no", F.col("record_no") + 1)

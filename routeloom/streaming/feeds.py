@@ -13,17 +13,20 @@ from routeloom.jobs import job
 from routeloom.operators import entities, matching, messages
 from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, VEHICLE_FIELDS
 from routeloom.operators.fixes import is_usable_fix
-from routeloom.operators.keys import union_all
+from routeloom.operators.keys import dedup_keep_first, union_all
 from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
 from routeloom.plans.fleet_loads import fleet_records
-from routeloom.sinks.daily import DailyTable
-from routeloom.sinks.tables import read_stored, replace_snapshot
+from routeloom.sinks.files import write_feed_files
+from routeloom.sinks.partitioned import EVERYTHING, PartitionedTable
 from routeloom.sources.tables import read_tables
 from routeloom.streaming.runner import Ledger, Pace, Runner
 from routeloom.workspace import run_together, stage
 
 POLLED_DATASETS = ("positions", "estimates")
 
+# Turns records into their realtime entities.
+Build = Callable[[DataFrame], DataFrame]
+
 _PAYLOAD = """feed_id string, snapshot_at timestamp, day date, batch_id bigint, entity_count bigint,
     payload binary, payload_size bigint, payload_sha256 string"""
 
@@ -31,7 +34,9 @@ _PAYLOAD = """feed_id string, snapshot_at timestamp, day date, batch_id bigint,
 def stream_snapshots(runner: Runner) -> DataFrame:
     """The landed position and estimate files as they arrive; each is one snapshot."""
     files = runner.source("landed_files")
-    return files.where(F.col("dataset").isin(*POLLED_DATASETS) & F.col("file_format").isin("csv", "json"))
+    polled = files.where(F.col("dataset").isin(*POLLED_DATASETS) & F.col("file_format").isin("csv", "json"))
+    # Parsing dwarfs this shuffle, and a batch often comes from a single file of the table.
+    return polled.repartition(runner.spark.sparkContext.defaultParallelism, "file_id")
 
 
 def load_log(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -98,9 +103,13 @@ def stream_vehicle_positions(
     """Match arriving positions to trips and append their vehicle entities to a table."""
     runner = Runner.named(VEHICLE_POSITIONS, spark, data_dir, out_dir, restart_dir, pace)
     schedule, feeds = read_tables(spark, data_dir, "duty_schedule", "feeds")
-    usable = entities.position_inputs(runner.source("positions"), "record_id").where(is_usable_fix())
-    matched = matching.match_timeline(usable, stage(matching.duty_timeline(schedule)))
-    return _append_entities(runner, entities.vehicle_position_entities(matched, feeds), VEHICLE_FIELDS)
+    timeline = stage(matching.duty_timeline(schedule))
+    usable = matching.newest_fixes(runner.source("positions")).where(is_usable_fix())
+
+    def build(positions: DataFrame) -> DataFrame:
+        return entities.vehicle_position_entities(matching.match_timeline(positions, timeline), feeds)
+
+    return _append_entities(runner, entities.position_inputs(usable, "record_id"), build, VEHICLE_FIELDS)
 
 
 @job
@@ -113,9 +122,10 @@ def stream_trip_updates(
 ) -> DataFrame:
     """Turn arriving estimates into trip update entities and append them to a table."""
     runner = Runner.named(TRIP_UPDATES, spark, data_dir, out_dir, restart_dir, pace)
+    rules, feeds = read_tables(spark, data_dir, "edit_rules", "feeds")
     usable = runner.source("estimates").where(entities.is_publishable_estimate())
-    updates = entities.trip_update_entities(usable, *read_tables(spark, data_dir, "edit_rules", "feeds"))
-    return _append_entities(runner, updates, TRIP_UPDATE_FIELDS)
+    build = partial(entities.trip_update_entities, rules=rules, feeds=feeds)
+    return _append_entities(runner, entities.estimate_inputs(usable, "record_id"), build, TRIP_UPDATE_FIELDS)
 
 
 @job
@@ -144,47 +154,57 @@ def stream_publish_feeds(
     return union_all(run_together(spark, vehicle_positions, trip_updates))
 
 
-def publish_snapshots(
-    runner: Runner, kind: str, records: DataFrame, build: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def publish_snapshots(runner: Runner, kind: str, records: DataFrame, build: Build) -> DataFrame:
     """Publish each snapshot in a stream of records as a full dataset that supersedes the last.
 
     ``build`` turns the records of whole snapshots into their entities. As a snapshot may arrive in
     several batches, records are kept in a ledger, from which a batch rebuilds each snapshot that
     it touches. A payload is filed under the batch that first published it, so amending one later
-    rewrites only that batch's payloads.
+    rewrites only that batch's payloads. ``live/<feed_id>.pb`` always holds a feed's latest.
     """
-    runner = Runner.named(kind, runner.spark, runner.data_dir, runner.out_dir, runner.restart_dir, runner.pace)
+    runner = runner.branch(kind)
+    spark, schema = runner.spark, StructType.fromDDL(_PAYLOAD)
     ledger = Ledger(records, f"{runner.out_dir}/records", "snapshot_at")
-    schema = StructType.fromDDL(_PAYLOAD)
-    history = DailyTable(runner.spark, f"{runner.out_dir}/payloads", schema, ["day", "batch_id"], SNAPSHOT)
-    current_path = f"{runner.out_dir}/current"
+    history = PartitionedTable(spark, f"{runner.out_dir}/payloads", schema, ["day", "batch_id"], SNAPSHOT)
+    current = PartitionedTable(spark, f"{runner.out_dir}/current", schema)
+
+    def supersede(payloads: DataFrame) -> None:
+        def latest(stored: DataFrame) -> DataFrame:
+            offered = stored.join(payloads, SNAPSHOT, "left_anti").unionByName(payloads)
+            return dedup_keep_first(offered, ["feed_id"], [-F.unix_micros("snapshot_at")])
+
+        current.rewrite(EVERYTHING, latest)
+        changed = current.read().join(payloads, SNAPSHOT, "left_semi")
+        write_feed_files(changed, "payload", f"{runner.out_dir}/live", "pb")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ledger.append(batch, batch_id)
-        touched = ledger.around(batch).join(batch.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
+        snapshots, _ = run_together(
+            spark, lambda: stage(batch.select(*SNAPSHOT).distinct()), lambda: ledger.append(batch, batch_id)
+        )
+        touched = ledger.around(snapshots).join(snapshots, SNAPSHOT, "left_semi")
         headers = touched.groupBy(*SNAPSHOT, "day").agg(F.min("batch_id").alias("batch_id"))
         payloads = stage(messages.encode_feed(build(touched), headers, SNAPSHOT))
-        run_together(
-            runner.spark,
-            lambda: history.upsert(payloads, SNAPSHOT),
-            lambda: replace_snapshot(payloads, current_path, amend=True),
-        )
+        run_together(spark, lambda: history.upsert(payloads, SNAPSHOT), lambda: supersede(payloads))
 
     runner.run(records, publish)
     counts = history.read().groupBy("feed_id").agg(F.count("*").alias("snapshot_count"))
-    current = read_stored(runner.spark, current_path, schema).withColumn("kind", F.lit(kind))
-    return current.join(counts, "feed_id").select(
-        "feed_id", "kind", "snapshot_at", "snapshot_count", "entity_count", "payload_sha256"
+    return (
+        current.read()
+        .join(counts, "feed_id")
+        .withColumn("kind", F.lit(kind))
+        .select("feed_id", "kind", "snapshot_at", "snapshot_count", "entity_count", "payload_sha256")
     )
 
 
-def _append_entities(runner: Runner, stream: DataFrame, fields: list[str]) -> DataFrame:
-    stream = stream.select("record_id", *SNAPSHOT, *fields, "entity")
-    ledger = Ledger(stream, f"{runner.out_dir}/entities", "snapshot_at")
+def _append_entities(runner: Runner, records: DataFrame, build: Build, fields: list[str]) -> DataFrame:
+    """Append the entity of each record that the stream hasn't delivered before."""
+
+    def entities_of(rows: DataFrame) -> DataFrame:
+        return build(rows).select("record_id", *SNAPSHOT, *fields, "entity")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        ledger.append(ledger.unseen(batch, batch_id, ["record_id"]), batch_id)
+        ledger.append(entities_of(ledger.unseen(batch, batch_id, ["record_id"])), batch_id)
 
-    runner.run(stream, append)
+    ledger = Ledger(entities_of(records), f"{runner.out_dir}/entities", "snapshot_at")
+    runner.run(records, append)
     return ledger.read().drop("entity")

@@ -14,8 +14,7 @@ from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, VEHICLE, has_plausib
 from routeloom.operators.keys import union_all
 from routeloom.operators.matching import newest_fixes
 from routeloom.operators.series import find_runs
-from routeloom.sinks.daily import DailyTable, partitions_of
-from routeloom.sinks.tables import read_stored, replace_partitions
+from routeloom.sinks.partitioned import PartitionedTable, partitions_of
 from routeloom.streaming.runner import Ledger, Pace, Runner, time_extent
 from routeloom.workspace import stage
 
@@ -26,6 +25,7 @@ MAX_READING_AGE_SEC = 600
 # An estimate is backed by any report of its line at most this long before or after it.
 BACKING_REACH_SEC = 120
 
+_VEHICLE_SHARDS = 16
 _SESSION = """feed_id string, vehicle_id bigint, started_at timestamp, ended_at timestamp,
     report_count bigint, batch_id bigint, day date"""
 
@@ -53,10 +53,11 @@ def stream_last_known_position(
             F.min("observed_at").alias("first_observed_at"),
         )
         .select(*VEHICLE, "last.*", "first_observed_at")
+        .withColumn("shard", F.pmod(F.xxhash64("feed_id"), F.lit(_VEHICLE_SHARDS)))
     )
-    path = f"{runner.out_dir}/vehicles"
-    runner.run(vehicles, lambda batch, _: replace_partitions(batch, path), "complete")
-    return read_stored(spark, path, vehicles.schema)
+    table = PartitionedTable.like(vehicles, f"{runner.out_dir}/vehicles", partition_by=["shard"])
+    runner.run(vehicles, lambda changed, _: table.upsert(stage(changed), VEHICLE), "update")
+    return table.read().drop("shard")
 
 
 @job
@@ -94,7 +95,7 @@ def stream_line_speed_windows(
         )
 
     ledger = Ledger(readings, f"{runner.out_dir}/readings", "observed_at")
-    windows = DailyTable.like(summarise(in_windows(readings)), f"{runner.out_dir}/windows", order_by=window)
+    windows = PartitionedTable.like(summarise(in_windows(readings)), f"{runner.out_dir}/windows", order_by=window)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         ledger.append(ledger.unseen(batch, batch_id, ["record_id"]), batch_id)
@@ -121,7 +122,7 @@ def stream_vehicle_sessions(
     runner = Runner.named("vehicle_sessions", spark, data_dir, out_dir, restart_dir, pace)
     reports = runner.source("positions").where(all_present("vehicle_id", "observed_at")).select(*FIX)
     ledger = Ledger(reports, f"{runner.out_dir}/reports", "observed_at")
-    sessions = DailyTable(spark, f"{runner.out_dir}/sessions", StructType.fromDDL(_SESSION), order_by=VEHICLE)
+    sessions = PartitionedTable(spark, f"{runner.out_dir}/sessions", StructType.fromDDL(_SESSION), order_by=VEHICLE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         unseen = stage(ledger.unseen(batch, batch_id, FIX))
@@ -185,7 +186,7 @@ def stream_unbacked_estimates(
         .select("feed_id", F.col("line").alias("line_number"), "observed_at")
     )
     ledger = Ledger(reports, f"{runner.out_dir}/reports", "observed_at")
-    flagged = DailyTable.like(estimates, f"{runner.out_dir}/flagged")
+    flagged = PartitionedTable.like(estimates, f"{runner.out_dir}/flagged")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         is_report = F.col("line_number").isNotNull()
@@ -234,12 +235,12 @@ def _report_spans(reports: DataFrame) -> DataFrame:
     )
 
 
-def _days_in_touch(sessions: DailyTable, runs: DataFrame) -> list[tuple[str, ...]]:
+def _days_in_touch(sessions: PartitionedTable, runs: DataFrame) -> list[tuple[str, ...]]:
     """The days on which the new runs end, or a stored session that one of them reaches."""
     ends = runs.select(utc_date("ended_at").alias("day"))
-    if stored_days := sessions.days():
+    if stored_days := sessions.partitions():
         _, _, reached = time_extent(runs, "started_at", MAX_SILENCE_SEC)
-        candidates = sessions.read([(day,) for day in stored_days if reached and day >= reached[0]])
+        candidates = sessions.read([(day,) for (day,) in stored_days if reached and day >= reached[0]])
         reach = runs.select(
             *VEHICLE,
             shifted("started_at", -MAX_SILENCE_SEC).alias("from_at"),

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.times import DAY_SEC, time_buckets, utc_date
-from routeloom.sinks.daily import DailyTable
+from routeloom.sinks.partitioned import PartitionedTable
 from routeloom.sinks.tables import replace_partitions
 from routeloom.sources.tables import stream_table
 from routeloom.workspace import output_folder
@@ -46,8 +46,11 @@ class Runner:
     ) -> Runner:
         """Give a job its own sub-folders, so that several can share an output and restart folder."""
         out_dir = output_folder(spark, out_dir)
-        restart_dir = restart_dir or f"{out_dir}/restart"
-        return cls(spark, data_dir, f"{out_dir}/{name}", f"{restart_dir}/{name}", pace)
+        return cls(spark, data_dir, out_dir, restart_dir or f"{out_dir}/restart", pace).branch(name)
+
+    def branch(self, name: str) -> Runner:
+        """The runner of one of a job's several streams."""
+        return replace(self, out_dir=f"{self.out_dir}/{name}", restart_dir=f"{self.restart_dir}/{name}")
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream."""
@@ -70,16 +73,16 @@ class Ledger:
     def __init__(self, stream: DataFrame, path: str, time: str):
         self.time = time
         self.columns = stream.columns
-        self.table = DailyTable.like(self._tagged(stream, 0), path, partition_by=["day", "batch_id"])
+        self.table = PartitionedTable.like(self._tagged(stream, 0), path, partition_by=["day", "batch_id"])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Enter a batch's rows."""
         replace_partitions(self._tagged(rows, batch_id), self.table.path, self.table.partition_by)
 
     def unseen(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """One copy of each row that no earlier batch entered. Copies must have the same time."""
-        distinct = rows.dropDuplicates(list(keys))
-        if not self.table.days():
+        """One copy of each row that no earlier batch entered. Rows with equal keys must be copies."""
+        distinct = rows.distinct()
+        if not self.table.partitions():
             return distinct
         earlier = self.around(rows).where(F.col("batch_id") < batch_id)
         return distinct.join(earlier, list(keys), "left_anti").select(*rows.columns)
