@@ -55,6 +55,20 @@ def implausible_hops(templates: DataFrame, stops: DataFrame, max_kmh: float = 10
     )
 
 
+def stops_on_shapes(timetable: Timetable, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each shape with the located stops that its trips call at, and the number of those calls."""
+    return (
+        timetable.with_details(trips_having(trips, "shape_id"))
+        .trips.groupBy(*SHAPE, F.col("model_id").alias("trip_id"))
+        .count()
+        .join(timetable.model_calls, TRIP)
+        .groupBy(*SHAPE, "stop_id")
+        .agg(F.sum("count").alias("call_count"))
+        .join(located_stops(stops), STOP)
+        .select(*SHAPE, "stop_id", "call_count", "place.lat", "place.lon")
+    )
+
+
 def block_overlaps(timetable: Timetable, trips: DataFrame) -> DataFrame:
     """Pairs of trips that one vehicle would have to run at the same time.
 

@@ -114,6 +114,8 @@ def _first_boardings(waiting: DataFrame, change_sec: int) -> DataFrame:
             F.col("stop_sequence").alias("boarded_at"),
             F.struct(first_trip, "departs").alias("boarding"),
         )
+        # One shuffle serves both this window and the join to the later calls.
+        .repartition(waiting.sparkSession.sparkContext.defaultParallelism, *_PROFILE)
         .withColumn("upstream", F.min("boarding").over(along.rowsBetween(Window.unboundedPreceding, -1)))
         .where(~is_dominated.eqNullSafe(True))
     )

@@ -41,6 +41,12 @@ def estimate_verdict(allow_overdue: bool = False) -> Column:
     )
 
 
+def with_verdict(records: DataFrame, verdict: Column) -> DataFrame:
+    """Judge records and broken files. The row that stands for an empty file gets no verdict."""
+    judged = F.when(F.col("is_broken"), BROKEN_FILE).when(F.col("record_no").isNotNull(), verdict)
+    return records.withColumn("verdict", judged).drop("is_broken")
+
+
 def first_landings(files: DataFrame) -> DataFrame:
     """Drop files that landed again under a path that their feed already has.
 
@@ -51,6 +57,19 @@ def first_landings(files: DataFrame) -> DataFrame:
     return files.join(stage(repeats), "file_id", "left_anti")
 
 
+def latest_editions(files: DataFrame) -> DataFrame:
+    """Drop files that a later fetch supersedes: one whose path differs only in its time folder."""
+    series = F.regexp_replace("path", "/[0-9]+/(?=[^/]*$)", "/")
+    newest = F.max_by("file_id", F.struct("snapshot_at", "file_id")).alias("file_id")
+    latest = files.groupBy("feed_id", "dataset", series).agg(newest).select("file_id")
+    return files.join(stage(latest), "file_id", "left_semi")
+
+
+def in_load_order(records: DataFrame, serial: str) -> DataFrame:
+    """Add a ``serial`` column that rises with file and record number, though not without gaps."""
+    return records.orderBy("file_id", "record_no").withColumn(serial, F.monotonically_increasing_id())
+
+
 def latest_fetch(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """The files of each feed's latest ``snapshot_at``, unless a later one is already ``loaded``."""
     fetches = files.select(*loaded.columns).unionByName(loaded)

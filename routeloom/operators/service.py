@@ -9,6 +9,7 @@ from routeloom.functions.columns import all_present
 from routeloom.functions.text import read_compact_date, read_integer
 from routeloom.functions.times import HOUR_SEC, parse_service_time
 from routeloom.operators.edits import TRIP
+from routeloom.operators.keys import distinct_keys
 from routeloom.operators.shapes import SHAPE
 from routeloom.operators.timetable import TIMES, Timetable
 from routeloom.workspace import stage, stage_all
@@ -142,6 +143,29 @@ def route_daily_service(
     )
 
 
+def feed_validity(timetable: Timetable, trips: DataFrame, days: DataFrame) -> DataFrame:
+    """Each feed's first and last date with a trip, the ``idle_days`` between, and its trips per day."""
+    first, last = F.min("service_date"), F.max("service_date")
+    return (
+        timetable.for_every_trip(distinct_keys(timetable.model_calls, "trip_id"))
+        .join(trips_having(trips, "service_id"), TRIP)
+        .groupBy(*SERVICE)
+        .count()
+        .join(days, SERVICE)
+        .groupBy("feed_id", "service_date")
+        .agg(F.sum("count").alias("trips"))
+        .groupBy("feed_id")
+        .agg(
+            first.alias("first_date"),
+            last.alias("last_date"),
+            (F.datediff(last, first) + 1 - F.count("*")).alias("idle_days"),
+            F.min("trips").alias("min_daily_trips"),
+            F.avg("trips").alias("mean_daily_trips"),
+            F.max("trips").alias("max_daily_trips"),
+        )
+    )
+
+
 def stop_headways(timetable: Timetable, trips: DataFrame) -> DataFrame:
     """The intervals between departures at each stop, by route, direction and service.
 

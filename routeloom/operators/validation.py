@@ -24,6 +24,18 @@ _ENTITY_IDS = {
     "shapes": "shape_id",
 }
 
+# References that lie outside the timetable: each table and field, and the field that it names.
+SHEET_REFERENCES = {
+    ("routes", "agency_id"): ("agency", "agency_id"),
+    ("stops", "parent_station"): ("stops", "stop_id"),
+    ("frequencies", "trip_id"): ("trips", "trip_id"),
+    ("fare_rules", "fare_id"): ("fare_attributes", "fare_id"),
+    ("fare_rules", "route_id"): ("routes", "route_id"),
+    ("fare_rules", "origin_id"): ("stops", "zone_id"),
+    ("fare_rules", "destination_id"): ("stops", "zone_id"),
+    ("fare_rules", "contains_id"): ("stops", "zone_id"),
+}
+
 
 def validate_feed(tables: Mapping[str, DataFrame], timetable: Timetable | None = None) -> DataFrame:
     """Find repeated keys, dangling ids, bad times and bad coordinates. A clean feed gives no rows.
@@ -44,6 +56,29 @@ def validate_feed(tables: Mapping[str, DataFrame], timetable: Timetable | None =
     return union_all(_findings(verdict, table) for table, verdict in verdicts.items())
 
 
+def dangling_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids in :data:`SHEET_REFERENCES` that lead nowhere, and how many rows carry each."""
+
+    def ids(table: str, field: str, target: tuple[str, str]) -> DataFrame:
+        return tables[table].select(
+            "feed_id",
+            F.lit(table).alias("table_name"),
+            F.lit(field).alias("field_name"),
+            F.col(field).alias("unknown_id"),
+            F.lit(".".join(target)).alias("target"),
+        )
+
+    named = union_all(ids(*source, target) for source, target in SHEET_REFERENCES.items()).dropna()
+    known = union_all(ids(*target, target) for target in sorted(set(SHEET_REFERENCES.values())))
+    lookup = ["feed_id", "target", "unknown_id"]
+    return (
+        named.groupBy(*named.columns)
+        .agg(F.count("*").alias("row_count"))
+        .join(known.select(*lookup).distinct(), lookup, "left_anti")
+        .select("feed_id", "table_name", "field_name", "unknown_id", "row_count")
+    )
+
+
 def _judge_trips(tables: Mapping[str, DataFrame], rules: dict[str, Column]) -> DataFrame:
     services = union_all(tables[n].select("feed_id", "service_id") for n in ("calendar", "calendar_dates"))
     trips = _flag_unknown(tables["trips"], tables["routes"], "route_id", "unknown_route")

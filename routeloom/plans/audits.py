@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.jobs import job
-from routeloom.operators import audits, edits, timetable
+from routeloom.operators import audits, edits, polylines, timetable, validation
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import union_all
 from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
 from routeloom.plans.realtime import archived_trip_updates, archived_vehicles
 from routeloom.plans.service import sound_timetable, trip_details
-from routeloom.plans.shapes import oriented_ways
+from routeloom.plans.shapes import oriented_ways, published_shapes
 from routeloom.plans.timetable import published_timetable, published_trips
-from routeloom.sources.csv_files import read_gtfs_table
+from routeloom.sources.csv_files import bind_fields, csv_records, read_gtfs_table
 from routeloom.sources.tables import read_table, read_tables
 from routeloom.workspace import run_together, stage
 
@@ -69,6 +69,26 @@ def implausible_hop_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.implausible_hops(*read_tables(spark, data_dir, "templates", "stops"))
 
 
+@job
+def stray_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops over 100 metres from the shape of trips that call there: one of the two is misplaced."""
+    published, shapes = run_together(
+        spark, lambda: published_timetable(spark, data_dir), lambda: published_shapes(spark, data_dir)
+    )
+    trips, stops = trip_details(spark, data_dir), read_table(spark, data_dir, "stops")
+    return polylines.far_from_shape(audits.stops_on_shapes(published, trips, stops), shapes)
+
+
+@job
+def dangling_sheet_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agencies, stations, fares, zones, routes and trips that a sheet names but the feed lacks."""
+    sheets = ("agency", "routes", "frequencies", "fare_attributes", "fare_rules")
+    records = stage(csv_records(read_table(spark, data_dir, "landed_files"), *sheets))
+    tables = {name: bind_fields(records, name) for name in sheets}
+    tables |= {"trips": published_trips(spark, data_dir), "stops": read_table(spark, data_dir, "stops")}
+    return validation.dangling_references(tables)
+
+
 @job
 def block_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of trips that one vehicle would have to run at the same time."""

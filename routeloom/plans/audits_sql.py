@@ -2,7 +2,7 @@
 
 from routeloom.plans.realtime_sql import TRIP_UPDATE_FEED, VEHICLE_POSITION_FEED
 from routeloom.plans.service_sql import TRIP_SPANS
-from routeloom.plans.shapes_sql import ORIENT_ROUTE_WAYS
+from routeloom.plans.shapes_sql import ORIENT_ROUTE_WAYS, far_from_shape
 from routeloom.plans.terms_sql import LOCATED_STOPS, csv_records, distance, first_rows, fits_pattern
 from routeloom.plans.timetable_sql import (
     BUILD_STOP_TIMES,
@@ -118,3 +118,34 @@ LEGACY_TIMETABLE_CHANGES = f"""
     SELECT feed_id, trip_id, count(*) FILTER (fate = 'kept') AS kept_calls,
         count(*) FILTER (fate = 'removed') AS removed_calls, count(*) FILTER (fate = 'added') AS added_calls
     FROM fates GROUP BY ALL HAVING removed_calls + added_calls > 0"""
+
+STRAY_STOPS = far_from_shape(
+    f"""(SELECT feed_id, shape_id, stop_id, lat, lon, count(*) AS call_count
+        FROM ({PUBLISHED_CALLS}) JOIN {first_rows("trips", "trip_id")} USING (feed_id, trip_id)
+        JOIN {LOCATED_STOPS} USING (feed_id, stop_id) GROUP BY ALL)""",
+    "feed_id, shape_id, stop_id, call_count, lat, lon",
+)
+
+
+def _dangling(source: str, target: str) -> str:
+    (table, field), (target_table, target_field) = source.split("."), target.split(".")
+    loaded = {"stops": "stops", "trips": f"({BUILD_TRIPS})"}
+    rows, known = (loaded.get(name) or csv_records(name) for name in (table, target_table))
+    return f"""
+        SELECT feed_id, '{table}' AS table_name, '{field}' AS field_name, {field} AS unknown_id,
+            count(*) AS row_count
+        FROM {rows} r WHERE {field} IS NOT NULL AND NOT EXISTS (
+            SELECT 1 FROM {known} k WHERE k.feed_id = r.feed_id AND k.{target_field} = r.{field})
+        GROUP BY ALL"""
+
+
+DANGLING_SHEET_REFERENCES = " UNION ALL ".join(
+    [
+        _dangling("routes.agency_id", "agency.agency_id"),
+        _dangling("stops.parent_station", "stops.stop_id"),
+        _dangling("frequencies.trip_id", "trips.trip_id"),
+        _dangling("fare_rules.fare_id", "fare_attributes.fare_id"),
+        _dangling("fare_rules.route_id", "routes.route_id"),
+        *(_dangling(f"fare_rules.{end}_id", "stops.zone_id") for end in ("origin", "destination", "contains")),
+    ]
+)

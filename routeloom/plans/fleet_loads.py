@@ -11,30 +11,18 @@ from routeloom.functions.times import service_weekday, utc_date
 from routeloom.jobs import job
 from routeloom.operators import fixes, loading, matching
 from routeloom.operators.entities import SNAPSHOT
-from routeloom.operators.loading import BROKEN_FILE, OK
+from routeloom.operators.loading import OK
 from routeloom.schemas import FLEET_DATASETS
 from routeloom.sinks.partitioned import PartitionedTable, partitions_of
 from routeloom.sinks.tables import read_stored, replace_feeds, replace_snapshot
 from routeloom.sources.csv_files import bind_fields, csv_files, csv_records, read_fleet_csv
-from routeloom.sources.json_files import read_fleet_json
+from routeloom.sources.json_files import read_fleet_records
 from routeloom.sources.tables import read_table
 from routeloom.workspace import output_folder, run_together, stage
 
 _RECORD = ["feed_id", "file_id", "record_no"]
 
 
-def fleet_records(files: DataFrame, dataset: str) -> DataFrame:
-    """A dataset's records from CSV and JSON files alike, in the form of ``read_fleet_json``."""
-    from_csv = read_fleet_csv(files, dataset).withColumn("is_broken", F.lit(False))
-    return read_fleet_json(files, dataset).unionByName(from_csv)
-
-
-def with_verdict(records: DataFrame, verdict: Column) -> DataFrame:
-    """Judge records and broken files. The row that stands for an empty file gets no verdict."""
-    judged = F.when(F.col("is_broken"), BROKEN_FILE).when(F.col("record_no").isNotNull(), verdict)
-    return records.withColumn("verdict", judged).drop("is_broken")
-
-
 @job
 def reload_and_match_fleet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each feed's latest fetch of the five fleet datasets, and label its positions with trips.
@@ -87,8 +75,8 @@ def ingest_files(files: DataFrame, dataset: str, verdict: Column, out_dir: str)
     firsts = loading.first_landings(
         files.where((F.col("dataset") == dataset) & F.col("file_format").isin("csv", "json"))
     )
-    dated = fleet_records(firsts, dataset).withColumn("day", utc_date("snapshot_at"))
-    judged = stage(with_verdict(dated, verdict))
+    dated = read_fleet_records(firsts, dataset).withColumn("day", utc_date("snapshot_at"))
+    judged = stage(loading.with_verdict(dated, verdict))
 
     def append(rows: DataFrame, area: str, *subfolders: str) -> None:
         table = PartitionedTable.like(rows, f"{out_dir}/{area}/{dataset}", partition_by=["day", *subfolders])

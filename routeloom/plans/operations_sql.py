@@ -1,7 +1,7 @@
 """What the jobs of :mod:`routeloom.plans.operations` return, in DuckDB SQL."""
 
 from routeloom.plans.realtime_sql import current_trips
-from routeloom.plans.shapes_sql import BUILD_SHAPES
+from routeloom.plans.shapes_sql import far_from_shape
 from routeloom.plans.terms_sql import (
     BOARDING_STOPS,
     FIXES,
@@ -110,7 +110,7 @@ ESTIMATE_ACCURACY = f"""
 
 BUNCHING_EPISODES = """
     WITH readings AS (
-        SELECT *, coalesce(eta1_sec >= 0 AND eta2_sec - eta1_sec BETWEEN 0 AND 120
+        SELECT *, coalesce(eta1_sec >= 0 AND CAST(eta2_sec AS BIGINT) - eta1_sec BETWEEN 0 AND 120
             AND destination1 = destination2, false) AS bunched
         FROM estimates WHERE line IS NOT NULL AND stop_id IS NOT NULL AND observed_at IS NOT NULL
         QUALIFY row_number() OVER (
@@ -126,23 +126,11 @@ BUNCHING_EPISODES = """
         count(*) AS reading_count, min(eta2_sec - eta1_sec) AS min_gap_sec
     FROM numbered GROUP BY feed_id, line, stop_id, episode"""
 
-OFF_ROUTE_POSITIONS = f"""
-    WITH segments AS (
-        SELECT *, lead(shape_pt_lat) OVER w AS to_lat, lead(shape_pt_lon) OVER w AS to_lon
-        FROM ({BUILD_SHAPES}) WINDOW w AS (PARTITION BY feed_id, shape_id ORDER BY shape_pt_sequence)
-        QUALIFY to_lat IS NOT NULL),
-    planar AS (
-        SELECT record_id, feed_id, vehicle_id, observed_at, trip_id, shape_id,
-            6371008.8 * radians(shape_pt_lon - lon) * cos(radians(lat)) AS ax,
-            6371008.8 * radians(shape_pt_lat - lat) AS ay,
-            6371008.8 * radians(to_lon - lon) * cos(radians(lat)) - ax AS dx,
-            6371008.8 * radians(to_lat - lat) - ay AS dy,
-            if(dx = 0 AND dy = 0, 0, least(1, greatest(0, -(ax * dx + ay * dy) / (dx * dx + dy * dy)))) AS t
-        FROM {current_trips("positions")} JOIN {first_rows("trips", "trip_id")} USING (feed_id, trip_id)
-        JOIN segments USING (feed_id, shape_id) WHERE {valid()})
-    SELECT record_id, feed_id, vehicle_id, observed_at, trip_id, shape_id,
-        min(sqrt(pow(ax + t * dx, 2) + pow(ay + t * dy, 2))) AS offset_m
-    FROM planar GROUP BY ALL HAVING offset_m > 100"""
+OFF_ROUTE_POSITIONS = far_from_shape(
+    f"""(SELECT * FROM {current_trips("positions")}
+        JOIN {first_rows("trips", "trip_id")} USING (feed_id, trip_id) WHERE {valid()})""",
+    "record_id, feed_id, vehicle_id, observed_at, trip_id, shape_id",
+)
 
 VEHICLE_DAILY_DISTANCE = f"""
     WITH dated AS (

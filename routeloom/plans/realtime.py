@@ -10,7 +10,6 @@ from routeloom.operators import entities, loading, matching, messages
 from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, VEHICLE_FIELDS, VEHICLE_STATES
 from routeloom.operators.keys import union_all
 from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
-from routeloom.plans.fleet_loads import with_verdict
 from routeloom.sinks.tables import BY_FEED, table_writer, write_table
 from routeloom.sources.json_files import read_fleet_json
 from routeloom.sources.tables import read_table, read_tables
@@ -132,7 +131,7 @@ def direct_trip_update_feed(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def _judged_documents(files: DataFrame, dataset: str, verdict: Column) -> DataFrame:
-    return stage(with_verdict(read_fleet_json(files, dataset), verdict))
+    return stage(loading.with_verdict(read_fleet_json(files, dataset), verdict))
 
 
 def _publish_documents(records: DataFrame, rows: DataFrame, kind: str, out_dir: str) -> None:

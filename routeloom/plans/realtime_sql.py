@@ -18,11 +18,11 @@ def current_trips(
     """Each position ``record`` with its duty's most recent trip start."""
     return f"""(
         WITH tries AS (
-            SELECT *, (clock // 86400 - back) % 7 AS weekday, clock % 86400 + back * 86400 AS sec
+            SELECT *, (clock // 86400 + 7 - back) % 7 AS weekday, clock % 86400 + back * 86400 AS sec
             FROM (SELECT *, {clock} AS clock FROM {positions}), (VALUES (0), (1)) days(back)
             WHERE fix_index = 0 AND (back = 0 OR clock % 86400 < 21600)),
         starts AS (
-            SELECT *, ({epoch("modified_at")} // 86400 - if(sched_sec >= 86400, 1, 0)) % 7 AS weekday
+            SELECT *, ({epoch("modified_at")} // 86400 + 7 - if(sched_sec >= 86400, 1, 0)) % 7 AS weekday
             FROM {schedule} WHERE event_code IN (3, 11) AND trip_id IS NOT NULL)
         SELECT p.*, trip_id, event_code, sched_sec, sec - sched_sec AS elapsed_sec
         FROM tries p JOIN starts s ON s.feed_id = p.feed_id AND s.weekday = p.weekday

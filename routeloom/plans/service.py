@@ -49,6 +49,13 @@ def route_daily_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.route_daily_service(timetable, trips, days, shapes.catalog)
 
 
+@job
+def feed_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed starts and runs out, how many dates between lack service, and its trips per day."""
+    trips, days = trip_details(spark, data_dir), service_days(spark, data_dir)
+    return service.feed_validity(sound_timetable(spark, data_dir), trips, days)
+
+
 @job
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled intervals between departures at each stop, by route, direction and service."""

@@ -153,3 +153,11 @@ EARLIEST_ARRIVALS = f"""
         WHERE known.sec IS NULL OR offer.sec < known.sec)
     SELECT * RENAME (sec AS arrival_sec) FROM reached
     ANTI JOIN platforms USING (feed_id, station_id, stop_id)"""
+
+FEED_VALIDITY = f"""
+    SELECT feed_id, min(service_date) AS first_date, max(service_date) AS last_date,
+        last_date - first_date + 1 - count(*) AS idle_days,
+        min(trips) AS min_daily_trips, avg(trips) AS mean_daily_trips, max(trips) AS max_daily_trips
+    FROM (SELECT feed_id, service_date, count(*) AS trips
+          FROM ({TRIP_SPANS}) JOIN ({SERVICE_DAYS}) USING (feed_id, service_id) GROUP BY ALL)
+    GROUP BY feed_id"""

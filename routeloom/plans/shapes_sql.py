@@ -130,3 +130,23 @@ SHAPE_LENGTHS_AND_ENDS = f"""
     LEFT JOIN (SELECT feed_id, shape_id, max(shape_dist_traveled) AS legacy_length_m
                FROM ({BUILD_SHAPES_LEGACY}) GROUP BY ALL) USING (feed_id, shape_id)
     GROUP BY ALL"""
+
+
+def far_from_shape(places: str, columns: str) -> str:
+    """Some columns of the places that lie over 100 metres from their shape, and that offset."""
+    return f"""
+        WITH segments AS (
+            SELECT *, lead(shape_pt_lat) OVER w AS to_lat, lead(shape_pt_lon) OVER w AS to_lon
+            FROM ({BUILD_SHAPES}) WINDOW w AS (PARTITION BY feed_id, shape_id ORDER BY shape_pt_sequence)
+            QUALIFY to_lat IS NOT NULL),
+        planar AS (
+            SELECT {columns},
+                6371008.8 * radians(shape_pt_lon - lon) * cos(radians(lat)) AS ax,
+                6371008.8 * radians(shape_pt_lat - lat) AS ay,
+                6371008.8 * radians(to_lon - lon) * cos(radians(lat)) - ax AS dx,
+                6371008.8 * radians(to_lat - lat) - ay AS dy,
+                if(dx = 0 AND dy = 0, 0,
+                    least(1, greatest(0, -(ax * dx + ay * dy) / (dx * dx + dy * dy)))) AS t
+            FROM {places} JOIN segments USING (feed_id, shape_id))
+        SELECT {columns}, min(sqrt(pow(ax + t * dx, 2) + pow(ay + t * dy, 2))) AS offset_m
+        FROM planar GROUP BY ALL HAVING offset_m > 100"""

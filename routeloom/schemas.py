@@ -85,6 +85,9 @@ FLEET_DATASETS = {
     "work_calendar": _columns("day_id modified_at day description day_type uri"),
 }
 
+# Those of them that are polled, each file being one snapshot.
+POLLED_DATASETS = ("positions", "estimates")
+
 # What the fleet management system calls those columns, in the same order.
 FLEET_FIELD_NAMES = {
     "positions": """ayto:vehiculo ayto:indice ayto:linea ayto:coche ayto:servicio gn:coordX

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from routeloom.operators.keys import union_all
 from routeloom.sinks.files import arrow_location, feed_file, replacing
+from routeloom.sinks.gtfs import has_records
 from routeloom.workspace import absolute_uri, run_together, stage
 
 _PART_FILE = "path string, modificationTime timestamp, length bigint, content binary, feed_id string"
@@ -49,6 +50,9 @@ def bundle_feeds(
     Returns where each block of each file lies in its archive.
     """
     folder_uri = absolute_uri(spark, archive_folder)
+    file_names = [f"{table}.txt" for table in tables if has_records(spark, tables_folder, table)]
+    if not file_names:
+        return spark.createDataFrame([], _PLACED_BLOCK)
 
     def list_parts(file_name: str) -> DataFrame:
         files = spark.read.format("binaryFile").schema(_PART_FILE).load(f"{tables_folder}/{file_name}")
@@ -63,7 +67,7 @@ def bundle_feeds(
         for feed_id, feed_blocks in groupby(blocks, itemgetter("feed_id")):
             yield pa.RecordBatch.from_pylist(_write_archive(folder_uri, feed_id, feed_blocks))
 
-    parts = union_all(run_together(spark, *(partial(list_parts, f"{table}.txt") for table in tables)))
+    parts = union_all(run_together(spark, *(partial(list_parts, name) for name in file_names)))
     order = [F.regexp_extract("path", _PART_NUMBERS, group).cast("bigint") for group in (1, 2)]
     return stage(
         parts.select("feed_id", "file_name", "path", compress("content").alias("block"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.text import read_as
 from routeloom.schemas import FLEET_DATASETS, FLEET_FIELD_NAMES, ddl
-from routeloom.sources.csv_files import FILE_COLUMNS
+from routeloom.sources.csv_files import FILE_COLUMNS, read_fleet_csv
 from routeloom.sources.tables import spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A value that is a bare number other than a plain integer.
+_RESPELT_NUMBER = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])'
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_BARE_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
@@ -43,10 +45,17 @@ def read_fleet_json(files: DataFrame, dataset: str) -> DataFrame:
     return records.select(*FILE_COLUMNS, "is_broken", record_no, *values)
 
 
+def read_fleet_records(files: DataFrame, dataset: str) -> DataFrame:
+    """A dataset's records from CSV and JSON files alike, in the form of :func:`read_fleet_json`."""
+    from_csv = read_fleet_csv(files, dataset).withColumn("is_broken", F.lit(False))
+    return read_fleet_json(files, dataset).unionByName(from_csv)
+
+
 def _parse(body: Column, field_names: list[str]) -> Column:
     """The ``document`` with every value as text, and whether it was ``complete``."""
     # Left bare, a number would be respelt by the parser: 0.0002 would come out as 2.0E-4.
-    numbers_quoted = F.regexp_replace(body, _NEXT_BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(body, _NEXT_BARE_NUMBER, '$1"$2"')
+    numbers_quoted = F.when(body.rlike(_RESPELT_NUMBER), quoted).otherwise(body)
     # The parser stops at the end of the first value. An envelope makes it notice what follows.
     enveloped = F.concat(F.lit('{"document":'), numbers_quoted, F.lit(',"complete":true}'))
     record = ddl(dict.fromkeys(field_names, "string"))

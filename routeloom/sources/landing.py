@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from routeloom.functions.times import time_bucket
 from routeloom.operators.series import number_rows
 from routeloom.schemas import TABLES
-from routeloom.sources.tables import read_table
-from routeloom.workspace import exists, stage
+from routeloom.sources.tables import read_optional_table
+from routeloom.workspace import stage
 
 # <feed>/<operator>/<fetch time in Unix seconds>/<dataset>[-<anything>].<format>
 _LANDED_PATH = r"([^/]+)/[^/]+/([0-9]{1,11})/([a-z_]+)[^/]*\.(csv|json|xml)$"
@@ -34,14 +34,12 @@ def scan_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def register_landed_files(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
     """Append the files that the table doesn't have yet, numbered on in order of fetch time."""
-    table = f"{data_dir}/landed_files.parquet"
-    found, last_id = scan_landing_folder(spark, landing_dir), 0
-    listing = found.select("path", "snapshot_at")
-    if exists(spark, table):
-        known = read_table(spark, data_dir, "landed_files")
-        listing = listing.join(known, "path", "left_anti")
-        last_id = known.agg(F.max("file_id")).first()[0] or 0
-    numbered = number_rows(stage(listing), [], time_bucket("snapshot_at", 600), ["snapshot_at", "path"], "n")
+    found = scan_landing_folder(spark, landing_dir)
+    known = read_optional_table(spark, data_dir, "landed_files")
+    last_id = known.agg(F.max("file_id")).first()[0] or 0
+    listing = stage(found.select("path", "snapshot_at").join(known, "path", "left_anti"))
+    numbered = number_rows(listing, [], time_bucket("snapshot_at", 600), ["snapshot_at", "path"], "n")
     ids = stage(numbered.select("path", (F.col("n") + last_id).alias("file_id")))
-    found.join(ids, "path").select(*TABLES["landed_files"]).write.mode("append").parquet(table)
+    files = found.join(ids, "path").select(*TABLES["landed_files"])
+    files.write.mode("append").parquet(f"{data_dir}/landed_files.parquet")
     return ids

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.schemas import TABLES, ddl
+from routeloom.workspace import exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +13,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that counts as empty if the folder lacks it."""
+    if exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return spark.createDataFrame([], ddl(TABLES[name])).limit(0)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -15,15 +15,14 @@ from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, VEHICLE_F
 from routeloom.operators.fixes import is_usable_fix
 from routeloom.operators.keys import dedup_keep_first, union_all
 from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
-from routeloom.plans.fleet_loads import fleet_records
+from routeloom.schemas import POLLED_DATASETS
 from routeloom.sinks.files import write_feed_files
 from routeloom.sinks.partitioned import EVERYTHING, PartitionedTable
+from routeloom.sources.json_files import read_fleet_records
 from routeloom.sources.tables import read_tables
 from routeloom.streaming.runner import Ledger, Pace, Runner
 from routeloom.workspace import run_together, stage
 
-POLLED_DATASETS = ("positions", "estimates")
-
 # Turns records into their realtime entities.
 Build = Callable[[DataFrame], DataFrame]
 
@@ -74,7 +73,7 @@ def stream_landed_snapshots(
         return Ledger(rows, f"{runner.out_dir}/{name}", "snapshot_at")
 
     def load_dataset(files: DataFrame, batch_id: int, dataset: str) -> DataFrame:
-        parsed = stage(fleet_records(files, dataset))
+        parsed = stage(read_fleet_records(files, dataset))
         records = parsed.where(F.col("record_no").isNotNull()).drop("is_broken")
         ledger(records, dataset).append(records, batch_id)
         return parsed.select("file_id", "is_broken", "record_no", "observed_at")
@@ -89,7 +88,7 @@ def stream_landed_snapshots(
         run_together(spark, *(partial(ledger(rows, n).append, rows, batch_id) for n, rows in outputs.items()))
 
     runner.run(stream, load)
-    return ledger(load_log(stream, fleet_records(stream, "positions")), "load_log").read()
+    return ledger(load_log(stream, read_fleet_records(stream, "positions")), "load_log").read()
 
 
 @job

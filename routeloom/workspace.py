@@ -66,7 +66,8 @@ def held_for_joins(staged: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame
 
     What a lost executor held is rebuilt from the staged files.
     """
-    held = staged.repartition(*keys).sortWithinPartitions(*keys).persist()
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    held = staged.repartition(cores, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield held.hint("merge")
     finally:

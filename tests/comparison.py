@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
+import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from importlib import import_module
@@ -66,6 +69,14 @@ def values(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def unzip(path: str | Path) -> dict[str, list[list[str]]]:
+    """The CSV rows of each file in an archive, whose checksums must hold."""
+    with zipfile.ZipFile(path) as archive:
+        assert archive.testzip() is None
+        texts = {name: archive.read(name).decode() for name in archive.namelist()}
+    return {name: list(csv.reader(io.StringIO(text, newline=""))) for name, text in texts.items()}
+
+
 def haversine(a: tuple[float, float], b: tuple[float, float]) -> float:
     """Metres between two ``(lon, lat)`` pairs."""
     lon1, lat1, lon2, lat2 = map(math.radians, (*a, *b))

@@ -1,9 +1,7 @@
 """GTFS files, archives and validation, and the command line that produces them."""
 
-import csv
-import io
-import zipfile
 import zlib
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -15,14 +13,7 @@ from routeloom.operators.validation import validate_feed
 from routeloom.plans.static_feed_sql import BUILD_STATIC_FEED
 from routeloom.sinks.archives import bundle_feeds, combine_crc32, describe_archives
 from routeloom.sinks.gtfs import read_published_table, write_gtfs_table
-from tests.comparison import run_sql, values
-
-
-def unzip(path):
-    with zipfile.ZipFile(path) as archive:
-        assert archive.testzip() is None
-        texts = {name: archive.read(name).decode() for name in archive.namelist()}
-    return {name: list(csv.reader(io.StringIO(text, newline=""))) for name, text in texts.items()}
+from tests.comparison import run_sql, unzip, values
 
 
 @settings(deadline=None, database=None)
@@ -78,7 +69,9 @@ def test_the_command_line_publishes_the_same_sorted_archives_twice(spark, small_
 
 def test_every_job_is_a_documented_command():
     listing = cli.build_parser().format_help()
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
+    assert not [name for name in all_jobs() if f"`{name}`" not in readme]
 
 
 COLUMNS = {
