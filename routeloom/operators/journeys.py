@@ -1,49 +1,53 @@
 """Where riders can get to from each station, for all stations at once.
 
-Both searches go ride by ride, as RAPTOR does (Delling et al., 2012): board every line that calls
-at a newly improved stop, ride it to its later stops, and keep the best value for each stop. There
-are as many passes as the longest journey has rides. The network is partitioned once for all of
-them, so a pass shuffles only the labels of the searches that are still running.
+A *line* is a list of calls that vehicles run at one or more times. Each network of lines is cut
+into districts of bounded size, and each task searches one district for a bounded number of
+stations. What it reaches at stops that other districts share is passed on to those, until nothing
+improves. The cut therefore decides how many passes are needed, usually one, but never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.functions.columns import all_present, floor_div
 from routeloom.functions.times import HOUR_SEC
 from routeloom.operators.edits import TRIP
-from routeloom.operators.keys import distinct_keys, union_all
+from routeloom.operators.keys import union_all
 from routeloom.operators.service import SERVICE, trips_having
 from routeloom.operators.stops import STOP
 from routeloom.operators.timetable import TEMPLATE, Timetable
-from routeloom.workspace import held_for_joins, stage
-
-_PROFILE = [*SERVICE, "model_id"]
-_SERVICE_STOP = [*SERVICE, "stop_id"]
+from routeloom.workspace import stage
 
+LINES_PER_DISTRICT = 30_000
+_SEEDS_PER_TASK = 2_000
+# A task searches for as many stations at a time as keep stations times calls below this.
+_CELLS_IN_MEMORY = 4_000_000
+# Larger than any time, so that one integer can hold both a group and a time within it.
+_SPAN = 2**32
+_NEVER = _SPAN // 4
 
-def fewest_rides(platforms: DataFrame, templates: DataFrame) -> DataFrame:
-    """The least ``ride_count`` from each station to every stop that it can reach."""
-    calls = stage(distinct_keys(templates, "template_id", "stop_sequence", "stop_id"))
 
-    def ride_on(reached: DataFrame) -> DataFrame:
-        boardings = (
-            reached.join(calls_by_stop, STOP)
-            .groupBy(*TEMPLATE, "station_id", "ride_count")
-            .agg(F.min("stop_sequence").alias("boarded_at"))
-        )
-        return (
-            boardings.join(calls_by_template, TEMPLATE)
-            .where(F.col("stop_sequence") > F.col("boarded_at"))
-            .withColumn("ride_count", F.col("ride_count") + 1)
-        )
+def fewest_rides(
+    platforms: DataFrame, templates: DataFrame, district_size: int = LINES_PER_DISTRICT
+) -> DataFrame:
+    """The least ``ride_count`` from each station to every stop that it can reach.
 
-    with held_for_joins(calls, STOP) as calls_by_stop, held_for_joins(calls, TEMPLATE) as calls_by_template:
-        origins = platforms.withColumn("ride_count", F.lit(0))
-        return _settle(origins, ["feed_id", "station_id"], "ride_count", ride_on)
+    This is the earliest arrival where lines run on demand, rides take no time and boarding takes 1.
+    """
+    lines = (
+        templates.where(all_present("template_id", "stop_sequence", "stop_id"))
+        .groupBy(*TEMPLATE)
+        .agg(_call_list(F.lit(0), F.lit(0)))
+        .drop("template_id")
+    )
+    reached = _search(platforms.withColumn("cost", F.lit(0)), lines, ["feed_id"], 1, district_size)
+    ridden = reached.where(F.col("cost") > 0).withColumnRenamed("cost", "ride_count")
+    return platforms.withColumn("ride_count", F.lit(0)).unionByName(ridden)
 
 
 def earliest_arrivals(
@@ -52,90 +56,173 @@ def earliest_arrivals(
     trips: DataFrame,
     leave_sec: int = 8 * HOUR_SEC,
     change_sec: int = 120,
+    district_size: int = LINES_PER_DISTRICT,
 ) -> DataFrame:
     """The earliest ``arrival_sec`` at every other stop, per station and service.
 
     Riders leave at ``leave_sec`` or later and need ``change_sec`` to change vehicles at a stop.
+    The trips of one model never overtake each other, so they form one line with a list of
+    ``shifts``, which is no longer than a service day has seconds.
     """
-    last_visit = F.element_at("shifts", -1) + F.greatest("arrives", "departs")
-    profiles = stage(trip_profiles(timetable, trips).where(last_visit >= leave_sec))
-    search = ["feed_id", "station_id", "service_id"]
-    origins = platforms.join(profiles, STOP).select(
-        *search, "stop_id", F.lit(leave_sec - change_sec).alias("arrival_sec")
+    calls = timetable.model_calls.groupBy(*TRIP).agg(_call_list(F.col("arrival_sec"), F.col("departure_sec")))
+    lines = (
+        timetable.trips.join(trips_having(trips, "service_id"), TRIP)
+        .groupBy(*SERVICE, F.col("model_id").alias("trip_id"))
+        .agg(F.sort_array(F.collect_set("shift_sec")).alias("shifts"))
+        .join(calls, TRIP)
+        .drop("trip_id")
+    )
+    origins = platforms.withColumn("cost", F.lit(leave_sec - change_sec))
+    return (
+        _search(origins, lines, SERVICE, change_sec, district_size)
+        .join(platforms, platforms.columns, "left_anti")
+        .select("feed_id", "station_id", "service_id", "stop_id", F.col("cost").alias("arrival_sec"))
     )
 
-    def ride_on(reached: DataFrame) -> DataFrame:
-        return (
-            _first_boardings(reached.join(departures, _SERVICE_STOP), change_sec)
-            .join(onward_calls, _PROFILE)
-            .where(F.col("stop_sequence") > F.col("boarded_at"))
-            .where(F.col("arrives") >= F.col("boarding.departs"))
-            .withColumn("arrival_sec", F.col("boarding.shift_sec") + F.col("arrives"))
-        )
-
-    with (
-        held_for_joins(profiles.drop("arrives"), _SERVICE_STOP) as departures,
-        held_for_joins(profiles.drop("departs", "shifts"), _PROFILE) as onward_calls,
-    ):
-        arrivals = _settle(origins.distinct(), search, "arrival_sec", ride_on)
-    return arrivals.join(platforms, platforms.columns, "left_anti").select(*origins.columns)
 
+def _call_list(arrives: Column, departs: Column) -> Column:
+    call = F.struct("stop_sequence", "stop_id", arrives.alias("arrives"), departs.alias("departs"))
+    return F.sort_array(F.collect_set(call)).alias("calls")
 
-def trip_profiles(timetable: Timetable, trips: DataFrame) -> DataFrame:
-    """The calls of each model trip, with the ``shifts`` at which each service runs it, in order.
 
-    Trips of one model never overtake each other, so only the first that can be caught matters.
-    The list of shifts is no longer than a service day has seconds.
-    """
-    calls = timetable.model_calls.withColumnsRenamed(
-        {"trip_id": "model_id", "arrival_sec": "arrives", "departure_sec": "departs"}
+def _search(origins: DataFrame, lines: DataFrame, network: list[str], change: int, size: int) -> DataFrame:
+    """The lowest ``cost`` from each station to every stop that it reaches, in each ``network``."""
+    lines = _in_districts(stage(lines), network, size)
+    stop, search = [*network, "stop_id"], [*network, "station_id"]
+    doors = stage(
+        lines.select(*network, "district", F.explode("calls.stop_id").alias("stop_id"))
+        .distinct()
+        .withColumn("is_border", F.count("*").over(Window.partitionBy(*stop)) > 1)
     )
-    return (
-        timetable.trips.join(trips_having(trips, "service_id"), TRIP)
-        .groupBy(*_PROFILE)
-        .agg(F.sort_array(F.collect_set("shift_sec")).alias("shifts"))
-        .join(calls, ["feed_id", "model_id"])
+    labels = improved = stage(_explore(origins.join(doors, STOP), lines, network, change))
+    finished = []
+    while True:
+        crossings = improved.join(doors.where("is_border"), stop)
+        seeds = stage(crossings.where(F.col("district") != F.col("found_in")))
+        if seeds.isEmpty():
+            return union_all([labels, *finished]).select(*search, "stop_id", "cost")
+        running = seeds.select(*search).distinct()
+        finished.append(labels.join(running, search, "left_anti"))
+        known = labels.join(running, search, "left_semi").withColumn("known", F.col("cost"))
+        labels = stage(
+            union_all([known, _explore(seeds, lines, network, change)])
+            .groupBy(*search, "stop_id")
+            .agg(
+                F.min("cost").alias("cost"),
+                F.min("known").alias("known"),
+                F.min_by("found_in", "cost").alias("found_in"),
+            )
+        )
+        improved = labels.where(~F.col("cost").eqNullSafe(F.col("known")))
+
+
+def _in_districts(lines: DataFrame, network: list[str], size: int) -> DataFrame:
+    """Cut networks of over ``size`` lines in the order of stop ids, which tend to follow the map."""
+    crowded = lines.groupBy(*network).count().where(F.col("count") > size)
+    return stage(
+        lines.orderBy(*network, F.array_min("calls.stop_id"))
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("piece", floor_div(F.col("position"), size))
+        .join(crowded, network, "left")
+        .select(*lines.columns, F.nvl2("count", "piece", F.lit(0)).alias("district"))
     )
 
 
-def _first_boardings(waiting: DataFrame, change_sec: int) -> DataFrame:
-    """The first trip that riders can catch at each call, unless they could catch it further up."""
-    ready = F.col("arrival_sec") + change_sec - F.col("departs")
-    first_trip = F.get(F.filter("shifts", lambda shift: shift >= ready), 0).alias("shift_sec")
-    along = Window.partitionBy(*_PROFILE, "station_id").orderBy("boarded_at")
-    is_dominated = (F.col("upstream.shift_sec") <= F.col("boarding.shift_sec")) & (
-        F.col("upstream.departs") <= F.col("boarding.departs")
-    )
+def _explore(seeds: DataFrame, lines: DataFrame, network: list[str], change: int) -> DataFrame:
+    """Everything that the seeds reach within their own district, which is noted as ``found_in``."""
+    district = [*network, "district"]
+    seeds = seeds.select(*district, "station_id", "stop_id", "cost")
+    columns = seeds.columns
+    lanes = seeds.groupBy(*district).agg(F.ceil(F.count("*") / _SEEDS_PER_TASK).alias("lanes"))
+    dealt = seeds.join(lanes, district).withColumn("lane", F.pmod(F.xxhash64("station_id"), "lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    copied = lines.join(lanes, district).withColumn("lane", every_lane)
+
+    def explore(lane_seeds: pa.Table, district_lines: pa.Table) -> pa.Table:
+        starts = lane_seeds.select(columns)
+        return _District(district_lines, change).reach(starts) if len(starts) else starts
+
     return (
-        waiting.where(F.element_at("shifts", -1) >= ready)
-        .select(
-            *_PROFILE,
-            "station_id",
-            F.col("stop_sequence").alias("boarded_at"),
-            F.struct(first_trip, "departs").alias("boarding"),
-        )
-        # One shuffle serves both this window and the join to the later calls.
-        .repartition(waiting.sparkSession.sparkContext.defaultParallelism, *_PROFILE)
-        .withColumn("upstream", F.min("boarding").over(along.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(~is_dominated.eqNullSafe(True))
+        dealt.groupBy(*district, "lane")
+        .cogroup(copied.toDF(*copied.columns).groupBy(*district, "lane"))
+        .applyInArrow(explore, seeds.schema.toNullable())
+        .withColumnRenamed("district", "found_in")
     )
 
 
-def _settle(
-    origins: DataFrame, search: Sequence[str], cost: str, extend: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Extend the labels that last improved, keeping each stop's lowest ``cost``, until none does."""
-    label = [*search, "stop_id"]
-    labels = improved = stage(origins)
-    finished = []
-    while not improved.isEmpty():
-        running = improved.select(*search).distinct()
-        finished.append(labels.join(running, list(search), "left_anti"))
-        known = labels.join(running, list(search), "left_semi").withColumn("known", F.col(cost))
-        best = stage(
-            union_all([known, extend(improved).select(*label, cost)])
-            .groupBy(*label)
-            .agg(F.min(cost).alias(cost), F.min("known").alias("known"))
-        )
-        labels, improved = best.drop("known"), best.where(~F.col(cost).eqNullSafe(F.col("known")))
-    return union_all([labels, *finished])
+class _District:
+    """One task's lines as flat arrays, searched ride by ride as in RAPTOR (Delling et al., 2012)."""
+
+    def __init__(self, lines: pa.Table, change: int):
+        calls = lines["calls"].combine_chunks()
+        sequence, stop_id, arrives, departs = calls.flatten().flatten()
+        self.change = change
+        self.stop_ids = stop_id.unique()
+        self.sequence, self.arrives, self.departs = map(np.asarray, (sequence, arrives, departs))
+        self.stop = pc.index_in(stop_id, self.stop_ids).to_numpy()
+        self.line = calls.value_parent_indices().to_numpy()
+        self.line_end = np.searchsorted(self.line, self.line, "right")
+        self.by_stop = np.argsort(self.stop)
+        self.stop_start = np.searchsorted(self.stop[self.by_stop], np.arange(len(self.stop_ids) + 1))
+        self.runs = None
+        if "shifts" in lines.column_names:
+            shifts = lines["shifts"].combine_chunks()
+            runs = shifts.value_parent_indices().to_numpy() * _SPAN + shifts.flatten().to_numpy()
+            self.runs = np.append(runs, len(lines) * _SPAN)
+
+    def reach(self, seeds: pa.Table) -> pa.Table:
+        """Rows like the seeds for every stop that their stations reach, with the lowest ``cost``."""
+        station = pc.index_in(seeds["station_id"], seeds["station_id"].unique()).to_numpy()
+        stop, cost = pc.index_in(seeds["stop_id"], self.stop_ids).to_numpy(), seeds["cost"].to_numpy()
+        at_a_time = min(_CELLS_IN_MEMORY // len(self.stop), station.max()) + 1
+        found = []
+        for first in range(0, station.max() + 1, at_a_time):
+            chosen = (station >= first) & (station < first + at_a_time)
+            best = np.full((at_a_time, len(self.stop_ids)), _NEVER)
+            improved = station[chosen] - first, stop[chosen]
+            np.minimum.at(best, improved, cost[chosen])
+            while len(improved[0]):
+                improved = self._ride(best, *self._board(best, *improved))
+            rider, reached = np.nonzero(best < _NEVER)
+            found.append((rider + first, reached, best[rider, reached]))
+        rider, reached, cost = map(np.concatenate, zip(*found))
+        rows = seeds.drop_columns(["stop_id", "cost"]).take(np.unique(station, return_index=True)[1][rider])
+        rows = rows.append_column("stop_id", self.stop_ids.take(reached))
+        return rows.append_column("cost", pa.array(cost, pa.int32()))
+
+    def _board(self, best: np.ndarray, rider: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each rider's first run from each call at their stop, unless they can catch it further up."""
+        waiting, position = _ranges(self.stop_start[stop], self.stop_start[stop + 1])
+        order = np.lexsort((self.by_stop[position], rider[waiting]))
+        rider, call = rider[waiting][order], self.by_stop[position][order]
+        shift = best[rider, self.stop[call]] + self.change - self.departs[call]
+        if self.runs is not None:
+            base = self.line[call] * _SPAN
+            shift = np.minimum(self.runs[np.searchsorted(self.runs, base + shift)] - base, _NEVER)
+
+        opens = (np.diff(rider, prepend=-1) != 0) | (np.diff(self.line[call], prepend=-1) != 0)
+        group = np.cumsum(opens) * _SPAN
+        is_sooner = np.diff(np.minimum.accumulate(shift - group), prepend=0) < 0
+        runs_back = np.maximum.accumulate(self.departs[call] + group) > self.departs[call] + group
+        useful = (is_sooner | runs_back) & (shift < _NEVER)
+        return rider[useful], call[useful], shift[useful]
+
+    def _ride(
+        self, best: np.ndarray, rider: np.ndarray, call: np.ndarray, shift: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ride on to all later calls, lower ``best``, and return the riders and stops that gained."""
+        boarding, later = _ranges(call + 1, self.line_end[call])
+        rider, call, stop = rider[boarding], call[boarding], self.stop[later]
+        cost = shift[boarding] + self.arrives[later]
+        is_onward = (self.sequence[later] > self.sequence[call]) & (self.arrives[later] >= self.departs[call])
+        gains = is_onward & (cost < best[rider, stop])
+        cells = np.ravel_multi_index((rider[gains], stop[gains]), best.shape)
+        np.minimum.at(best.reshape(-1), cells, cost[gains])
+        return np.unravel_index(np.unique(cells), best.shape)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some half-open ranges, after the index of the range that each belongs to."""
+    sizes = ends - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) + (ends - np.cumsum(sizes))[owner]

@@ -9,10 +9,11 @@ vehicle's day is sequential.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+import math
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,22 +58,22 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
 
     between = F.array_except("ways", F.array("from_way_id", "way_id"))
     turns = F.array_size("between") + (F.col("from_way_id") != F.col("way_id")).cast("int")
+    move_cost = (F.col("path_m") - straight_m) / _DETOUR_M + turns
     steps = (
         moves.join(paths, move, "left")
         .withColumn("between", between)
         .select(
             *VEHICLE,
-            "service_date",
+            F.xxhash64(*VEHICLE, "service_date").alias("vehicle_day"),
             F.unix_micros("observed_at").alias("fix_time"),
             "way_id",
-            "from_way_id",
+            F.coalesce("from_way_id", "way_id").alias("from_way_id"),
             "between",
             (F.pow(F.col("offset_m") / _NOISE_M, 2) / 2).alias("fix_cost"),
-            ((F.col("path_m") - straight_m) / _DETOUR_M + turns).alias("move_cost"),
+            F.coalesce(move_cost, F.lit(math.inf)).alias("move_cost"),
         )
-        .repartition(*VEHICLE, "service_date")
-        .sortWithinPartitions(*VEHICLE, "fix_time", "way_id", "from_way_id")
-        .drop("service_date")
+        .repartition("vehicle_day")
+        .sortWithinPartitions("vehicle_day", *VEHICLE, "fix_time", "way_id", "from_way_id")
     )
     chosen = steps.mapInArrow(_choose_steps, f"{steps.schema.toNullable().toDDL()}, track_time bigint")
     return _way_sequences(chosen)
@@ -135,8 +136,10 @@ def _way_sequences(chosen: DataFrame) -> DataFrame:
     """Spell out the chosen steps way by way, and merge repeats of a way into one row."""
     in_order = Window.partitionBy(*TRACK).orderBy("fix_time", "position")
     fix_at = F.when(F.col("position") == F.col("skipped"), F.timestamp_micros("fix_time"))
+    led_here = F.when(F.col("fix_time") > F.col("track_time"), F.col("between")).otherwise(F.array())
     return (
-        chosen.select(
+        chosen.withColumn("between", led_here)
+        .select(
             *VEHICLE,
             F.timestamp_micros("track_time").alias("track_started_at"),
             "fix_time",
@@ -155,40 +158,48 @@ def _way_sequences(chosen: DataFrame) -> DataFrame:
 
 
 def _choose_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = None
-
-    def steps() -> Iterator[dict]:
-        nonlocal schema
-        for batch in batches:
-            schema = batch.schema.append(pa.field("track_time", pa.int64()))
-            yield from batch.to_pylist()
-
-    chosen = cheapest_steps(steps())
-    while rows := list(islice(chosen, 10_000)):
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def cheapest_steps(steps: Iterable[dict]) -> Iterator[dict]:
-    """The Viterbi algorithm: of each fix's steps, the one on the cheapest chain through its track."""
+    """Keep the likeliest step of each fix, with the time of its track's first fix as ``track_time``."""
+    for steps in _whole_days(batches):
+        is_new = [np.diff(steps[name].to_numpy()) != 0 for name in ("vehicle_day", "fix_time")]
+        fix_starts = [0, *(np.flatnonzero(np.logical_or(*is_new)) + 1).tolist(), len(steps)]
+        inputs = (steps[name].to_numpy().tolist() for name in ("from_way_id", "way_id", "move_cost", "fix_cost"))
+        rows, first_rows = zip(*cheapest_steps(fix_starts, *inputs))
+        track_times = steps["fix_time"].take(list(first_rows))
+        yield from steps.take(list(rows)).append_column("track_time", track_times).to_batches()
+
+
+def _whole_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut sorted batches so that no ``vehicle_day`` is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        days = batch["vehicle_day"].to_numpy()
+        last_day_starts = int(np.argmax(days == days[-1]))
+        if last_day_starts:
+            yield pa.Table.from_batches([*held, batch[:last_day_starts]])
+            held = []
+        held.append(batch[last_day_starts:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def cheapest_steps(
+    fix_starts: list[int], from_way: list[int], way: list[int], move_cost: list[float], fix_cost: list[float]
+) -> Iterator[tuple[int, int]]:
+    """The Viterbi algorithm: the steps on each track's cheapest chain, each with the chain's first.
+
+    Steps are indices into the lists, in which ``fix_starts`` bounds those of each fix.
+    """
     chains: dict[int, tuple] = {}
-    for _, fix_steps in groupby(steps, itemgetter("feed_id", "vehicle_id", "fix_time")):
-        options = list(fix_steps)
+    for first, end in pairwise([*fix_starts, len(way)]):
         offers = [
-            (chain[0] + step["move_cost"] + step["fix_cost"], step, chain)
-            for step in options
-            if step["move_cost"] is not None and (chain := chains.get(step["from_way_id"]))
+            (chain[0] + move_cost[step] + fix_cost[step], step, chain[2], chain)
+            for step in range(first, end)
+            if move_cost[step] < math.inf and (chain := chains.get(from_way[step]))
         ]
         if not offers:
-            yield from _cheapest_chain(chains)
-            offers = [(step["fix_cost"], step | {"between": []}, None) for step in options]
-        chains = {offer[1]["way_id"]: offer for offer in sorted(offers, key=itemgetter(0), reverse=True)}
-    yield from _cheapest_chain(chains)
-
-
-def _cheapest_chain(chains: dict[int, tuple]) -> list[dict]:
-    chain = min(chains.values(), key=itemgetter(0), default=None)
-    backwards = []
-    while chain:
-        _, step, chain = chain
-        backwards.append(step)
-    return [step | {"track_time": backwards[-1]["fix_time"]} for step in reversed(backwards)]
+            chain = min(chains.values(), default=None)
+            while chain:
+                _, step, track_start, chain = chain
+                yield step, track_start
+            offers = [(fix_cost[step], step, step, None) for step in range(first, end)]
+        chains = {way[offer[1]]: offer for offer in sorted(offers, reverse=True)}

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default, this has statistics for time filters, and other tools read it as UTC.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     # One agency can dwarf the rest: split its join partitions even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
