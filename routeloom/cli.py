@@ -30,6 +30,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--validate", action=argparse.BooleanOptionalAction, default=True, help="report findings"
             )
+        if "loads" in parameters:
+            default = parameters["loads"].default
+            command.add_argument("--loads", type=int, default=default, help="replay in this many steps")
         if "holdout_from" in parameters:
             default = parameters["holdout_from"].default
             command.add_argument("--holdout-from", default=default, help="train on rows before this instant")

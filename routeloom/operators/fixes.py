@@ -104,8 +104,9 @@ def dwells(fixes: DataFrame, stops: DataFrame, min_sec: int = 60, reach_m: float
             *VEHICLE, "started_at", "ended_at", F.col("row_count").alias("fix_count"), "first_fix.point"
         )
     )
+    places = stops.groupBy("feed_id", "place").agg(F.min("stop_id").alias("stop_id"))
     nearest = (
-        join_within(stops, spells, ["feed_id"], "place", "point", reach_m)
+        join_within(places, spells, ["feed_id"], "place", "point", reach_m)
         .groupBy(*VEHICLE, "started_at")
         .agg(F.min(F.struct("distance_m", "stop_id"))["stop_id"].alias("stop_id"))
     )

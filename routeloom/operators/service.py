@@ -254,6 +254,7 @@ def timed_connections(
         .withColumn("slot", F.explode(served))
         .select(*slot, F.col("route_id").alias("to_route_id"), F.col("trip_id").alias("to_trip_id"), departure)
         .withColumn("earlier_sec", F.when(same_route, F.lag(departure).over(in_order)))
+        .where(~departure.eqNullSafe(F.col("earlier_sec")))
     )
     arrivals = visits.where(~F.col("is_first")).withColumn("slot", slot_of(arrival)).drop("departure_sec")
     misses_earlier = F.col("earlier_sec").isNull() | (F.col("earlier_sec") - arrival < min_wait_sec)

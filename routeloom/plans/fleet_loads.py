@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from routeloom.sources.tables import read_table
 from routeloom.workspace import output_folder, run_together, stage
 
 _RECORD = ["feed_id", "file_id", "record_no"]
+# The record number under which a broken file is quarantined.
+_WHOLE_FILE = 0
 
 
 @job
@@ -67,27 +70,31 @@ def landed_duty_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_files(files: DataFrame, dataset: str, verdict: Column, out_dir: str) -> DataFrame:
-    """Append usable records to the archive and the rest to the quarantine; return all, judged.
+    """Append usable records to the archive and the rest to the quarantine; return both, judged.
 
-    Both are laid out by day of fetch, and the archive also by feed. Records that they already
-    hold are skipped, so a rerun adds nothing twice and completes a run that stopped halfway.
+    They are laid out by day of fetch, and the archive also by feed. Files are entered in a
+    manifest once they are done, and never parsed again. Records that a table already holds are
+    skipped, so a run that stopped halfway is completed and adds nothing twice.
     """
-    firsts = loading.first_landings(
-        files.where((F.col("dataset") == dataset) & F.col("file_format").isin("csv", "json"))
-    )
-    dated = read_fleet_records(firsts, dataset).withColumn("day", utc_date("snapshot_at"))
-    judged = stage(loading.with_verdict(dated, verdict))
-
-    def append(rows: DataFrame, area: str, *subfolders: str) -> None:
+    spark, manifest, landing = files.sparkSession, f"{out_dir}/manifests/{dataset}", ["feed_id", "path"]
+    files = files.where((F.col("dataset") == dataset) & F.col("file_format").isin("csv", "json"))
+    done = read_stored(spark, manifest, files.select(*landing).schema)
+    fresh = loading.first_landings(files).join(done, landing, "left_anti")
+    dated = read_fleet_records(fresh, dataset).withColumn("day", utc_date("snapshot_at"))
+    judged = stage(loading.with_verdict(dated, verdict).fillna({"record_no": _WHOLE_FILE}))
+
+    def append(rows: DataFrame, area: str, *subfolders: str) -> DataFrame:
         table = PartitionedTable.like(rows, f"{out_dir}/{area}/{dataset}", partition_by=["day", *subfolders])
-        table.append_new(rows, ["feed_id", "path", "record_no"])
+        table.append_new(rows, [*landing, "record_no"])
+        return table.read()
 
-    run_together(
-        files.sparkSession,
-        lambda: append(judged.where(F.col("verdict") == OK).drop("verdict"), "archive", "feed_id"),
-        lambda: append(judged.where(F.col("verdict") != OK).fillna({"record_no": 0}), "quarantine"),
+    archive, quarantine = run_together(
+        spark,
+        lambda: append(judged.where(F.col("verdict") == OK), "archive", "feed_id"),
+        lambda: append(judged.where(F.col("verdict") != OK), "quarantine"),
     )
-    return judged.where(F.col("record_no").isNotNull())
+    fresh.select(*landing).write.mode("append").parquet(manifest)
+    return archive.unionByName(quarantine).where(F.col("record_no") != _WHOLE_FILE)
 
 
 @job
@@ -135,28 +142,34 @@ def load_fix_history(positions: DataFrame, out_dir: str) -> DataFrame:
     return history.read().drop("day")
 
 
-def halves(archive: DataFrame) -> list[DataFrame]:
-    """An archive as two successive loads of whole snapshots, cut in the middle of its time span."""
+def successive_loads(archive: DataFrame, count: int) -> list[DataFrame]:
+    """An archive as loads of whole snapshots that each cover an equal share of its time span."""
+    if count < 1:
+        raise ValueError("an archive takes at least one load")
     polled = F.unix_seconds("snapshot_at")
-    middle = archive.agg(F.floor((F.min(polled) + F.max(polled)) / 2)).first()[0] or 0
-    is_earlier = F.col("snapshot_at") <= F.timestamp_seconds(F.lit(middle))
-    return [archive.where(is_earlier), archive.where(~is_earlier)]
+    first, last = archive.agg(F.zeroifnull(F.min(polled)), F.zeroifnull(F.max(polled))).first()
+    cuts = [F.timestamp_seconds(F.lit(first + (last + 1 - first) * n // count)) for n in range(count + 1)]
+    return [archive.where((archive.snapshot_at >= a) & (archive.snapshot_at < b)) for a, b in pairwise(cuts)]
 
 
 @job
-def replace_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def replace_current_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Replay the archive, load by load, into a table that holds each feed's latest snapshot."""
     out_dir = output_folder(spark, out_dir)
-    for load in halves(read_table(spark, data_dir, "positions")):
+    for load in successive_loads(read_table(spark, data_dir, "positions"), loads):
         current = load_current_state(load, out_dir)
     values = ["vehicle_id", "fix_index", "line", "service", "lat", "lon", "observed_at"]
     return current.select("record_id", "feed_id", "snapshot_at", *values)
 
 
 @job
-def merge_fix_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_fix_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Replay the archive, load by load, into a history that holds each measurement once."""
     out_dir = output_folder(spark, out_dir)
-    for load in halves(read_table(spark, data_dir, "positions")):
+    for load in successive_loads(read_table(spark, data_dir, "positions"), loads):
         history = load_fix_history(load, out_dir)
     return history

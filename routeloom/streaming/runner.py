@@ -12,7 +12,7 @@ from routeloom.functions.times import DAY_SEC, time_buckets, utc_date
 from routeloom.sinks.partitioned import PartitionedTable
 from routeloom.sinks.tables import replace_partitions
 from routeloom.sources.tables import stream_table
-from routeloom.workspace import output_folder
+from routeloom.workspace import output_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -58,9 +58,14 @@ class Runner:
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Pass each batch and its id to ``handle``, resuming after the last one that completed."""
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_id)
+
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(**trigger)
         writer.option("checkpointLocation", self.restart_dir).start().awaitTermination()
 
 
@@ -90,7 +95,7 @@ class Ledger:
     def around(self, rows: DataFrame, margin_sec: int = 0) -> DataFrame:
         """The entries in the stretch of time that ``rows`` covers; other days aren't even listed."""
         first, last, days = time_extent(rows, self.time, margin_sec)
-        in_range = F.unix_seconds(self.time).between(first, last)
+        in_range = F.col(self.time).between(*(F.timestamp_seconds(F.lit(s)) for s in (first, last + 1)))
         return self.table.read([(day,) for day in days]).where(in_range)
 
     def read(self) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -44,16 +48,28 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there.
 
     The copy outlives any executor, ends the lineage, and has a measured size from which Spark
-    decides whether a join may broadcast it. It is removed when the application ends.
+    decides whether a join may broadcast it. It is removed at the end of the enclosing
+    :func:`scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
     rows.write.mode("errorifexists").parquet(path)
     file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is staged within a block when it ends, so that an endless stream piles nothing up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """Stage several frames at the same time."""
     return run_together(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))
@@ -62,7 +78,8 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones share the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

@@ -5,6 +5,7 @@ import pytest
 from routeloom import workspace
 from routeloom.plans import fleet_loads, sheets
 from routeloom.sinks import tables
+from routeloom.sinks.partitioned import PartitionedTable
 from routeloom.sinks.tables import read_stored
 from tests.comparison import values
 from tests.inputs import at, fix, landed, write_inputs
@@ -64,6 +65,22 @@ def test_ingesting_again_appends_only_what_is_new(spark, tmp_path):
     assert values(quarantine, "file_id", "verdict") == [(1, "no_vehicle"), (3, "broken_file")]
 
 
+def test_an_ingest_that_dies_before_its_manifest_is_completed_without_repeats(spark, tmp_path, monkeypatch):
+    data_dir = write_inputs(tmp_path, landed_files=[landed("positions", "csv", positions_csv(1, "?"))])
+    append_new = PartitionedTable.append_new
+
+    def die_at_the_quarantine(table, rows, keys):
+        if "quarantine" in table.path:
+            raise ConnectionError
+        append_new(table, rows, keys)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "append_new", die_at_the_quarantine)
+        fleet_loads.ingest_position_files(spark, data_dir, f"{tmp_path}/out")
+    ingested = fleet_loads.ingest_position_files(spark, data_dir, f"{tmp_path}/out")
+    assert values(ingested, "record_no", "verdict") == [(1, "ok"), (2, "no_vehicle")]
+
+
 def test_only_a_newer_snapshot_replaces_the_current_one(table, tmp_path):
     def load(*rows):
         return values(fleet_loads.load_current_state(table("positions", *rows), str(tmp_path)), "feed_id", "vehicle_id")
@@ -107,6 +124,15 @@ def test_intermediate_tables_lie_in_the_sessions_shared_folder(spark):
     assert values(staged) == [(0,), (1,), (2,)]
 
 
+def test_a_scratch_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
+    before = workspace.stage(spark.range(3))
+    with workspace.scratch_scope():
+        files = [path for staged in workspace.stage_all(before, before) for path in staged.inputFiles()]
+        assert files and all(workspace.exists(spark, path) for path in files)
+    assert not any(workspace.exists(spark, path) for path in files)
+    assert before.count() == workspace.stage(before).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
