@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -231,7 +231,8 @@ def unused_templates(templates: DataFrame, trip_heads: DataFrame, timetable: Tim
 def unused_shapes(route_relations: DataFrame, trips: DataFrame) -> DataFrame:
     """Listed shapes that no trip runs, in either direction."""
     shape_id = F.col("shape_id")
-    forward = F.when(shape_id.endswith(RETURN_SUFFIX), F.left(shape_id, F.length(shape_id) - len(RETURN_SUFFIX)))
+    stem = F.left(shape_id, F.length(shape_id) - len(RETURN_SUFFIX))
+    forward = F.when(shape_id.endswith(RETURN_SUFFIX), stem)
     run = distinct_keys(trips, "shape_id").withColumn("shape_id", F.explode(F.array(shape_id, forward)))
     return distinct_keys(route_relations, "shape_id").join(run, SHAPE, "left_anti")
 
@@ -264,12 +265,13 @@ def unknown_realtime_ids(
     """
     named_id = ["feed_id", "field_name", "unknown_id"]
 
-    def ids_of(rows: DataFrame, fields: list[str], *kept: Column | str) -> DataFrame:
+    def ids_of(rows: DataFrame, wanted: Iterable[str], *kept: Column | str) -> DataFrame:
+        fields = [field for field in wanted if field in rows.columns]
         by_field = F.map_from_arrays(F.lit(fields), F.array(*fields))
         return rows.select("feed_id", *kept, F.explode(by_field).alias("field_name", "unknown_id"))
 
     carried = union_all(
-        ids_of(rows, [f for f in known_by_field if f in rows.columns], F.lit(kind).alias("kind"), "snapshot_at")
+        ids_of(rows, known_by_field, F.lit(kind).alias("kind"), "snapshot_at")
         for kind, rows in entities_by_kind.items()
     )
     known = union_all(ids_of(rows, [field]) for field, rows in known_by_field.items())

@@ -112,7 +112,8 @@ def pattern_hits(table: DataFrame, rules: DataFrame) -> DataFrame:
     patterns = (
         rules_of_kind(rules, "cancel_like", "pattern")
         .withColumn("pattern", ascii_lower("pattern"))
-        .withColumns({"is_prefix": is_prefix, "literal": F.when(is_prefix, literals[0]).otherwise(longest["text"])})
+        .withColumn("is_prefix", is_prefix)
+        .withColumn("literal", F.when(is_prefix, literals[0]).otherwise(longest["text"]))
         .withColumn("fragment", F.left("literal", width))
     )
     lookups = patterns.select("feed_id", "is_prefix", F.length("fragment").alias("width")).distinct()

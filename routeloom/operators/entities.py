@@ -1,12 +1,12 @@
 """GTFS Realtime entities from positions and estimates.
 
-The ``*_entities`` functions give one entity per row, as flat columns plus a nested ``entity``
-struct shaped like the public schema. They neither aggregate nor sort, so streams use them too.
+The ``*_entities`` functions give each row a nested ``entity`` struct, shaped like the public
+schema. They neither aggregate nor sort, so they work on streams too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +21,39 @@ from routeloom.operators.matching import match_timeline, newest_fixes
 
 SNAPSHOT = ["feed_id", "snapshot_at"]
 
-VEHICLE_FIELDS = [
-    "entity_id",
-    "trip_id",
-    "route_id",
-    "vehicle_id",
-    "vehicle_label",
-    "latitude",
-    "longitude",
-    "speed",
-    "observed_epoch",
-]
-TRIP_UPDATE_FIELDS = ["entity_id", "route_id", "start_date", "stop_id", "arrival_epoch", "vehicle_label"]
-
-# The source can't tell more, so every vehicle is SCHEDULED, IN_TRANSIT_TO and of
-# UNKNOWN_CONGESTION_LEVEL.
-VEHICLE_STATES = {"schedule_relationship": 0, "current_status": 2, "congestion_level": 0}
+# The flat columns of each kind of entity, and where in the entity they lie.
+VEHICLE_FIELDS = {
+    "entity_id": "id",
+    "trip_id": "vehicle.trip.trip_id",
+    "route_id": "vehicle.trip.route_id",
+    "vehicle_id": "vehicle.vehicle.id",
+    "vehicle_label": "vehicle.vehicle.label",
+    "latitude": "vehicle.position.latitude",
+    "longitude": "vehicle.position.longitude",
+    "speed": "vehicle.position.speed",
+    "observed_epoch": "vehicle.timestamp",
+}
+VEHICLE_STATES = {
+    "schedule_relationship": "vehicle.trip.schedule_relationship",
+    "current_status": "vehicle.current_status",
+    "congestion_level": "vehicle.congestion_level",
+}
+TRIP_UPDATE_FIELDS = {
+    "entity_id": "id",
+    "route_id": "trip_update.trip.route_id",
+    "start_date": "trip_update.trip.start_date",
+    "stop_id": "trip_update.stop_time_update[0].stop_id",
+    "arrival_epoch": "trip_update.stop_time_update[0].arrival.time",
+    "vehicle_label": "trip_update.vehicle.label",
+}
+
+# The GTFS Realtime states that every vehicle is given, as the source can't tell more.
+_SCHEDULED, _IN_TRANSIT_TO, _UNKNOWN_CONGESTION_LEVEL = 0, 2, 0
+
+
+def entity_columns(fields: Mapping[str, str]) -> list[Column]:
+    """Some fields of the nested ``entity`` as flat columns."""
+    return [F.expr(f"entity.{path}").alias(name) for name, path in fields.items()]
 
 
 def is_publishable_estimate() -> Column:
@@ -81,31 +98,22 @@ def resolve_route_variant(estimates: DataFrame, rules: DataFrame, feeds: DataFra
     )
 
 
-def vehicle_position_entities(
-    positions: DataFrame, feeds: DataFrame, trip_col: str = "trip_id"
-) -> DataFrame:
+def vehicle_position_entities(positions: DataFrame, feeds: DataFrame, trip_col: str = "trip_id") -> DataFrame:
     """Add a VehiclePosition to each row, whose trip id is taken from ``trip_col``."""
-    flat = {
-        "entity_id": make_id("vehicle_position", "vehicle_id"),
-        "trip_id": F.col(trip_col),
-        "vehicle_id": F.col("vehicle_id").cast("string"),
-        "vehicle_label": F.col("run").cast("string"),
-        "latitude": F.col("lat").cast("float"),
-        "longitude": F.col("lon").cast("float"),
-        "speed": kmh_to_ms("speed_kmh"),
-        "observed_epoch": F.unix_seconds("observed_at"),
-        **{name: F.lit(value) for name, value in VEHICLE_STATES.items()},
-    }
     vehicle = message_struct(
-        trip=F.struct("trip_id", "schedule_relationship", "route_id"),
-        position=F.struct("latitude", "longitude", "speed"),
-        current_status="current_status",
-        timestamp="observed_epoch",
-        congestion_level="congestion_level",
-        vehicle=message_struct(id="vehicle_id", label="vehicle_label"),
+        trip=message_struct(trip_id=trip_col, schedule_relationship=F.lit(_SCHEDULED), route_id="route_id"),
+        position=message_struct(
+            latitude=F.col("lat").cast("float"),
+            longitude=F.col("lon").cast("float"),
+            speed=kmh_to_ms("speed_kmh"),
+        ),
+        current_status=F.lit(_IN_TRANSIT_TO),
+        timestamp=F.unix_seconds("observed_at"),
+        congestion_level=F.lit(_UNKNOWN_CONGESTION_LEVEL),
+        vehicle=message_struct(id=F.col("vehicle_id").cast("string"), label=F.col("run").cast("string")),
     )
-    entity = message_struct(id="entity_id", vehicle=vehicle)
-    return _with_route_id(positions, feeds).withColumns(flat).withColumn("entity", entity)
+    entity = message_struct(id=make_id("vehicle_position", "vehicle_id"), vehicle=vehicle)
+    return _with_route_id(positions, feeds).withColumn("entity", entity)
 
 
 def trip_update_entities(
@@ -113,21 +121,17 @@ def trip_update_entities(
 ) -> DataFrame:
     """Add a TripUpdate to each row: the next vehicle's arrival at one stop."""
     compact_date = F.replace(service_date("observed_at").cast("string"), F.lit("-"), F.lit(""))
-    flat = {
-        "entity_id": make_id("trip_update", "line", "estimate_id"),
-        "start_date": compact_date if start_date else F.lit(None).cast("string"),
-        "stop_id": F.col("stop_id").cast("string"),
-        "arrival_epoch": eta_epoch("observed_at", "eta1_sec"),
-        "vehicle_label": F.col("line"),
-    }
-    stop_time = message_struct(arrival=message_struct(time="arrival_epoch"), stop_id="stop_id")
+    stop_time = message_struct(
+        arrival=message_struct(time=eta_epoch("observed_at", "eta1_sec")),
+        stop_id=F.col("stop_id").cast("string"),
+    )
     trip_update = message_struct(
-        trip=F.struct("start_date", "route_id"),
+        trip=message_struct(start_date=F.when(F.lit(start_date), compact_date), route_id="route_id"),
         stop_time_update=F.array(stop_time),
-        vehicle=message_struct(label="vehicle_label"),
+        vehicle=message_struct(label="line"),
     )
-    entity = message_struct(id="entity_id", trip_update=trip_update)
-    return resolve_route_variant(estimates, rules, feeds).withColumns(flat).withColumn("entity", entity)
+    entity = message_struct(id=make_id("trip_update", "line", "estimate_id"), trip_update=trip_update)
+    return resolve_route_variant(estimates, rules, feeds).withColumn("entity", entity)
 
 
 def position_inputs(positions: DataFrame, *identity: str) -> DataFrame:

@@ -142,7 +142,8 @@ def fit_lateness(runs: DataFrame) -> LogisticRegressionModel:
 
 def predict_lateness(model: LogisticRegressionModel, runs: DataFrame) -> DataFrame:
     """Add ``late_probability``, as a plain column expression that streams can use as well."""
-    terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), _lateness_features()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * value for weight, value in zip(weights, _lateness_features()))
     log_odds = sum(terms, F.lit(model.intercept))
     return runs.withColumn("late_probability", 1 / (1 + F.exp(-log_odds)))
 

@@ -81,9 +81,8 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
 
 def _without_jumps(fixes: DataFrame) -> DataFrame:
     """Drop fixes that neither of the two before can explain, but not the way back from such a fix."""
-    steps = with_previous(
-        fixes.select(*FIX, "point"), VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"], names=("previous", "before")
-    )
+    located, earlier = fixes.select(*FIX, "point"), ("previous", "before")
+    steps = with_previous(located, VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"], names=earlier)
     is_stray = is_jump("previous").eqNullSafe(True) & ~is_jump("before").eqNullSafe(False)
     return steps.where(~is_stray).select(*FIX, "point")
 
@@ -162,8 +161,8 @@ def _choose_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for steps in _whole_days(batches):
         is_new = [np.diff(steps[name].to_numpy()) != 0 for name in ("vehicle_day", "fix_time")]
         fix_starts = [0, *(np.flatnonzero(np.logical_or(*is_new)) + 1).tolist(), len(steps)]
-        inputs = (steps[name].to_numpy().tolist() for name in ("from_way_id", "way_id", "move_cost", "fix_cost"))
-        rows, first_rows = zip(*cheapest_steps(fix_starts, *inputs))
+        inputs = steps.select(["from_way_id", "way_id", "move_cost", "fix_cost"]).columns
+        rows, first_rows = zip(*cheapest_steps(fix_starts, *(c.to_numpy().tolist() for c in inputs)))
         track_times = steps["fix_time"].take(list(first_rows))
         yield from steps.take(list(rows)).append_column("track_time", track_times).to_batches()
 

@@ -94,12 +94,14 @@ def far_from_shape(positions: DataFrame, shapes: Shapes, limit_m: float = 100) -
     offset = segment_offset(point(), "start", "end")
 
     indexed = segments.withColumnsRenamed({"feed_id": "segment_feed", "relation_id": "segment_relation"})
-    is_near = (F.col("feed_id") == F.col("segment_feed")) & (F.col("relation_id") == F.col("segment_relation"))
+    is_near = F.col("feed_id") == F.col("segment_feed")
+    is_near &= F.col("relation_id") == F.col("segment_relation")
     for axis in ("lon", "lat"):
         ends, margin = (F.col("start")[axis], F.col("end")[axis]), _SQUARE_DEG / 8
         low, high = F.least(*ends) - margin, F.greatest(*ends) + margin
         squares = F.sequence(F.floor(low / _SQUARE_DEG), F.floor(high / _SQUARE_DEG))
-        indexed = indexed.where(high - low < _MAX_INDEXED_SPAN_DEG).withColumn(f"square_{axis}", F.explode(squares))
+        indexed = indexed.where(high - low < _MAX_INDEXED_SPAN_DEG)
+        indexed = indexed.withColumn(f"square_{axis}", F.explode(squares))
         is_near &= F.floor(F.col(axis) / _SQUARE_DEG) == F.col(f"square_{axis}")
 
     return (

@@ -160,5 +160,6 @@ def _join_in_lanes(
     )
     lanes = F.coalesce("lanes", F.lit(1))
     salted = rows.join(crowded, keys, "left").withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))
-    copied = partners.join(crowded, keys, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    copied = partners.join(crowded, keys, "left").withColumn("lane", every_lane)
     return salted.drop("lanes").join(copied.drop("lanes"), [*keys, "lane"]).drop("lane")

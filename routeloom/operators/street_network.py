@@ -170,12 +170,11 @@ def _a_star(onward: dict[Place, list], seeds: list[dict]) -> Iterator[dict]:
     search = seeds[0]
     target = (search["to_lon"], search["to_lat"])
     goal = _in_space(*target)
-    queue = [
-        (s["path_m"] + math.dist(_in_space(s["lon"], s["lat"]), goal), s["path_m"], (s["lon"], s["lat"]), s["ways"])
-        for s in seeds
-    ]
-    heapq.heapify(queue)
-    settled = set()
+    queue, settled = [], set()
+    for seed in seeds:
+        place = (seed["lon"], seed["lat"])
+        at_least = seed["path_m"] + math.dist(_in_space(*place), goal)
+        heapq.heappush(queue, (at_least, seed["path_m"], place, seed["ways"]))
     while queue and target not in settled:
         _, path_m, place, ways = heapq.heappop(queue)
         if place in settled:

@@ -130,6 +130,7 @@ def load_fix_history(positions: DataFrame, out_dir: str) -> DataFrame:
     rejected = positions.where(~fixes.is_usable_fix()).distinct().withColumns(
         {"verdict": loading.position_verdict(), "day": utc_date("snapshot_at")}
     )
+    quarantine = PartitionedTable.like(rejected, f"{out_dir}/quarantine/fixes")
 
     def merge(stored: DataFrame) -> DataFrame:
         return fixes.merge_history(stored.unionByName(rows)).withColumn("day", utc_date("observed_at"))
@@ -137,7 +138,7 @@ def load_fix_history(positions: DataFrame, out_dir: str) -> DataFrame:
     run_together(
         positions.sparkSession,
         lambda: history.rewrite(partitions_of(rows), merge),
-        lambda: PartitionedTable.like(rejected, f"{out_dir}/quarantine/fixes").append_new(rejected, ["record_id"]),
+        lambda: quarantine.append_new(rejected, ["record_id"]),
     )
     return history.read().drop("day")
 

@@ -48,7 +48,8 @@ def learn_running_times(
     """Learn the real running times between timing points, for revising travel-time templates."""
     legs = stage(forecasts.observed_legs(schedule_adherence(spark, data_dir)))
     training, held_out = _split(legs, "due_at", holdout_from)
-    scored = _learn_slowdown(RUNNING_TIMES, training, held_out, output_folder(spark, out_dir), "running_times")
+    out_dir = output_folder(spark, out_dir)
+    scored = _learn_slowdown(RUNNING_TIMES, training, held_out, out_dir, "running_times")
     return scored.select(*_TRIP_RUN, "from_stop_id", "to_stop_id", "scheduled_sec", "actual_sec", "predicted_sec")
 
 
@@ -86,7 +87,8 @@ def discover_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def map_match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each vehicle's noisy fixes into the connected sequence of ways that it most likely drove."""
-    return match_tracks(archived_fixes(spark, data_dir), way_lines(read_table(spark, data_dir, "map_elements")))
+    lines = way_lines(read_table(spark, data_dir, "map_elements"))
+    return match_tracks(archived_fixes(spark, data_dir), lines)
 
 
 @job

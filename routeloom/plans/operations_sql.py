@@ -134,7 +134,8 @@ OFF_ROUTE_POSITIONS = far_from_shape(
 
 VEHICLE_DAILY_DISTANCE = f"""
     WITH dated AS (
-        SELECT *, {service_date("observed_at")} AS service_date, {{'lat': lat, 'lon': lon}} AS b FROM {FIXES}),
+        SELECT *, {service_date("observed_at")} AS service_date, {{'lat': lat, 'lon': lon}} AS b
+        FROM {FIXES}),
     pairs AS (
         SELECT *, lag(b) OVER w AS a, (epoch_us(observed_at) - lag(epoch_us(observed_at)) OVER w) / 1e6 AS sec
         FROM dated WINDOW w AS (PARTITION BY feed_id, vehicle_id, service_date ORDER BY observed_at)),

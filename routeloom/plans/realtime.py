@@ -42,7 +42,7 @@ def archived_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
         TRIP_UPDATES: archived_trip_updates(spark, data_dir),
     }
     pooled = union_all(
-        rows.select(*SNAPSHOT, F.lit(kind).alias("kind"), "entity_id", "entity")
+        rows.select(*SNAPSHOT, F.lit(kind).alias("kind"), "entity")
         for kind, rows in by_kind.items()
     )
     archives = read_tables(spark, data_dir, "positions", "estimates")
@@ -75,17 +75,15 @@ def match_trips_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def vehicle_position_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the trip-matched vehicle entities of every archived snapshot."""
-    rows = archived_vehicles(spark, data_dir).select(*SNAPSHOT, *VEHICLE_FIELDS, *VEHICLE_STATES, "entity")
-    path = f"{output_folder(spark, out_dir)}/entities/{VEHICLE_POSITIONS}"
-    return write_table(rows, path, BY_FEED, ["snapshot_at", "entity_id"]).drop("entity")
+    stored = _store_entities(archived_vehicles(spark, data_dir), VEHICLE_POSITIONS, out_dir)
+    return stored.select(*SNAPSHOT, *entities.entity_columns(VEHICLE_FIELDS | VEHICLE_STATES))
 
 
 @job
 def trip_update_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the trip updates of every archived snapshot, with route variants."""
-    rows = archived_trip_updates(spark, data_dir).select(*SNAPSHOT, *TRIP_UPDATE_FIELDS, "entity")
-    path = f"{output_folder(spark, out_dir)}/entities/{TRIP_UPDATES}"
-    return write_table(rows, path, BY_FEED, ["snapshot_at", "entity_id"]).drop("entity")
+    stored = _store_entities(archived_trip_updates(spark, data_dir), TRIP_UPDATES, out_dir)
+    return stored.select(*SNAPSHOT, *entities.entity_columns(TRIP_UPDATE_FIELDS))
 
 
 @job
@@ -115,7 +113,7 @@ def direct_vehicle_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     chosen = entities.latest_per_vehicle(inputs, ["file_id"], "record_no")
     rows = entities.vehicle_position_entities(chosen, feeds, trip_col="service")
     _publish_documents(records, rows, VEHICLE_POSITIONS, output_folder(spark, out_dir))
-    return rows.select("feed_id", "file_id", *VEHICLE_FIELDS, *VEHICLE_STATES)
+    return rows.select("feed_id", "file_id", *entities.entity_columns(VEHICLE_FIELDS | VEHICLE_STATES))
 
 
 @job
@@ -127,7 +125,13 @@ def direct_trip_update_feed(spark: SparkSession, data_dir: str, out_dir: str | N
     chosen = entities.latest_per_estimate(inputs, ["file_id"], "record_no")
     rows = entities.trip_update_entities(chosen, rules, feeds, start_date=False)
     _publish_documents(records, rows, TRIP_UPDATES, output_folder(spark, out_dir))
-    return rows.select("feed_id", "file_id", *TRIP_UPDATE_FIELDS).drop("start_date")
+    return rows.select("feed_id", "file_id", *entities.entity_columns(TRIP_UPDATE_FIELDS)).drop("start_date")
+
+
+def _store_entities(rows: DataFrame, kind: str, out_dir: str | None) -> DataFrame:
+    """Write a folder per feed, sorted by snapshot: a folder per snapshot would mean tiny files."""
+    path = f"{output_folder(rows.sparkSession, out_dir)}/entities/{kind}"
+    return write_table(rows.select(*SNAPSHOT, "entity"), path, BY_FEED, ["snapshot_at", "entity.id"])
 
 
 def _judged_documents(files: DataFrame, dataset: str, verdict: Column) -> DataFrame:

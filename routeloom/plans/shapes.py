@@ -87,10 +87,10 @@ def shape_lengths_and_ends(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: shapes.shapes_from_ways(ways, listed, rules),
         lambda: stage(shapes.shape_lengths(shapes.relation_points(ways, compat=True))),
     )
+    names = ["first_lat", "first_lon", "last_lat", "last_lon"]
     ends = [
-        F.when(F.col("is_return"), F.col(f"{other}_{axis}")).otherwise(F.col(f"{end}_{axis}")).alias(f"{end}_{axis}")
-        for end, other in (("first", "last"), ("last", "first"))
-        for axis in ("lat", "lon")
+        F.when(F.col("is_return"), F.col(opposite)).otherwise(F.col(name)).alias(name)
+        for name, opposite in zip(names, names[2:] + names[:2])
     ]
     return (
         current.catalog.join(shapes.shape_endpoints(current.relation_points, RELATION), RELATION)

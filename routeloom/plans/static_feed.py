@@ -20,23 +20,38 @@ from routeloom.sources.tables import read_table
 from routeloom.workspace import output_folder, run_together, stage
 
 
-def static_tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], Timetable]:
-    """The feed's tables by name and its timetable, computed once for export and validation alike."""
-    shapes, timetable, trips, records = run_together(
+def static_tables(
+    spark: SparkSession, data_dir: str, export_to: str | None = None
+) -> tuple[dict[str, DataFrame], Timetable]:
+    """The feed's tables by name and its timetable, computed once for export and validation alike.
+
+    With a folder to ``export_to``, each table is written there as soon as it is ready.
+    """
+
+    def exported(**tables: DataFrame) -> dict[str, DataFrame]:
+        if export_to:
+            writes = (partial(write_gtfs_table, rows, export_to, name) for name, rows in tables.items())
+            run_together(spark, *writes)
+        return tables
+
+    def expand_timetable() -> Timetable:
+        expanded = published_timetable(spark, data_dir).transform(stage)
+        exported(stop_times=expanded.calls())
+        return expanded
+
+    def read_sheets() -> dict[str, DataFrame]:
+        records = stage(csv_records(read_table(spark, data_dir, "landed_files"), *PASS_THROUGH_SHEETS))
+        sheets = {name: bind_fields(records, name, typed=False) for name in PASS_THROUGH_SHEETS}
+        return exported(stops=read_table(spark, data_dir, "stops"), **sheets)
+
+    timetable, shapes, trips, sheets = run_together(
         spark,
-        lambda: published_shapes(spark, data_dir).points(),
-        lambda: published_timetable(spark, data_dir).transform(stage),
-        lambda: stage(published_trips(spark, data_dir)),
-        lambda: stage(csv_records(read_table(spark, data_dir, "landed_files"), *PASS_THROUGH_SHEETS)),
+        expand_timetable,
+        lambda: exported(shapes=published_shapes(spark, data_dir).points()),
+        lambda: exported(trips=stage(published_trips(spark, data_dir))),
+        read_sheets,
     )
-    tables = {
-        "stop_times": timetable.calls(),
-        "shapes": shapes,
-        "trips": trips,
-        "stops": read_table(spark, data_dir, "stops"),
-        **{name: bind_fields(records, name, typed=False) for name in PASS_THROUGH_SHEETS},
-    }
-    return tables, timetable
+    return {"stop_times": timetable.calls(), **shapes, **trips, **sheets}, timetable
 
 
 def report_findings(tables: dict[str, DataFrame], timetable: Timetable, out_dir: str) -> DataFrame:
@@ -54,13 +69,15 @@ def build_static_feed(
     Findings are reported beside the archives and never hold up publication.
     """
     out_dir = output_folder(spark, out_dir)
-    tables, timetable = static_tables(spark, data_dir)
-    steps = [partial(write_gtfs_table, rows, f"{out_dir}/gtfs", name) for name, rows in tables.items()]
-    steps.append(partial(report_sheet_faults, spark, data_dir, out_dir))
+    tables, timetable = static_tables(spark, data_dir, export_to=f"{out_dir}/gtfs")
+    steps = [
+        partial(bundle_feeds, spark, f"{out_dir}/gtfs", list(tables), f"{out_dir}/archives"),
+        partial(report_sheet_faults, spark, data_dir, out_dir),
+    ]
     if validate:
         steps.append(partial(report_findings, tables, timetable, out_dir))
-    run_together(spark, *steps)
-    return describe_archives(bundle_feeds(spark, f"{out_dir}/gtfs", list(tables), f"{out_dir}/archives"))
+    blocks, *_ = run_together(spark, *steps)
+    return describe_archives(blocks)
 
 
 @job

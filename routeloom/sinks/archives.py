@@ -13,9 +13,9 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,14 +23,13 @@ from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.operators.keys import union_all
-from routeloom.sinks.files import arrow_location, feed_file, replacing
-from routeloom.sinks.gtfs import has_records
-from routeloom.workspace import absolute_uri, run_together, stage
+from routeloom.sinks.files import arrow_location, feed_file, list_files, replacing
+from routeloom.workspace import absolute_uri, stage
 
-_PART_FILE = "path string, modificationTime timestamp, length bigint, content binary, feed_id string"
-_PART_NUMBERS = r"part-(\d+)-[^/]*c(\d+)\.csv$"
-_BLOCK = "header binary, size bigint, crc bigint, deflated binary"
+_PART_NUMBERS = r"(?:^|/)part-(\d+)-[^/]*c(\d+)\.csv$"
+_BLOCK = (
+    "feed_id string, file_name string, part string, header binary, size bigint, crc bigint, deflated binary"
+)
 _PLACED_BLOCK = (
     "feed_id string, file_name string, archive string, is_header boolean, offset bigint, length bigint"
 )
@@ -50,30 +49,20 @@ def bundle_feeds(
     Returns where each block of each file lies in its archive.
     """
     folder_uri = absolute_uri(spark, archive_folder)
-    file_names = [f"{table}.txt" for table in tables if has_records(spark, tables_folder, table)]
-    if not file_names:
-        return spark.createDataFrame([], _PLACED_BLOCK)
-
-    def list_parts(file_name: str) -> DataFrame:
-        files = spark.read.format("binaryFile").schema(_PART_FILE).load(f"{tables_folder}/{file_name}")
-        return files.withColumn("file_name", F.lit(file_name))
-
-    @F.arrow_udf(_BLOCK)
-    def compress(parts: pa.Array) -> pa.Array:
-        return pa.array([_compress_part(part.as_py()) for part in parts])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (block for batch in batches for block in batch.to_pylist())
         for feed_id, feed_blocks in groupby(blocks, itemgetter("feed_id")):
             yield pa.RecordBatch.from_pylist(_write_archive(folder_uri, feed_id, feed_blocks))
 
-    parts = union_all(run_together(spark, *(partial(list_parts, name) for name in file_names)))
-    order = [F.regexp_extract("path", _PART_NUMBERS, group).cast("bigint") for group in (1, 2)]
+    parts = list_files(spark, tables_folder, [f"{table}.txt" for table in tables])
+    order = [F.regexp_extract("part", _PART_NUMBERS, group).cast("bigint") for group in (1, 2)]
     return stage(
-        parts.select("feed_id", "file_name", "path", compress("content").alias("block"))
+        parts.where(F.col("uri").rlike(_PART_NUMBERS))
+        .repartition(spark.sparkContext.defaultParallelism, "uri")
+        .mapInArrow(_compress_parts, _BLOCK)
         .repartition("feed_id")
         .sortWithinPartitions("feed_id", "file_name", *order)
-        .select("feed_id", "file_name", "block.*")
         .mapInArrow(assemble, _PLACED_BLOCK)
     )
 
@@ -99,9 +88,16 @@ def describe_archives(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _compress_part(content: bytes) -> dict:
-    header, line_end, records = content.partition(b"\n")
-    return {"header": header + line_end, **_compress(records)}
+def _compress_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block per CSV part, with its header line set apart. Only one part is held at a time."""
+    for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
+        file_system, path = arrow_location(uri)
+        file_name, feed_folder, part = path.split("/")[-3:]
+        with file_system.open_input_stream(path) as stream:
+            header, line_end, records = stream.readall().partition(b"\n")
+        feed_id = unquote(feed_folder.removeprefix("feed_id="))
+        origin = {"feed_id": feed_id, "file_name": file_name, "part": part, "header": header + line_end}
+        yield pa.RecordBatch.from_pylist([origin | _compress(records)])
 
 
 def _compress(data: bytes) -> dict:

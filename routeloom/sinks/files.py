@@ -1,10 +1,11 @@
-"""Single, named files written by the executors: what feed consumers download."""
+"""Single, named files, such as those that feed consumers download, handled on the executors."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,21 @@ def write_feed_files(rows: DataFrame, content: str, folder: str, extension: str)
     rows.select("feed_id", content).foreachPartition(write)
 
 
+def list_files(spark: SparkSession, parent: str, folders: Sequence[str]) -> DataFrame:
+    """The ``uri`` of every file beneath some folders of ``parent``, listed by the executors."""
+    parent_uri = absolute_uri(spark, parent)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
+            file_system, path = arrow_location(f"{parent_uri}/{folder}")
+            entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
+            uris = [f"{parent_uri}/{folder}{quote(e.path.removeprefix(path))}" for e in entries if e.is_file]
+            yield pa.record_batch({"uri": pa.array(uris, pa.string())})
+
+    listed = spark.createDataFrame(pa.table({"folder": list(folders)}))
+    return listed.mapInArrow(walk, "uri string")
+
+
 def feed_file(folder_uri: str, feed_id: str, extension: str) -> str:
     """The URI of a feed's file. The id is percent-encoded in the name, so it cannot leave the folder."""
     file_name = f"{quote(feed_id, safe='')}.{extension}"

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from routeloom.functions.text import plain_decimal
 from routeloom.functions.times import format_service_time
 from routeloom.schemas import GTFS_FILES, ddl
-from routeloom.workspace import child_names
 
 # RFC 4180, with white space kept and empty text written as nothing.
 _CSV_DIALECT = {
@@ -68,11 +67,6 @@ def write_gtfs_table(
     )
 
 
-def has_records(spark: SparkSession, folder: str, table: str) -> bool:
-    """Whether any feed has a record in a written table."""
-    return any(name.startswith("feed_id=") for name in child_names(spark, f"{folder}/{table}.txt"))
-
-
 def read_published_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read back what :func:`write_gtfs_table` wrote."""
     reader = spark.read.schema(ddl({**GTFS_FILES[table], "feed_id": "string"}))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routeloom.sinks import tables
-from routeloom.workspace import child_names, is_flag_raised, set_flag
+from routeloom.workspace import child_names, exists, is_flag_raised, set_flag
 
 # The values of a partition's leading columns, as they appear in folder names.
 Partition = tuple[str, ...]
@@ -44,11 +44,7 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] = EVERYTHING) -> DataFrame:
         """The rows of some partitions, or by default of all."""
-        folders = [
-            "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
-            for partition in partitions
-        ]
-        return tables.read_stored(self.spark, self.path, self.schema, folders)
+        return tables.read_stored(self.spark, self.path, self.schema, self._folders(partitions))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key their partition doesn't hold yet."""
@@ -70,18 +66,19 @@ class PartitionedTable:
     ) -> None:
         """Replace some partitions by ``update`` of the rows that they hold.
 
-        Swapping folders isn't atomic, and a failure halfway would lose stored rows. The new
-        content therefore goes to a journal first, from which :meth:`recover` can finish the job.
+        Swapping folders isn't atomic, and a failure halfway would lose stored rows. If there are
+        any, the new content goes to a journal first, from which :meth:`recover` can finish the job.
         """
         self.recover()
         if not partitions:
             return
         stored = self.read(partitions)
-        update(stored).write.mode("overwrite").parquet(self._journal)
-        if self.partitions():
-            updated = self.spark.read.schema(self.schema).parquet(self._journal)
-            marked = tables.with_placeholders(updated, stored.select(*self.partition_by).distinct())
-            marked.where(tables.PLACEHOLDER).write.mode("append").parquet(self._journal)
+        if not any(exists(self.spark, f"{self.path}/{folder}") for folder in self._folders(partitions)):
+            tables.replace_partitions(update(stored), self.path, self.partition_by, self.order_by)
+            return
+        updated = tables.write_table(update(stored), self._journal)
+        marked = tables.with_placeholders(updated, stored.select(*self.partition_by).distinct())
+        marked.where(tables.PLACEHOLDER).write.mode("append").parquet(self._journal)
         set_flag(self.spark, self._pending_flag, True)
         self.recover()
 
@@ -92,6 +89,12 @@ class PartitionedTable:
             tables.replace_partitions(journal, self.path, self.partition_by, self.order_by)
             set_flag(self.spark, self._pending_flag, False)
 
+    def _folders(self, partitions: Iterable[Partition]) -> list[str]:
+        return [
+            "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
+            for partition in partitions
+        ]
+
     @property
     def _journal(self) -> str:
         return f"{self.path}.journal/rows"

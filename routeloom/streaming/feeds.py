@@ -195,15 +195,15 @@ def publish_snapshots(runner: Runner, kind: str, records: DataFrame, build: Buil
     )
 
 
-def _append_entities(runner: Runner, records: DataFrame, build: Build, fields: list[str]) -> DataFrame:
+def _append_entities(runner: Runner, records: DataFrame, build: Build, fields: dict[str, str]) -> DataFrame:
     """Append the entity of each record that the stream hasn't delivered before."""
 
     def entities_of(rows: DataFrame) -> DataFrame:
-        return build(rows).select("record_id", *SNAPSHOT, *fields, "entity")
+        return build(rows).select("record_id", *SNAPSHOT, "entity")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         ledger.append(entities_of(ledger.unseen(batch, batch_id, ["record_id"])), batch_id)
 
     ledger = Ledger(entities_of(records), f"{runner.out_dir}/entities", "snapshot_at")
     runner.run(records, append)
-    return ledger.read().drop("entity")
+    return ledger.read().select("record_id", *SNAPSHOT, *entities.entity_columns(fields))

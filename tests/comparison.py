@@ -54,8 +54,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             continue
         else:
             agrees = np.array([a == b for a, b in zip(actual[name], expected[name])])
-        row = int(agrees.argmin()) if len(agrees) else 0
-        assert agrees.all(), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+        wrong = np.flatnonzero(np.logical_not(agrees))[:1]
+        assert agrees.all(), f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
 def records(frame: DataFrame) -> list[dict]:
@@ -80,7 +80,8 @@ def unzip(path: str | Path) -> dict[str, list[list[str]]]:
 def haversine(a: tuple[float, float], b: tuple[float, float]) -> float:
     """Metres between two ``(lon, lat)`` pairs."""
     lon1, lat1, lon2, lat2 = map(math.radians, (*a, *b))
-    inner = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    north, east = math.sin((lat2 - lat1) / 2) ** 2, math.sin((lon2 - lon1) / 2) ** 2
+    inner = north + math.cos(lat1) * math.cos(lat2) * east
     return 2 * 6_371_008.8 * math.asin(min(1.0, math.sqrt(inner)))
 
 

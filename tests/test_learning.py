@@ -40,7 +40,8 @@ def reported_ratio(spark, path):
 
 @pytest.fixture(scope="module")
 def runs(medium_dir):
-    passages = f"SELECT *, {service_date('due_at')} AS day FROM ({SCHEDULE_ADHERENCE}) ORDER BY due_at, stop_id"
+    passages = f"""
+        SELECT *, {service_date("due_at")} AS day FROM ({SCHEDULE_ADHERENCE}) ORDER BY due_at, stop_id"""
     return grouped(run_sql(medium_dir, passages).to_pylist(), "feed_id", "service", "trip_id", "day")
 
 
@@ -147,8 +148,10 @@ def test_matched_ways_connect_and_belong_to_the_vehicles_line(spark, medium_dir)
             FROM (SELECT DISTINCT feed_id, vehicle_id, CAST(line AS TEXT) AS line_ref FROM positions)
             JOIN ({WAY_MEMBERS}) USING (feed_id, line_ref)),
         steps AS (
-            SELECT *, lag(line) OVER (PARTITION BY feed_id, vehicle_id, track_started_at ORDER BY way_order) AS before
-            FROM matched JOIN ({WAY_LINES}) USING (feed_id, way_id) LEFT JOIN own USING (feed_id, vehicle_id, way_id))
+            SELECT *, lag(line) OVER (
+                PARTITION BY feed_id, vehicle_id, track_started_at ORDER BY way_order) AS before
+            FROM matched JOIN ({WAY_LINES}) USING (feed_id, way_id)
+            LEFT JOIN own USING (feed_id, vehicle_id, way_id))
         SELECT bool_and(list_has_any(line, before)) AS connected, count(is_own) / count(*) AS on_own_line,
             sum(fix_count) / (SELECT count(*) FROM {FIXES}) AS fixes_used
         FROM steps"""
@@ -197,7 +200,9 @@ def test_traced_shapes_agree_with_those_from_the_map(spark, medium_dir):
 
 
 def test_speed_quantiles_are_within_one_percent_in_rank(spark, rough_dir):
-    plausible = f"SELECT *, hour(observed_at) AS hour FROM {FIXES} WHERE speed_kmh BETWEEN 0 AND 120 AND line NOTNULL"
+    plausible = f"""
+        SELECT *, hour(observed_at) AS hour FROM {FIXES}
+        WHERE speed_kmh BETWEEN 0 AND 120 AND line IS NOT NULL"""
     groups = grouped(run_sql(rough_dir, plausible).to_pylist(), "feed_id", "line", "hour")
     summaries = values(operations.approx_speed_quantiles(spark, rough_dir))
     assert [summary[:4] for summary in summaries] == sorted((*key, len(rows)) for key, rows in groups.items())
@@ -210,7 +215,8 @@ def test_speed_quantiles_are_within_one_percent_in_rank(spark, rough_dir):
 
 def test_fleet_counts_are_within_five_percent(spark, rough_dir):
     exact = f"""
-        SELECT feed_id, unnest([CAST({service_date("observed_at")} AS TEXT), 'all']) AS period, vehicle_id, observed_at
+        SELECT feed_id, unnest([CAST({service_date("observed_at")} AS TEXT), 'all']) AS period,
+            vehicle_id, observed_at
         FROM positions WHERE vehicle_id IS NOT NULL AND observed_at IS NOT NULL"""
     expected = [
         (*key, len(rows))

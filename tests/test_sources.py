@@ -56,7 +56,8 @@ def test_headers_that_were_loaded_as_data_can_be_dropped(table):
 
 
 def test_a_record_reads_the_same_from_json_and_csv(table):
-    as_json = """{"note": "a \\" 1, 2", "resources": [{"ayto:vehiculo": 7, "ayto:indice": 1.0, "ayto:linea": "",
+    as_json = """{"note": "a \\" 1, 2", "resources": [{
+        "ayto:vehiculo": 7, "ayto:indice": 1.0, "ayto:linea": "",
         "ayto:coche": null, "ayto:servicio": 12.50, "gn:coordX": 12345678.5, "wgs84_pos:lat": -0.00012,
         "ayto:instante": "2017-03-06T01:00:00.5+01:00"}]}"""
     as_csv = "header\n7,1.0,,,12.50,12345678.5,,-0.00012,,,2017-03-06T01:00:00.5+01:00"
