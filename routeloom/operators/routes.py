@@ -128,7 +128,9 @@ def similar_routes(relations: DataFrame, threshold: Fraction = Fraction(3, 5)) -
 def _candidate_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets, the smaller first, that pass the prefix and size filters."""
     size = F.col("size")
-    uses = sets.select("feed_id", "set_id", F.array_size("ways").alias("size"), F.explode("ways").alias("way_id"))
+    uses = sets.select(
+        "feed_id", "set_id", F.array_size("ways").alias("size"), F.explode("ways").alias("way_id")
+    )
     rarest_first = Window.partitionBy("feed_id", "set_id").orderBy("count", "way_id")
     ranked = uses.join(uses.groupBy(*WAY).count(), WAY).withColumn(
         "remaining", size - F.row_number().over(rarest_first) + 1

@@ -37,7 +37,9 @@ def with_previous(
     in_order = Window.partitionBy(*keys, "bucket").orderBy(time)
     row = F.struct(time, *columns)
     earlier = {name: F.lag(row, back).over(in_order) for back, name in enumerate(names, 1)}
-    near = {name: F.when(seconds_between(F.col(name)[time], time) <= reach_sec, F.col(name)) for name in names}
+    near = {
+        name: F.when(seconds_between(F.col(name)[time], time) <= reach_sec, F.col(name)) for name in names
+    }
     return (
         rows.withColumn("bucket", F.explode(reached))
         .withColumns(earlier)

@@ -252,7 +252,9 @@ def timed_connections(
     departures = (
         visits.where(~F.col("is_last"))
         .withColumn("slot", F.explode(served))
-        .select(*slot, F.col("route_id").alias("to_route_id"), F.col("trip_id").alias("to_trip_id"), departure)
+        .select(
+            *slot, F.col("route_id").alias("to_route_id"), F.col("trip_id").alias("to_trip_id"), departure
+        )
         .withColumn("earlier_sec", F.when(same_route, F.lag(departure).over(in_order)))
         .where(~departure.eqNullSafe(F.col("earlier_sec")))
     )

@@ -146,6 +146,9 @@ DANGLING_SHEET_REFERENCES = " UNION ALL ".join(
         _dangling("frequencies.trip_id", "trips.trip_id"),
         _dangling("fare_rules.fare_id", "fare_attributes.fare_id"),
         _dangling("fare_rules.route_id", "routes.route_id"),
-        *(_dangling(f"fare_rules.{end}_id", "stops.zone_id") for end in ("origin", "destination", "contains")),
+        *(
+            _dangling(f"fare_rules.{end}_id", "stops.zone_id")
+            for end in ("origin", "destination", "contains")
+        ),
     ]
 )

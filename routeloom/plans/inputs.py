@@ -37,6 +37,9 @@ def prepare_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     polls = loading.first_landings(files.where(F.col("dataset").isin(*POLLED_DATASETS)))
     carried_over = partial(read_optional_table, spark, data_dir)
 
+    def sheet(name: str) -> DataFrame:
+        return loading.in_load_order(bind_fields(sheet_records, name), "row_id")
+
     def archive(dataset: str) -> DataFrame:
         records = read_fleet_records(polls, dataset).where(F.col("record_no").isNotNull())
         return loading.in_load_order(stage(records), "record_id")
@@ -47,7 +50,7 @@ def prepare_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     merged_map = street_map.merge_map_versions(carried_over("map_elements"), scan_osm(files))
     tables = {
-        **{name: loading.in_load_order(bind_fields(sheet_records, name), "row_id") for name in _LOADED_SHEETS},
+        **{name: sheet(name) for name in _LOADED_SHEETS},
         **{name: archive(name) for name in POLLED_DATASETS},
         **{name: carried_over(name) for name in ("feeds", "edit_rules")},
         "duty_schedule": read_fleet_csv(files, "duty_schedule").select(*TABLES["duty_schedule"]).distinct(),

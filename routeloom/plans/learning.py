@@ -50,7 +50,9 @@ def learn_running_times(
     training, held_out = _split(legs, "due_at", holdout_from)
     out_dir = output_folder(spark, out_dir)
     scored = _learn_slowdown(RUNNING_TIMES, training, held_out, out_dir, "running_times")
-    return scored.select(*_TRIP_RUN, "from_stop_id", "to_stop_id", "scheduled_sec", "actual_sec", "predicted_sec")
+    return scored.select(
+        *_TRIP_RUN, "from_stop_id", "to_stop_id", "scheduled_sec", "actual_sec", "predicted_sec"
+    )
 
 
 @job

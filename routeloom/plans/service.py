@@ -97,4 +97,5 @@ def fewest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A travel-time matrix: the earliest arrival at every stop when leaving each station at 08:00."""
     platforms = stops.station_platforms(read_table(spark, data_dir, "stops"))
-    return journeys.earliest_arrivals(platforms, sound_timetable(spark, data_dir), trip_details(spark, data_dir))
+    timetable, trips = sound_timetable(spark, data_dir), trip_details(spark, data_dir)
+    return journeys.earliest_arrivals(platforms, timetable, trips)

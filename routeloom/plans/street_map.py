@@ -44,9 +44,9 @@ def import_map_extracts(spark: SparkSession, data_dir: str, out_dir: str | None
         f"{kind}s": read_osm(scanned, kind).select(*_FILE, "element_id", "version", *content, "tags")
         for kind, content in _ELEMENT_CONTENT.items()
     }
-    highways, railways, *_ = run_together(
-        spark, *(partial(write_table, rows, f"{out_dir}/map/{name}") for name, rows in (layers | elements).items())
-    )
+    tables = layers | elements
+    writes = (partial(write_table, rows, f"{out_dir}/map/{name}") for name, rows in tables.items())
+    highways, railways, *_ = run_together(spark, *writes)
     described = lines.drop("geometry").columns
     stored = street_map.union_way_layers(highways, railways)
     return stored.select(*described, line_length("geometry").alias("length_m"))

@@ -95,7 +95,9 @@ def stream_line_speed_windows(
         )
 
     ledger = Ledger(readings, f"{runner.out_dir}/readings", "observed_at")
-    windows = PartitionedTable.like(summarise(in_windows(readings)), f"{runner.out_dir}/windows", order_by=window)
+    windows = PartitionedTable.like(
+        summarise(in_windows(readings)), f"{runner.out_dir}/windows", order_by=window
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         ledger.append(ledger.unseen(batch, batch_id, ["record_id"]), batch_id)
@@ -122,14 +124,18 @@ def stream_vehicle_sessions(
     runner = Runner.named("vehicle_sessions", spark, data_dir, out_dir, restart_dir, pace)
     reports = runner.source("positions").where(all_present("vehicle_id", "observed_at")).select(*FIX)
     ledger = Ledger(reports, f"{runner.out_dir}/reports", "observed_at")
-    sessions = PartitionedTable(spark, f"{runner.out_dir}/sessions", StructType.fromDDL(_SESSION), order_by=VEHICLE)
+    sessions = PartitionedTable(
+        spark, f"{runner.out_dir}/sessions", StructType.fromDDL(_SESSION), order_by=VEHICLE
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         unseen = stage(ledger.unseen(batch, batch_id, FIX))
         ledger.append(unseen, batch_id)
         runs = stage(find_runs(unseen, VEHICLE, "observed_at", MAX_SILENCE_SEC))
         sessions.recover()
-        sessions.rewrite(_days_in_touch(sessions, runs), lambda stored: merge_sessions(stored, runs, batch_id))
+        sessions.rewrite(
+            _days_in_touch(sessions, runs), lambda stored: merge_sessions(stored, runs, batch_id)
+        )
 
     runner.run(reports, update)
     return sessions.read().drop("batch_id", "day")

@@ -41,7 +41,9 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema({c: _ARROW_TYPES.get(c) or _ARROW_TYPES[kind] for c, kind in TABLES[name].items()})
     defaults = {"feed_id": "f", "snapshot_at": MONDAY, "version": 1}
     filled = [
-        {**defaults, **dict.fromkeys(_SERIALS, n), "path": f"file-{n}", **row} for n, row in enumerate(rows, 1)
+        {
+            **defaults, **dict.fromkeys(_SERIALS, n), "path": f"file-{n}", **row
+        } for n, row in enumerate(rows, 1)
     ]
     return pa.Table.from_pylist(filled, schema)
 

@@ -65,13 +65,19 @@ def test_shortest_paths_are_exact_across_many_tiles(spark, table):
         for x in range(12)
         for y in range(12)
     }
-    streets = [(n, n + step) for n in places for step in (1, 12) if n + step in places and (step > 1 or n % 12 < 11)]
+    streets = [
+        (n, n + step) for n in places for step in (1, 12) if n + step in places and (step > 1 or n % 12 < 11)
+    ]
     streets = dict(enumerate(chance.sample(streets, 150)))
-    elements = table("map_elements", *(node(n, *p) for n, p in places.items()), *(way(n, *s) for n, s in streets.items()))
+    elements = table(
+        "map_elements", *(node(n, *p) for n, p in places.items()), *(way(n, *s) for n, s in streets.items())
+    )
     graph = neighbours_of((places[a], places[b]) for a, b in streets.values())
     pairs = {tuple(chance.choices(sorted(graph), k=2)) for _ in range(80)} | {(min(graph), min(graph))}
     point = "struct<lon: double, lat: double>"
-    searches = spark.createDataFrame([("f", *p) for p in pairs], f"feed_id string, source {point}, target {point}")
+    searches = spark.createDataFrame(
+        [("f", *p) for p in pairs], f"feed_id string, source {point}, target {point}"
+    )
 
     found = records(shortest_paths(network_edges(stage(way_lines(elements))), searches, tile_deg=0.012))
 
@@ -86,7 +92,9 @@ def test_shortest_paths_are_exact_across_many_tiles(spark, table):
 
 def test_route_breaks_are_bridged_by_the_shortest_path(spark, rough_dir):
     graphs = {
-        feed: neighbours_of(step for row in rows for step in pairwise((v["lon"], v["lat"]) for v in row["line"]))
+        feed: neighbours_of(
+            step for row in rows for step in pairwise((v["lon"], v["lat"]) for v in row["line"])
+        )
         for (feed,), rows in grouped(run_sql(rough_dir, WAY_LINES).to_pylist(), "feed_id").items()
     }
     oriented = run_sql(rough_dir, ORIENT_ROUTE_WAYS).sort_by("way_order").to_pylist()
@@ -105,7 +113,9 @@ def awkward_places():
     """Stops around a pole, across the date line, at the equator, and heaped in one spot."""
     chance = random.Random(6)
     places = [(chance.uniform(-180, 180), chance.uniform(89.992, 90)) for _ in range(60)]
-    places += [(chance.choice([-1, 1]) * chance.uniform(179.99, 180), chance.uniform(60, 60.01)) for _ in range(60)]
+    places += [
+        (chance.choice([-1, 1]) * chance.uniform(179.99, 180), chance.uniform(60, 60.01)) for _ in range(60)
+    ]
     places += [(chance.uniform(-0.005, 0.005), chance.uniform(-0.005, 0.005)) for _ in range(60)]
     return {f"s{n}": place for n, place in enumerate(places + [(5.0, 5.0)] * 20)}
 
@@ -127,6 +137,8 @@ def test_no_walking_transfer_is_missed_anywhere_on_earth(table, awkward_places):
 def test_clusters_follow_chains_of_links_anywhere_on_earth(table, awkward_places):
     graph = neighbours_of(pairs_within(awkward_places, 150))
     clusters = {name: reachable(name, graph) for name in sorted(awkward_places)}
-    assert values(stops.stop_clusters(boarding(table, awkward_places)), "stop_id", "cluster_id", "stop_count") == [
+    assert values(
+        stops.stop_clusters(boarding(table, awkward_places)), "stop_id", "cluster_id", "stop_count"
+    ) == [
         (name, min(cluster), len(cluster)) for name, cluster in clusters.items()
     ]

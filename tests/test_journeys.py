@@ -42,8 +42,13 @@ def tangled_dir(tmp_path_factory):
     ]
     return write_inputs(
         tmp_path_factory.mktemp("tangled"),
-        stops=[{"stop_id": name, "parent_station": f"P{n // 2}"} for n, name in enumerate(["x", *stop_ids[:19]])],
-        trips=[{"trip_id": head["trip_id"], "service_id": chance.choice(["WD", "WD", "SU", None])} for head in heads],
+        stops=[
+            {"stop_id": name, "parent_station": f"P{n // 2}"} for n, name in enumerate(["x", *stop_ids[:19]])
+        ],
+        trips=[
+            {"trip_id": head["trip_id"], "service_id": chance.choice(["WD", "WD", "SU", None])}
+            for head in heads
+        ],
         templates=templates,
         trip_heads=heads,
     )
@@ -66,4 +71,6 @@ def test_arrivals_are_exact_across_districts(spark, tangled_dir, platforms):
     timetable, trips = sound_timetable(spark, tangled_dir), trip_details(spark, tangled_dir)
     expected = run_sql(tangled_dir, EARLIEST_ARRIVALS)
     assert expected.num_rows > 300
-    assert_same_rows(journeys.earliest_arrivals(platforms, timetable, trips, district_size=11).toArrow(), expected)
+    assert_same_rows(
+        journeys.earliest_arrivals(platforms, timetable, trips, district_size=11).toArrow(), expected
+    )

@@ -49,12 +49,16 @@ def test_corrected_arrivals_beat_the_published_ones(spark, medium_dir, tmp_path)
     scored = learning.learn_arrival_correction(spark, medium_dir, str(tmp_path))
     known = run_sql(medium_dir, ESTIMATE_ACCURACY).to_pylist()
     assert values(scored, "record_id", "eta1_sec", "actual_sec") == sorted(
-        (row["record_id"], row["eta1_sec"], row["actual_sec"]) for row in known if row["observed_at"] >= HOLDOUT_FROM
+        (
+            row["record_id"], row["eta1_sec"], row["actual_sec"]
+        ) for row in known if row["observed_at"] >= HOLDOUT_FROM
     )
     ratio = error_ratio(records(scored), "eta1_sec")
     assert ratio <= 0.6
     assert reported_ratio(spark, f"{tmp_path}/reports/arrival_correction") == pytest.approx(ratio)
-    trained_on = spark.read.parquet(f"{tmp_path}/models/arrival_correction").where("depth = 0").first().row_count
+    trained_on = spark.read.parquet(
+        f"{tmp_path}/models/arrival_correction"
+    ).where("depth = 0").first().row_count
     assert trained_on == sum(row["observed_at"] < HOLDOUT_FROM for row in known)
 
 
@@ -136,7 +140,9 @@ def test_map_matching_stays_on_the_connected_road_and_fills_gaps(table):
         fix(1000, lon=10.005, lat=1.0),
     )
     lines = way_lines(table("map_elements", *road, *service_lane, *side_street))
-    matched = values(match_tracks(distinct_fixes(positions), lines), "track_started_at", "way_order", "way_id", "fix_count")
+    matched = values(
+        match_tracks(distinct_fixes(positions), lines), "track_started_at", "way_order", "way_id", "fix_count"
+    )
     assert [row[1:] for row in matched] == [(1, 1, 2), (2, 2, 1), (3, 3, 0), (4, 4, 1), (1, 3, 1)]
 
 
@@ -170,12 +176,16 @@ def test_a_traced_shape_follows_a_corner_and_ignores_stray_fixes(spark, tmp_path
 
     shares = [(vehicle, (step + chance.random()) / 30) for vehicle in range(8) for step in range(30)]
     positions = [fix(28800 + 40 * v + 900 * share, vehicle_id=v, **on_route(share)) for v, share in shares]
-    positions += [fix(29000, vehicle_id=99, lon=10.004, lat=1.003), fix(29900, vehicle_id=99, lon=10.01, lat=1.05)]
+    positions += [
+        fix(29000, vehicle_id=99, lon=10.004, lat=1.003), fix(29900, vehicle_id=99, lon=10.01, lat=1.05)
+    ]
     data_dir = write_inputs(
         tmp_path,
         positions=positions,
         trips=[{"trip_id": "t", "shape_id": "S"}],
-        duty_schedule=[{"trip_id": "t", "service": 100, "modified_at": MONDAY, "event_code": 3, "sched_sec": 28800}],
+        duty_schedule=[
+            {"trip_id": "t", "service": 100, "modified_at": MONDAY, "event_code": 3, "sched_sec": 28800}
+        ],
     )
     traced = learning.learn_shapes_from_tracks(spark, data_dir)
     points = values(traced, "shape_pt_sequence", "shape_pt_lon", "shape_pt_lat", "shape_dist_traveled")
@@ -191,7 +201,9 @@ def test_traced_shapes_agree_with_those_from_the_map(spark, medium_dir):
     pairs = [(line, shape) for shape in mapped if (line := lines.get((shape["feed_id"], shape["shape_id"])))]
     length_errors = [abs(line[-1]["shape_dist_traveled"] / shape["length_m"] - 1) for line, shape in pairs]
     start_errors = [
-        haversine((line[0]["shape_pt_lon"], line[0]["shape_pt_lat"]), (shape["first_lon"], shape["first_lat"]))
+        haversine(
+            (line[0]["shape_pt_lon"], line[0]["shape_pt_lat"]), (shape["first_lon"], shape["first_lat"])
+        )
         for line, shape in pairs
     ]
     assert len(pairs) > 50
@@ -210,7 +222,9 @@ def test_speed_quantiles_are_within_one_percent_in_rank(spark, rough_dir):
         speeds = [row["speed_kmh"] for row in groups[summary[:3]]]
         for share, quantile in zip((0.5, 0.85, 0.95), summary[4:]):
             assert quantile in speeds
-            assert mean(s < quantile for s in speeds) - 0.01 <= share <= mean(s <= quantile for s in speeds) + 0.01
+            assert mean(s < quantile for s in speeds) - 0.01 <= share <= mean(
+                s <= quantile for s in speeds
+            ) + 0.01
 
 
 def test_fleet_counts_are_within_five_percent(spark, rough_dir):
@@ -220,7 +234,10 @@ def test_fleet_counts_are_within_five_percent(spark, rough_dir):
         FROM positions WHERE vehicle_id IS NOT NULL AND observed_at IS NOT NULL"""
     expected = [
         (*key, len(rows))
-        + tuple(pytest.approx(len(grouped(rows, *by)), rel=0.05, abs=1) for by in (["vehicle_id"], ["vehicle_id", "observed_at"]))
+        + tuple(
+            pytest.approx(len(grouped(rows, *by)), rel=0.05, abs=1)
+            for by in (["vehicle_id"], ["vehicle_id", "observed_at"])
+        )
         for key, rows in sorted(grouped(run_sql(rough_dir, exact).to_pylist(), "feed_id", "period").items())
     ]
     assert values(operations.approx_fleet_counts(spark, rough_dir)) == expected

@@ -26,11 +26,15 @@ def stored(spark, path):
 def test_a_reload_replaces_all_tables_of_its_feed_and_no_others(spark, tmp_path):
     def reload(name, *files):
         data_dir = write_inputs(tmp_path / name, landed_files=files)
-        return values(fleet_loads.reload_and_match_fleet(spark, data_dir, f"{tmp_path}/out"), "feed_id", "vehicle_id")
+        return values(
+            fleet_loads.reload_and_match_fleet(spark, data_dir, f"{tmp_path}/out"), "feed_id", "vehicle_id"
+        )
 
     def fetch(feed, seconds, vehicle):
         bodies = {"positions": positions_csv(vehicle), "duty_schedule": SCHEDULE}
-        return [landed(name, "csv", body, feed_id=feed, snapshot_at=at(seconds)) for name, body in bodies.items()]
+        return [
+            landed(name, "csv", body, feed_id=feed, snapshot_at=at(seconds)) for name, body in bodies.items()
+        ]
 
     assert reload("first", *fetch("f", 60, 2), *fetch("f", 0, 1), *fetch("g", 0, 3)) == [("f", 2), ("g", 3)]
     assert reload("second", landed("duty_cards", "csv", "header\nC1", snapshot_at=at(120))) == [("g", 3)]
@@ -42,12 +46,16 @@ def test_a_reload_replaces_all_tables_of_its_feed_and_no_others(spark, tmp_path)
 
 def test_a_sheet_replaces_its_feeds_earlier_load_and_unreadable_fields_are_listed(spark, tmp_path):
     def load(name, **bodies):
-        files = [landed("fare_attributes", "csv", f"fare_id\n{body}", feed_id=f) for f, body in bodies.items()]
+        files = [
+            landed("fare_attributes", "csv", f"fare_id\n{body}", feed_id=f) for f, body in bodies.items()
+        ]
         sheets.load_static_sheets(spark, write_inputs(tmp_path / name, landed_files=files), f"{tmp_path}/out")
         return values(stored(spark, f"{tmp_path}/out/sheets/fare_attributes"), "feed_id", "fare_id", "price")
 
     load("first", f="old,1", g="kept,2", h="emptied,3")
-    assert load("second", f="new,1.5\nfree,gratis", h="") == [("f", "free", None), ("f", "new", 1.5), ("g", "kept", 2)]
+    assert load("second", f="new,1.5\nfree,gratis", h="") == [
+        ("f", "free", None), ("f", "new", 1.5), ("g", "kept", 2)
+    ]
     unreadable = spark.read.parquet(f"{tmp_path}/out/reports/unreadable_fields")
     assert values(unreadable, "file_id", "record_no", "column_name", "text") == [(1, 2, "price", "gratis")]
 
@@ -58,9 +66,15 @@ def test_ingesting_again_appends_only_what_is_new(spark, tmp_path):
         landed("positions", "csv", positions_csv(9), path="a"),
         landed("positions", "json", "<html>Busy</html>", path="b"),
     ]
-    for name, files in {"first": first, "more": [*first, landed("positions", "csv", positions_csv(2))]}.items():
-        fleet_loads.ingest_position_files(spark, write_inputs(tmp_path / name, landed_files=files), f"{tmp_path}/out")
-    archive, quarantine = (spark.read.parquet(f"{tmp_path}/out/{n}/positions") for n in ("archive", "quarantine"))
+    for name, files in {
+        "first": first, "more": [*first, landed("positions", "csv", positions_csv(2))]
+    }.items():
+        fleet_loads.ingest_position_files(
+            spark, write_inputs(tmp_path / name, landed_files=files), f"{tmp_path}/out"
+        )
+    archive, quarantine = (
+        spark.read.parquet(f"{tmp_path}/out/{n}/positions") for n in ("archive", "quarantine")
+    )
     assert values(archive, "file_id", "record_no", "vehicle_id") == [(1, 1, 1), (1, 2, 1), (4, 1, 2)]
     assert values(quarantine, "file_id", "verdict") == [(1, "no_vehicle"), (3, "broken_file")]
 
@@ -83,7 +97,9 @@ def test_an_ingest_that_dies_before_its_manifest_is_completed_without_repeats(sp
 
 def test_only_a_newer_snapshot_replaces_the_current_one(table, tmp_path):
     def load(*rows):
-        return values(fleet_loads.load_current_state(table("positions", *rows), str(tmp_path)), "feed_id", "vehicle_id")
+        return values(
+            fleet_loads.load_current_state(table("positions", *rows), str(tmp_path)), "feed_id", "vehicle_id"
+        )
 
     current = [("f", 1), ("f", 2), ("g", 1)]
     assert load(fix(0, vehicle_id=9), fix(60), fix(60, vehicle_id=2), fix(60, feed_id="g")) == current
@@ -93,12 +109,16 @@ def test_only_a_newer_snapshot_replaces_the_current_one(table, tmp_path):
 
 def test_a_snapshot_that_is_split_over_two_loads_ends_up_whole(spark, tmp_path):
     data_dir = write_inputs(tmp_path, positions=[fix(60, vehicle_id=n) for n in range(4)])
-    assert values(fleet_loads.replace_current_snapshot(spark, data_dir), "vehicle_id") == [(0,), (1,), (2,), (3,)]
+    assert values(fleet_loads.replace_current_snapshot(spark, data_dir), "vehicle_id") == [
+        (0,), (1,), (2,), (3,)
+    ]
 
 
 def test_a_history_load_that_dies_while_swapping_folders_loses_nothing(spark, table, tmp_path, monkeypatch):
     first = table("positions", fix(0, record_id=5, line=5), fix(30, record_id=6), fix(86400, record_id=7))
-    late = table("positions", fix(0, record_id=2, line=None, snapshot_at=at(90)), fix(9, record_id=3, lat=None))
+    late = table(
+        "positions", fix(0, record_id=2, line=None, snapshot_at=at(90)), fix(9, record_id=3, lat=None)
+    )
     fleet_loads.load_fix_history(first, str(tmp_path))
 
     def die_halfway(rows, path, *_):
@@ -115,7 +135,9 @@ def test_a_history_load_that_dies_while_swapping_folders_loses_nothing(spark, ta
         (at(30), 6, 1, at(30), at(30)),
         (at(86400), 7, 1, at(86400), at(86400)),
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/quarantine/fixes"), "record_id", "verdict") == [(3, "bad_point")]
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine/fixes"), "record_id", "verdict") == [
+        (3, "bad_point")
+    ]
 
 
 def test_intermediate_tables_lie_in_the_sessions_shared_folder(spark):

@@ -24,7 +24,21 @@ def test_checksums_of_parts_combine_to_that_of_the_whole(first, second, repeats)
 
 
 def test_awkward_text_survives_many_parts_and_one_archive(spark, table, tmp_path):
-    names = ['say "hi"', "a,b", "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", " ", "#1", "\\", "Ñ🚌", "NA", "", None]
+    names = [
+        'say "hi"',
+        "a,b",
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rcr",
+        " padded ",
+        " ",
+        "#1",
+        "\\",
+        "Ñ🚌",
+        "NA",
+        "",
+        None,
+    ]
     feeds = {"007": "007.zip", "a/b c%": "a%2Fb%20c%25.zip"}
     rows = [{"feed_id": feed, "stop_id": name, "stop_lat": 0.00012} for feed in feeds for name in names * 3]
     folder = f"{tmp_path}/out put"

@@ -22,7 +22,9 @@ def start(trip_id, sched_sec, event_code=3, **others):
 
 
 def test_positions_match_the_starts_of_their_duty_and_weekday(table):
-    schedule = table("duty_schedule", start("A", 28800), start("B", 32400, 11), start("C", 33000, 5), start("N", 90000))
+    schedule = table(
+        "duty_schedule", start("A", 28800), start("B", 32400, 11), start("C", 33000, 5), start("N", 90000)
+    )
     positions = table(
         "positions",
         fix(34200, service="0100"),
@@ -53,10 +55,16 @@ def test_matching_is_right_at_every_boundary_of_the_day(spark, tmp_path):
         )
         for _ in range(600)
     ]
-    positions = [fix(day * 86400 + s, service=str(duty)) for day in (-1, 0) for s in edges for duty in range(40)]
+    positions = [
+        fix(day * 86400 + s, service=str(duty)) for day in (-1, 0) for s in edges for duty in range(40)
+    ]
     data_dir = write_inputs(tmp_path, duty_schedule=schedule, positions=positions)
-    assert_same_rows(realtime.match_current_trip(spark, data_dir).toArrow(), run_sql(data_dir, MATCH_CURRENT_TRIP))
-    assert_same_rows(realtime.match_earlier_trips(spark, data_dir).toArrow(), run_sql(data_dir, MATCH_EARLIER_TRIPS))
+    assert_same_rows(
+        realtime.match_current_trip(spark, data_dir).toArrow(), run_sql(data_dir, MATCH_CURRENT_TRIP)
+    )
+    assert_same_rows(
+        realtime.match_earlier_trips(spark, data_dir).toArrow(), run_sql(data_dir, MATCH_EARLIER_TRIPS)
+    )
 
 
 def test_local_matching_follows_a_clock_change(table):
@@ -72,7 +80,9 @@ def test_local_matching_follows_a_clock_change(table):
 
 
 def test_a_vehicle_entity(table):
-    positions = table("positions", fix(34200, vehicle_id=42, line=17, run=3, speed_kmh=36, lat=43.5, lon=-3.75))
+    positions = table(
+        "positions", fix(34200, vehicle_id=42, line=17, run=3, speed_kmh=36, lat=43.5, lon=-3.75)
+    )
     built = entities.vehicle_position_entities(positions, table("feeds", {"route_prefix": "AG-"}), "service")
     assert records(built)[0]["entity"] == {
         "id": "vehicle_position_42",
@@ -104,12 +114,24 @@ def test_trip_updates_choose_their_route_variant_by_destination(table):
         rule("variant", "18", phrase="Por la Ría", hit_suffix="-1"),
     )
     estimates = (
-        {"estimate_id": 1, "line": line, "destination1": to, "observed_at": at(sec), "eta1_sec": 120, "stop_id": 5}
+        {
+            "estimate_id": 1,
+            "line": line,
+            "destination1": to,
+            "observed_at": at(sec),
+            "eta1_sec": 120,
+            "stop_id": 5,
+        }
         for line, to, sec, _, _ in cases
     )
-    built = entities.trip_update_entities(table("estimates", *estimates), rules, table("feeds", {"route_prefix": "AG-"}))
-    assert values(built, "record_id", "route_id", "start_date", "arrival_epoch") == [
-        (n, route_id, day, MONDAY.timestamp() + sec + 120) for n, (_, _, sec, route_id, day) in enumerate(cases, 1)
+    built = entities.trip_update_entities(
+        table("estimates", *estimates), rules, table("feeds", {"route_prefix": "AG-"})
+    )
+    flat = built.select("record_id", *entities.entity_columns(entities.TRIP_UPDATE_FIELDS))
+    assert values(flat, "record_id", "route_id", "start_date", "arrival_epoch") == [
+        (n, route_id, day, MONDAY.timestamp() + sec + 120) for n, (
+            _, _, sec, route_id, day
+        ) in enumerate(cases, 1)
     ]
 
 
@@ -145,10 +167,16 @@ def test_dumps_have_the_content_of_the_payloads(spark, rough_dir, messages, tmp_
 
 
 def test_each_sound_document_becomes_one_message(spark, tmp_path):
-    usable = {"ayto:vehiculo": 7, "wgs84_pos:lat": 1, "wgs84_pos:long": 2, "ayto:instante": "2017-03-06T09:30:00"}
+    usable = {
+        "ayto:vehiculo": 7, "wgs84_pos:lat": 1, "wgs84_pos:long": 2, "ayto:instante": "2017-03-06T09:30:00"
+    }
     # Made-up documents: a full one with an unusable record, an empty one, and one that was cut off.
-    bodies = [json.dumps({"resources": [usable, usable, {"ayto:vehiculo": 8}]}), '{"resources": []}', '{"reso']
-    data_dir = write_inputs(tmp_path / "in", landed_files=[landed("positions", "json", body) for body in bodies])
+    bodies = [
+        json.dumps({"resources": [usable, usable, {"ayto:vehiculo": 8}]}), '{"resources": []}', '{"reso'
+    ]
+    data_dir = write_inputs(
+        tmp_path / "in", landed_files=[landed("positions", "json", body) for body in bodies]
+    )
 
     realtime.direct_vehicle_feed(spark, data_dir, str(tmp_path))
 
@@ -158,4 +186,6 @@ def test_each_sound_document_becomes_one_message(spark, tmp_path):
         (2, []),
     ]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/direct_vehicle_positions")
-    assert values(quarantine, "file_id", "record_no", "verdict") == [(1, 3, "no_time"), (3, None, "broken_file")]
+    assert values(quarantine, "file_id", "record_no", "verdict") == [
+        (1, 3, "no_time"), (3, None, "broken_file")
+    ]

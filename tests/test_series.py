@@ -17,7 +17,12 @@ def readings():
     chance = random.Random(8)
     gaps, levels = [0.5, 3, 10, 10.000001, 45, 200], [None, 0, 1, 2]
     return {
-        key: list(zip(accumulate(chance.choices(gaps, [9, 9, 9, 1, 1, 1], k=400)), chance.choices(levels, [1, 1, 30, 3], k=400)))
+        key: list(
+            zip(
+                accumulate(chance.choices(gaps, [9, 9, 9, 1, 1, 1], k=400)),
+                chance.choices(levels, [1, 1, 30, 3], k=400),
+            )
+        )
         for key in "ab"
     }
 
@@ -51,9 +56,13 @@ def test_runs_do_not_depend_on_where_buckets_cut_them(frame, readings, bucket_se
         measures={"total": (F.sum, "level")},
         bucket_sec=bucket_sec,
     )
-    assert values(found) == [(key, run[0][0], run[-1][0], len(run), sum(v for _, v in run)) for key, run in runs]
+    assert values(found) == [
+        (key, run[0][0], run[-1][0], len(run), sum(v for _, v in run)) for key, run in runs
+    ]
     attached = series.attach_runs(frame, found, ["key"], "time", bucket_sec)
-    assert values(attached, "key", "time", "started_at") == [(key, t, run[0][0]) for key, run in runs for t, _ in run]
+    assert values(attached, "key", "time", "started_at") == [
+        (key, t, run[0][0]) for key, run in runs for t, _ in run
+    ]
 
 
 def test_adjacent_times_reach_across_empty_buckets(frame, readings):
@@ -68,5 +77,7 @@ def test_adjacent_times_reach_across_empty_buckets(frame, readings):
 def test_rows_are_numbered_through_all_buckets(frame, readings):
     numbered = series.number_rows(frame, ["key"], F.floor(F.unix_seconds("time") / 60), ["time"], "n")
     assert values(numbered, "key", "time", "n") == [
-        (key, at(seconds), n) for key, timeline in readings.items() for n, (seconds, _) in enumerate(timeline, 1)
+        (
+            key, at(seconds), n
+        ) for key, timeline in readings.items() for n, (seconds, _) in enumerate(timeline, 1)
     ]

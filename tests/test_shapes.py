@@ -73,10 +73,14 @@ def test_orientation_equals_deciding_way_by_way(table, compat):
 @pytest.mark.parametrize(("compat", "metres"), [(False, [0, 80, 191, 272, 383]), (True, [0, 111, 222, 333])])
 def test_points_are_measured_in_both_directions(table, compat, metres):
     listed = table("route_relations", *({"shape_id": "S", "relation_id": n} for n in (None, 1, 2)))
-    rules = table("edit_rules", rule("return_shape", "S"), rule("return_shape", "S"), rule("return_shape", "S-V"))
+    rules = table(
+        "edit_rules", rule("return_shape", "S"), rule("return_shape", "S"), rule("return_shape", "S-V")
+    )
     points = shapes.build_shapes(table("map_elements", *STAIRS_MAP * 2), listed, rules, compat).points()
     forward = list(zip(STAIRS, metres))
-    assert values(points, "shape_id", "shape_pt_sequence", "shape_pt_lon", "shape_pt_lat", "shape_dist_traveled") == [
+    assert values(
+        points, "shape_id", "shape_pt_sequence", "shape_pt_lon", "shape_pt_lat", "shape_dist_traveled"
+    ) == [
         *(("S", n, *place, m) for n, (place, m) in enumerate(forward, 1)),
         *(("S-V", n, *place, metres[-1] - m) for n, (place, m) in enumerate(reversed(forward), 1)),
     ]
@@ -110,7 +114,9 @@ def test_the_assignment_of_stops_is_the_first_of_the_cheapest(stops, points):
 
 
 def full_shapes(data_dir):
-    return grouped(run_sql(data_dir, BUILD_SHAPES).sort_by("shape_pt_sequence").to_pylist(), "feed_id", "shape_id")
+    return grouped(
+        run_sql(data_dir, BUILD_SHAPES).sort_by("shape_pt_sequence").to_pylist(), "feed_id", "shape_id"
+    )
 
 
 def test_every_paired_template_is_placed_on_its_shape(spark, rough_dir):

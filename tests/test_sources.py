@@ -6,7 +6,12 @@ import random
 
 import pytest
 
-from routeloom.sources.csv_files import drop_header_rows, read_fleet_csv, read_gtfs_table, read_route_relations
+from routeloom.sources.csv_files import (
+    drop_header_rows,
+    read_fleet_csv,
+    read_gtfs_table,
+    read_route_relations,
+)
 from routeloom.sources.json_files import read_fleet_json
 from routeloom.sources.landing import register_landed_files
 from routeloom.sources.osm_files import read_osm, read_osm_relations, scan_osm
@@ -17,8 +22,12 @@ from tests.inputs import at, landed
 
 def test_csv_skips_headers_and_empty_lines_and_binds_by_position(table):
     body = '﻿service_id,date\r\nA,20240101,1,extra\r\n\r\n"SERVICE_ID",x\r\n B \r\n,n/a, 2 '
-    files = table("landed_files", landed("calendar_dates", "csv", body), landed("calendar_dates", "csv", None))
-    assert values(read_gtfs_table(files, "calendar_dates"), "record_no", "service_id", "date", "exception_type") == [
+    files = table(
+        "landed_files", landed("calendar_dates", "csv", body), landed("calendar_dates", "csv", None)
+    )
+    assert values(
+        read_gtfs_table(files, "calendar_dates"), "record_no", "service_id", "date", "exception_type"
+    ) == [
         (1, "A", 20240101, 1),
         (2, " B ", None, None),
         (3, None, None, 2),
@@ -84,7 +93,9 @@ def test_json_documents_are_sound_or_broken_as_a_whole(table):
         '[{"resources": []}]',
     ]
     bodies = ['{"resources": []}', '{"resources": [null, 3, {"uri": "c"}]}', *broken]
-    read = read_fleet_json(table("landed_files", *(landed("estimates", "json", b) for b in bodies)), "estimates")
+    read = read_fleet_json(
+        table("landed_files", *(landed("estimates", "json", b) for b in bodies)), "estimates"
+    )
     assert values(read, "file_id", "is_broken", "record_no", "uri") == [
         (1, False, None, None),
         (2, False, 1, None),
@@ -102,14 +113,18 @@ def test_map_files_keep_the_first_live_entry_of_each_element(table):
         <relation id="1"><member type="way" ref="1" role=""/></relation></osm>"""
     scanned = scan_osm(table("landed_files", landed("map", "xml", body)))
     assert values(read_osm(scanned, "node"), "element_id", "lat", "lon") == [(1, 1.5, None)]
-    assert values(read_osm(scanned, "way"), "node_refs", "tags") == [([2, None], [{"k": "name", "v": " A & Ñ "}])]
+    assert values(read_osm(scanned, "way"), "node_refs", "tags") == [
+        ([2, None], [{"k": "name", "v": " A & Ñ "}])
+    ]
     assert values(read_osm_relations(scanned), "members") == [([{"type": "way", "ref": 1, "role": ""}],)]
 
 
 def test_map_files_are_sound_or_broken_as_a_whole(table):
     broken = [None, "", '<osm><node id="1"/>', '<osm><node id="1"/></osm>x', '<html><node id="1"/></html>']
     files = table("landed_files", *(landed("map", "xml", body) for body in [*broken, "<osm/>"]))
-    assert values(scan_osm(files), "file_id", "is_broken", "element_id") == [(n, True, None) for n in range(1, 6)]
+    assert values(scan_osm(files), "file_id", "is_broken", "element_id") == [
+        (n, True, None) for n in range(1, 6)
+    ]
 
 
 def test_a_landing_folder_is_registered_once_in_order_of_fetch(spark, tmp_path):

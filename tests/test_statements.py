@@ -39,7 +39,9 @@ def results(request, spark, rough_dir, plans):
         plans.append(physical_plan(frame))
         return frame.toArrow()
 
-    cases = (item for item in request.session.items if item.originalname == "test_job_agrees_with_its_statement")
+    cases = (
+        item for item in request.session.items if item.originalname == "test_job_agrees_with_its_statement"
+    )
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in (case.callspec.params["name"] for case in cases)}
 

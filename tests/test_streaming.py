@@ -93,7 +93,9 @@ def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
 def test_a_late_position_clears_the_last_flag_of_the_day_before(spark, tmp_path):
     def flagged_after(part, seconds):
         deliver(tmp_path, "positions", part, [fix(seconds)])
-        return values(monitors.stream_unbacked_estimates(spark, str(tmp_path), f"{tmp_path}/out"), "record_id")
+        return values(
+            monitors.stream_unbacked_estimates(spark, str(tmp_path), f"{tmp_path}/out"), "record_id"
+        )
 
     deliver(tmp_path, "estimates", 0, [{"line": "01", "observed_at": at(-20), "eta1_sec": 5}])
     assert flagged_after(0, 100.000001) == [(1,)]

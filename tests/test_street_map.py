@@ -47,7 +47,18 @@ def test_import_builds_each_files_lines_from_its_own_nodes(spark, rough_dir, ext
             layer = "highway" if "highway" in tag else "railway"
             if layer in tag and len(line) > 1:
                 length = pytest.approx(sum(haversine(*step) for step in pairwise(line)))
-                expected.append((*file, way_id, layer, tag[layer], tag.get("name"), len(line), len(refs) - len(line), length))
+                expected.append(
+                    (
+                        *file,
+                        way_id,
+                        layer,
+                        tag[layer],
+                        tag.get("name"),
+                        len(line),
+                        len(refs) - len(line),
+                        length,
+                    )
+                )
 
     assert values(import_map_extracts(spark, rough_dir, str(tmp_path))) == sorted(expected)
     for kind in ("node", "way", "relation"):
@@ -59,7 +70,14 @@ def test_import_builds_each_files_lines_from_its_own_nodes(spark, rough_dir, ext
 
 def test_relation_members_keep_document_order(spark, rough_dir, extracts):
     expected = [
-        (*file, relation_id, order, int(member.get("ref")), member.get("role") or None, tags(element).get("ref"))
+        (
+            *file,
+            relation_id,
+            order,
+            int(member.get("ref")),
+            member.get("role") or None,
+            tags(element).get("ref"),
+        )
         for file, elements in extracts.items()
         for relation_id, element in live(elements, "relation").items()
         for order, member in enumerate(element.findall("member[@type='way']"), 1)
@@ -68,9 +86,18 @@ def test_relation_members_keep_document_order(spark, rough_dir, extracts):
 
 
 def test_newer_versions_win_and_merging_again_changes_nothing(spark, rough_dir, extracts, tmp_path):
-    stored = {(e["feed_id"], e["element_type"], e["element_id"]): e for e in read_rows(rough_dir, "map_elements")}
+    stored = {
+        (e["feed_id"], e["element_type"], e["element_id"]): e for e in read_rows(rough_dir, "map_elements")
+    }
     expected = {
-        key: ("kept", e["version"], e["lat"], e["lon"], len(e["node_refs"] or e["members"] or []), len(e["tags"] or []))
+        key: (
+            "kept",
+            e["version"],
+            e["lat"],
+            e["lon"],
+            len(e["node_refs"] or e["members"] or []),
+            len(e["tags"] or []),
+        )
         for key, e in stored.items()
     }
     entries = [
@@ -80,7 +107,9 @@ def test_newer_versions_win_and_merging_again_changes_nothing(spark, rough_dir,
     ]
     for version, _, key, element in sorted(entries):
         if key not in stored or version > stored[key]["version"]:
-            action = "deleted" if element.get("visible") == "false" else "updated" if key in stored else "inserted"
+            action = "deleted" if element.get(
+                "visible"
+            ) == "false" else "updated" if key in stored else "inserted"
             place = [element.get(axis) and float(element.get(axis)) for axis in ("lat", "lon")]
             counts = Counter(child.tag for child in element)
             expected[key] = (action, version, *place, counts["nd"] + counts["member"], counts["tag"])
@@ -121,12 +150,16 @@ def test_clipping_keeps_whole_ways_and_is_idempotent(spark, table):
 
 def test_a_crowd_of_identical_routes_gives_each_pair_once(table):
     crowd = [relation(n, 1, 2, 3) | {"tags": [{"k": "ref", "v": f"{n:03}"}]} for n in range(230)]
-    elements = table("map_elements", node(1, 1, 1), node(2, 1, 2), way(1, 1, 2), *crowd, relation(999, 1, 2, 3, 4, 5))
+    elements = table(
+        "map_elements", node(1, 1, 1), node(2, 1, 2), way(1, 1, 2), *crowd, relation(999, 1, 2, 3, 4, 5)
+    )
     relations = street_map.way_relations(elements)
 
     similar = values(routes.similar_routes(relations), "relation_a", "relation_b", "similarity")
     assert similar == [(a, b, 0.6 if b == 999 else 1.0) for a, b in combinations([*range(230), 999], 2)]
-    shared = routes.shared_corridors(street_map.relation_way_members(relations), street_map.way_lines(elements))
+    shared = routes.shared_corridors(
+        street_map.relation_way_members(relations), street_map.way_lines(elements)
+    )
     assert values(shared, "line_a", "line_b", "shared_ways") == [
         (f"{a:03}", f"{b:03}", 1) for a, b in combinations(range(230), 2)
     ]

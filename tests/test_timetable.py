@@ -91,16 +91,24 @@ def test_only_trips_that_differ_in_nothing_but_their_start_share_a_model(table):
     ],
 )
 def test_tied_calls_are_spread_over_their_minute(build, compat, arrivals, departures):
-    calls = build([head("t", "08:00", departure_time="08:01")], template("0:00", "0:00", "0:00"), compat=compat)
-    assert values(calls, "stop_sequence", "arrival_time", "departure_time") == list(zip([1, 2, 3], arrivals, departures))
+    calls = build(
+        [head("t", "08:00", departure_time="08:01")], template("0:00", "0:00", "0:00"), compat=compat
+    )
+    assert values(calls, "stop_sequence", "arrival_time", "departure_time") == list(
+        zip([1, 2, 3], arrivals, departures)
+    )
 
 
 def test_wrapped_times_roll_on_unless_the_trip_starts_at_night(spark):
     cases = {(85800, 600): 87000, (85800, 21599): 107999, (85800, 21600): 21600, (1800, 2700): 2700}
     rows = [("f", str(times), n + 1, sec, sec) for times in cases for n, sec in enumerate(times)]
-    calls = spark.createDataFrame(rows, ["feed_id", "trip_id", "stop_sequence", "arrival_sec", "departure_sec"])
+    calls = spark.createDataFrame(
+        rows, ["feed_id", "trip_id", "stop_sequence", "arrival_sec", "departure_sec"]
+    )
     rolled = timetable.roll_past_midnight(calls).where("stop_sequence = 2")
-    assert dict(values(rolled, "trip_id", "departure_sec")) == {str(times): sec for times, sec in cases.items()}
+    assert dict(values(rolled, "trip_id", "departure_sec")) == {
+        str(times): sec for times, sec in cases.items()
+    }
 
 
 def test_edits_use_the_templates_sequences_and_gaps_are_closed(build):
@@ -130,7 +138,9 @@ def test_legacy_edits_see_only_the_heads(build):
 
 def test_remaps_happen_at_once_and_the_last_rule_wins(spark, table):
     calls = spark.createDataFrame(
-        [("f", "t", n, stop) for n, stop in enumerate("ABC", 1)], ["feed_id", "trip_id", "stop_sequence", "stop_id"]
+        [("f", "t", n, stop) for n, stop in enumerate("ABC", 1)], [
+            "feed_id", "trip_id", "stop_sequence", "stop_id"
+        ]
     )
     moves = [(1, 9), (1, 2), (2, 3), (1, None)]
     remapped = edits.remap_stop_sequence(calls, table("edit_rules", *(rule("remap", "t", *m) for m in moves)))
@@ -138,8 +148,12 @@ def test_remaps_happen_at_once_and_the_last_rule_wins(spark, table):
 
 
 def test_published_trips_keep_repeats_and_take_the_last_headsign(table):
-    trips = table("trips", *({"trip_id": name, "trip_headsign": " own "} for name in ("a", "a", "b", "c", None)))
-    rules = [rule("headsign", "a", phrase=phrase) for phrase in ("first", "last", None)] + [rule("cancel", "c")]
+    trips = table(
+        "trips", *({"trip_id": name, "trip_headsign": " own "} for name in ("a", "a", "b", "c", None))
+    )
+    rules = [rule("headsign", "a", phrase=phrase) for phrase in ("first", "last", None)] + [
+        rule("cancel", "c")
+    ]
     published = edits.publish_trips(trips, table("edit_rules", *rules))
     assert values(published, "trip_id", "trip_headsign") == [("a", "last"), ("a", "last"), ("b", " own ")]
 
