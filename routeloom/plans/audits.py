@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routeloom.jobs import job
 from routeloom.operators import audits, edits, polylines, timetable, validation
 from routeloom.operators.edits import TRIP
+from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, VEHICLE_FIELDS, entity_columns
 from routeloom.operators.keys import union_all
 from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
 from routeloom.plans.realtime import archived_trip_updates, archived_vehicles
@@ -98,9 +99,10 @@ def block_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def realtime_static_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route, trip and stop ids in the realtime feeds that the static feed doesn't know."""
+    vehicles, trip_updates = archived_vehicles(spark, data_dir), archived_trip_updates(spark, data_dir)
     published = {
-        VEHICLE_POSITIONS: archived_vehicles(spark, data_dir),
-        TRIP_UPDATES: archived_trip_updates(spark, data_dir),
+        VEHICLE_POSITIONS: vehicles.select(*SNAPSHOT, *entity_columns(VEHICLE_FIELDS)),
+        TRIP_UPDATES: trip_updates.select(*SNAPSHOT, *entity_columns(TRIP_UPDATE_FIELDS)),
     }
     known = {
         "route_id": read_gtfs_table(read_table(spark, data_dir, "landed_files"), "routes"),
