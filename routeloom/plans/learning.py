@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.functions.text import make_id
+from routeloom.functions.times import to_epoch
 from routeloom.jobs import job
 from routeloom.operators import countdowns, forecasts, matching
 from routeloom.operators.edits import TRIP
@@ -95,16 +97,21 @@ def map_match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def learn_shapes_from_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each tracked shape without the map, to stand in where its relation is missing or broken."""
+    """Draw each tracked shape without the map, to stand in where its relation is missing or broken.
+
+    Trips that name no shape at all get one per route and direction, ``traced_<route>_<direction>``.
+    """
     # Every measurement is wanted here, not only those that were the newest of their poll.
     fixes = archived_fixes(spark, data_dir).withColumn("fix_index", F.lit(0))
     matched = matching.match_current_trip(fixes, read_table(spark, data_dir, "duty_schedule"))
-    shaped = trip_details(spark, data_dir).select(*TRIP, "shape_id").dropna()
+    shape_id = F.coalesce("shape_id", make_id("traced", "route_id", "direction_id")).alias("shape_id")
+    shaped = trip_details(spark, data_dir).select(*TRIP, shape_id).dropna()
     return trace_shapes(matched.join(shaped, TRIP))
 
 
 def _split(rows: DataFrame, time: str, holdout_from: str) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col(time) < F.lit(holdout_from).cast("timestamp")
+    unreadable = F.raise_error(f"{holdout_from!r} is no instant such as {HOLDOUT_FROM}")
+    is_earlier = F.unix_seconds(time) < F.coalesce(to_epoch(F.lit(holdout_from)), unreadable)
     return rows.where(is_earlier), rows.where(~is_earlier)
 
 

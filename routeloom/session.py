@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One agency can dwarf the rest: split its join partitions even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables are several times larger in memory than on disk; judge broadcasts by that size.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Heads fan out into calls and ways into points, so small shuffles still deserve every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Iterative and streaming jobs run the same plans again and again; keep their compiled code.
@@ -24,14 +25,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LOCAL_JVM_OPTIONS = (
-    "-XX:+UseParallelGC",
-    "-Xms4g",
-    "-XX:ReservedCodeCacheSize=512m",
-    # Without its native library, Hadoop starts a process for every local file that it creates.
-    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
-)
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master and its resources come from ``spark-submit``."""
@@ -45,7 +38,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": str(cores),
             # Listing a local folder is quicker than starting a job to list it.

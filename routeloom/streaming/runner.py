@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ class Runner:
     out_dir: str
     restart_dir: str
     pace: Pace
+    # Shared by the branches of a job: an endless stream must not run on and hide another's failure.
+    ended: Event = field(default_factory=Event)
 
     @classmethod
     def named(
@@ -66,7 +69,13 @@ class Runner:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(**trigger)
-        writer.option("checkpointLocation", self.restart_dir).start().awaitTermination()
+        try:
+            query = writer.option("checkpointLocation", self.restart_dir).start()
+            while not query.awaitTermination(timeout=1):
+                if interval and self.ended.is_set():
+                    query.stop()
+        finally:
+            self.ended.set()
 
 
 class Ledger:

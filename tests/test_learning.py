@@ -167,7 +167,8 @@ def test_matched_ways_connect_and_belong_to_the_vehicles_line(spark, medium_dir)
     assert score["fixes_used"] >= 0.95
 
 
-def test_a_traced_shape_follows_a_corner_and_ignores_stray_fixes(spark, tmp_path):
+@pytest.mark.parametrize(("listed", "drawn"), [("S", "S"), (None, "traced_R_0")])
+def test_a_traced_shape_follows_a_corner_and_ignores_stray_fixes(spark, tmp_path, listed, drawn):
     chance = random.Random(11)
 
     def on_route(share):
@@ -182,7 +183,7 @@ def test_a_traced_shape_follows_a_corner_and_ignores_stray_fixes(spark, tmp_path
     data_dir = write_inputs(
         tmp_path,
         positions=positions,
-        trips=[{"trip_id": "t", "shape_id": "S"}],
+        trips=[{"trip_id": "t", "shape_id": listed, "route_id": "R", "direction_id": 0}],
         duty_schedule=[
             {"trip_id": "t", "service": 100, "modified_at": MONDAY, "event_code": 3, "sched_sec": 28800}
         ],
@@ -191,6 +192,7 @@ def test_a_traced_shape_follows_a_corner_and_ignores_stray_fixes(spark, tmp_path
     points = values(traced, "shape_pt_sequence", "shape_pt_lon", "shape_pt_lat", "shape_dist_traveled")
     assert haversine(points[0][1:3], (10, 1)) < 60 and haversine(points[-1][1:3], (10.01, 1.01)) < 60
     assert all(min(abs(lat - 1), abs(lon - 10.01)) < 0.0002 for _, lon, lat, _ in points)
+    assert set(values(traced, "shape_id")) == {(drawn,)}
     assert points[-1][3] == pytest.approx(2224, rel=0.05)
 
 

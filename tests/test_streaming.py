@@ -13,7 +13,7 @@ from routeloom.jobs import all_jobs
 from routeloom.streaming import monitors
 from routeloom.streaming.runner import Pace, Runner
 from tests.comparison import assert_same_rows, run_sql, statement_of, values
-from tests.inputs import arrow_table, at, fix, read_rows
+from tests.inputs import arrow_table, at, fix, read_rows, write_inputs
 from tests.realtime_schema import expected_messages
 
 STREAMS = {name: job for name, job in all_jobs().items() if ".streaming." in job.__module__}
@@ -100,3 +100,12 @@ def test_a_late_position_clears_the_last_flag_of_the_day_before(spark, tmp_path)
     deliver(tmp_path, "estimates", 0, [{"line": "01", "observed_at": at(-20), "eta1_sec": 5}])
     assert flagged_after(0, 100.000001) == [(1,)]
     assert flagged_after(1, 100) == []
+
+
+def test_an_endless_job_ends_when_one_of_its_streams_fails(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, positions=[fix(0)])
+    # Made-up damage: the estimates are no Parquet file.
+    (tmp_path / "estimates.parquet").write_text("cut off")
+    with pytest.raises(StreamingQueryException):
+        STREAMS["stream_publish_feeds"](spark, data_dir, f"{tmp_path}/out", pace=Pace(interval="1 second"))
+    assert not spark.streams.active
