@@ -16,13 +16,19 @@ from routeloom.operators.service import SERVICE, trip_spans, trips_having
 from routeloom.operators.shapes import RETURN_SUFFIX, SHAPE
 from routeloom.operators.stops import STOP, located_stops
 from routeloom.operators.street_map import RELATION
-from routeloom.operators.timetable import CALL, TEMPLATE, Timetable, zero_first_offset, zeroed_offset_counts
+from routeloom.operators.timetable import (
+    CALL,
+    SEQUENCE,
+    TEMPLATE,
+    Timetable,
+    zero_first_offset,
+    zeroed_offset_counts,
+)
 from routeloom.workspace import stage
 
 # Offsets are whole minutes, so a hop is never timed at less than one.
 _SHORTEST_HOP_SEC = 60
 _BLOCK_SLOT_SEC = 900
-_SEQUENCE = [*TRIP, "stop_sequence"]
 
 
 def located_template_stops(templates: DataFrame, stops: DataFrame) -> DataFrame:
@@ -118,10 +124,10 @@ def removed_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:
     removing = original_rules(rules.where(F.col("kind").isin("truncate", "skip")))
     first_rules = (
         _sequences_hit(removing, calls)
-        .groupBy(*_SEQUENCE)
+        .groupBy(*SEQUENCE)
         .agg(F.min("rule_id").alias("rule_id"), F.min_by("kind", "rule_id").alias("kind"))
     )
-    return calls.select(*CALL).join(first_rules, _SEQUENCE)
+    return calls.select(*CALL).join(first_rules, SEQUENCE)
 
 
 def changed_trips(before: Timetable, after: Timetable) -> DataFrame:
@@ -295,7 +301,7 @@ def _sequences_hit(rules: DataFrame, calls: DataFrame) -> DataFrame:
         | ((kind == "skip") & sequence.between(seq1, seq2))
         | ((kind == "remap") & (sequence == seq1) & seq2.isNotNull())
     )
-    sequences = calls.groupBy(*_SEQUENCE).agg(F.count("*").alias("hits"))
+    sequences = calls.groupBy(*SEQUENCE).agg(F.count("*").alias("hits"))
     return sequences.join(rules.withColumnRenamed("target", "trip_id"), TRIP).where(is_hit)
 
 

@@ -11,7 +11,7 @@ from routeloom.functions.times import HOUR_SEC, parse_service_time
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import distinct_keys
 from routeloom.operators.shapes import SHAPE
-from routeloom.operators.timetable import TIMES, Timetable
+from routeloom.operators.timetable import CALL, TIMES, Timetable, with_trip_totals
 from routeloom.workspace import stage, stage_all
 
 SERVICE = ["feed_id", "service_id"]
@@ -21,17 +21,16 @@ _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 _CONNECTION_SLOT_SEC = HOUR_SEC
 
 
-def sound_calls(stop_times: DataFrame) -> DataFrame:
-    """The published calls that analysis can rely on.
+def sound_calls(published: Timetable) -> Timetable:
+    """Keep the published calls that analysis can rely on.
 
     They have a stop and both times, and their trip repeats no sequence. As published sequences
     have no gaps, that is a trip with as many calls as its highest sequence.
     """
-    trip = Window.partitionBy(*TRIP)
-    return (
-        stop_times.withColumn("is_ordered", F.count("*").over(trip) == F.max("stop_sequence").over(trip))
-        .where(F.col("is_ordered") & all_present("stop_id", "arrival_sec", "departure_sec"))
-        .select(*TRIP, "stop_sequence", "stop_id", "arrival_sec", "departure_sec")
+    totals = {"call_count": F.count("*"), "last_sequence": F.max("stop_sequence")}
+    is_sound = (F.col("call_count") == F.col("last_sequence")) & all_present("stop_id", *TIMES)
+    return published.transform(
+        lambda calls: with_trip_totals(calls, published.small_trips, **totals).where(is_sound).select(*CALL)
     )
 
 

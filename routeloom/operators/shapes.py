@@ -84,8 +84,8 @@ def orient_ways(ways: DataFrame, compat: bool = False) -> DataFrame:
     inversions = F.col("inversions")
     independent = F.when(after_kept == after_reversed, after_kept.cast("int") + inversions)
     is_reversed = (F.last(independent, ignorenulls=True).over(so_far) + inversions) % 2 == 1
-    turned = F.when(F.col("is_reversed"), line_reverse("geometry")).otherwise(F.col("geometry"))
-    decided = (
+    backwards = {"geometry": line_reverse("geometry"), "start": end, "end": start}
+    return (
         _with_endpoints(ways)
         .withColumns(
             {"previous": F.lag(ends).over(along_route()), "next": F.lead(ends).over(along_route())}
@@ -98,9 +98,11 @@ def orient_ways(ways: DataFrame, compat: bool = False) -> DataFrame:
         )
         .withColumn("inversions", F.count_if(after_kept & ~after_reversed).over(so_far))
         .withColumn("is_reversed", is_reversed)
-        .withColumn("geometry", turned)
+        .withColumns(
+            {n: F.when(F.col("is_reversed"), turned).otherwise(F.col(n)) for n, turned in backwards.items()}
+        )
+        .select(*ways.columns, "is_reversed", "start", "end")
     )
-    return _with_endpoints(decided.select(*ways.columns, "is_reversed"))
 
 
 def shape_points(oriented: DataFrame, compat: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from routeloom.functions.geo import is_valid_point
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import distinct_keys, union_all
 from routeloom.operators.shapes import SHAPE
-from routeloom.operators.timetable import Timetable
+from routeloom.operators.timetable import SEQUENCE, TIMES, Timetable
 
 # The id by which a finding names the offending row of each table.
 _ENTITY_IDS = {
@@ -93,17 +93,22 @@ def _judge_trips(tables: Mapping[str, DataFrame], rules: dict[str, Column]) -> D
 
 
 def _judge_stop_times(timetable: Timetable, tables: Mapping[str, DataFrame]) -> DataFrame:
-    in_order = Window.partitionBy(*TRIP).orderBy("stop_sequence")
-    lower_sequences = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    calls = _flag_unknown(timetable.model_calls, tables["stops"], "stop_id", "unknown_stop")
-    faults = {
-        "duplicate_key": F.lag("stop_sequence").over(in_order) == F.col("stop_sequence"),
-        "missing_time": ~all_present("arrival_sec", "departure_sec"),
-        "time_not_increasing": F.col("arrival_sec") <= F.max("arrival_sec").over(lower_sequences),
-    }
-    rules = {name: F.bool_or(name) for name in [*faults, "unknown_stop"]}
-    verdicts = timetable.for_every_trip(_judge(calls.withColumns(faults), "stop_times", rules))
-    return _flag_unknown(verdicts, tables["trips"], "trip_id", "unknown_trip")
+    lower = Window.partitionBy(*TRIP).orderBy("stop_sequence").rowsBetween(Window.unboundedPreceding, -1)
+    sequences = (
+        _flag_unknown(timetable.model_calls, tables["stops"], "stop_id", "unknown_stop")
+        .groupBy(*SEQUENCE)
+        .agg(
+            (F.count("*") > 1).alias("duplicate_key"),
+            F.bool_or(~all_present(*TIMES)).alias("missing_time"),
+            F.bool_or("unknown_stop").alias("unknown_stop"),
+            F.min("arrival_sec").alias("earliest"),
+            F.max("arrival_sec").alias("latest"),
+        )
+        .withColumn("time_not_increasing", F.col("earliest") <= F.max("latest").over(lower))
+    )
+    faults = ["duplicate_key", "missing_time", "unknown_stop", "time_not_increasing"]
+    verdicts = _judge(sequences, "stop_times", {name: F.bool_or(name) for name in faults})
+    return _flag_unknown(timetable.for_every_trip(verdicts), tables["trips"], "trip_id", "unknown_trip")
 
 
 def _judge_shapes(shapes: DataFrame) -> DataFrame:

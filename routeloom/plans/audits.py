@@ -31,9 +31,10 @@ def edit_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hand-written rule touches on its own, exposing stale, repeated and broad rules."""
     rules, heads, templates = read_tables(spark, data_dir, "edit_rules", "trip_heads", "templates")
     originals = stage(audits.original_rules(rules))
-    named_heads = heads.join(originals.withColumnRenamed("target", "trip_id"), TRIP, "left_semi")
+    named = edits.named_trips(originals, "truncate", "skip", "remap")
+    edited = timetable.expand_timetable(*timetable.sheets_of_trips(heads, templates, named))
     hits = [
-        audits.call_rule_hits(originals, timetable.expand_timetable(named_heads, templates).calls()),
+        audits.call_rule_hits(originals, edited.calls()),
         audits.trip_rule_hits(originals, read_table(spark, data_dir, "trips")),
         audits.shape_rule_hits(originals, read_table(spark, data_dir, "route_relations")),
         audits.variant_rule_hits(originals, read_table(spark, data_dir, "estimates")),
@@ -122,8 +123,8 @@ def cancelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that short turns and express runs take out, for notices at the stops affected."""
     rules, heads, templates = read_tables(spark, data_dir, "edit_rules", "trip_heads", "templates")
-    edited = heads.join(edits.named_trips(rules, "truncate", "skip"), TRIP, "left_semi")
-    return audits.removed_calls(stage(timetable.expand_timetable(edited, templates).calls()), rules)
+    edited = timetable.sheets_of_trips(heads, templates, edits.named_trips(rules, "truncate", "skip"))
+    return audits.removed_calls(stage(timetable.expand_timetable(*edited).calls()), rules)
 
 
 @job

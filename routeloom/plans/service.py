@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom.jobs import job
 from routeloom.operators import journeys, service, stops
 from routeloom.operators.keys import first_rows
-from routeloom.operators.timetable import Timetable
+from routeloom.operators.timetable import Timetable, build_timetable, sheets_of_trips
 from routeloom.plans.shapes import published_shapes
 from routeloom.plans.timetable import published_timetable
 from routeloom.sources.csv_files import read_gtfs_table
-from routeloom.sources.tables import read_table
-from routeloom.workspace import run_together
+from routeloom.sources.tables import read_table, read_tables
+from routeloom.workspace import run_together, stage
 
 
 def sound_timetable(spark: SparkSession, data_dir: str) -> Timetable:
     """The published calls that have a stop, both times and an unambiguous order."""
-    return published_timetable(spark, data_dir).transform(service.sound_calls)
+    return service.sound_calls(published_timetable(spark, data_dir))
 
 
 def trip_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,10 @@ def service_days(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def expand_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headway-based trips as explicit runs with a time at every stop."""
-    frequencies = read_gtfs_table(read_table(spark, data_dir, "landed_files"), "frequencies")
-    return service.expand_frequencies(sound_timetable(spark, data_dir), frequencies)
+    frequencies = stage(read_gtfs_table(read_table(spark, data_dir, "landed_files"), "frequencies"))
+    heads, templates, rules = read_tables(spark, data_dir, "trip_heads", "templates", "edit_rules")
+    timetable = build_timetable(*sheets_of_trips(heads, templates, frequencies), rules)
+    return service.expand_frequencies(service.sound_calls(timetable), frequencies)
 
 
 @job

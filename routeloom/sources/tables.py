@@ -27,7 +27,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow a table as files are added to it."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(**options)
     # A stream's plain path must be a folder, whereas a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

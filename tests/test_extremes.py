@@ -1,13 +1,16 @@
 """Jobs on inputs at the extremes: no rows at all, or a third of the rows under one key."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 
 import pytest
 
 from routeloom.jobs import all_jobs
+from routeloom.operators.timetable import SMALL_TRIP_ROWS
+from routeloom.plans.timetable import published_timetable
 from routeloom.schemas import TABLES
 from tests.comparison import assert_same_rows, run_sql, statement_of
-from tests.inputs import read_rows, write_inputs
+from tests.inputs import read_rows, rule, write_inputs
 
 HOT_COLUMNS = {
     "positions": ["vehicle_id", "service", "line"],
@@ -49,13 +52,32 @@ def lopsided_dir(small_dir, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("lopsided"), **{name: rows(name) for name in TABLES})
 
 
-def test_no_row_is_lost_to_a_hot_key(spark, lopsided_dir):
-    jobs = [all_jobs()[name] for name in SPLIT_OR_POOLED]
+def assert_jobs_agree_with_their_statements(spark, data_dir, names):
+    jobs = [all_jobs()[name] for name in names]
     with ThreadPoolExecutor(4) as pool:
-        results = list(pool.map(lambda job: job(spark, lopsided_dir).toArrow(), jobs))
+        results = list(pool.map(lambda job: job(spark, data_dir).toArrow(), jobs))
     for job, result in zip(jobs, results):
         assert result.num_rows > 0, job.__name__
-        assert_same_rows(result, run_sql(lopsided_dir, statement_of(job)))
+        assert_same_rows(result, run_sql(data_dir, statement_of(job)))
+
+
+def test_no_row_is_lost_to_a_hot_key(spark, lopsided_dir):
+    assert_jobs_agree_with_their_statements(spark, lopsided_dir, SPLIT_OR_POOLED)
+
+
+def test_a_trip_too_large_for_one_task_is_built_without_windows_over_it(spark, small_dir, tmp_path):
+    tables = {name: read_rows(small_dir, name) for name in TABLES}
+    heads = tables["trip_heads"]
+    giant = {"feed_id": heads[0]["feed_id"], "trip_id": "giant", "stop_sequence": 1}
+    crowd = zip(range(SMALL_TRIP_ROWS + 1), cycle(heads))
+    tables["trip_heads"] = heads + [head | {"row_id": -n, **giant} for n, head in crowd]
+    tables["edit_rules"].append(rule("skip", "giant", 3, 4, rule_id=0, feed_id=giant["feed_id"]))
+    data_dir = write_inputs(tmp_path, **tables)
+
+    assert published_timetable(spark, small_dir).small_trips
+    assert not published_timetable(spark, data_dir).small_trips
+    names = ["build_stop_times", "build_stop_times_legacy", "validate_static_feed", "trip_patterns"]
+    assert_jobs_agree_with_their_statements(spark, data_dir, names)
 
 
 def test_every_job_makes_nothing_of_empty_tables(spark, tmp_path):

@@ -1,6 +1,7 @@
 """However a stream is cut, ordered, stopped and replayed, it ends with the rows of its statement."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -102,6 +103,18 @@ def test_a_late_position_clears_the_last_flag_of_the_day_before(spark, tmp_path)
     assert flagged_after(1, 100) == []
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    def vehicles():
+        known = monitors.stream_last_known_position(spark, str(tmp_path), f"{tmp_path}/out")
+        return values(known, "vehicle_id")
+
+    deliver(tmp_path, "positions", 0, [fix(0)])
+    assert vehicles() == [(1,)]
+    deliver(tmp_path, "positions", 1, [fix(0, vehicle_id=2, record_id=2)])
+    os.utime(tmp_path / "positions.parquet" / "part-1.parquet", (0, 0))
+    assert vehicles() == [(1,), (2,)]
+
+
 def test_an_endless_job_ends_when_one_of_its_streams_fails(spark, tmp_path):
     data_dir = write_inputs(tmp_path, positions=[fix(0)])
     # Made-up damage: the estimates are no Parquet file.
