@@ -45,7 +45,7 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
     between two fixes have a ``fix_count`` of 0 and no times.
     """
     lines = stage(lines.select(*WAY, "geometry"))
-    moves = stage(_moves(_candidates(_without_jumps(fixes), lines, reach_m)))
+    moves = stage(_moves(without_jumps(_candidates(fixes.select(*FIX, "point"), lines, reach_m))))
     move = ["feed_id", "source", "target"]
     straight_m = point_distance("source", "target")
     searches = (
@@ -79,12 +79,17 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
     return _way_sequences(chosen)
 
 
-def _without_jumps(fixes: DataFrame) -> DataFrame:
-    """Drop fixes that neither of the two before can explain, but not the way back from such a fix."""
-    located, earlier = fixes.select(*FIX, "point"), ("previous", "before")
-    steps = with_previous(located, VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"], names=earlier)
-    is_stray = is_jump("previous").eqNullSafe(True) & ~is_jump("before").eqNullSafe(False)
-    return steps.where(~is_stray).select(*FIX, "point")
+def without_jumps(fixes: DataFrame) -> DataFrame:
+    """Drop fixes that jump, except where one returns to a sound fix after a single stray.
+
+    Two devices that report as one vehicle jump to and fro all the time, and are passed over.
+    """
+    earlier = ("previous", "second_last", "third_last")
+    steps = with_previous(fixes, VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"], names=earlier)
+    was_sound = ~is_jump("third_last", "second_last").eqNullSafe(True)
+    returns = was_sound & is_jump("second_last", "previous") & ~is_jump("second_last")
+    is_stray = is_jump("previous").eqNullSafe(True) & ~returns.eqNullSafe(True)
+    return steps.where(~is_stray).select(*fixes.columns)
 
 
 def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame:
@@ -103,11 +108,12 @@ def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame
         join_within(markers.hint("merge"), fixes, ["feed_id"], "marker", "point", 2 * reach_m)
         .withColumn("offset_m", segment_offset("point", start, end))
         .where(F.col("offset_m") <= reach_m)
-        .select(*FIX, "way_id", F.struct("offset_m", "way_id", nearer_end.alias("vertex")).alias("near"))
+        .withColumn("near", F.struct("offset_m", "way_id", nearer_end.alias("vertex")))
+        .select(*FIX, "point", "way_id", "near")
         .repartition(*FIX)
-        .groupBy(*FIX, "way_id")
+        .groupBy(*FIX, "point", "way_id")
         .agg(F.min("near").alias("near"))
-        .groupBy(*FIX)
+        .groupBy(*FIX, "point")
         .agg(F.collect_list("near").alias("candidates"))
     )
 

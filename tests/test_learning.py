@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from routeloom.operators.fixes import distinct_fixes
-from routeloom.operators.map_matching import match_tracks
+from routeloom.operators.map_matching import match_tracks, without_jumps
 from routeloom.operators.street_map import way_lines
 from routeloom.plans import learning, operations
 from routeloom.plans.operations_sql import ESTIMATE_ACCURACY, SCHEDULE_ADHERENCE
@@ -133,6 +133,7 @@ def test_map_matching_stays_on_the_connected_road_and_fills_gaps(table):
         fix(0, lon=10.0005, lat=1.0),
         fix(30, lon=10.00199, lat=1.00008),
         fix(60, lon=10.003, lat=1.00015),
+        fix(62, lon=10.0075, lat=1.0),
         fix(75, lon=50.0, lat=50.0),
         fix(90, lon=10.0075, lat=1.0),
         fix(90, lon=10.0075, lat=1.0),
@@ -146,6 +147,11 @@ def test_map_matching_stays_on_the_connected_road_and_fills_gaps(table):
     assert [row[1:] for row in matched] == [(1, 1, 2), (2, 2, 1), (3, 3, 0), (4, 4, 1), (1, 3, 1)]
 
 
+def test_two_devices_under_one_vehicle_id_do_not_make_a_zigzag(table):
+    positions = table("positions", *(fix(10 * n, lon=10 + n % 2 / 50) for n in range(8)))
+    assert set(values(without_jumps(distinct_fixes(positions)), "point.lon")) == {(10,)}
+
+
 def test_matched_ways_connect_and_belong_to_the_vehicles_line(spark, medium_dir):
     matched = learning.map_match_tracks(spark, medium_dir).toArrow()
     scores = f"""
@@ -163,7 +169,7 @@ def test_matched_ways_connect_and_belong_to_the_vehicles_line(spark, medium_dir)
         FROM steps"""
     (score,) = run_sql(medium_dir, scores, matched=matched).to_pylist()
     assert score["connected"]
-    assert score["on_own_line"] >= 0.93
+    assert score["on_own_line"] >= 0.97
     assert score["fixes_used"] >= 0.95
 
 
