@@ -61,6 +61,15 @@ def label_components(members: DataFrame, links: DataFrame, node: str) -> DataFra
     return labelled.join(sizes, ["feed_id", "component"])
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The lowest index that each index is connected to, given the last answer and more links ``a``-``b``."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _in_chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     held: list[pd.DataFrame] = []
     for batch in batches:
@@ -78,13 +87,6 @@ def _local_roots(links: pd.DataFrame) -> pd.DataFrame:
     feed_codes, feeds = pd.factorize(links["feed_id"])
     id_codes, ids = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
     nodes, ends = np.unique(np.tile(feed_codes, 2) * len(ids) + id_codes, return_inverse=True)
-    a, b = np.split(ends, 2)
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-
+    root = unite(np.arange(len(nodes)), *np.split(ends, 2))
     feed_of, id_of = np.divmod(nodes, len(ids))
     return pd.DataFrame({"feed_id": feeds[feed_of], "node": ids[id_of], "root": ids[id_of[root]]})
