@@ -33,7 +33,7 @@ _HOST = rf"(?i)(?:host(?:name)?|server|endpoint){_GETS}"
 _ADDRESS = r"([A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::[0-9]+)?)"
 _SOCKET = r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}\b"
 _OPAQUE = r"[A-Za-z0-9+/_-]{24,}={0,2}"
-_PLACEHOLDER = re.compile(r"(?i)[$<{%].*|(.)\1*|none|null|true|false|your\w*")
+_PLACEHOLDER = re.compile(r"(?i)[$<{%].*|[*x.]+|none|null|true|false|your\w*")
 _SCOPE_BREAK = re.compile(r"\n(?=[\t\r ]*(?:\n|\[[^\]\n]+\][\t\r ]*\n|---))")
 _MIN_BITS_PER_CHARACTER = 3.5
 
