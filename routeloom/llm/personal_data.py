@@ -32,6 +32,7 @@ _DOMAIN = r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _CARD = r"[0-9](?:[\x20-]?[0-9])+"
 _CARD_CLUE = r"[0-9](?:[\x20-]?[0-9]){11}"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+_WITHIN_TOKEN = re.compile("(?<=[A-Za-z0-9])[A-Za-z0-9]")
 
 
 def _digits(match: re.Match) -> str:
@@ -74,7 +75,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """The ``spans`` of personal data in every row, by start.
 
     All pattern matches are there, marked ``by_pattern``. The tagger reads every character, and adds its
-    spans of ``MIN_SPAN_LENGTH`` or more that don't lie within a match. Without a tagger nothing is added.
+    spans of ``MIN_SPAN_LENGTH`` or more that lie neither within a match nor in the middle of a longer
+    token. Without a tagger nothing is added.
 
     Rows are independent, so repeats and null ids pass through. A null or empty text has no spans, and a
     text of any length is read whole.
@@ -84,8 +86,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
         spans = find_spans(PATTERNS, texts).assign(by_pattern=True)
         if tagger:
             tagged = tagger.tag(texts).assign(by_pattern=False)
-            is_new = ~lies_within(tagged, spans) & (tagged["end"] - tagged["start"] >= MIN_SPAN_LENGTH)
-            spans = in_text_order(pd.concat([spans, tagged[is_new]]))
+            tagged = tagged[~lies_within(tagged, spans) & (tagged["end"] - tagged["start"] >= MIN_SPAN_LENGTH)]
+            spans = in_text_order(pd.concat([spans, tagged[~_cuts_token(texts, tagged)]]))
         return [span_lists(spans, len(texts), _FIELDS)]
 
     return map_texts(docs, find, "spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>")
@@ -129,5 +131,16 @@ def train_tagger(
         return None
     rng = np.random.default_rng(seed)
     tagger = Tagger.untrained(sorted({example["kind"] for example in with_spans}), hidden, 5, rng)
-    tagger.fit(training_batches(with_spans, sample("kind IS NULL"), tagger.kinds, seed), steps, rate=0.03)
+    tagger.fit(training_batches(with_spans, sample("kind IS NULL"), tagger.kinds, seed), steps, rate=0.08)
     return tagger
+
+
+def _cuts_token(texts: pa.StringArray, spans: pd.DataFrame) -> np.ndarray:
+    """Which spans start or end between two ASCII letters or digits."""
+    written = {row: texts[row].as_py() for row in spans["row"].unique()}
+
+    def cuts(offset: str) -> np.ndarray:
+        places = zip(spans["row"], spans[offset])
+        return np.array([bool(_WITHIN_TOKEN.match(written[row], at)) for row, at in places], bool)
+
+    return cuts("start") | cuts("end")

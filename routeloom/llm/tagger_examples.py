@@ -20,6 +20,7 @@ EXAMPLE_SCHEMA = pa.schema({"before": "string", "value": "string", "after": "str
 _CONTEXT = 32
 _SEQUENCE_LENGTH = 64
 _BATCH_SIZE = 96
+_LETTERS = np.arange(ord("a"), ord("z") + 1)
 
 # Other ways to write a value of each kind, as patterns and their replacements.
 _RESPELLINGS = {
@@ -33,6 +34,7 @@ _DECOYS = (
     "0", "00", "000", "0000", "00000", "000000", "0.0", "0.0.0", "00.00", "0,000", "000,000,000", "00%", "$00.00",
     "+0", "-00", "(0)", "(0000)", "[00]", "0000-0000", "0000-00-00", "00/00/0000", "00.00.0000", "00:00",
     "00:00:00", "0 00 0", "@name", "@", "example.org", "www.example.com", "file_00.txt", "e.g.", "(at home)",
+    "0fa00c0", "a000000e00000d0b00cf000000000000ab0", "00bd000e-0c00-00fa-b000-0000000c00de",
 )
 _SURROUNDINGS = [("", "."), ("", ","), ("(", ")"), ("<", ">"), ('"', '"'), (": ", ";")]
 
@@ -63,7 +65,8 @@ def training_batches(
     """Endless batches of symbols and tags, in which every kind is equally common.
 
     Half of the sequences hold a value, often respelled. In the others a decoy takes the value's place,
-    or the text has none.
+    or the text has none. In every other sequence the alphabet is shuffled, so that the tagger learns the
+    shape of a value and not the few words that the examples happen to have.
     """
     random, by_kind = Random(seed), defaultdict(list)
     for example in with_spans:
@@ -82,7 +85,10 @@ def training_batches(
     rng = np.random.default_rng(seed)
     while True:
         chosen = rng.integers(symbols.shape[1], size=_BATCH_SIZE)
-        yield symbols.take(chosen, axis=1), tags.take(chosen, axis=1)
+        batch, cipher = symbols.take(chosen, axis=1), np.arange(256, dtype=np.uint8)
+        cipher[_LETTERS] = rng.permutation(_LETTERS)
+        batch[:, ::2] = cipher[batch[:, ::2]]
+        yield batch, tags.take(chosen, axis=1)
 
 
 def _respelled(example: dict, random: Random) -> str:
