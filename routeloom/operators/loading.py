@@ -10,12 +10,15 @@ from routeloom.functions.geo import is_valid_point
 from routeloom.functions.text import read_as
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import dedup_keep_first, first_rows
-from routeloom.schemas import SHEETS
+from routeloom.schemas import CSV_DATASETS, SHEET_KEYS, SHEETS
+from routeloom.sources.csv_files import field_at
 from routeloom.workspace import stage
 
 OK = "ok"
 BROKEN_FILE = "broken_file"
 
+_RECORDS_PER_FILE = 10**8
+
 
 def position_verdict() -> Column:
     """The first reason why a position record is unusable, or ``ok``."""
@@ -57,17 +60,29 @@ def first_landings(files: DataFrame) -> DataFrame:
     return files.join(stage(repeats), "file_id", "left_anti")
 
 
-def latest_editions(files: DataFrame) -> DataFrame:
-    """Drop files that a later fetch supersedes: one whose path differs only in its time folder."""
-    series = F.regexp_replace("path", "/[0-9]+/(?=[^/]*$)", "/")
+def newest_per_key(records: DataFrame) -> DataFrame:
+    """Merge all editions of the sheets: for each key, keep the records of the newest file that has it.
+
+    Editions are partial, so what a later one lacks stays. Repeats within a file stay too, for the
+    audits to report. A record without a key is only superseded by an equal one.
+    """
+    key = F.lit(None).cast("array<string>")
+    for dataset, names in SHEET_KEYS.items():
+        columns = CSV_DATASETS[dataset]
+        values = [read_as(field_at(list(columns).index(n)), columns[n]).cast("string") for n in names]
+        key = F.when((F.col("dataset") == dataset) & all_present(*values), F.array(*values)).otherwise(key)
+    content = F.when(F.col("key").isNull(), F.col("fields")).alias("content")
+    keyed = stage(records.withColumn("key", key).withColumn("key", F.struct("key", content)))
     newest = F.max_by("file_id", F.struct("snapshot_at", "file_id")).alias("file_id")
-    latest = files.groupBy("feed_id", "dataset", series).agg(newest).select("file_id")
-    return files.join(stage(latest), "file_id", "left_semi")
+    winners = keyed.groupBy("feed_id", "dataset", "key").agg(newest)
+    return keyed.join(winners, ["file_id", "key"], "left_semi").select(*records.columns)
 
 
 def in_load_order(records: DataFrame, serial: str) -> DataFrame:
-    """Add a ``serial`` column that rises with file and record number, though not without gaps."""
-    return records.orderBy("file_id", "record_no").withColumn(serial, F.monotonically_increasing_id())
+    """Add a ``serial`` made of file and record number, so that a rebuild never renumbers a record."""
+    too_many = F.raise_error(f"a landed file may hold at most {_RECORDS_PER_FILE - 1} records")
+    record_no = F.when(F.col("record_no") < _RECORDS_PER_FILE, F.col("record_no")).otherwise(too_many)
+    return records.withColumn(serial, F.col("file_id") * _RECORDS_PER_FILE + record_no)
 
 
 def latest_fetch(files: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from routeloom.operators import loading, street_map
 from routeloom.operators.keys import union_all
 from routeloom.schemas import PASS_THROUGH_SHEETS, POLLED_DATASETS, TABLES
 from routeloom.sinks.tables import write_table
-from routeloom.sources.csv_files import bind_fields, csv_files, csv_records, read_fleet_csv
+from routeloom.sources.csv_files import as_csv_files, bind_fields, csv_records, read_fleet_csv
 from routeloom.sources.json_files import read_fleet_records
 from routeloom.sources.osm_files import scan_osm
 from routeloom.sources.tables import read_optional_table, read_table
@@ -25,15 +25,15 @@ _LOADED_SHEETS = ("stops", "trips", "trip_heads", "templates", "route_relations"
 def prepare_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make a complete input folder from landed files, and count each feed's rows in each table.
 
-    Sheets come from their latest edition, polls from every file once, and map elements from their
-    highest version. A stored map, the feed settings and the edit rules are carried over if present.
+    Sheets are merged from all their editions, the newest winning key by key. Polls come from every file
+    once, and map elements from their highest version. A stored map, the feed settings and the edit rules
+    are carried over if present.
     """
     out_dir = output_folder(spark, out_dir)
     if absolute_uri(spark, out_dir) == absolute_uri(spark, data_dir):
         raise ValueError("the prepared tables would replace their own input; choose another output folder")
     files = read_table(spark, data_dir, "landed_files")
-    sheets = loading.latest_editions(csv_files(files, *_LOADED_SHEETS, *PASS_THROUGH_SHEETS))
-    sheet_records = stage(csv_records(sheets, *_LOADED_SHEETS))
+    sheet_records = stage(loading.newest_per_key(csv_records(files, *_LOADED_SHEETS, *PASS_THROUGH_SHEETS)))
     polls = loading.first_landings(files.where(F.col("dataset").isin(*POLLED_DATASETS)))
     carried_over = partial(read_optional_table, spark, data_dir)
 
@@ -42,7 +42,7 @@ def prepare_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def archive(dataset: str) -> DataFrame:
         records = read_fleet_records(polls, dataset).where(F.col("record_no").isNotNull())
-        return loading.in_load_order(stage(records), "record_id")
+        return loading.in_load_order(records, "record_id")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         stored = write_table(rows.select(*TABLES[name]), f"{out_dir}/{name}.parquet")
@@ -55,7 +55,7 @@ def prepare_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         **{name: carried_over(name) for name in ("feeds", "edit_rules")},
         "duty_schedule": read_fleet_csv(files, "duty_schedule").select(*TABLES["duty_schedule"]).distinct(),
         "map_elements": merged_map.where(F.col("action") != "deleted"),
-        "landed_files": csv_files(sheets, *PASS_THROUGH_SHEETS),
+        "landed_files": as_csv_files(sheet_records, *PASS_THROUGH_SHEETS),
     }
     stored = union_all(run_together(spark, *(partial(store, *table) for table in tables.items())))
     return stored.groupBy("feed_id", "table_name").agg(F.count("*").alias("row_count"))

@@ -67,6 +67,22 @@ PASS_THROUGH_SHEETS = (
 # The list that says which map relation draws each shape. Its files have no header.
 ROUTE_LIST = _columns("shape_id name relation_id:bigint")
 
+# What a later edition of a sheet replaces: the records that agree with one of its own in these columns.
+SHEET_KEYS = {
+    "agency": ("agency_id",),
+    "calendar": ("service_id",),
+    "calendar_dates": ("service_id", "date"),
+    "fare_attributes": ("fare_id",),
+    "fare_rules": tuple(SHEETS["fare_rules"]),
+    "frequencies": ("trip_id", "start_time"),
+    "routes": ("route_id",),
+    "stops": ("stop_id",),
+    "trips": ("trip_id",),
+    "trip_heads": ("trip_id",),
+    "templates": ("template_id", "stop_sequence"),
+    "route_relations": ("shape_id",),
+}
+
 # The datasets of the fleet management system, with their columns in file order.
 FLEET_DATASETS = {
     "positions": _columns(

@@ -10,7 +10,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from routeloom.workspace import absolute_uri
 
@@ -28,18 +29,42 @@ def write_feed_files(rows: DataFrame, content: str, folder: str, extension: str)
 
 
 def list_files(spark: SparkSession, parent: str, folders: Sequence[str]) -> DataFrame:
-    """The ``uri`` of every file beneath some folders of ``parent``, listed by the executors."""
+    """The ``uri`` and ``size`` of every file beneath some folders of ``parent``, listed by the executors."""
     parent_uri = absolute_uri(spark, parent)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
             file_system, path = arrow_location(f"{parent_uri}/{folder}")
-            entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-            uris = [f"{parent_uri}/{folder}{quote(e.path.removeprefix(path))}" for e in entries if e.is_file]
-            yield pa.record_batch({"uri": pa.array(uris, pa.string())})
+            entries = [e for e in file_system.get_file_info(fs.FileSelector(path, recursive=True)) if e.is_file]
+            uris = pa.array([f"{parent_uri}/{folder}{quote(e.path.removeprefix(path))}" for e in entries], pa.string())
+            yield pa.record_batch({"uri": uris, "size": pa.array([e.size for e in entries], pa.int64())})
 
     listed = spark.createDataFrame(pa.table({"folder": list(folders)}))
-    return listed.mapInArrow(walk, "uri string")
+    return listed.mapInArrow(walk, "uri string, size bigint")
+
+
+def file_content(uri: str) -> Column:
+    """The bytes of the file that each row's ``uri`` column names."""
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for name in chain.from_iterable(batch.to_pylist() for batch in batches):
+            file_system, path = arrow_location(name)
+            with file_system.open_input_stream(path) as stream:
+                yield pa.array([stream.readall()], pa.binary())
+
+    return read(uri)
+
+
+def with_feed_files(rows: DataFrame, content: str, folder: str, extension: str) -> DataFrame:
+    """Read back, as the column ``content``, what :func:`write_feed_files` wrote for each row's feed."""
+    folder_uri = absolute_uri(rows.sparkSession, folder)
+
+    @F.arrow_udf("string")
+    def locate(feed_ids: pa.Array) -> pa.Array:
+        return pa.array([feed_file(folder_uri, feed_id, extension) for feed_id in feed_ids.to_pylist()], pa.string())
+
+    return rows.withColumn(content, locate("feed_id")).withColumn(content, file_content(content))
 
 
 def feed_file(folder_uri: str, feed_id: str, extension: str) -> str:

@@ -50,6 +50,20 @@ def csv_records(files: DataFrame, *datasets: str) -> DataFrame:
     )
 
 
+def as_csv_files(records: DataFrame, *datasets: str) -> DataFrame:
+    """The inverse of :func:`csv_records`: rows of ``landed_files`` that hold just these records."""
+    escaped = F.transform("fields", lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    line = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"')).alias("line")
+    header = F.lit(None).cast("string")
+    for dataset in sorted(set(datasets) - _HEADERLESS):
+        header = F.when(F.col("dataset") == dataset, ",".join(CSV_DATASETS[dataset])).otherwise(header)
+    return (
+        records.where(F.col("dataset").isin(*datasets))
+        .groupBy(*FILE_COLUMNS, "dataset", F.lit("csv").alias("file_format"))
+        .agg(F.concat_ws("\n", header, F.sort_array(F.collect_list(F.struct("record_no", line))).line).alias("body"))
+    )
+
+
 def field_at(position: int | Column) -> Column:
     """A record's field, counted from 0; null if it is empty or missing."""
     return F.nullif(F.get("fields", position), F.lit(""))

@@ -7,39 +7,64 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.times import time_bucket
 from routeloom.operators.series import number_rows
-from routeloom.schemas import TABLES
+from routeloom.schemas import CSV_DATASETS, TABLES
+from routeloom.sinks.files import file_content
+from routeloom.sinks.tables import write_table
 from routeloom.sources.tables import read_optional_table
 from routeloom.workspace import stage
 
-# <feed>/<operator>/<fetch time in Unix seconds>/<dataset>[-<anything>].<format>
-_LANDED_PATH = r"([^/]+)/[^/]+/([0-9]{1,11})/([a-z_]+)[^/]*\.(csv|json|xml)$"
+# <feed>/<operator>/<fetch time in Unix seconds>/<dataset>[-<anything>].<extension>
+_LANDED_PATH = r"([^/]+)/[^/]+/([0-9]{1,11})/([a-z_]*)[^/]*?(?:\.([^./]*))?$"
+_FORMATS = {"csv": "csv", "txt": "csv", "json": "json", "xml": "xml", "osm": "xml"}
+_DATASETS = {**{name: name for name in (*CSV_DATASETS, "map")}, "stop_times": "trip_heads"}
+_BYTES_PER_TASK = 128 << 20
 
 
-def scan_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The files under a landing folder, described by their paths. Others there are passed over."""
-    files = spark.read.format("binaryFile").load(landing_dir, recursiveFileLookup=True)
+def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The files under a landing folder, described by their paths, and the ``fault`` of any that don't fit.
+
+    No file is opened.
+    """
 
     def part(group: int) -> Column:
         return F.regexp_extract("path", _LANDED_PATH, group)
 
-    return files.where(F.col("path").rlike(_LANDED_PATH)).select(
+    def looked_up(names: dict[str, str], name: Column) -> Column:
+        return F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), name)
+
+    files = spark.read.format("binaryFile").load(landing_dir, recursiveFileLookup=True)
+    described = files.select(
+        F.col("_metadata.file_path").alias("uri"),
+        "length",
         part(1).alias("feed_id"),
-        part(3).alias("dataset"),
-        part(4).alias("file_format"),
+        looked_up(_DATASETS, part(3)).alias("dataset"),
+        looked_up(_FORMATS, F.lower(part(4))).alias("file_format"),
         F.timestamp_seconds(part(2).try_cast("bigint")).alias("snapshot_at"),
         part(0).alias("path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
+    fault = (
+        F.when(F.col("snapshot_at").isNull(), "unknown_layout")
+        .when(F.col("dataset").isNull(), "unknown_dataset")
+        .when(F.col("file_format").isNull(), "unknown_format")
+    )
+    return described.withColumn("fault", fault)
 
 
 def register_landed_files(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
-    """Append the files that the table doesn't have yet, numbered on in order of fetch time."""
-    found = scan_landing_folder(spark, landing_dir)
+    """Append the files that the table doesn't have yet, numbered on in order of fetch time.
+
+    Only those are read. Files whose path doesn't say what they are go to ``reports/skipped_files``.
+    """
+    found = stage(list_landing_folder(spark, landing_dir))
+    write_table(found.where("fault IS NOT NULL").select("uri", "fault"), f"{data_dir}/reports/skipped_files")
     known = read_optional_table(spark, data_dir, "landed_files")
     last_id = known.agg(F.max("file_id")).first()[0] or 0
-    listing = stage(found.select("path", "snapshot_at").join(known, "path", "left_anti"))
-    numbered = number_rows(listing, [], time_bucket("snapshot_at", 600), ["snapshot_at", "path"], "n")
-    ids = stage(numbered.select("path", (F.col("n") + last_id).alias("file_id")))
-    files = found.join(ids, "path").select(*TABLES["landed_files"])
+    fresh = stage(found.where("fault IS NULL").join(known, "path", "left_anti"))
+    numbered = number_rows(fresh, [], time_bucket("snapshot_at", 600), ["snapshot_at", "path"], "n")
+    numbered = stage(numbered.withColumn("file_id", F.col("n") + last_id))
+
+    tasks = 1 + (numbered.agg(F.sum("length")).first()[0] or 0) // _BYTES_PER_TASK
+    body = F.make_valid_utf8(file_content("uri").cast("string"))
+    files = numbered.repartition(tasks, "file_id").withColumn("body", body).select(*TABLES["landed_files"])
     files.write.mode("append").parquet(f"{data_dir}/landed_files.parquet")
-    return ids
+    return numbered.select("path", "file_id")

@@ -6,18 +6,22 @@ from routeloom import cli
 from routeloom.plans.inputs import prepare_inputs
 from routeloom.plans.terms_sql import csv_records, json_records
 from tests.comparison import run_sql, unzip, values
+from tests.inputs import landed, write_inputs
 from tests.realtime_schema import FeedMessage
 
 RAW_FILES = {
-    "100/trip_heads.csv": "trip_id\nsuperseded,07:00,07:00,A,1,,,,,T",
-    "200/trip_heads.csv": "trip_id\nt1,23:58,23:58,A,1,,,,,T",
+    "100/trip_heads.csv": "trip_id\nt0,06:00,06:00,A,1,,,,,T\nt1,07:00,07:00,A,1,,,,,T",
+    "200/stop_times.txt": "trip_id\nt1,23:58,23:58,A,1,,,,,T",
     "100/templates.csv": "line\n1,1,A,,0:00,,,,,T\n1,2,B,,0:05,,,,,T",
     "100/trips.csv": "route_id\nR,WD,t1,Harbour,0,,S",
+    "200/trips.txt": "route_id\nR,WD,t0,Harbour,0,,S",
     "100/stops.csv": "stop_id\nA,1,Square,,1,1\nB,2,Harbour,,1.001,1",
-    "100/routes.csv": "route_id\nR",
+    "200/stops.csv": "<html>Busy</html>",
+    "100/routes.csv": 'route_id\nR,,old\nQ,,"a ""quoted"", long\nname"',
+    "200/routes.csv": "route_id\nR,,new",
     "100/calendar.csv": "service_id\nWD,1,1,1,1,1,0,0,20170301,20170331",
     "100/route_relations.csv": "S,Square to Harbour,7\nS,Listed again,8",
-    "100/map.xml": """<osm>
+    "100/map.osm": """<osm>
         <node id="1" version="1" lat="1" lon="1"/><node id="2" version="2" lat="1.001" lon="1"/>
         <way id="3" version="1"><nd ref="1"/><nd ref="2"/><tag k="highway" v="primary"/></way></osm>""",
     "200/map-r7.xml": """<osm><node id="2" version="1" lat="9" lon="9"/>
@@ -45,7 +49,10 @@ def test_raw_files_become_a_clean_archive_and_a_matched_vehicle_feed(spark, tmp_
     feed = unzip(tmp_path / "out" / "archives" / "town.zip")
     tables = ["calendar", "routes", "shapes", "stop_times", "stops", "trips"]
     assert sorted(feed) == [f"{table}.txt" for table in tables]
-    assert [call[:2] for call in feed["stop_times.txt"][1:]] == [["t1", "23:58:00"], ["t1", "24:03:00"]]
+    times = [["t0", "06:00:00"], ["t0", "06:05:00"], ["t1", "23:58:00"], ["t1", "24:03:00"]]
+    assert [call[:2] for call in feed["stop_times.txt"][1:]] == times
+    assert [stop[0] for stop in feed["stops.txt"][1:]] == ["A", "B"]
+    assert [route[:3] for route in feed["routes.txt"][1:]] == [["Q", "", 'a "quoted", long\nname'], ["R", "", "new"]]
     assert feed["shapes.txt"][1:] == [["S", "1.0", "1.0", "1", "0"], ["S", "1.001", "1.0", "2", "111"]]
     assert not list((tmp_path / "out" / "reports" / "findings").glob("feed_id=*"))
 
@@ -54,8 +61,11 @@ def test_raw_files_become_a_clean_archive_and_a_matched_vehicle_feed(spark, tmp_
     assert (entity.id, entity.vehicle.trip.trip_id) == ("vehicle_position_42", "t1")
 
 
-def test_prepared_archives_hold_each_landed_record_once_in_load_order(spark, rough_dir, tmp_path):
+def test_prepared_tables_hold_every_landed_trip_and_each_polled_record_once(spark, rough_dir, tmp_path):
     counts = prepare_inputs(spark, rough_dir, str(tmp_path)).where("table_name = 'positions'")
+    trips = "SELECT DISTINCT feed_id, trip_id FROM {} WHERE trip_id IS NOT NULL ORDER BY ALL"
+    assert run_sql(str(tmp_path), trips.format("trips")).equals(run_sql(rough_dir, trips.format(csv_records("trips"))))
+
     columns = "feed_id, snapshot_at, vehicle_id, observed_at, lat"
     landed = f"""
         SELECT {columns} FROM (FROM {csv_records("positions")} UNION ALL FROM {json_records("positions")})
@@ -66,6 +76,15 @@ def test_prepared_archives_hold_each_landed_record_once_in_load_order(spark, rou
     assert sum(count for (count,) in values(counts, "row_count")) == prepared.num_rows > 0
 
 
+def test_a_rebuild_with_more_files_renumbers_no_record(spark, tmp_path):
+    def record_ids(name, *vehicles):
+        files = [landed("positions", "csv", f"header\n{v}\n{v + 1}", file_id=v, path=str(v)) for v in vehicles]
+        prepare_inputs(spark, write_inputs(tmp_path / name, landed_files=files), f"{tmp_path}/{name}-out")
+        return values(spark.read.parquet(f"{tmp_path}/{name}-out/positions.parquet"), "vehicle_id", "record_id")
+
+    assert record_ids("first", 20) == record_ids("second", 10, 20)[2:]
+
+
 def test_inputs_are_not_prepared_over_the_files_they_come_from(spark, tmp_path):
     with pytest.raises(ValueError, match="another output folder"):
         prepare_inputs(spark, str(tmp_path), f"{tmp_path}/")
