@@ -30,8 +30,11 @@ def read_fleet_json(files: DataFrame, dataset: str) -> DataFrame:
     """
     field_names = FLEET_FIELD_NAMES[dataset]
     documents = spread(files.where((F.col("file_format") == "json") & (F.col("dataset") == dataset)))
-    parsed = documents.withColumn("parsed", _parse(F.col("body"), field_names))
-    resources = F.when(F.col("parsed.complete"), F.col("parsed.document.resources"))
+    # The parser stops at the end of the first value, so the body goes into an array before a seal that
+    # it cannot contain, its own hash. It is one whole value only if that seal comes out second.
+    seal = F.xxhash64("body").cast("string")
+    parsed = documents.withColumn("parsed", _parse(F.col("body"), seal, field_names))
+    resources = F.when(F.get("parsed", 1)["seal"] == seal, F.get("parsed", 0)["resources"])
     records = parsed.withColumn("resources", resources).select(
         *FILE_COLUMNS,
         F.col("resources").isNull().alias("is_broken"),
@@ -51,17 +54,16 @@ def read_fleet_records(files: DataFrame, dataset: str) -> DataFrame:
     return read_fleet_json(files, dataset).unionByName(from_csv)
 
 
-def _parse(body: Column, field_names: list[str]) -> Column:
-    """The ``document`` with every value as text, and whether it was ``complete``."""
+def _parse(body: Column, seal: Column, field_names: list[str]) -> Column:
+    """The document, with every value as text, and whatever follows it up to the ``seal``."""
     # Left bare, a number would be respelt by the parser: 0.0002 would come out as 2.0E-4.
     quoted = F.regexp_replace(body, _NEXT_BARE_NUMBER, '$1"$2"')
     numbers_quoted = F.when(body.rlike(_RESPELT_NUMBER), quoted).otherwise(body)
-    # The parser stops at the end of the first value. An envelope makes it notice what follows.
-    enveloped = F.concat(F.lit('{"document":'), numbers_quoted, F.lit(',"complete":true}'))
+    enveloped = F.concat(F.lit("["), numbers_quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     record = ddl(dict.fromkeys(field_names, "string"))
-    schema = f"document struct<resources array<struct<{record}>>>, complete boolean"
+    schema = f"array<struct<resources array<struct<{record}>>, seal string>>"
     parsed = F.from_json(enveloped, schema, _STRICT_JSON)
     # That gives up on an array with a stray scalar in it, which the slower variant cast survives.
-    tolerant = F.try_variant_get(F.try_parse_json(enveloped), "$", f"struct<{schema}>")
-    succeeded = F.filter(F.array(parsed), lambda result: result["document"]["resources"].isNotNull())
+    tolerant = F.try_variant_get(F.try_parse_json(enveloped), "$", schema)
+    succeeded = F.filter(F.array(parsed), lambda values: F.get(values, 0)["resources"].isNotNull())
     return F.coalesce(F.get(succeeded, 0), tolerant)

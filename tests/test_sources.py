@@ -91,6 +91,9 @@ def test_json_documents_are_sound_or_broken_as_a_whole(table):
         '{"resources": {"uri": "a"}}',
         '{"resources": null}',
         '[{"resources": []}]',
+        '{"resources":[{"uri":"a"}]},"summary":{"items":1}',
+        '{"resources": [{"uri": "a"}]}, {"seal": "0"}',
+        '{"resources": [{"uri": "a"}]}] trailing',
     ]
     bodies = ['{"resources": []}', '{"resources": [null, 3, {"uri": "c"}]}', *broken]
     read = read_fleet_json(
@@ -137,8 +140,11 @@ def test_a_landing_folder_is_registered_once_in_order_of_fetch(spark, tmp_path):
 
     land("north/op0/1488762000/trip_heads.csv", "later")
     land("south/op1/1488758400/map-r14.xml", "earlier ñ")
-    land("south/notes.txt", "ignored")
+    for skipped in ("south/notes.txt", "south/op1/5/notes.txt", "south/op1/5/stops.ods"):
+        land(skipped, "ignored")
     assert register() == 2
+    faults = values(spark.read.parquet(f"{tmp_path}/data/reports/skipped_files"), "fault")
+    assert faults == [("unknown_dataset",), ("unknown_format",), ("unknown_layout",)]
     land("north/op0/1488758460/positions.json", "late")
     assert (register(), register()) == (1, 0)
 
