@@ -20,16 +20,16 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routeloom.sinks.files import arrow_location, feed_file, list_files, replacing
-from routeloom.workspace import absolute_uri, stage
+from routeloom.sinks.files import arrow_location, feed_file, list_files, replacing, write_feed_files
+from routeloom.sinks.tables import read_stored, write_table
+from routeloom.workspace import absolute_uri, exists, stage
 
 _PART_NUMBERS = r"(?:^|/)part-(\d+)-[^/]*c(\d+)\.csv$"
-_BLOCK = (
-    "feed_id string, file_name string, part string, header binary, size bigint, crc bigint, deflated binary"
-)
+_BLOCK = """feed_id string, file_name string, part string, header binary, zip64 boolean,
+    size bigint, crc bigint, deflated binary"""
 _PLACED_BLOCK = (
     "feed_id string, file_name string, archive string, is_header boolean, offset bigint, length bigint"
 )
@@ -39,6 +39,9 @@ _FINAL_DEFLATE_BLOCK = b"\x03\x00"
 _SIZES_FOLLOW_DATA = 0x08
 _DATA_DESCRIPTOR = b"PK\x07\x08"
 _CRC32_POLYNOMIAL = 0xEDB88320
+_EMPTY_ARCHIVE = b"PK\x05\x06" + bytes(18)
+# Well below what 32 bits can count, even if compression should make a file grow.
+_ZIP64_FROM_BYTES = 2**31
 
 
 def bundle_feeds(
@@ -46,6 +49,9 @@ def bundle_feeds(
 ) -> DataFrame:
     """Zip the published ``tables`` of each feed into ``<archive_folder>/<feed_id>.zip``.
 
+    ``<archive_folder>.manifest`` lists the feeds that have an archive. One that it listed before and
+    that has no tables now is withdrawn: its zip is published again, with nothing in it.
+
     Returns where each block of each file lies in its archive.
     """
     folder_uri = absolute_uri(spark, archive_folder)
@@ -57,14 +63,22 @@ def bundle_feeds(
 
     parts = list_files(spark, tables_folder, [f"{table}.txt" for table in tables])
     order = [F.regexp_extract("part", _PART_NUMBERS, group).cast("bigint") for group in (1, 2)]
-    return stage(
+    file_size = F.sum("size").over(Window.partitionBy(F.regexp_replace("uri", "[^/]*$", "")))
+    blocks = stage(
         parts.where(F.col("uri").rlike(_PART_NUMBERS))
+        .withColumn("zip64", file_size >= _ZIP64_FROM_BYTES)
         .repartition(spark.sparkContext.defaultParallelism, "uri")
         .mapInArrow(_compress_parts, _BLOCK)
         .repartition("feed_id")
         .sortWithinPartitions("feed_id", "file_name", *order)
         .mapInArrow(assemble, _PLACED_BLOCK)
     )
+    feeds, manifest = blocks.select("feed_id", "archive").distinct(), f"{archive_folder}.manifest"
+    if exists(spark, manifest):
+        gone = read_stored(spark, manifest, feeds.schema).join(feeds, "feed_id", "left_anti")
+        write_feed_files(gone.withColumn("archive", F.lit(_EMPTY_ARCHIVE)), "archive", archive_folder, "zip")
+    write_table(feeds, manifest)
+    return blocks
 
 
 def describe_archives(blocks: DataFrame) -> DataFrame:
@@ -90,14 +104,14 @@ def describe_archives(blocks: DataFrame) -> DataFrame:
 
 def _compress_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block per CSV part, with its header line set apart. Only one part is held at a time."""
-    for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
-        file_system, path = arrow_location(uri)
+    for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
+        file_system, path = arrow_location(listed["uri"])
         file_name, feed_folder, part = path.split("/")[-3:]
         with file_system.open_input_stream(path) as stream:
             header, line_end, records = stream.readall().partition(b"\n")
         feed_id = unquote(feed_folder.removeprefix("feed_id="))
         origin = {"feed_id": feed_id, "file_name": file_name, "part": part, "header": header + line_end}
-        yield pa.RecordBatch.from_pylist([origin | _compress(records)])
+        yield pa.RecordBatch.from_pylist([origin | {"zip64": listed["zip64"]} | _compress(records)])
 
 
 def _compress(data: bytes) -> dict:
@@ -125,9 +139,9 @@ def _write_entry(stream: pa.NativeFile, entry: zipfile.ZipInfo, blocks: Iterator
     entry.flag_bits |= _SIZES_FOLLOW_DATA
     entry.external_attr = 0o644 << 16
     entry.header_offset, entry.CRC = stream.tell(), 0
-    stream.write(entry.FileHeader(zip64=False))
-
     first = next(blocks)
+    stream.write(entry.FileHeader(zip64=first["zip64"]))
+
     placed = []
     for block in chain([_compress(first["header"]), first], blocks):
         offset, length = stream.tell(), stream.write(block["deflated"])
@@ -137,7 +151,7 @@ def _write_entry(stream: pa.NativeFile, entry: zipfile.ZipInfo, blocks: Iterator
     stream.write(_FINAL_DEFLATE_BLOCK)
     entry.compress_size = stream.tell() - placed[0]["offset"]
 
-    layout = "<LQQ" if max(entry.file_size, entry.compress_size) >= 0xFFFFFFFF else "<LLL"
+    layout = "<LQQ" if first["zip64"] else "<LLL"
     stream.write(_DATA_DESCRIPTOR + struct.pack(layout, entry.CRC, entry.compress_size, entry.file_size))
     return placed
 

@@ -1,5 +1,6 @@
 """GTFS files, archives and validation, and the command line that produces them."""
 
+import struct
 import zlib
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from routeloom import cli
 from routeloom.jobs import all_jobs
 from routeloom.operators.validation import validate_feed
 from routeloom.plans.static_feed_sql import BUILD_STATIC_FEED
+from routeloom.sinks import archives
 from routeloom.sinks.archives import bundle_feeds, combine_crc32, describe_archives
 from routeloom.sinks.gtfs import read_published_table, write_gtfs_table
 from tests.comparison import run_sql, unzip, values
@@ -57,6 +59,28 @@ def test_awkward_text_survives_many_parts_and_one_archive(spark, table, tmp_path
     assert set(read_back) == {(feed, name or None) for feed in feeds for name in names}
 
 
+def test_a_feed_that_has_gone_is_withdrawn(spark, table, tmp_path):
+    def publish(*feeds):
+        write_gtfs_table(table("stops", *({"feed_id": feed} for feed in feeds)), str(tmp_path), "stops")
+        bundle_feeds(spark, str(tmp_path), ["stops"], f"{tmp_path}/zips")
+        listed = values(spark.read.parquet(f"{tmp_path}/zips.manifest"), "feed_id")
+        return listed, {path.stem for path in (tmp_path / "zips").iterdir() if unzip(path)}
+
+    assert publish("f", "g") == ([("f",), ("g",)], {"f", "g"})
+    assert publish("f") == ([("f",)], {"f"})
+
+
+def test_a_huge_file_announces_its_wide_sizes_in_its_local_header(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_ZIP64_FROM_BYTES", 10)
+    write_gtfs_table(table("stops", {"stop_id": "A"}), str(tmp_path), "stops")
+    bundle_feeds(spark, str(tmp_path), ["stops"], f"{tmp_path}/zips")
+
+    data, rows = (tmp_path / "zips" / "f.zip").read_bytes(), unzip(tmp_path / "zips" / "f.zip")["stops.txt"]
+    assert struct.unpack_from("<HH", data, 30 + len("stops.txt")) == (1, 16)
+    *_, size = struct.unpack_from("<LQQ", data, data.index(b"PK\x07\x08") + 4)
+    assert size == sum(len(",".join(row)) + 1 for row in rows)
+
+
 def test_the_command_line_publishes_the_same_sorted_archives_twice(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     command = ["build_static_feed", "--input", small_dir, "--output", str(tmp_path)]
