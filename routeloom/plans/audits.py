@@ -123,7 +123,8 @@ def cancelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that short turns and express runs take out, for notices at the stops affected."""
     rules, heads, templates = read_tables(spark, data_dir, "edit_rules", "trip_heads", "templates")
-    edited = timetable.sheets_of_trips(heads, templates, edits.named_trips(rules, "truncate", "skip"))
+    running = edits.cancel_trips(edits.named_trips(rules, "truncate", "skip"), rules)
+    edited = timetable.sheets_of_trips(heads, templates, running)
     return audits.removed_calls(stage(timetable.expand_timetable(*edited).calls()), rules)
 
 

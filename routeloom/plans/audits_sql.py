@@ -9,6 +9,7 @@ from routeloom.plans.timetable_sql import (
     BUILD_STOP_TIMES_LEGACY,
     BUILD_TRIPS,
     EXPAND_STOP_TIMES,
+    NOT_CANCELLED,
     PUBLISHED_CALLS,
     REPAIR_TEMPLATES,
 )
@@ -101,7 +102,8 @@ CANCELLED_TRIPS = f"""
 
 REMOVED_CALLS = f"""
     SELECT c.* EXCLUDE (stop_headsign, is_head), min(r.rule_id) AS rule_id, arg_min(r.kind, r.rule_id) AS kind
-    FROM ({EXPAND_STOP_TIMES}) c JOIN edit_rules r ON r.feed_id = c.feed_id AND target = trip_id
+    FROM (FROM ({EXPAND_STOP_TIMES}) t WHERE {NOT_CANCELLED}) c
+    JOIN edit_rules r ON r.feed_id = c.feed_id AND target = trip_id
     WHERE r.kind = 'truncate' AND stop_sequence > seq1
         OR r.kind = 'skip' AND stop_sequence BETWEEN seq1 AND seq2
     GROUP BY ALL"""

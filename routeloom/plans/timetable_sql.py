@@ -5,7 +5,7 @@ from routeloom.plans.terms_sql import clock, fits_pattern, seconds
 _CALL = "feed_id, trip_id, stop_sequence, stop_id, arrival_sec, departure_sec"
 _ATTRIBUTES = "stop_headsign, pickup_type, drop_off_type, shape_dist_traveled"
 
-_NOT_CANCELLED = f"""NOT EXISTS (
+NOT_CANCELLED = f"""NOT EXISTS (
     SELECT 1 FROM edit_rules r WHERE r.feed_id = t.feed_id AND (
         r.kind = 'cancel' AND r.target = t.trip_id
         OR r.kind = 'cancel_like' AND {fits_pattern("t.trip_id", "r.target")}))"""
@@ -65,7 +65,7 @@ PUBLISHED_CALLS = f"""
     WITH renumbered AS (
         SELECT * REPLACE (CAST(dense_rank() OVER (PARTITION BY feed_id, trip_id ORDER BY stop_sequence)
             AS INT) AS stop_sequence)
-        FROM {_expanded(f"(SELECT * FROM {_HEADS} t WHERE {_NOT_CANCELLED})")} t WHERE {_NOT_CUT}),
+        FROM {_expanded(f"(SELECT * FROM {_HEADS} t WHERE {NOT_CANCELLED})")} t WHERE {_NOT_CUT}),
     delayed AS (
         SELECT *, CAST(if(arrival_sec IS NULL, 0,
             (rank() OVER (tied ORDER BY stop_sequence) - 1) * (59 // count(*) OVER tied)) AS INT) AS delay
@@ -77,7 +77,7 @@ BUILD_STOP_TIMES = _as_published(PUBLISHED_CALLS)
 
 _EDITED_HEADS = f"""(
     SELECT * REPLACE ({_REMAPPED} AS stop_sequence) FROM {_HEADS} t
-    WHERE {_NOT_CANCELLED} AND {_NOT_CUT})"""
+    WHERE {NOT_CANCELLED} AND {_NOT_CUT})"""
 
 BUILD_STOP_TIMES_LEGACY = _as_published(f"""
     WITH judged AS (
@@ -103,7 +103,7 @@ BUILD_TRIPS = f"""
                       AND r.feed_id = t.feed_id AND r.target = t.trip_id),
             trip_headsign) AS trip_headsign,
         direction_id, block_id, shape_id, wheelchair_accessible
-    FROM trips t WHERE trip_id IS NOT NULL AND {_NOT_CANCELLED}"""
+    FROM trips t WHERE trip_id IS NOT NULL AND {NOT_CANCELLED}"""
 
 DUPLICATE_TRIP_HEADS = f"""
     SELECT feed_id, trip_id, count(*) AS head_count,
