@@ -29,9 +29,7 @@ def sound_calls(published: Timetable) -> Timetable:
     """
     totals = {"call_count": F.count("*"), "last_sequence": F.max("stop_sequence")}
     is_sound = (F.col("call_count") == F.col("last_sequence")) & all_present("stop_id", *TIMES)
-    return published.transform(
-        lambda calls: with_trip_totals(calls, published.small_trips, **totals).where(is_sound).select(*CALL)
-    )
+    return published.transform(lambda calls: with_trip_totals(stage(calls), **totals).where(is_sound).select(*CALL))
 
 
 def mark_trip_ends(calls: DataFrame) -> DataFrame:

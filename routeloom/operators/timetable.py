@@ -4,11 +4,11 @@ A *head* is a trip's first call as the planner entered it; a *call* is one visit
 ``arrival_sec`` and ``departure_sec`` in service seconds.
 
 Most trips are another trip run at a different time. Only one *model* of each such family is
-expanded, deduplicated, edited and spread, within a single shuffle by trip. The calls of all the
-others are the model's, shifted, and come from a plain join that needs no sort.
+expanded, deduplicated, edited and spread. The calls of all the others are the model's, shifted,
+and come from a plain join that needs no sort.
 
-That shuffle puts each trip into one task, so it is used only once the trips are known to be
-small. Otherwise whatever concerns a whole trip is aggregated and joined back to its calls.
+No step puts a trip's calls into one task, as a trip id may stand on any number of heads. Whatever
+concerns a whole trip is aggregated, and joined back to its calls sequence by sequence.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from routeloom.functions.times import DAY_SEC, NIGHT_END_SEC, add_offset, parse_
 from routeloom.operators import edits
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import dedup_keep_first, distinct_keys, union_all
-from routeloom.workspace import run_together, stage
+from routeloom.workspace import stage
 
 TEMPLATE = ["feed_id", "template_id"]
 TIMES = ("arrival_sec", "departure_sec")
@@ -34,9 +34,6 @@ HEAD_ATTRIBUTES = ["stop_headsign", "pickup_type", "drop_off_type", "shape_dist_
 
 _HEAD_CONTENT = ["template_id", "stop_sequence", "stop_id", *HEAD_ATTRIBUTES]
 
-# Trips count as small if none has more heads than this, and no template more rows.
-SMALL_TRIP_ROWS = 2_000
-
 # Tied calls are spread over the seconds that remain of their minute.
 _SPARE_SECONDS = 59
 _AFTER_ALL_HEADS = 2**63 - 1
@@ -47,12 +44,10 @@ class Timetable:
     """The calls of the models, and each trip's ``model_id`` and ``shift_sec`` from its model.
 
     In ``model_calls`` a model's id stands in ``trip_id``, so whatever works on calls works on them.
-    ``small_trips`` says that every trip is known to be small enough for one task.
     """
 
     model_calls: DataFrame
     trips: DataFrame
-    small_trips: bool = False
 
     @classmethod
     def of(cls, calls: DataFrame) -> Timetable:
@@ -122,46 +117,40 @@ def expand_stop_times(heads: DataFrame, templates: DataFrame, compat: bool = Fal
     return departures.join(offsets, TEMPLATE).withColumns(times).select(*CALL)
 
 
-def merge_stop_times(heads: DataFrame, expanded: DataFrame, small_trips: bool = False) -> DataFrame:
-    """Pool heads and expanded calls. Of equal calls the first head wins and keeps its attributes.
-
-    The calls of ``small_trips`` are partitioned by trip, so that later windows need no shuffle.
-    """
+def merge_stop_times(heads: DataFrame, expanded: DataFrame) -> DataFrame:
+    """Pool heads and expanded calls. Of equal calls the first head wins and keeps its attributes."""
     pooled = heads.select(*CALL, *HEAD_ATTRIBUTES, "row_id").unionByName(
         expanded.withColumn("row_id", F.lit(_AFTER_ALL_HEADS)), allowMissingColumns=True
     )
     return (
-        dedup_keep_first(pooled.repartition(*TRIP) if small_trips else pooled, CALL, ["row_id"])
+        dedup_keep_first(pooled, CALL, ["row_id"])
         .withColumn("is_head", F.col("row_id") < _AFTER_ALL_HEADS)
         .drop("row_id")
     )
 
 
-def with_trip_totals(calls: DataFrame, small_trips: bool, **totals: Column) -> DataFrame:
-    """Add aggregates over its whole trip to each call."""
-    if small_trips:
-        trip = Window.partitionBy(*TRIP)
-        return calls.withColumns({name: total.over(trip) for name, total in totals.items()})
-    per_trip = calls.groupBy(*TRIP).agg(*(total.alias(name) for name, total in totals.items()))
-    return _through_sequences(calls, lambda sequences: sequences.join(per_trip, TRIP))
+def with_trip_totals(calls: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over its whole trip to each call. ``calls`` is read twice."""
+    return calls.join(_trip_sequences(calls, **totals).drop("number"), SEQUENCE, "left")
 
 
-def roll_past_midnight(calls: DataFrame, cutoff: int = NIGHT_END_SEC, small_trips: bool = False) -> DataFrame:
+def roll_past_midnight(calls: DataFrame, cutoff: int = NIGHT_END_SEC) -> DataFrame:
     """Undo wrapped times: move small-hours calls a day on, unless the trip itself starts then."""
     at_night = F.col("arrival_sec") < cutoff
     night_starts = F.count_if((F.col("stop_sequence") == 1) & at_night)
     has_wrapped = (F.col("stop_sequence") > 1) & at_night & (F.col("night_starts") == 0)
-    judged = with_trip_totals(calls, small_trips, night_starts=night_starts)
+    judged = with_trip_totals(calls, night_starts=night_starts)
     return _delay(judged, F.when(has_wrapped, DAY_SEC).otherwise(0)).drop("night_starts")
 
 
-def renumber_stops(calls: DataFrame, small_trips: bool = False) -> DataFrame:
-    """Number each trip's calls from 1 without gaps. Equal sequences stay equal, for validation."""
-    number = F.dense_rank().over(Window.partitionBy(*TRIP).orderBy("stop_sequence"))
-    if small_trips:
-        return calls.withColumn("stop_sequence", number)
-    numbered = _through_sequences(calls, lambda sequences: sequences.withColumn("number", number))
-    return numbered.withColumn("stop_sequence", F.col("number")).select(*calls.columns)
+def renumber_stops(calls: DataFrame) -> DataFrame:
+    """Number each trip's calls from 1 without gaps. Equal sequences stay equal, for validation.
+
+    ``calls`` is read twice, and joined only to the few sequences that move.
+    """
+    moves = _trip_sequences(calls).where(F.col("number") != F.col("stop_sequence"))
+    numbered = calls.join(moves, SEQUENCE, "left")
+    return numbered.withColumn("stop_sequence", F.coalesce("number", "stop_sequence")).select(*calls.columns)
 
 
 def spread_tied_times(calls: DataFrame, compat: bool = False) -> DataFrame:
@@ -188,16 +177,12 @@ def assign_models(heads: DataFrame, *singled_out: DataFrame) -> DataFrame:
 
     Trips whose heads differ only in when they start share a model, which starts at 06:00. A trip
     with several heads, or one that is ``singled_out``, is its own model. ``is_first`` marks one
-    head of each trip, and ``head_count`` says how many it has.
+    head of each trip.
     """
     unshared = (
         union_all([heads.select(*TRIP, "row_id"), *(named.select(*TRIP) for named in singled_out)])
         .groupBy(*TRIP)
-        .agg(
-            F.min("row_id").alias("first_row_id"),
-            F.count("row_id").alias("head_count"),
-            F.count("*").alias("mentions"),
-        )
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("mentions"))
         .where(F.col("mentions") > 1)
     )
     is_shared = F.col("mentions").isNull()
@@ -209,7 +194,6 @@ def assign_models(heads: DataFrame, *singled_out: DataFrame) -> DataFrame:
         F.when(is_shared, family).otherwise(F.col("trip_id")).alias("model_id"),
         F.zeroifnull(F.when(is_shared, F.least(*TIMES) - NIGHT_END_SEC)).alias("shift_sec"),
         (is_shared | (F.col("row_id") == F.col("first_row_id"))).alias("is_first"),
-        F.coalesce("head_count", F.lit(1)).alias("head_count"),
     )
 
 
@@ -224,16 +208,14 @@ def sheets_of_trips(
 def expand_timetable(trip_heads: DataFrame, templates: DataFrame, *singled_out: DataFrame) -> Timetable:
     """Every trip's distinct calls before edits. Trips that are to be edited must be ``singled_out``."""
     heads = assign_models(_sequenced_heads(trip_heads), *singled_out)
-    return _expand_models(heads, templates, for_windows=False)
+    return _expand_models(heads, templates)
 
 
 def build_timetable(trip_heads: DataFrame, templates: DataFrame, rules: DataFrame) -> Timetable:
     """The timetable to publish: expanded, edited, renumbered, and with tied times separated."""
     heads = assign_models(_sequenced_heads(trip_heads), edits.named_trips(rules, "truncate", "skip"))
     expanded = _expand_models(edits.cancel_trips(heads, rules, trip_heads), templates)
-    return expanded.transform(
-        lambda calls: spread_tied_times(renumber_stops(shorten_trips(calls, rules), expanded.small_trips))
-    )
+    return expanded.transform(lambda calls: spread_tied_times(renumber_stops(stage(shorten_trips(calls, rules)))))
 
 
 def build_legacy_timetable(trip_heads: DataFrame, templates: DataFrame, rules: DataFrame) -> Timetable:
@@ -249,8 +231,7 @@ def build_legacy_timetable(trip_heads: DataFrame, templates: DataFrame, rules: D
         (F.least(*TIMES) < NIGHT_END_SEC) | (F.greatest(*TIMES) + F.col("duration") >= DAY_SEC)
     )
     expanded = _expand_models(assign_models(heads, night_trips), templates, compat=True)
-    rolled = expanded.transform(lambda calls: roll_past_midnight(calls, small_trips=expanded.small_trips))
-    return rolled.transform(lambda calls: spread_tied_times(calls, compat=True))
+    return expanded.transform(lambda calls: spread_tied_times(roll_past_midnight(stage(calls)), compat=True))
 
 
 def build_stop_times(
@@ -312,32 +293,27 @@ def _sequenced_heads(trip_heads: DataFrame) -> DataFrame:
     return timed_heads(trip_heads.where(F.col("stop_sequence").isNotNull()))
 
 
-def _expand_models(
-    heads: DataFrame, templates: DataFrame, compat: bool = False, for_windows: bool = True
-) -> Timetable:
-    """Expand the heads of :func:`assign_models`. Sizes are only checked ``for_windows`` over trips."""
+def _expand_models(heads: DataFrame, templates: DataFrame, compat: bool = False) -> Timetable:
+    """Expand the heads of :func:`assign_models`."""
     model_times = [(F.col(name) - F.col("shift_sec")).alias(name) for name in TIMES]
     trip_columns = [*TRIP, "model_id", "shift_sec"]
-    kept = heads.select(*trip_columns, "is_first", "head_count", "row_id", *_HEAD_CONTENT, *model_times)
-    sizes = templates.where(all_present("template_id")).groupBy(*TEMPLATE).count()
-    heads, templates_are_short = run_together(
-        heads.sparkSession,
-        lambda: stage(kept),
-        lambda: for_windows and sizes.where(F.col("count") > SMALL_TRIP_ROWS).isEmpty(),
-    )
-    small_trips = templates_are_short and heads.where(F.col("head_count") > SMALL_TRIP_ROWS).isEmpty()
+    heads = stage(heads.select(*trip_columns, "is_first", "row_id", *_HEAD_CONTENT, *model_times))
     model_heads = heads.groupBy("feed_id", F.col("model_id").alias("trip_id"), *_HEAD_CONTENT, *TIMES).agg(
         F.min("row_id").alias("row_id")
     )
-    calls = merge_stop_times(model_heads, expand_stop_times(model_heads, templates, compat), small_trips)
-    if for_windows and not small_trips:
-        calls = stage(calls)
-    return Timetable(calls, heads.where("is_first").select(*trip_columns), small_trips)
+    calls = merge_stop_times(model_heads, expand_stop_times(model_heads, templates, compat))
+    return Timetable(calls, heads.where("is_first").select(*trip_columns))
 
 
-def _through_sequences(calls: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add columns to each trip's distinct sequences, and join its calls to those across many tasks."""
-    return calls.join(enrich(calls.select(*SEQUENCE).distinct()).hint("merge"), SEQUENCE)
+def _trip_sequences(calls: DataFrame, **totals: Column) -> DataFrame:
+    """Each trip's distinct sequences, with their ``number`` in order and the trip's ``totals``."""
+    sequences = F.sort_array(F.collect_set("stop_sequence")).alias("sequences")
+    return (
+        calls.groupBy(*TRIP)
+        .agg(sequences, *(total.alias(name) for name, total in totals.items()))
+        .select(*TRIP, *totals, F.posexplode("sequences").alias("number", "stop_sequence"))
+        .withColumn("number", F.col("number") + 1)
+    )
 
 
 def _tie_step(call_count: Column) -> Column:
