@@ -12,6 +12,7 @@ from routeloom.functions.geo import point_distance
 from routeloom.operators.edits import TRIP, pattern_hits, rules_of_kind
 from routeloom.operators.entities import destination_contains
 from routeloom.operators.keys import distinct_keys, first_rows, union_all
+from routeloom.operators.lanes import join_in_lanes
 from routeloom.operators.service import SERVICE, trip_spans, trips_having
 from routeloom.operators.shapes import RETURN_SUFFIX, SHAPE
 from routeloom.operators.stops import STOP, located_stops
@@ -96,7 +97,7 @@ def block_overlaps(timetable: Timetable, trips: DataFrame) -> DataFrame:
         "slot", F.floor(later["start_sec"] / _BLOCK_SLOT_SEC)
     )
     return (
-        running.join(starting, [*block, "slot"])
+        join_in_lanes(running, starting, [*block, "slot"])
         .where((earlier < later) & (later["start_sec"] < earlier["end_sec"]))
         .select(
             "feed_id",

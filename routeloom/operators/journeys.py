@@ -1,8 +1,8 @@
 """Where riders can get to from each station, for all stations at once.
 
-A *line* is a list of calls that vehicles run at one or more times. Each network of lines is cut
-into districts of bounded size, and each task searches one district for a bounded number of
-stations. What it reaches at stops that other districts share is passed on to those, until nothing
+A *line* is a list of calls that vehicles run at one or more times. Lines that hang together are cut
+into districts of bounded size, and a district's stations are dealt over as many tasks as their work
+calls for. What a task reaches at stops that other districts share is passed on to those, until nothing
 improves. The cut therefore decides how many passes are needed, usually one, but never the result.
 """
 
@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.columns import all_present, floor_div
 from routeloom.functions.times import HOUR_SEC
+from routeloom.operators.components import connected_components
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import union_all
+from routeloom.operators.lanes import copy_to_lanes, count_lanes, deal_to_lanes
+from routeloom.operators.series import number_rows
 from routeloom.operators.service import SERVICE, trips_having
 from routeloom.operators.stops import STOP
 from routeloom.operators.timetable import TEMPLATE, Timetable
 from routeloom.workspace import stage
 
 LINES_PER_DISTRICT = 30_000
-_SEEDS_PER_TASK = 2_000
+# The work of a task, counted as seeds times the calls of their district.
+_WORK_PER_LANE = 500_000
 # A task searches for as many stations at a time as keep stations times calls below this.
 _CELLS_IN_MEMORY = 4_000_000
 # Larger than any time, so that one integer can hold both a group and a time within it.
@@ -91,10 +95,12 @@ def _search(origins: DataFrame, lines: DataFrame, network: list[str], change: in
     stop, search = [*network, "stop_id"], [*network, "station_id"]
     doors = stage(
         lines.select(*network, "district", F.explode("calls.stop_id").alias("stop_id"))
-        .distinct()
+        .groupBy(*stop, "district")
+        .count()
+        .withColumn("district_calls", F.sum("count").over(Window.partitionBy(*network, "district")))
         .withColumn("is_border", F.count("*").over(Window.partitionBy(*stop)) > 1)
     )
-    labels = improved = stage(_explore(origins.join(doors, STOP), lines, network, change))
+    labels = improved = stage(_explore(stage(origins.join(doors, STOP)), lines, network, change))
     finished = []
     while True:
         crossings = improved.join(doors.where("is_border"), stop)
@@ -117,26 +123,22 @@ def _search(origins: DataFrame, lines: DataFrame, network: list[str], change: in
 
 
 def _in_districts(lines: DataFrame, network: list[str], size: int) -> DataFrame:
-    """Cut networks of over ``size`` lines in the order of stop ids, which tend to follow the map."""
-    crowded = lines.groupBy(*network).count().where(F.col("count") > size)
-    return stage(
-        lines.orderBy(*network, F.array_min("calls.stop_id"))
-        .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("piece", floor_div(F.col("position"), size))
-        .join(crowded, network, "left")
-        .select(*lines.columns, F.nvl2("count", "piece", F.lit(0)).alias("district"))
-    )
+    """Part the lines that share no stops, which is free, and cut each part into runs of ``size`` lines."""
+    lowest_stop = F.array_min("calls.stop_id")
+    links = lines.select("feed_id", lowest_stop.alias("a"), F.explode("calls.stop_id").alias("b"))
+    parts = lines.withColumn("node", lowest_stop).join(connected_components(links), ["feed_id", "node"])
+    numbered = number_rows(parts, [*network, "component"], F.col("node"), ["calls"], "number")
+    district = F.xxhash64("component", floor_div(F.col("number") - 1, size)).alias("district")
+    return stage(numbered.select(*lines.columns, district))
 
 
 def _explore(seeds: DataFrame, lines: DataFrame, network: list[str], change: int) -> DataFrame:
     """Everything that the seeds reach within their own district, which is noted as ``found_in``."""
     district = [*network, "district"]
-    seeds = seeds.select(*district, "station_id", "stop_id", "cost")
-    columns = seeds.columns
-    lanes = seeds.groupBy(*district).agg(F.ceil(F.count("*") / _SEEDS_PER_TASK).alias("lanes"))
-    dealt = seeds.join(lanes, district).withColumn("lane", F.pmod(F.xxhash64("station_id"), "lanes"))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    copied = lines.join(lanes, district).withColumn("lane", every_lane)
+    columns = [*district, "station_id", "stop_id", "cost"]
+    lanes = count_lanes(seeds, district, F.least(F.sum("district_calls") / _WORK_PER_LANE, F.count("*")))
+    seeds = seeds.select(*columns)
+    dealt, copied = deal_to_lanes(seeds, lanes, "station_id"), copy_to_lanes(lines, lanes)
 
     def explore(lane_seeds: pa.Table, district_lines: pa.Table) -> pa.Table:
         starts = lane_seeds.select(columns)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import all_present
@@ -17,6 +17,7 @@ from routeloom.functions.times import (
     second_of_day,
     service_weekday,
 )
+from routeloom.operators.lanes import join_in_lanes
 
 DUTY = ["feed_id", "duty"]
 
@@ -58,7 +59,7 @@ def match_trips(positions: DataFrame, schedule: DataFrame, compat: bool = False)
     the night of the day before, which is how legacy matching missed night services.
     """
     fixes, starts = filter_match_inputs(positions, schedule)
-    return _join_on_clock(fixes, _eligible_spans(starts, compat), "observed_at")
+    return _join_on_clock(fixes, _eligible_spans(starts, compat), "observed_at", join_in_lanes)
 
 
 def duty_timeline(schedule: DataFrame) -> DataFrame:
@@ -94,6 +95,22 @@ def match_current_trip(positions: DataFrame, schedule: DataFrame) -> DataFrame:
     return match_timeline(positions, duty_timeline(schedule))
 
 
+def match_editions(positions: DataFrame, editions: DataFrame, standing: DataFrame) -> DataFrame:
+    """Match each position to the schedule whose ``snapshot_at`` is its ``schedule_at``.
+
+    Where that is null, the ``standing`` :func:`duty_timeline` applies. Each edition is treated as a
+    feed of its own.
+    """
+
+    def as_own_feed(rows: DataFrame, edition: Column) -> DataFrame:
+        return rows.withColumn("feed_id", F.struct("feed_id", edition.cast("timestamp").alias("edition")))
+
+    timeline = duty_timeline(as_own_feed(editions, F.col("snapshot_at")))
+    timeline = timeline.unionByName(as_own_feed(standing, F.lit(None)))
+    matched = match_timeline(as_own_feed(positions, F.col("schedule_at")), timeline)
+    return matched.withColumn("feed_id", F.col("feed_id.feed_id"))
+
+
 def match_on_local_clock(positions: DataFrame, schedule: DataFrame, feeds: DataFrame) -> DataFrame:
     """As :func:`match_current_trip`, for schedules that follow the feed's ``time_zone``."""
     zones = feeds.select("feed_id", known_zone("time_zone").alias("zone"))
@@ -131,14 +148,14 @@ def _eligible_spans(starts: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
-def _join_on_clock(fixes: DataFrame, spans: DataFrame, clock: str) -> DataFrame:
+def _join_on_clock(fixes: DataFrame, spans: DataFrame, clock: str, join: Callable = DataFrame.join) -> DataFrame:
     from_sec, last_sec = F.greatest("start_sec", "opens_sec"), F.col("until_sec") - 1
     covered = F.sequence(F.floor(from_sec / _SLOT_SEC), F.floor(last_sec / _SLOT_SEC))
     slots = spans.where(from_sec <= last_sec).withColumn("slot", F.explode(covered))
     now = second_of_day(clock)
     timed = fixes.withColumns({"weekday": service_weekday(clock), "slot": F.floor(now / _SLOT_SEC)})
     return (
-        timed.join(slots, [*DUTY, "weekday", "slot"])
+        join(timed, slots, [*DUTY, "weekday", "slot"])
         .where(now.between(from_sec, last_sec))
         .select(*fixes.columns, "start.*", (now - F.col("start_sec")).alias("elapsed_sec"))
     )

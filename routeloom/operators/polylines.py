@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.geo import (
@@ -22,6 +23,7 @@ from routeloom.operators.timetable import TEMPLATE
 
 _SQUARE_DEG = 0.002
 _MAX_INDEXED_SPAN_DEG = 0.02
+_SEGMENTS_PER_CHUNK = 16
 
 
 def place_stops(shape_lines: DataFrame, template_stops: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -84,12 +86,14 @@ def far_from_shape(positions: DataFrame, shapes: Shapes, limit_m: float = 100) -
     """The positions more than ``limit_m`` from their ``shape_id``, with that ``offset_m``.
 
     Most positions are on their route, and a look at the few segments in their own grid square
-    clears them. Only the rest are measured against every segment of their shape.
+    clears them. The rest are measured exactly, against those chunks of their shape whose bounding
+    box is no further away than a vertex known to be near.
     """
     vertex = point("shape_pt_lon", "shape_pt_lat")
     following = F.lead(vertex).over(Window.partitionBy(*RELATION).orderBy("shape_pt_sequence"))
+    chunk = F.floor(F.col("shape_pt_sequence") / _SEGMENTS_PER_CHUNK).alias("chunk")
     segments = shapes.relation_points.select(
-        *RELATION, vertex.alias("start"), following.alias("end")
+        *RELATION, chunk, vertex.alias("start"), following.alias("end")
     ).where(F.col("end").isNotNull())
     offset = segment_offset(point(), "start", "end")
 
@@ -107,13 +111,48 @@ def far_from_shape(positions: DataFrame, shapes: Shapes, limit_m: float = 100) -
     return (
         positions.join(shapes.catalog.select(*SHAPE, "relation_id"), SHAPE)
         .join(indexed, is_near & (offset <= limit_m), "left_anti")
-        .join(segments, RELATION)
+        .join(_chunk_boxes(segments), RELATION)
+        .withColumn("chunk", F.explode(_chunks_in_question()))
+        .drop("boxes")
+        .join(segments, [*RELATION, "chunk"])
         .groupBy(*positions.columns)
         .agg(F.min(offset).alias("offset_m"))
         .where(F.col("offset_m") > limit_m)
     )
 
 
+def _chunk_boxes(segments: DataFrame) -> DataFrame:
+    """Each relation's list of ``boxes``: a chunk's ``low`` and ``high`` corner, and one ``vertex`` of it."""
+    ends = [(F.col("start")[axis], F.col("end")[axis]) for axis in ("lon", "lat")]
+    return (
+        segments.groupBy(*RELATION, "chunk")
+        .agg(
+            point(*(F.min(F.least(*pair)) for pair in ends)).alias("low"),
+            point(*(F.max(F.greatest(*pair)) for pair in ends)).alias("high"),
+            F.min("start").alias("vertex"),
+        )
+        .groupBy(*RELATION)
+        .agg(F.collect_list(F.struct("chunk", "low", "high", "vertex")).alias("boxes"))
+    )
+
+
+def _chunks_in_question() -> Column:
+    """The chunks among a row's ``boxes`` that can hold its nearest segment."""
+    lon, lat = F.col("lon"), F.col("lat")
+
+    def degrees_to(low: Column, high: Column) -> Column:
+        east = F.greatest(low["lon"] - lon, lon - high["lon"], F.lit(0.0)) * F.cos(F.radians(lat))
+        return F.hypot(east, F.greatest(low["lat"] - lat, lat - high["lat"], F.lit(0.0)))
+
+    def within(bound: Column) -> Column:
+        return F.filter("boxes", lambda box: degrees_to(box["low"], box["high"]) <= bound)["chunk"]
+
+    def nearer(bound: Column, box: Column) -> Column:
+        return F.least(bound, degrees_to(box["vertex"], box["vertex"]))
+
+    return F.reduce("boxes", F.lit(math.inf), nearer, within)
+
+
 def monotone_assignment(stops: np.ndarray, points: np.ndarray) -> list[int]:
     """For each stop, the index of its point; ties go to the lower point at the earliest stop.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.geo import line_length, line_merge, point_distance
 from routeloom.operators.keys import distinct_keys
+from routeloom.operators.lanes import join_in_lanes
 from routeloom.operators.shapes import along_route
 from routeloom.operators.street_map import RELATION, WAY
 from routeloom.workspace import stage
@@ -75,7 +76,7 @@ def shared_corridors(members: DataFrame, lines: DataFrame) -> DataFrame:
     users = stage(corridors.withColumn("lines", F.explode("lines")))
     partners = users.select("feed_id", "corridor", F.col("lines").alias("line_b"))
     return (
-        _join_in_lanes(users.withColumnRenamed("lines", "line_a"), "line_a", partners, "corridor")
+        join_in_lanes(users.withColumnRenamed("lines", "line_a"), partners, ["feed_id", "corridor"])
         .where(F.col("line_a") < F.col("line_b"))
         .groupBy("feed_id", "line_a", "line_b")
         .agg(F.sum("ways").alias("shared_ways"), F.sum("metres").alias("shared_m"))
@@ -113,7 +114,7 @@ def similar_routes(relations: DataFrame, threshold: Fraction = Fraction(3, 5)) -
     firsts = similar.join(owners.toDF("feed_id", "set_a", "a"), ["feed_id", "set_a"])
     a, b = F.col("a"), F.col("b")
     return (
-        _join_in_lanes(firsts, "a", owners.toDF("feed_id", "set_b", "b"), "set_b")
+        join_in_lanes(firsts, owners.toDF("feed_id", "set_b", "b"), ["feed_id", "set_b"])
         .where((F.col("set_a") != F.col("set_b")) | (a < b))
         .select(
             "feed_id",
@@ -148,20 +149,3 @@ def _candidate_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select("feed_id", a["set_id"].alias("set_a"), b["set_id"].alias("set_b"))
         .distinct()
     )
-
-
-def _join_in_lanes(
-    rows: DataFrame, spread_by: str, partners: DataFrame, key: str, lane_size: int = 100
-) -> DataFrame:
-    """A many-to-many join in which a key with many partners is salted over several tasks."""
-    keys = ["feed_id", key]
-    crowded = (
-        partners.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-        .where(F.col("lanes") > 1)
-    )
-    lanes = F.coalesce("lanes", F.lit(1))
-    salted = rows.join(crowded, keys, "left").withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    copied = partners.join(crowded, keys, "left").withColumn("lane", every_lane)
-    return salted.drop("lanes").join(copied.drop("lanes"), [*keys, "lane"]).drop("lane")

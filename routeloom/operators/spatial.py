@@ -6,7 +6,7 @@ distortion at the poles. A chord is never longer than its arc, so no pair within
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ def join_within(
     right_point: str,
     radius_m: float,
     radii_per_cell: float = 3,
+    join: Callable[..., DataFrame] = DataFrame.join,
 ) -> DataFrame:
     """Pair rows with equal keys whose points are at most ``radius_m`` apart; adds ``distance_m``.
 
@@ -65,7 +66,7 @@ def join_within(
     side_m = radii_per_cell * radius_m
     probes = with_cells_in_reach(left, left_point, radius_m, side_m)
     return (
-        probes.join(with_home_cell(right, right_point, side_m), [*keys, *CELL])
+        join(probes, with_home_cell(right, right_point, side_m), [*keys, *CELL])
         .withColumn("distance_m", point_distance(left_point, right_point))
         .where(F.col("distance_m") <= radius_m)
         .drop(*CELL)

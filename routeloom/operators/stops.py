@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.geo import is_valid_point, point, point_distance
 from routeloom.operators.components import label_components
 from routeloom.operators.keys import first_rows
+from routeloom.operators.lanes import join_in_lanes
 from routeloom.operators.spatial import CELL, join_within, with_home_cell
 from routeloom.workspace import stage
 
@@ -40,7 +41,7 @@ def walking_transfers(boarding: DataFrame, max_walk_m: float = 250) -> DataFrame
     targets = boarding.toDF("feed_id", "to_stop_id", "to_station", "to_place")
     same_station = F.coalesce(F.col("from_station") == F.col("to_station"), F.lit(False))
     return (
-        join_within(origins, targets, ["feed_id"], "from_place", "to_place", max_walk_m)
+        join_within(origins, targets, ["feed_id"], "from_place", "to_place", max_walk_m, join=join_in_lanes)
         .where(F.col("from_stop_id") != F.col("to_stop_id"))
         .select("feed_id", "from_stop_id", "to_stop_id", "distance_m", same_station.alias("same_station"))
     )

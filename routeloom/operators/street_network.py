@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from routeloom.functions.geo import EARTH_RADIUS_M, line_segments, point, point_distance
 from routeloom.operators.components import connected_components, label_components
 from routeloom.operators.keys import dedup_keep_first, union_all
+from routeloom.operators.lanes import copy_to_lanes, count_lanes, deal_to_lanes
 from routeloom.operators.street_map import WAY, layer_ways, located_nodes
 from routeloom.workspace import stage
 
 # A task searches one tile of the map at a time. Tiles overlap by a tenth of their width.
 TILE_DEG = 0.2
 _TILE = ["feed_id", "tile_lon", "tile_lat"]
+# A busy tile is searched by several tasks, each with a copy of its edges and about this many labels.
+_LABELS_PER_LANE = 2_000
 
 # Searches still running after this many passes are checked for having any path at all.
 _PASSES_BEFORE_CHECK = 3
@@ -78,7 +82,7 @@ def shortest_paths(edges: DataFrame, searches: DataFrame, tile_deg: float = TILE
     Both are null where there is no path, or none within the search's ``limit_m`` if it has that
     column. Vertices with equal coordinates are one place.
 
-    The network is cut into tiles. In each pass a task runs A* within one tile for the searches
+    The network is cut into tiles. In each pass a task runs A* within one tile for some searches
     that have reached it, and reports the places where they might usefully leave it. Those go on
     in their own tiles in the next pass. A pass thus crosses a whole tile rather than one edge, no
     task holds more than a tile, and paths of any length are exact.
@@ -121,9 +125,12 @@ def _advance(labels: DataFrame, tiled_edges: DataFrame, tile_deg: float) -> Data
     """Search on from the open labels, keep the best label per place, and reopen the promising ones."""
     frontier = _in_tiles(labels.where("is_open"), tile_deg)
     nearby = tiled_edges.join(frontier.select(*_TILE).distinct(), _TILE, "left_semi")
+    lanes = count_lanes(frontier, _TILE, F.count("*") / _LABELS_PER_LANE)
+    copies = copy_to_lanes(nearby, lanes)
     reached = (
-        frontier.groupBy(*_TILE)
-        .cogroup(nearby.toDF(*nearby.columns).groupBy(*_TILE))
+        deal_to_lanes(frontier, lanes, "search_id")
+        .groupBy(*_TILE, "lane")
+        .cogroup(copies.toDF(*copies.columns).groupBy(*_TILE, "lane"))
         .applyInArrow(_search_tile, labels.schema.toNullable())
     )
     pooled = labels.withColumn("is_open", F.lit(False)).unionByName(reached).repartition("search_id")
@@ -150,13 +157,25 @@ def _connected_to_target(labels: DataFrame, edges: DataFrame) -> DataFrame:
     return stage(labels.join(networks, place).join(targets, targets.columns).select(*labels.columns))
 
 
-def _search_tile(frontier: pa.Table, edges: pa.Table) -> pa.Table:
-    onward: dict[Place, list] = defaultdict(list)
-    columns = (edges[name].to_pylist() for name in ("lon", "lat", "to_lon", "to_lat", "length_m", "way_id"))
-    for lon, lat, to_lon, to_lat, length_m, way_id in zip(*columns):
-        onward[lon, lat].append(((to_lon, to_lat), _in_space(to_lon, to_lat), length_m, way_id))
+class _Onward(dict):
+    """The edges that leave each place of a tile. They stay in arrays until a search comes by."""
+
+    def __init__(self, edges: pa.Table):
+        starts = edges["lon"].to_numpy() + 1j * edges["lat"].to_numpy()
+        order = np.argsort(starts)
+        self.starts = starts[order]
+        self.columns = [edges[name].to_numpy()[order] for name in ("to_lon", "to_lat", "length_m", "way_id")]
+
+    def __missing__(self, place: Place) -> list[tuple]:
+        first, end = (self.starts.searchsorted(complex(*place), side) for side in ("left", "right"))
+        rows = zip(*(column[first:end].tolist() for column in self.columns))
+        self[place] = [((lon, lat), _in_space(lon, lat), length_m, way_id) for lon, lat, length_m, way_id in rows]
+        return self[place]
 
-    labels = frontier.drop_columns(["tile_lon", "tile_lat"]).sort_by("search_id")
+
+def _search_tile(frontier: pa.Table, edges: pa.Table) -> pa.Table:
+    onward = _Onward(edges)
+    labels = frontier.drop_columns(["tile_lon", "tile_lat", "lane"]).sort_by("search_id")
     reached = [
         label
         for _, seeds in groupby(labels.to_pylist(), itemgetter("search_id"))
@@ -165,31 +184,41 @@ def _search_tile(frontier: pa.Table, edges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(reached, pa.schema(field.with_nullable(True) for field in labels.schema))
 
 
-def _a_star(onward: dict[Place, list], seeds: list[dict]) -> Iterator[dict]:
-    """Labels for the target, and for places beyond the tile that could lead to it sooner."""
+def _a_star(onward: _Onward, seeds: list[dict]) -> Iterator[dict]:
+    """Labels for the target, and for places beyond the tile that could lead to it sooner.
+
+    A *trail* is the last way taken and the trail before it, so that paths share what they have in common.
+    """
     search = seeds[0]
-    target = (search["to_lon"], search["to_lat"])
+    target, limit_m = (search["to_lon"], search["to_lat"]), search["limit_m"]
     goal = _in_space(*target)
     queue, settled = [], set()
     for seed in seeds:
         place = (seed["lon"], seed["lat"])
-        at_least = seed["path_m"] + math.dist(_in_space(*place), goal)
-        heapq.heappush(queue, (at_least, seed["path_m"], place, seed["ways"]))
+        trail = reduce(lambda before, way_id: (way_id, before), seed["ways"], ())
+        heapq.heappush(queue, (seed["path_m"] + math.dist(_in_space(*place), goal), seed["path_m"], place, trail))
     while queue and target not in settled:
-        _, path_m, place, ways = heapq.heappop(queue)
+        _, path_m, place, trail = heapq.heappop(queue)
         if place in settled:
             continue
         settled.add(place)
-        if place == target or place not in onward:
-            yield search | {"lon": place[0], "lat": place[1], "path_m": path_m, "ways": ways}
+        if place == target or not onward[place]:
+            yield search | {"lon": place[0], "lat": place[1], "path_m": path_m, "ways": _ways_of(trail)}
             continue
         for neighbour, position, length_m, way_id in onward[place]:
-            at_least = path_m + length_m + math.dist(position, goal)
-            if neighbour not in settled and at_least <= search["limit_m"]:
-                taken = ways if ways and ways[-1] == way_id else [*ways, way_id]
+            if neighbour not in settled and (at_least := path_m + length_m + math.dist(position, goal)) <= limit_m:
+                taken = trail if trail and trail[0] == way_id else (way_id, trail)
                 heapq.heappush(queue, (at_least, path_m + length_m, neighbour, taken))
 
 
+def _ways_of(trail: tuple) -> list[int]:
+    ways = []
+    while trail:
+        way_id, trail = trail
+        ways.append(way_id)
+    return ways[::-1]
+
+
 def _in_space(lon: float, lat: float) -> tuple[float, float, float]:
     """Earth-centred coordinates. The straight line between two is never longer than any path."""
     lon, lat = math.radians(lon), math.radians(lat)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import math
+import re
 import zipfile
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -15,7 +17,8 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from routeloom.schemas import TABLES
 
@@ -97,3 +100,38 @@ def statement_of(function: Callable) -> str | None:
     """The SQL that states a job's result: its name in capitals, in the ``_sql`` module beside it."""
     module = f"{function.__module__}_sql"
     return getattr(import_module(module), function.__name__.upper(), None) if find_spec(module) else None
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """How Spark would compute a DataFrame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is written within a block, by batch jobs and streams alike."""
+    seen = []
+
+    def recording(write: Callable) -> Callable:
+        def record(writer, *args, **kwargs):
+            seen.append(physical_plan(writer._df))
+            write(writer, *args, **kwargs)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield seen
+
+
+def steps_that_cannot_scale(plans: Iterable[str]) -> set[str]:
+    """Products, row-wise Python, windows over a whole feed, and rows other than totals sent to one task."""
+    steps = [
+        "CartesianProduct",
+        "BroadcastNestedLoopJoin",
+        "BatchEvalPython",
+        r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])",
+        r"windowspecdefinition\(feed_id#\d+, (?:\S+ (?:ASC|DESC)|specifiedwindowframe)",
+    ]
+    return set(re.findall("|".join(steps), "\n".join(plans)))

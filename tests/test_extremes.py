@@ -1,16 +1,17 @@
 """Jobs on inputs at the extremes: no rows at all, or a third of the rows under one key."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from routeloom.jobs import all_jobs
-from routeloom.operators.timetable import SMALL_TRIP_ROWS
-from routeloom.plans.timetable import published_timetable
+from routeloom.operators import journeys, lanes, street_network
 from routeloom.schemas import TABLES
-from tests.comparison import assert_same_rows, run_sql, statement_of
-from tests.inputs import read_rows, rule, write_inputs
+from tests.comparison import assert_same_rows, physical_plan, recorded_plans, run_sql, statement_of, values
+from tests.inputs import MONDAY, fix, read_rows, rule, write_inputs
 
 HOT_COLUMNS = {
     "positions": ["vehicle_id", "service", "line"],
@@ -69,15 +70,57 @@ def test_a_trip_too_large_for_one_task_is_built_without_windows_over_it(spark, s
     tables = {name: read_rows(small_dir, name) for name in TABLES}
     heads = tables["trip_heads"]
     giant = {"feed_id": heads[0]["feed_id"], "trip_id": "giant", "stop_sequence": 1}
-    crowd = zip(range(SMALL_TRIP_ROWS + 1), cycle(heads))
+    crowd = zip(range(2_001), cycle(heads))
     tables["trip_heads"] = heads + [head | {"row_id": -n, **giant} for n, head in crowd]
     tables["edit_rules"].append(rule("skip", "giant", 3, 4, rule_id=0, feed_id=giant["feed_id"]))
     data_dir = write_inputs(tmp_path, **tables)
 
-    assert published_timetable(spark, small_dir).small_trips
-    assert not published_timetable(spark, data_dir).small_trips
-    names = ["build_stop_times", "build_stop_times_legacy", "validate_static_feed", "trip_patterns"]
-    assert_jobs_agree_with_their_statements(spark, data_dir, names)
+    with recorded_plans() as plans:
+        assert_jobs_agree_with_their_statements(spark, data_dir, ["build_stop_times", "trip_patterns"])
+        plans.append(physical_plan(all_jobs()["build_stop_times_legacy"](spark, data_dir)))
+    windows = re.findall(r"windowspecdefinition\(feed_id#\d+, trip_id#\d+, (\w+)#\d+(,| ASC)", "".join(plans))
+    assert set(windows) == {("arrival_sec", ",")}
+    assert not re.search(r"trip_id#\d+, specifiedwindowframe", "".join(plans))
+    assert_jobs_agree_with_their_statements(spark, data_dir, ["build_stop_times_legacy", "validate_static_feed"])
+
+
+@pytest.mark.parametrize("name", ["match_earlier_trips", "block_overlaps", "walking_transfers"])
+def test_the_pairs_of_a_hot_key_are_made_by_several_tasks(spark, tmp_path, name):
+    keys = [0 if n % 3 == 0 else n for n in range(1_800)]
+    start = {"modified_at": MONDAY, "event_code": 3, "sched_sec": 30_000}
+    head = {"arrival_time": "8:00", "departure_time": "8:00", "stop_sequence": 1, "stop_id": "1", "template_id": "T"}
+    data_dir = write_inputs(
+        tmp_path,
+        positions=[fix(31_000, service=str(key), record_id=key) for key in keys],
+        duty_schedule=[start | {"service": key, "trip_id": str(n)} for n, key in enumerate(keys)],
+        stops=[{"stop_id": str(n), "stop_lon": key / 20, "stop_lat": 1.0} for n, key in enumerate(keys)],
+        trips=[{"trip_id": str(n), "service_id": "WD", "block_id": str(key)} for n, key in enumerate(keys)],
+        trip_heads=[head | {"trip_id": str(n)} for n in range(len(keys))],
+        templates=[{"template_id": "T", "stop_sequence": 2, "stop_id": "2", "offset_time": "0:05"}],
+    )
+    pairs = all_jobs()[name](spark, data_dir)
+    per_task = [count for _, count in values(pairs.select(F.spark_partition_id().alias("n")).groupBy("n").count())]
+    assert sum(per_task) > 150_000 and max(per_task) < 0.6 * sum(per_task)
+    assert_same_rows(pairs.toArrow(), run_sql(data_dir, statement_of(all_jobs()[name])))
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "lane_size"),
+    [("fewest_rides", journeys, "_WORK_PER_LANE"), ("bridge_route_breaks", street_network, "_LABELS_PER_LANE")],
+)
+def test_one_busy_network_is_searched_by_several_tasks(spark, medium_dir, monkeypatch, name, module, lane_size):
+    expected, most_tasks = all_jobs()[name](spark, medium_dir).toArrow(), []
+
+    def deal_and_count(rows, counts, *salt):
+        dealt = lanes.deal_to_lanes(rows, counts, *salt)
+        keys = dealt.withColumn("task", F.spark_partition_id()).groupBy(*counts.drop("lanes").columns)
+        most_tasks.append(values(keys.agg(F.count_distinct("task").alias("tasks")), "tasks")[-1][0])
+        return dealt
+
+    monkeypatch.setattr(module, lane_size, 1)
+    monkeypatch.setattr(module, "deal_to_lanes", deal_and_count)
+    assert_same_rows(all_jobs()[name](spark, medium_dir).toArrow(), expected)
+    assert max(most_tasks) >= 3
 
 
 def test_every_job_makes_nothing_of_empty_tables(spark, tmp_path):

@@ -57,7 +57,7 @@ def tangled_dir(tmp_path_factory):
 @pytest.fixture
 def platforms(spark, tangled_dir, monkeypatch):
     """The stations, which are dealt to several tasks and searched a few at a time."""
-    monkeypatch.setattr(journeys, "_SEEDS_PER_TASK", 12)
+    monkeypatch.setattr(journeys, "_WORK_PER_LANE", 400)
     monkeypatch.setattr(journeys, "_CELLS_IN_MEMORY", 100)
     return station_platforms(read_table(spark, tangled_dir, "stops"))
 

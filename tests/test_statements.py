@@ -1,32 +1,26 @@
-"""Every batch job that has a SQL statement returns that statement's rows, by a plan that scales."""
+"""Every batch job has plans that scale, and one with a SQL statement returns that statement's rows."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from routeloom.jobs import all_jobs
-from tests.comparison import assert_same_rows, run_sql, statement_of
-
-STATED = {name: job for name, job in all_jobs().items() if statement_of(job) and ".plans." in job.__module__}
-
+from tests.comparison import (
+    assert_same_rows,
+    physical_plan,
+    recorded_plans,
+    run_sql,
+    statement_of,
+    steps_that_cannot_scale,
+)
 
-def physical_plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+BATCH_JOBS = {name: job for name, job in all_jobs().items() if ".plans." in job.__module__}
 
 
 @pytest.fixture(scope="module")
 def plans():
     """The physical plans of every result, and of every table written on the way to one."""
-    seen, write_parquet = [], DataFrameWriter.parquet
-
-    def record(writer, *args, **kwargs):
-        seen.append(physical_plan(writer._df))
-        write_parquet(writer, *args, **kwargs)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", record)
+    with recorded_plans() as seen:
         yield seen
 
 
@@ -35,35 +29,23 @@ def results(request, spark, rough_dir, plans):
     """The selected jobs' results as futures; a few run at a time, as each leaves most cores idle."""
 
     def run(name):
-        frame = STATED[name](spark, rough_dir)
+        frame = BATCH_JOBS[name](spark, rough_dir)
         plans.append(physical_plan(frame))
         return frame.toArrow()
 
-    cases = (
-        item for item in request.session.items if item.originalname == "test_job_agrees_with_its_statement"
-    )
+    cases = (item for item in request.session.items if item.originalname == "test_job_agrees_with_its_statement")
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in (case.callspec.params["name"] for case in cases)}
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_agrees_with_its_statement(name, results, rough_dir):
-    expected = run_sql(rough_dir, statement_of(STATED[name]))
-    assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    assert results[name].result().num_rows > 0
+    if statement := statement_of(BATCH_JOBS[name]):
+        assert_same_rows(results[name].result(), run_sql(rough_dir, statement))
 
 
-@pytest.mark.parametrize(
-    "step",
-    [
-        "CartesianProduct",
-        "BroadcastNestedLoopJoin",
-        "BatchEvalPython",
-        "Exchange SinglePartition",
-        r"windowspecdefinition\(feed_id#\d+, (\S+ (ASC|DESC)|specifiedwindowframe)",
-    ],
-)
-def test_no_plan_has_a_step_that_cannot_scale(step, results, plans):
+def test_no_plan_has_a_step_that_cannot_scale(results, plans):
     for result in results.values():
         result.result()
-    assert not [plan for plan in plans if re.search(step, plan)]
+    assert not steps_that_cannot_scale(plans)
