@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 
 from routeloom.jobs import all_jobs
 from routeloom.session import build_session
@@ -36,6 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
         if "holdout_from" in parameters:
             default = parameters["holdout_from"].default
             command.add_argument("--holdout-from", default=default, help="train on rows before this instant")
+        if "limits" in parameters:
+            for limit, default in asdict(parameters["limits"].default).items():
+                command.add_argument(f"--{limit.replace('_', '-')}", type=float, default=default)
         if "pace" in parameters:
             command.add_argument("--restart", dest="restart_dir", help="folder that records progress")
             command.add_argument("--interval", help='keep running, with a batch every e.g. "1 minute"')
@@ -56,6 +60,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(function).parameters
     if "out_dir" in parameters:
         options["out_dir"] = out_dir
+    if "limits" in parameters:
+        defaults = parameters["limits"].default
+        options["limits"] = replace(defaults, **{limit: options.pop(limit) for limit in asdict(defaults)})
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     path = f"{out_dir}/results/{name}"

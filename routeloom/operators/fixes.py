@@ -39,10 +39,10 @@ def has_plausible_speed() -> Column:
     return F.col("speed_kmh").between(0, MAX_SPEED_KMH)
 
 
-def is_jump(earlier: str = "previous", later: str | None = None) -> Column:
+def is_jump(earlier: str = "previous", later: str | None = None, max_kmh: float = MAX_SPEED_KMH) -> Column:
     """Whether getting from an ``earlier`` fix to this one, or a ``later`` one, is impossibly fast."""
     start, end = F.col(earlier), F.col(later) if later else F.struct("observed_at", "point")
-    allowed_m = seconds_between(start["observed_at"], end["observed_at"]) * MAX_SPEED_KMH / 3.6
+    allowed_m = seconds_between(start["observed_at"], end["observed_at"]) * max_kmh / 3.6
     return point_distance(start["point"], end["point"]) > allowed_m
 
 

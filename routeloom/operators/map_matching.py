@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.geo import line_segments, point, point_distance, segment_offset
-from routeloom.functions.times import service_date
-from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, VEHICLE, is_jump
-from routeloom.operators.series import with_previous
+from routeloom.functions.times import seconds_between, service_date
+from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, MAX_SPEED_KMH, VEHICLE, is_jump
+from routeloom.operators.series import with_adjacent_times, with_previous
 from routeloom.operators.spatial import join_within
 from routeloom.operators.street_map import WAY
 from routeloom.operators.street_network import network_edges, shortest_paths
-from routeloom.workspace import stage
+from routeloom.workspace import stage, stage_all
 
 TRACK = [*VEHICLE, "track_started_at"]
 
@@ -33,26 +34,48 @@ TRACK = [*VEHICLE, "track_started_at"]
 # length costs 1, and so does each turn onto another way.
 _NOISE_M = 15
 _DETOUR_M = 150
-# A path longer than twice the straight line plus this is taken for a hole in the map.
-_DETOUR_ALLOWANCE_M = 600
 
 
-def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> DataFrame:
+@dataclass(frozen=True)
+class MatchLimits:
+    """What is too implausible to be matched.
+
+    A fix needs a way within ``reach_m``, and must not be reached at over ``max_speed_kmh``. A path between
+    two fixes may be ``detour_factor`` times their distance plus ``detour_allowance_m``, which may be infinite.
+    """
+
+    reach_m: float = 50.0
+    max_speed_kmh: float = float(MAX_SPEED_KMH)
+    detour_factor: float = 2.0
+    detour_allowance_m: float = 600.0
+
+
+@dataclass(frozen=True)
+class Matched:
+    """The ``ways`` of all tracks, and with a ``reason`` each the ``unmatched`` fixes and the ``breaks``."""
+
+    ways: DataFrame
+    unmatched: DataFrame
+    breaks: DataFrame
+
+
+def match_tracks(fixes: DataFrame, lines: DataFrame, limits: MatchLimits = MatchLimits()) -> Matched:
     """The ways that each vehicle most likely drove, in order; consecutive ones share a vertex.
 
     A *track* ends where the vehicle falls silent, the service day ends, or the map has no plausible
-    path on. Fixes that jump, or have no way within ``reach_m``, are passed over. Ways that lie
-    between two fixes have a ``fix_count`` of 0 and no times.
+    path on. Ways that lie between two fixes have a ``fix_count`` of 0 and no times. Every fix is either
+    counted on one way or unmatched.
     """
-    lines = stage(lines.select(*WAY, "geometry"))
-    moves = stage(_moves(without_jumps(_candidates(fixes.select(*FIX, "point"), lines, reach_m))))
+    lines, fixes = stage_all(lines.select(*WAY, "geometry"), fixes.select(*FIX, "point"))
+    reachable = stage(_candidates(fixes, lines, limits.reach_m))
+    moves = stage(_moves(without_jumps(reachable, limits.max_speed_kmh)))
     move = ["feed_id", "source", "target"]
     straight_m = point_distance("source", "target")
     searches = (
         moves.where(F.col("source").isNotNull())
         .select(*move)
         .distinct()
-        .withColumn("limit_m", 2 * straight_m + _DETOUR_ALLOWANCE_M)
+        .withColumn("limit_m", limits.detour_factor * straight_m + limits.detour_allowance_m)
     )
     paths = shortest_paths(network_edges(lines), searches).where(F.col("path_m").isNotNull())
 
@@ -75,20 +98,26 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, reach_m: float = 50) -> Dat
         .repartition("vehicle_day")
         .sortWithinPartitions("vehicle_day", *VEHICLE, "fix_time", "way_id", "from_way_id")
     )
-    chosen = steps.mapInArrow(_choose_steps, f"{steps.schema.toNullable().toDDL()}, track_time bigint")
-    return _way_sequences(chosen)
+    chosen = stage(steps.mapInArrow(_choose_steps, f"{steps.schema.toNullable().toDDL()}, track_time bigint"))
+    used = chosen.select(*VEHICLE, F.timestamp_micros("fix_time").alias("observed_at"), "fix_time", "track_time")
+    unmatched = (
+        fixes.join(used, FIX, "left_anti")
+        .join(reachable.select(*FIX, F.lit("jump").alias("reason")), FIX, "left")
+        .select(*FIX, "point.*", F.coalesce("reason", F.lit("no_way_in_reach")).alias("reason"))
+    )
+    return Matched(_way_sequences(chosen), unmatched, _breaks(used))
 
 
-def without_jumps(fixes: DataFrame) -> DataFrame:
+def without_jumps(fixes: DataFrame, max_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """Drop fixes that jump, except where one returns to a sound fix after a single stray.
 
     Two devices that report as one vehicle jump to and fro all the time, and are passed over.
     """
     earlier = ("previous", "second_last", "third_last")
     steps = with_previous(fixes, VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"], names=earlier)
-    was_sound = ~is_jump("third_last", "second_last").eqNullSafe(True)
-    returns = was_sound & is_jump("second_last", "previous") & ~is_jump("second_last")
-    is_stray = is_jump("previous").eqNullSafe(True) & ~returns.eqNullSafe(True)
+    was_sound = ~is_jump("third_last", "second_last", max_kmh).eqNullSafe(True)
+    returns = was_sound & is_jump("second_last", "previous", max_kmh) & ~is_jump("second_last", None, max_kmh)
+    is_stray = is_jump("previous", None, max_kmh).eqNullSafe(True) & ~returns.eqNullSafe(True)
     return steps.where(~is_stray).select(*fixes.columns)
 
 
@@ -137,6 +166,22 @@ def _moves(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _breaks(used: DataFrame) -> DataFrame:
+    """Where one track of a vehicle ends and its next begins."""
+    reason = (
+        F.when(seconds_between("previous_at", "observed_at") > MAX_SILENCE_SEC, "silence")
+        .when(service_date("previous_at") != service_date("observed_at"), "new_service_day")
+        .otherwise("no_path_within_limits")
+    )
+    return (
+        with_adjacent_times(used, VEHICLE, "observed_at")
+        .where((F.col("fix_time") == F.col("track_time")) & F.col("previous_at").isNotNull())
+        .withColumn("reason", reason)
+        .withColumnsRenamed({"previous_at": "last_fix_at", "observed_at": "track_started_at"})
+        .select(*TRACK, "last_fix_at", "reason")
+    )
+
+
 def _way_sequences(chosen: DataFrame) -> DataFrame:
     """Spell out the chosen steps way by way, and merge repeats of a way into one row."""
     in_order = Window.partitionBy(*TRACK).orderBy("fix_time", "position")

@@ -1,116 +1,146 @@
-"""Drawing a shape from nothing but the positions of the vehicles that ran it."""
+"""Drawing a shape from nothing but the positions of the vehicles that ran it.
+
+The fixes given to these functions have a ``shape_id``, a ``point``, the ``elapsed_sec`` since their trip
+was due to start, and a ``run`` that names that trip on that day.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.functions.geo import point_distance
-from routeloom.operators.shapes import SHAPE
-from routeloom.operators.spatial import CELL, centroid, earth_centred, with_home_cell
+from routeloom.functions.geo import point, point_distance
+from routeloom.operators.polylines import far_from_shape
+from routeloom.operators.shapes import SHAPE, Shapes, cumulative_distance, segment_distances
+from routeloom.operators.spatial import CELL, centroid, earth_centred, join_within, with_home_cell
+from routeloom.operators.street_map import RELATION
+from routeloom.operators.waypoint_order import driving_order
 from routeloom.workspace import stage
 
+NEAR_M = 50
 _WAYPOINT_M = 50
-# Waypoints with less than this share of the usual number of moving fixes are noise.
-_MIN_SUPPORT = 0.05
-# How far apart a second of trip time sets two waypoints. It keeps apart stretches that lie side
-# by side but are driven at different times, such as the two ends of a loop.
-_METRES_PER_SEC = 0.15
-# A waypoint's weight is the logarithm of its fixes. Each unit of weight pays for this much gap.
-_METRES_PER_WEIGHT = 250
-
-
-def trace_shapes(fixes: DataFrame) -> DataFrame:
-    """The rows of ``shapes.txt`` for fixes that have a ``shape_id``, ``point`` and ``elapsed_sec``.
-
-    Fixes are pooled into waypoints about fifty metres apart, whose number depends on the length of
-    a route and not of the archive. The shape is the best-supported path through the waypoints'
-    minimum spanning tree, which leaves stray fixes and rare detours aside as twigs, run in the
-    direction of rising trip time. A stretch that a trip drives twice is drawn once.
+# Fixes of one place that are further apart in trip time than this belong to different visits.
+_VISIT_GAP_MIN = 4
+_SAMPLE_M = 20
+_POINT = [*SHAPE, "shape_pt_sequence"]
+
+
+def trace_shapes(fixes: DataFrame, min_support: float = 0.05) -> DataFrame:
+    """The rows of ``shapes.txt``, with the ``fix_count`` near each, for shapes with fixes at two places.
+
+    Fixes are pooled into *waypoints*, one for each visit that trips pay to a cell of fifty metres, so
+    their number depends on the length of a route and not of the archive. Those that have less than
+    ``min_support`` of a shape's usual runs are strays. The others are put in driving order.
     """
 
     @F.arrow_udf("array<int>")
     def trace(shapes: pa.Array) -> pa.Array:
         table = shapes.flatten().flatten().to_numpy().reshape(-1, 5)
         per_shape = np.split(table, np.cumsum(shapes.value_lengths().to_numpy()))[:-1]
-        return pa.array([main_path(rows[:, :4], rows[:, 4]) for rows in per_shape], pa.list_(pa.int32()))
-
-    waypoints = _waypoints(fixes)
-    features = F.array(*earth_centred("point"), F.col("elapsed_sec") * _METRES_PER_SEC, F.log1p("fix_count"))
-    waypoint = F.struct("point", "fix_count", features.alias("features"))
-    on_path = F.transform("path", lambda i: F.get("waypoints", i))
-    along = Window.partitionBy(*SHAPE).orderBy("position")
-    travelled = F.sum(F.zeroifnull(point_distance("previous", "waypoint.point"))).over(along)
-    return (
-        waypoints.groupBy(*SHAPE)
+        return pa.array([driving_order(rows[:, :3], *rows[:, 3:].T) for rows in per_shape], pa.list_(pa.int32()))
+
+    waypoint = F.struct("point", F.array(*earth_centred("point"), "elapsed_sec", "runs").alias("features"))
+    traced = (
+        _waypoints(fixes, min_support)
+        .repartition(fixes.sparkSession.sparkContext.defaultParallelism, *SHAPE)
+        .groupBy(*SHAPE)
         .agg(F.sort_array(F.collect_list(waypoint)).alias("waypoints"))
-        .where(F.array_size("waypoints") >= 2)
         .withColumn("path", trace("waypoints.features"))
-        .select(*SHAPE, F.posexplode_outer(on_path).alias("position", "waypoint"))
-        .withColumn("previous", F.lag("waypoint.point").over(along))
-        .select(
-            *SHAPE,
-            F.col("waypoint.point.lat").alias("shape_pt_lat"),
-            F.col("waypoint.point.lon").alias("shape_pt_lon"),
-            (F.col("position") + 1).alias("shape_pt_sequence"),
-            F.floor(travelled).alias("shape_dist_traveled"),
-            "waypoint.fix_count",
-        )
+        .select(*SHAPE, F.transform("path", lambda i: F.get("waypoints", i)["point"]).alias("line"))
     )
+    line = F.when(F.size(F.array_distinct("line")) >= 2, F.col("line")).otherwise(F.col("extremes"))
+    vertices = traced.join(_extremes(fixes), SHAPE).select(*SHAPE, F.posexplode(line).alias("position", "point"))
+    as_route = vertices.withColumns({"relation_id": F.col("shape_id"), "way_order": F.lit(1)})
+    measured = cumulative_distance(segment_distances(as_route))
+    points = stage(measured.withColumn("shape_pt_sequence", F.col("position") + 1))
+
+    spots = fixes.select(*SHAPE, F.col("point").alias("spot"))
+    near = join_within(points.select(*_POINT, "point"), spots, SHAPE, "point", "spot", NEAR_M).groupBy(*_POINT).count()
+    return points.join(near, _POINT, "left").select(
+        *SHAPE,
+        F.col("point.lat").alias("shape_pt_lat"),
+        F.col("point.lon").alias("shape_pt_lon"),
+        "shape_pt_sequence",
+        "shape_dist_traveled",
+        F.zeroifnull("count").alias("fix_count"),
+    )
+
+
+def map_status(catalog: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Whether the relation behind each shape of a catalog is ``broken`` or ``sound``."""
+    broken = breaks.select(*RELATION, F.lit("broken").alias("map_status")).distinct()
+    return catalog.join(broken, RELATION, "left").select(*SHAPE, "map_status").fillna("sound", "map_status")
+
+
+def fixes_left_out(fixes: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The fixes that no drawn line passes near, and the ``reason``."""
+    placed = fixes.select("record_id", *SHAPE, "point.*")
+    undrawn = placed.join(drawn, SHAPE, "left_anti").withColumn("reason", F.lit("shape_not_drawn"))
+    astray = far_from_shape(placed, Shapes.of(drawn), NEAR_M).withColumn("reason", F.lit("rarely_driven"))
+    return astray.unionByName(undrawn, allowMissingColumns=True)
+
 
+def agreement(drawn: DataFrame, mapped: DataFrame, tolerance_m: float = 30) -> DataFrame:
+    """For shapes that both tables of points have: each line's length, and how much is near the other."""
 
-def _waypoints(fixes: DataFrame) -> DataFrame:
-    pooled = stage(
+    def measure(points: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        samples = stage(_samples(points.join(other, SHAPE, "left_semi")))
+        far = far_from_shape(samples, Shapes.of(other), tolerance_m).groupBy(*SHAPE).agg(F.sum("m").alias("far"))
+        lengths = samples.groupBy(*SHAPE).agg(F.sum("m").alias(f"{name}_m")).join(far, SHAPE, "left")
+        return lengths.withColumn(f"{name}_near_m", F.col(f"{name}_m") - F.zeroifnull("far")).drop("far")
+
+    return measure(drawn, mapped, "drawn").join(measure(mapped, drawn, "mapped"), SHAPE)
+
+
+def _waypoints(fixes: DataFrame, min_support: float) -> DataFrame:
+    """A cell has at most a row for each minute of a day, however many fixes it holds."""
+    cell, minute = [*SHAPE, *CELL], F.col("minute")
+    in_order = Window.partitionBy(*cell).orderBy(minute)
+    passes = (
         with_home_cell(fixes, "point", _WAYPOINT_M)
-        .groupBy(*SHAPE, *CELL)
-        .agg(
-            centroid("point").alias("point"),
-            F.avg("elapsed_sec").alias("elapsed_sec"),
-            F.count("*").alias("fix_count"),
-        )
+        .groupBy(*cell, "run", F.floor(F.col("elapsed_sec") / 60).alias("minute"))
+        .agg(centroid("point").alias("point"), F.min("elapsed_sec").alias("elapsed_sec"))
+        .withColumn("waited", minute - F.lag(minute).over(Window.partitionBy(*cell, "run").orderBy(minute)))
+        .where(F.col("waited").isNull() | (F.col("waited") > _VISIT_GAP_MIN))
+    )
+
+    def pooled(weight: Column) -> list[Column]:
+        elapsed = (F.sum(F.col("elapsed_sec") * weight) / F.sum(weight)).alias("elapsed_sec")
+        return [centroid("point", weight).alias("point"), elapsed, F.sum(weight).alias("runs")]
+
+    visits = stage(
+        passes.groupBy(*cell, minute)
+        .agg(*pooled(F.lit(1)))
+        .withColumn("is_new", minute - F.lag(minute).over(in_order) > _VISIT_GAP_MIN)
+        .withColumn("visit", F.count_if("is_new").over(in_order))
+        .groupBy(*cell, "visit")
+        .agg(*pooled(F.col("runs")))
+    )
+    usual = visits.groupBy(*SHAPE).agg(F.percentile("runs", 0.25, F.col("runs")).alias("usual"))
+    return visits.join(usual, SHAPE).where(F.col("runs") >= F.col("usual") * min_support)
+
+
+def _extremes(fixes: DataFrame) -> DataFrame:
+    """Two different points of each shape that has any, the earlier first: the least that can be drawn."""
+    west, east = (pick(F.struct("point", "elapsed_sec")) for pick in (F.min, F.max))
+    ends = F.sort_array(F.array(*(F.struct(end["elapsed_sec"], end["point"].alias("point")) for end in (west, east))))
+    extremes = fixes.groupBy(*SHAPE).agg(ends["point"].alias("extremes"))
+    return extremes.where(F.col("extremes")[0] != F.col("extremes")[1])
+
+
+def _samples(points: DataFrame) -> DataFrame:
+    """Evenly spaced places along each line, each standing for ``m`` metres of it."""
+    start, end = point("shape_pt_lon", "shape_pt_lat"), F.col("end")
+    following = F.lead(start).over(Window.partitionBy(*SHAPE).orderBy("shape_pt_sequence"))
+    count = F.ceil(F.col("step_m") / _SAMPLE_M)
+    share = (F.col("sample") - 0.5) / count
+    return (
+        points.withColumn("end", following)
+        .withColumn("step_m", point_distance(start, end))
+        .where(F.col("step_m") > 0)
+        .withColumn("sample", F.explode(F.sequence(F.lit(1), count)))
+        .withColumns({axis: start[axis] + share * (end[axis] - start[axis]) for axis in ("lon", "lat")})
+        .select(*_POINT, "sample", "lon", "lat", (F.col("step_m") / count).alias("m"))
     )
-    fix_count = F.col("fix_count")
-    usual = pooled.groupBy(*SHAPE).agg(F.percentile(fix_count, 0.25, fix_count).alias("usual"))
-    return pooled.join(usual, SHAPE).where(fix_count >= F.col("usual") * _MIN_SUPPORT)
-
-
-def main_path(positions: np.ndarray, weights: np.ndarray) -> list[int]:
-    """The heaviest path in the minimum spanning tree of some points, their last coordinate rising."""
-    # Leaves first, find each point's heaviest branch, and the best pair of branches that meet.
-    branch_weight, onward = weights.copy(), {}
-    best = (-np.inf, 0, None, None)
-    for child, parent, gap_m in reversed(_spanning_tree(positions)):
-        gain = branch_weight[child] - gap_m / _METRES_PER_WEIGHT
-        if branch_weight[parent] + gain > best[0]:
-            best = (branch_weight[parent] + gain, parent, onward.get(parent), child)
-        if weights[parent] + gain > branch_weight[parent]:
-            branch_weight[parent], onward[parent] = weights[parent] + gain, child
-
-    def branch(index: int | None) -> list[int]:
-        indices = []
-        while index is not None:
-            indices.append(index)
-            index = onward.get(index)
-        return indices
-
-    _, fork, left, right = best
-    path = [*reversed(branch(left)), fork, *branch(right)]
-    trend = np.cov(np.arange(len(path)), positions[path, -1])[0, 1]
-    return path if trend >= 0 else path[::-1]
-
-
-def _spanning_tree(positions: np.ndarray) -> list[tuple[int, int, float]]:
-    """Prim's algorithm: ``(child, parent, distance)`` for each point but the first, parents first."""
-    links, newest = [], 0
-    parent, gap = np.zeros(len(positions), dtype=int), np.full(len(positions), np.inf)
-    is_free = np.arange(len(positions)) > 0
-    while is_free.any():
-        distance = np.linalg.norm(positions - positions[newest], axis=1)
-        is_closer = is_free & (distance < gap)
-        gap[is_closer], parent[is_closer] = distance[is_closer], newest
-        newest = int(np.where(is_free, gap, np.inf).argmin())
-        is_free[newest] = False
-        links.append((newest, int(parent[newest]), gap[newest]))
-    return links

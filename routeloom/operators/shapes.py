@@ -218,6 +218,13 @@ class Shapes:
     relation_points: DataFrame
     catalog: DataFrame
 
+    @classmethod
+    def of(cls, points: DataFrame) -> Shapes:
+        """The shapes of rows of ``shapes.txt`` that come from elsewhere: each is its own relation."""
+        own = points.withColumn("relation_id", F.col("shape_id"))
+        catalog = shape_lengths(own).withColumns({"shape_id": F.col("relation_id"), "is_return": F.lit(False)})
+        return cls(own.drop("shape_id"), catalog)
+
     def points(self) -> DataFrame:
         """The rows of ``shapes.txt``."""
         return attach_shape_ids(self.relation_points, self.catalog)

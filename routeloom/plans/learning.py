@@ -6,24 +6,30 @@ saved under ``models/`` and its held-out error, beside the baseline's, under ``r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.functions.text import make_id
+from routeloom.functions.geo import is_valid_point, point
 from routeloom.functions.times import to_epoch
 from routeloom.jobs import job
-from routeloom.operators import countdowns, forecasts, matching
+from routeloom.operators import countdowns, forecasts, matching, shape_tracing
 from routeloom.operators.edits import TRIP
 from routeloom.operators.forecasts import ARRIVAL_CORRECTION, RUNNING_TIMES, Slowdown
-from routeloom.operators.map_matching import match_tracks
-from routeloom.operators.shape_tracing import trace_shapes
+from routeloom.operators.map_matching import MatchLimits, match_tracks
+from routeloom.operators.routes import route_breaks
+from routeloom.operators.service import trips_having
+from routeloom.operators.shapes import SHAPE, Shapes, orient_ways, route_ways, shapes_from_ways
 from routeloom.operators.stop_discovery import stopping_places
 from routeloom.operators.street_map import way_lines
 from routeloom.plans.operations import archived_fixes, schedule_adherence
+from routeloom.plans.realtime import distinct_positions
 from routeloom.plans.service import trip_details
 from routeloom.sinks.tables import write_table
-from routeloom.sources.tables import read_table
-from routeloom.workspace import output_folder, stage
+from routeloom.sources.tables import read_table, read_tables
+from routeloom.workspace import output_folder, run_together, stage
 
 HOLDOUT_FROM = "2024-04-04T00:00:00Z"
 
@@ -89,24 +95,62 @@ def discover_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def map_match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each vehicle's noisy fixes into the connected sequence of ways that it most likely drove."""
+def map_match_tracks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: MatchLimits = MatchLimits()
+) -> DataFrame:
+    """Turn each vehicle's noisy fixes into the connected sequence of ways that it most likely drove.
+
+    Every fix that the ``limits`` leave unmatched, and every break between tracks, is reported with its reason.
+    """
     lines = way_lines(read_table(spark, data_dir, "map_elements"))
-    return match_tracks(archived_fixes(spark, data_dir), lines)
+    matched = match_tracks(archived_fixes(spark, data_dir), lines, limits)
+    _write_reports(spark, out_dir, unmatched_fixes=lambda: matched.unmatched, track_breaks=lambda: matched.breaks)
+    return matched.ways
 
 
 @job
-def learn_shapes_from_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each tracked shape without the map, to stand in where its relation is missing or broken.
+def learn_shapes_from_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Draw every tracked shape without the map, and say whether its relation is missing, broken or sound.
 
-    Trips that name no shape at all get one per route and direction, ``traced_<route>_<direction>``.
+    The drawing can stand in for the first two kinds. Reports list the shapes and fixes left out, and
+    how closely the sound shapes follow their lines on the map.
     """
-    # Every measurement is wanted here, not only those that were the newest of their poll.
-    fixes = archived_fixes(spark, data_dir).withColumn("fix_index", F.lit(0))
-    matched = matching.match_current_trip(fixes, read_table(spark, data_dir, "duty_schedule"))
-    shape_id = F.coalesce("shape_id", make_id("traced", "route_id", "direction_id")).alias("shape_id")
-    shaped = trip_details(spark, data_dir).select(*TRIP, shape_id).dropna()
-    return trace_shapes(matched.join(shaped, TRIP))
+    schedule, elements, listed = read_tables(spark, data_dir, "duty_schedule", "map_elements", "route_relations")
+
+    def draw() -> tuple[DataFrame, DataFrame]:
+        positions = distinct_positions(spark, data_dir, "lat", "lon").where(is_valid_point())
+        shaped = trips_having(trip_details(spark, data_dir), "shape_id")
+        run = F.xxhash64("vehicle_id", "trip_id", F.unix_seconds("observed_at") - F.col("elapsed_sec")).alias("run")
+        fixes = matching.match_current_trip(positions, schedule).join(shaped, TRIP)
+        fixes = stage(fixes.select("record_id", *SHAPE, point().alias("point"), "elapsed_sec", run))
+        return fixes, stage(shape_tracing.trace_shapes(fixes))
+
+    def consult_map() -> tuple[Shapes, DataFrame]:
+        ways = stage(route_ways(elements, listed))
+        mapped = shapes_from_ways(ways, listed, read_table(spark, data_dir, "edit_rules"))
+        return mapped, stage(shape_tracing.map_status(mapped.catalog, route_breaks(orient_ways(ways))))
+
+    (fixes, drawn), (mapped, status) = run_together(spark, draw, consult_map)
+    result = drawn.join(status, SHAPE, "left").fillna("missing", "map_status")
+    tracked = fixes.groupBy(*SHAPE).agg(F.count("*").alias("fix_count"))
+    sound = result.where(F.col("map_status") == "sound")
+    _write_reports(
+        spark,
+        out_dir,
+        undrawn_shapes=lambda: tracked.join(drawn, SHAPE, "left_anti").withColumn("reason", F.lit("single_place")),
+        fixes_left_out=lambda: shape_tracing.fixes_left_out(fixes, drawn),
+        shape_agreement=lambda: shape_tracing.agreement(sound, mapped.points()).join(tracked, SHAPE),
+    )
+    return result
+
+
+def _write_reports(spark: SparkSession, out_dir: str | None, **reports: Callable[[], DataFrame]) -> None:
+    folder = f"{output_folder(spark, out_dir)}/reports"
+
+    def write(name: str) -> None:
+        write_table(reports[name](), f"{folder}/{name}")
+
+    run_together(spark, *(partial(write, name) for name in reports))
 
 
 def _split(rows: DataFrame, time: str, holdout_from: str) -> tuple[DataFrame, DataFrame]:

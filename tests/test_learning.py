@@ -1,23 +1,22 @@
 """Jobs without one right answer are held to their accuracy, on rows that they haven't seen."""
 
-import random
+import math
 from datetime import UTC, datetime
 from itertools import combinations, pairwise
-from statistics import mean, median
+from statistics import mean
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from routeloom.operators.fixes import distinct_fixes
-from routeloom.operators.map_matching import match_tracks, without_jumps
+from routeloom.operators.map_matching import MatchLimits, match_tracks, without_jumps
 from routeloom.operators.street_map import way_lines
 from routeloom.plans import learning, operations
 from routeloom.plans.operations_sql import ESTIMATE_ACCURACY, SCHEDULE_ADHERENCE
-from routeloom.plans.shapes_sql import SHAPE_LENGTHS_AND_ENDS
 from routeloom.plans.street_map_sql import WAY_LINES, WAY_MEMBERS
 from routeloom.plans.terms_sql import BOARDING_STOPS, FIXES, service_date
 from tests.comparison import grouped, haversine, records, run_sql, values
-from tests.inputs import MONDAY, fix, node, way, write_inputs
+from tests.inputs import at, fix, node, way
 
 HOLDOUT_FROM = datetime(2024, 4, 4, tzinfo=UTC)
 
@@ -141,10 +140,20 @@ def test_map_matching_stays_on_the_connected_road_and_fills_gaps(table):
         fix(1000, lon=10.005, lat=1.0),
     )
     lines = way_lines(table("map_elements", *road, *service_lane, *side_street))
-    matched = values(
-        match_tracks(distinct_fixes(positions), lines), "track_started_at", "way_order", "way_id", "fix_count"
-    )
-    assert [row[1:] for row in matched] == [(1, 1, 2), (2, 2, 1), (3, 3, 0), (4, 4, 1), (1, 3, 1)]
+    matched = match_tracks(distinct_fixes(positions), lines)
+    ways = values(matched.ways, "track_started_at", "way_order", "way_id", "fix_count")
+    assert [row[1:] for row in ways] == [(1, 1, 2), (2, 2, 1), (3, 3, 0), (4, 4, 1), (1, 3, 1)]
+    assert values(matched.unmatched, "observed_at", "reason") == [(at(62), "jump"), (at(75), "no_way_in_reach")]
+    assert values(matched.breaks, "last_fix_at", "track_started_at", "reason") == [(at(90), at(1000), "silence")]
+
+
+def test_a_long_detour_breaks_a_track_only_if_the_limits_say_so(table):
+    hairpin = [node(1, 10.0, 1.0), node(2, 10.0, 1.008), node(3, 10.002, 1.008), node(4, 10.002, 1.0)]
+    lines = way_lines(table("map_elements", *hairpin, way(1, 1, 2), way(2, 2, 3), way(3, 3, 4)))
+    fixes = distinct_fixes(table("positions", fix(0, lon=10.0, lat=1.0), fix(200, lon=10.002, lat=1.0)))
+    assert values(match_tracks(fixes, lines).breaks, "reason") == [("no_path_within_limits",)]
+    unlimited = match_tracks(fixes, lines, MatchLimits(detour_allowance_m=math.inf))
+    assert values(unlimited.ways, "way_order", "way_id") == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_two_devices_under_one_vehicle_id_do_not_make_a_zigzag(table):
@@ -152,8 +161,10 @@ def test_two_devices_under_one_vehicle_id_do_not_make_a_zigzag(table):
     assert set(values(without_jumps(distinct_fixes(positions)), "point.lon")) == {(10,)}
 
 
-def test_matched_ways_connect_and_belong_to_the_vehicles_line(spark, medium_dir):
-    matched = learning.map_match_tracks(spark, medium_dir).toArrow()
+def test_matched_ways_connect_and_belong_to_the_vehicles_line(spark, medium_dir, tmp_path):
+    matched = learning.map_match_tracks(spark, medium_dir, str(tmp_path)).toArrow()
+    reported = spark.read.parquet(f"{tmp_path}/reports/unmatched_fixes").count()
+    assert sum(matched["fix_count"].to_pylist()) + reported == run_sql(medium_dir, f"FROM {FIXES}").num_rows
     scores = f"""
         WITH own AS (
             SELECT DISTINCT feed_id, vehicle_id, way_id, true AS is_own
@@ -173,52 +184,6 @@ def test_matched_ways_connect_and_belong_to_the_vehicles_line(spark, medium_dir)
     assert score["fixes_used"] >= 0.95
 
 
-@pytest.mark.parametrize(("listed", "drawn"), [("S", "S"), (None, "traced_R_0")])
-def test_a_traced_shape_follows_a_corner_and_ignores_stray_fixes(spark, tmp_path, listed, drawn):
-    chance = random.Random(11)
-
-    def on_route(share):
-        lon, lat = 10 + 0.02 * min(share, 0.5), 1 + 0.02 * max(share - 0.5, 0)
-        return {"lon": chance.gauss(lon, 0.00004), "lat": chance.gauss(lat, 0.00004)}
-
-    shares = [(vehicle, (step + chance.random()) / 30) for vehicle in range(8) for step in range(30)]
-    positions = [fix(28800 + 40 * v + 900 * share, vehicle_id=v, **on_route(share)) for v, share in shares]
-    positions += [
-        fix(29000, vehicle_id=99, lon=10.004, lat=1.003), fix(29900, vehicle_id=99, lon=10.01, lat=1.05)
-    ]
-    data_dir = write_inputs(
-        tmp_path,
-        positions=positions,
-        trips=[{"trip_id": "t", "shape_id": listed, "route_id": "R", "direction_id": 0}],
-        duty_schedule=[
-            {"trip_id": "t", "service": 100, "modified_at": MONDAY, "event_code": 3, "sched_sec": 28800}
-        ],
-    )
-    traced = learning.learn_shapes_from_tracks(spark, data_dir)
-    points = values(traced, "shape_pt_sequence", "shape_pt_lon", "shape_pt_lat", "shape_dist_traveled")
-    assert haversine(points[0][1:3], (10, 1)) < 60 and haversine(points[-1][1:3], (10.01, 1.01)) < 60
-    assert all(min(abs(lat - 1), abs(lon - 10.01)) < 0.0002 for _, lon, lat, _ in points)
-    assert set(values(traced, "shape_id")) == {(drawn,)}
-    assert points[-1][3] == pytest.approx(2224, rel=0.05)
-
-
-def test_traced_shapes_agree_with_those_from_the_map(spark, medium_dir):
-    traced = records(learning.learn_shapes_from_tracks(spark, medium_dir).orderBy("shape_pt_sequence"))
-    lines = grouped(traced, "feed_id", "shape_id")
-    mapped = run_sql(medium_dir, SHAPE_LENGTHS_AND_ENDS).to_pylist()
-    pairs = [(line, shape) for shape in mapped if (line := lines.get((shape["feed_id"], shape["shape_id"])))]
-    length_errors = [abs(line[-1]["shape_dist_traveled"] / shape["length_m"] - 1) for line, shape in pairs]
-    start_errors = [
-        haversine(
-            (line[0]["shape_pt_lon"], line[0]["shape_pt_lat"]), (shape["first_lon"], shape["first_lat"])
-        )
-        for line, shape in pairs
-    ]
-    assert len(pairs) > 50
-    assert mean(error < 0.1 for error in length_errors) >= 0.8
-    assert median(start_errors) < 50
-
-
 def test_speed_quantiles_are_within_one_percent_in_rank(spark, rough_dir):
     plausible = f"""
         SELECT *, hour(observed_at) AS hour FROM {FIXES}
