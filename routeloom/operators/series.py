@@ -129,6 +129,27 @@ def with_adjacent_times(
     )
 
 
+def latest_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Each distinct key and time of ``rows``, with the time of its latest event up to then as ``name``.
+
+    Each day is settled on its own, and then takes over from the days before by one row per day.
+    """
+    asked = rows.select(*keys, time).distinct().withColumn("event", F.lit(None).cast("timestamp"))
+    merged = asked.unionByName(events.select(*keys, time, F.col(time).alias("event")))
+    merged = merged.withColumn("day", time_bucket(time, DAY_SEC))
+    listed = F.sort_array(F.collect_list(F.struct("day", "event"))).alias("days")
+    days = merged.groupBy(*keys, "day").agg(F.max("event").alias("event")).groupBy(*keys).agg(listed)
+
+    def carry(so_far: Column, day: Column) -> Column:
+        return F.array_append(so_far, F.greatest(F.element_at(so_far, -1), day["event"]))
+
+    carried = F.reduce("days", F.array(F.lit(None).cast("timestamp")), carry).alias("carried")
+    days = days.select(*keys, F.inline(F.arrays_zip(F.col("days.day").alias("day"), carried)))
+    same_day = F.max("event").over(Window.partitionBy(*keys, "day").orderBy(time))
+    answered = merged.join(days, [*keys, "day"]).withColumn(name, F.greatest("carried", same_day))
+    return answered.where(F.col("event").isNull()).select(*keys, time, name)
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from routeloom.operators import fixes, loading, matching
 from routeloom.operators.entities import SNAPSHOT
 from routeloom.operators.loading import OK
 from routeloom.schemas import FLEET_DATASETS
-from routeloom.sinks.partitioned import PartitionedTable, partitions_of
+from routeloom.sinks.ledger import Ledger
+from routeloom.sinks.partitioned import append_new
 from routeloom.sinks.tables import read_stored, replace_feeds, replace_snapshot
 from routeloom.sources.csv_files import bind_fields, csv_files, csv_records, read_fleet_csv
 from routeloom.sources.json_files import read_fleet_records
@@ -84,9 +85,7 @@ def ingest_files(files: DataFrame, dataset: str, verdict: Column, out_dir: str)
     judged = stage(loading.with_verdict(dated, verdict).fillna({"record_no": _WHOLE_FILE}))
 
     def append(rows: DataFrame, area: str, *subfolders: str) -> DataFrame:
-        table = PartitionedTable.like(rows, f"{out_dir}/{area}/{dataset}", partition_by=["day", *subfolders])
-        table.append_new(rows, [*landing, "record_no"])
-        return table.read()
+        return append_new(rows, f"{out_dir}/{area}/{dataset}", [*landing, "record_no"], subfolders)
 
     archive, quarantine = run_together(
         spark,
@@ -117,30 +116,27 @@ def ingest_estimate_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def load_current_state(positions: DataFrame, out_dir: str) -> DataFrame:
-    """Apply one load of whole snapshots to the table of current fleets, and return that table."""
+    """Apply one load of positions to the table of current fleets, and return that table."""
     path = f"{out_dir}/current_positions"
     replace_snapshot(positions, path)
     return read_stored(positions.sparkSession, path, positions.schema)
 
 
 def load_fix_history(positions: DataFrame, out_dir: str) -> DataFrame:
-    """Merge one load of positions into the history of fixes, and return that history."""
-    rows = fixes.history_rows(positions).withColumn("day", utc_date("observed_at"))
-    history = PartitionedTable.like(rows, f"{out_dir}/fix_history", order_by=fixes.FIX)
+    """Merge one load of positions into the history of fixes, writing only those that it has."""
+    rows = fixes.history_rows(positions)
+    history = Ledger(rows, f"{out_dir}/fix_history", "observed_at", fixes.FIX)
+    load_id = history.next_batch_id()
+    known = history.around(rows, load_id).join(rows, fixes.FIX, "left_semi")
     rejected = positions.where(~fixes.is_usable_fix()).distinct().withColumns(
         {"verdict": loading.position_verdict(), "day": utc_date("snapshot_at")}
     )
-    quarantine = PartitionedTable.like(rejected, f"{out_dir}/quarantine/fixes")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return fixes.merge_history(stored.unionByName(rows)).withColumn("day", utc_date("observed_at"))
-
     run_together(
         positions.sparkSession,
-        lambda: history.rewrite(partitions_of(rows), merge),
-        lambda: quarantine.append_new(rejected, ["record_id"]),
+        lambda: history.append(fixes.merge_history(known.unionByName(rows)), load_id),
+        lambda: append_new(rejected, f"{out_dir}/quarantine/fixes", ["record_id"]),
     )
-    return history.read().drop("day")
+    return history.read()
 
 
 def successive_loads(archive: DataFrame, count: int) -> list[DataFrame]:

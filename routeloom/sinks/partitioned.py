@@ -1,110 +1,22 @@
-"""Growing, partitioned Parquet tables that loads can update and safely repeat.
-
-A load lists, reads and rewrites only the partitions that it touches, so its cost follows the size
-of the load and not the age of the table.
-"""
+"""Growing Parquet tables, partitioned by ``day`` first, to which a load can safely be applied again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from routeloom.sinks import tables
-from routeloom.workspace import child_names, exists, is_flag_raised, set_flag
-
-# The values of a partition's leading columns, as they appear in folder names.
-Partition = tuple[str, ...]
-EVERYTHING: tuple[Partition, ...] = ((),)
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A table with a single writer. Its leading partition columns are dates or numbers."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: Sequence[str] = ("day",)
-    order_by: Sequence[str] = ()
-
-    @classmethod
-    def like(cls, rows: DataFrame, path: str, **layout: Sequence[str]) -> PartitionedTable:
-        """The table at ``path`` that has the columns of ``rows``."""
-        return cls(rows.sparkSession, path, rows.schema, **layout)
-
-    def partitions(self) -> list[Partition]:
-        """The values of the first partition column that have a folder."""
-        prefix = f"{self.partition_by[0]}="
-        names = child_names(self.spark, self.path)
-        return [(name.removeprefix(prefix),) for name in names if name.startswith(prefix)]
-
-    def read(self, partitions: Iterable[Partition] = EVERYTHING) -> DataFrame:
-        """The rows of some partitions, or by default of all."""
-        return tables.read_stored(self.spark, self.path, self.schema, self._folders(partitions))
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key their partition doesn't hold yet."""
-        if self.partitions():
-            stored = self.read(partitions_of(rows, self.partition_by[:1]))
-            rows = rows.join(stored, list(keys), "left_anti")
-        writer = tables.table_writer(rows, self.partition_by, self.order_by)
-        writer.mode("append").parquet(self.path)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing stored ones with the same key. A key never changes partition."""
-        self.rewrite(
-            partitions_of(rows, self.partition_by),
-            lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
-        )
-
-    def rewrite(
-        self, partitions: Sequence[Partition], update: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace some partitions by ``update`` of the rows that they hold.
-
-        Swapping folders isn't atomic, and a failure halfway would lose stored rows. If there are
-        any, the new content goes to a journal first, from which :meth:`recover` can finish the job.
-        """
-        self.recover()
-        if not partitions:
-            return
-        stored = self.read(partitions)
-        if not any(exists(self.spark, f"{self.path}/{folder}") for folder in self._folders(partitions)):
-            tables.replace_partitions(update(stored), self.path, self.partition_by, self.order_by)
-            return
-        updated = tables.write_table(update(stored), self._journal)
-        marked = tables.with_placeholders(updated, stored.select(*self.partition_by).distinct())
-        marked.where(tables.PLACEHOLDER).write.mode("append").parquet(self._journal)
-        set_flag(self.spark, self._pending_flag, True)
-        self.recover()
-
-    def recover(self) -> None:
-        """Finish a rewrite whose journal is complete, if there is one."""
-        if is_flag_raised(self.spark, self._pending_flag):
-            journal = self.spark.read.schema(tables.stored_schema(self.schema)).parquet(self._journal)
-            tables.replace_partitions(journal, self.path, self.partition_by, self.order_by)
-            set_flag(self.spark, self._pending_flag, False)
-
-    def _folders(self, partitions: Iterable[Partition]) -> list[str]:
-        return [
-            "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
-            for partition in partitions
-        ]
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}.journal/rows"
 
-    @property
-    def _pending_flag(self) -> str:
-        return f"{self.path}.journal/pending"
+from routeloom.sinks.tables import read_stored, table_writer
+from routeloom.workspace import exists
 
 
-def partitions_of(rows: DataFrame, columns: Sequence[str] = ("day",)) -> list[Partition]:
-    """The partitions that ``rows`` falls in: a list as long as the folders that it would fill."""
-    values = rows.select(*columns).distinct().select(*(F.col(c).cast("string") for c in columns))
-    return sorted(tuple(row) for row in values.collect())
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], subfolders: Sequence[str] = ()) -> DataFrame:
+    """Append the rows whose key their day doesn't hold yet, and return the table. Other days aren't read."""
+    spark, schema = rows.sparkSession, rows.schema
+    if exists(spark, path):
+        days = rows.select(F.col("day").cast("string")).distinct().collect()
+        stored = read_stored(spark, path, schema, [f"day={day}" for (day,) in days])
+        rows = rows.join(stored, list(keys), "left_anti")
+    table_writer(rows, ["day", *subfolders]).mode("append").parquet(path)
+    return read_stored(spark, path, schema)

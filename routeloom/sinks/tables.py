@@ -52,17 +52,27 @@ def replace_feeds(rows: DataFrame, path: str, loaded: DataFrame) -> None:
     replace_partitions(rows, path)
 
 
-def replace_snapshot(rows: DataFrame, path: str) -> None:
+def replace_snapshot(rows: DataFrame, path: str, key: str = "record_id") -> None:
     """Keep only the latest ``snapshot_at`` of each feed in the table at ``path``.
 
-    A newer snapshot replaces all stored rows of its feed; an older or replayed one changes nothing.
+    A newer snapshot replaces all stored rows of its feed, and an older one changes nothing. More of
+    the stored snapshot adds the rows whose ``key`` is new, so it may come in parts or be replayed.
     """
+    snapshot = [*BY_FEED, "snapshot_at"]
     latest = rows.groupBy(*BY_FEED).agg(F.max("snapshot_at").alias("snapshot_at"))
     stored = read_stored(rows.sparkSession, path, rows.schema)
     held = stored.groupBy(*BY_FEED).agg(F.max("snapshot_at").alias("held_at"))
+    offered = stage(latest.join(held, list(BY_FEED), "left"))
+
+    def rows_of(snapshots: DataFrame) -> DataFrame:
+        return rows.join(snapshots, snapshot, "left_semi").distinct()
+
+    continued = offered.where(F.col("snapshot_at") == F.col("held_at"))
+    if not continued.isEmpty():
+        rest = rows_of(continued).join(stored, [*BY_FEED, key], "left_anti")
+        table_writer(rest, BY_FEED).mode("append").parquet(path)
     is_newer = F.col("held_at").isNull() | (F.col("snapshot_at") > F.col("held_at"))
-    winners = stage(latest.join(held, list(BY_FEED), "left").where(is_newer))
-    replace_partitions(rows.join(winners, [*BY_FEED, "snapshot_at"], "left_semi").distinct(), path)
+    replace_partitions(rows_of(offered.where(is_newer)), path)
 
 
 def with_placeholders(rows: DataFrame, partitions: DataFrame) -> DataFrame:

@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from routeloom.jobs import job
 from routeloom.operators import entities, matching, messages
 from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, VEHICLE_FIELDS
 from routeloom.operators.fixes import is_usable_fix
-from routeloom.operators.keys import dedup_keep_first, union_all
+from routeloom.operators.keys import union_all
 from routeloom.operators.messages import TRIP_UPDATES, VEHICLE_POSITIONS
 from routeloom.schemas import POLLED_DATASETS
-from routeloom.sinks.files import write_feed_files
-from routeloom.sinks.partitioned import EVERYTHING, PartitionedTable
+from routeloom.sinks.files import with_feed_files, write_feed_files
+from routeloom.sinks.ledger import Ledger
 from routeloom.sources.json_files import read_fleet_records
-from routeloom.sources.tables import read_tables
-from routeloom.streaming.runner import Ledger, Pace, Runner
+from routeloom.sources.tables import read_table, read_tables
+from routeloom.streaming.runner import Pace, Runner
 from routeloom.workspace import run_together, stage
 
 # Turns records into their realtime entities.
 Build = Callable[[DataFrame], DataFrame]
 
-_PAYLOAD = """feed_id string, snapshot_at timestamp, day date, batch_id bigint, entity_count bigint,
-    payload binary, payload_size bigint, payload_sha256 string"""
 
-
-def stream_snapshots(runner: Runner) -> DataFrame:
-    """The landed position and estimate files as they arrive; each is one snapshot."""
+def stream_snapshots(
+    runner: Runner, datasets: Sequence[str] = POLLED_DATASETS, formats: Sequence[str] = ("csv", "json")
+) -> DataFrame:
+    """The landed files of some fleet datasets as they arrive; each is one snapshot."""
     files = runner.source("landed_files")
-    polled = files.where(F.col("dataset").isin(*POLLED_DATASETS) & F.col("file_format").isin("csv", "json"))
+    polled = files.where(F.col("dataset").isin(*datasets) & F.col("file_format").isin(*formats))
     # Parsing dwarfs this shuffle, and a batch often comes from a single file of the table.
     return polled.repartition(runner.spark.sparkContext.defaultParallelism, "file_id")
 
@@ -101,12 +99,12 @@ def stream_vehicle_positions(
 ) -> DataFrame:
     """Match arriving positions to trips and append their vehicle entities to a table."""
     runner = Runner.named(VEHICLE_POSITIONS, spark, data_dir, out_dir, restart_dir, pace)
-    schedule, feeds = read_tables(spark, data_dir, "duty_schedule", "feeds")
-    timeline = stage(matching.duty_timeline(schedule))
+    timeline = runner.followed("duty_schedule", matching.duty_timeline)
     usable = matching.newest_fixes(runner.source("positions")).where(is_usable_fix())
 
     def build(positions: DataFrame) -> DataFrame:
-        return entities.vehicle_position_entities(matching.match_timeline(positions, timeline), feeds)
+        matched = matching.match_timeline(positions, timeline())
+        return entities.vehicle_position_entities(matched, read_table(spark, data_dir, "feeds"))
 
     return _append_entities(runner, entities.position_inputs(usable, "record_id"), build, VEHICLE_FIELDS)
 
@@ -121,9 +119,11 @@ def stream_trip_updates(
 ) -> DataFrame:
     """Turn arriving estimates into trip update entities and append them to a table."""
     runner = Runner.named(TRIP_UPDATES, spark, data_dir, out_dir, restart_dir, pace)
-    rules, feeds = read_tables(spark, data_dir, "edit_rules", "feeds")
     usable = runner.source("estimates").where(entities.is_publishable_estimate())
-    build = partial(entities.trip_update_entities, rules=rules, feeds=feeds)
+
+    def build(estimates: DataFrame) -> DataFrame:
+        return entities.trip_update_entities(estimates, *read_tables(spark, data_dir, "edit_rules", "feeds"))
+
     return _append_entities(runner, entities.estimate_inputs(usable, "record_id"), build, TRIP_UPDATE_FIELDS)
 
 
@@ -135,64 +135,80 @@ def stream_publish_feeds(
     restart_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep both realtime feeds of every agency current, and describe the current payloads."""
+    """Keep both realtime feeds of every agency current, and describe the current payloads.
+
+    Each batch uses the duty schedule, edit rules and feed settings as they are at that moment.
+    """
     runner = Runner.named("published", spark, data_dir, out_dir, restart_dir, pace)
-    schedule, rules, feeds = read_tables(spark, data_dir, "duty_schedule", "edit_rules", "feeds")
+    timeline = runner.followed("duty_schedule", matching.duty_timeline)
 
-    def vehicle_positions() -> DataFrame:
-        timeline = stage(matching.duty_timeline(schedule))
-        build = partial(entities.snapshot_vehicles, timeline=timeline, feeds=feeds)
-        records = entities.position_inputs(runner.source("positions"), "record_id")
-        return publish_snapshots(runner, VEHICLE_POSITIONS, records, build)
+    def vehicles(positions: DataFrame) -> DataFrame:
+        return entities.snapshot_vehicles(positions, timeline(), read_table(spark, data_dir, "feeds"))
 
-    def trip_updates() -> DataFrame:
-        build = partial(entities.snapshot_trip_updates, rules=rules, feeds=feeds)
-        records = entities.estimate_inputs(runner.source("estimates"), "record_id")
-        return publish_snapshots(runner, TRIP_UPDATES, records, build)
+    def updates(estimates: DataFrame) -> DataFrame:
+        return entities.snapshot_trip_updates(estimates, *read_tables(spark, data_dir, "edit_rules", "feeds"))
 
-    return union_all(run_together(spark, vehicle_positions, trip_updates))
+    streams = (
+        (VEHICLE_POSITIONS, entities.position_inputs(runner.source("positions"), "record_id"), vehicles),
+        (TRIP_UPDATES, entities.estimate_inputs(runner.source("estimates"), "record_id"), updates),
+    )
+    return union_all(run_together(spark, *(partial(publish_snapshots, runner, *stream) for stream in streams)))
 
 
 def publish_snapshots(runner: Runner, kind: str, records: DataFrame, build: Build) -> DataFrame:
-    """Publish each snapshot in a stream of records as a full dataset that supersedes the last.
+    """Publish each snapshot in a stream of records as a full dataset that supersedes the last."""
+    runner = runner.branch(kind)
+    publisher = Publisher(records, runner.out_dir, build)
+    runner.run(records, publisher.publish)
+    return publisher.describe(kind)
+
 
-    ``build`` turns the records of whole snapshots into their entities. As a snapshot may arrive in
-    several batches, records are kept in a ledger, from which a batch rebuilds each snapshot that
-    it touches. A payload is filed under the batch that first published it, so amending one later
-    rewrites only that batch's payloads. ``live/<feed_id>.pb`` always holds a feed's latest.
+class Publisher:
+    """Keeps the payload of every snapshot, and each feed's latest as the file ``live/<feed_id>.pb``.
+
+    ``build`` turns the records of whole snapshots into their entities, and ``counts`` are aggregates
+    over those records. As a snapshot may arrive in several batches, records are kept in a ledger,
+    from which a batch rebuilds each snapshot that it touches. It writes nothing for any other feed.
     """
-    runner = runner.branch(kind)
-    spark, schema = runner.spark, StructType.fromDDL(_PAYLOAD)
-    ledger = Ledger(records, f"{runner.out_dir}/records", "snapshot_at")
-    history = PartitionedTable(spark, f"{runner.out_dir}/payloads", schema, ["day", "batch_id"], SNAPSHOT)
-    current = PartitionedTable(spark, f"{runner.out_dir}/current", schema)
-
-    def supersede(payloads: DataFrame) -> None:
-        def latest(stored: DataFrame) -> DataFrame:
-            offered = stored.join(payloads, SNAPSHOT, "left_anti").unionByName(payloads)
-            return dedup_keep_first(offered, ["feed_id"], [-F.unix_micros("snapshot_at")])
-
-        current.rewrite(EVERYTHING, latest)
-        changed = current.read().join(payloads, SNAPSHOT, "left_semi")
-        write_feed_files(changed, "payload", f"{runner.out_dir}/live", "pb")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshots, _ = run_together(
-            spark, lambda: stage(batch.select(*SNAPSHOT).distinct()), lambda: ledger.append(batch, batch_id)
+
+    def __init__(self, like: DataFrame, folder: str, build: Build, **counts: Column):
+        self.build, self.counts, self.live_folder = build, counts, f"{folder}/live"
+        headers = self._headers(like.sparkSession.createDataFrame([], like.schema))
+        self.records = Ledger(like, f"{folder}/records", "snapshot_at")
+        summary = headers.withColumn("entity_count", F.lit(0).cast("bigint"))
+        self.current = Ledger(summary, f"{folder}/current", keys=["feed_id"])
+        self.payloads = Ledger(summary.withColumn("payload", F.lit(b"")), f"{folder}/payloads", "snapshot_at", SNAPSHOT)
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch of records."""
+
+        def encode() -> DataFrame:
+            earlier = self.records.around(batch, batch_id).join(batch.select(*SNAPSHOT).distinct(), SNAPSHOT)
+            whole = batch.unionByName(earlier)
+            return stage(messages.encode_feed(self.build(whole), self._headers(whole), SNAPSHOT))
+
+        def supersede() -> None:
+            held = self.current.before(batch_id).select("feed_id", F.col("snapshot_at").alias("held_at"))
+            offered = payloads.groupBy("feed_id").agg(F.max("snapshot_at").alias("snapshot_at"))
+            is_late = (F.col("snapshot_at") < F.col("held_at")).eqNullSafe(True)
+            latest = stage(payloads.join(offered.join(held, "feed_id", "left").where(~is_late), SNAPSHOT, "left_semi"))
+            write_feed_files(latest, "payload", self.live_folder, "pb")
+            self.current.append(latest, batch_id)
+
+        payloads, _ = run_together(batch.sparkSession, encode, lambda: self.records.append(batch, batch_id))
+        run_together(batch.sparkSession, supersede, lambda: self.payloads.append(payloads, batch_id))
+
+    def describe(self, kind: str) -> DataFrame:
+        """Each feed's current snapshot, how many it has had, and the digest of its live file."""
+        snapshots = self.payloads.read().groupBy("feed_id").agg(F.count("*").alias("snapshot_count"))
+        served = with_feed_files(self.current.read().join(snapshots, "feed_id"), "payload", self.live_folder, "pb")
+        return served.withColumns({"kind": F.lit(kind), "payload_sha256": F.sha2("payload", 256)}).select(
+            "feed_id", "kind", "snapshot_at", *self.counts, "snapshot_count", "entity_count", "payload_sha256"
         )
-        touched = ledger.around(snapshots).join(snapshots, SNAPSHOT, "left_semi")
-        headers = touched.groupBy(*SNAPSHOT, "day").agg(F.min("batch_id").alias("batch_id"))
-        payloads = stage(messages.encode_feed(build(touched), headers, SNAPSHOT))
-        run_together(spark, lambda: history.upsert(payloads, SNAPSHOT), lambda: supersede(payloads))
-
-    runner.run(records, publish)
-    counts = history.read().groupBy("feed_id").agg(F.count("*").alias("snapshot_count"))
-    return (
-        current.read()
-        .join(counts, "feed_id")
-        .withColumn("kind", F.lit(kind))
-        .select("feed_id", "kind", "snapshot_at", "snapshot_count", "entity_count", "payload_sha256")
-    )
+
+    def _headers(self, records: DataFrame) -> DataFrame:
+        counts = (count.cast("bigint").alias(name) for name, count in self.counts.items())
+        return records.groupBy(*SNAPSHOT).agg(F.count("*"), *counts).select(*SNAPSHOT, *self.counts)
 
 
 def _append_entities(runner: Runner, records: DataFrame, build: Build, fields: dict[str, str]) -> DataFrame:

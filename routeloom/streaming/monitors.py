@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from routeloom.functions.columns import all_present
 from routeloom.functions.text import read_integer
-from routeloom.functions.times import seconds_between, shifted, time_bucket, utc_date
+from routeloom.functions.times import seconds_between, shifted, time_bucket
 from routeloom.jobs import job
 from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, VEHICLE, has_plausible_speed, is_usable_fix
 from routeloom.operators.keys import union_all
 from routeloom.operators.matching import newest_fixes
 from routeloom.operators.series import find_runs
-from routeloom.sinks.partitioned import PartitionedTable, partitions_of
-from routeloom.streaming.runner import Ledger, Pace, Runner, time_extent
-from routeloom.workspace import stage
+from routeloom.sinks.ledger import Ledger
+from routeloom.streaming.runner import Pace, Runner
+from routeloom.workspace import run_together, stage
 
 SPEED_WINDOW_SEC = 600
 SPEED_SLIDE_SEC = 300
@@ -25,9 +24,7 @@ MAX_READING_AGE_SEC = 600
 # An estimate is backed by any report of its line at most this long before or after it.
 BACKING_REACH_SEC = 120
 
-_VEHICLE_SHARDS = 16
-_SESSION = """feed_id string, vehicle_id bigint, started_at timestamp, ended_at timestamp,
-    report_count bigint, batch_id bigint, day date"""
+_SESSION = "feed_id string, vehicle_id bigint, started_at timestamp, ended_at timestamp, report_count bigint"
 
 
 @job
@@ -53,11 +50,10 @@ def stream_last_known_position(
             F.min("observed_at").alias("first_observed_at"),
         )
         .select(*VEHICLE, "last.*", "first_observed_at")
-        .withColumn("shard", F.pmod(F.xxhash64("feed_id"), F.lit(_VEHICLE_SHARDS)))
     )
-    table = PartitionedTable.like(vehicles, f"{runner.out_dir}/vehicles", partition_by=["shard"])
-    runner.run(vehicles, lambda changed, _: table.upsert(stage(changed), VEHICLE), "update")
-    return table.read().drop("shard")
+    table = Ledger(vehicles, f"{runner.out_dir}/vehicles", keys=VEHICLE)
+    runner.run(vehicles, table.append, "update")
+    return table.read()
 
 
 @job
@@ -91,22 +87,19 @@ def stream_line_speed_windows(
             F.count_distinct("vehicle_id").alias("vehicle_count"),
             F.avg("speed_kmh").alias("mean_speed_kmh"),
             F.max("speed_kmh").alias("max_speed_kmh"),
-            utc_date("window_start").alias("day"),
         )
 
     ledger = Ledger(readings, f"{runner.out_dir}/readings", "observed_at")
-    windows = PartitionedTable.like(
-        summarise(in_windows(readings)), f"{runner.out_dir}/windows", order_by=window
-    )
+    windows = Ledger(summarise(in_windows(readings)), f"{runner.out_dir}/windows", "window_start", window)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         ledger.append(ledger.unseen(batch, batch_id, ["record_id"]), batch_id)
         touched = in_windows(batch).select(*window).distinct()
-        nearby = in_windows(ledger.around(batch, SPEED_WINDOW_SEC))
-        windows.upsert(stage(summarise(nearby.join(touched, window, "left_semi"))), window)
+        nearby = in_windows(ledger.around(batch, batch_id + 1, SPEED_WINDOW_SEC))
+        windows.append(summarise(nearby.join(touched, window, "left_semi")), batch_id)
 
     runner.run(readings, update)
-    return windows.read().drop("day")
+    return windows.read()
 
 
 @job
@@ -124,44 +117,42 @@ def stream_vehicle_sessions(
     runner = Runner.named("vehicle_sessions", spark, data_dir, out_dir, restart_dir, pace)
     reports = runner.source("positions").where(all_present("vehicle_id", "observed_at")).select(*FIX)
     ledger = Ledger(reports, f"{runner.out_dir}/reports", "observed_at")
-    sessions = PartitionedTable(
-        spark, f"{runner.out_dir}/sessions", StructType.fromDDL(_SESSION), order_by=VEHICLE
-    )
+    no_sessions = spark.createDataFrame([], _SESSION)
+    sessions = Ledger(no_sessions, f"{runner.out_dir}/sessions", "ended_at", [*VEHICLE, "ended_at"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         unseen = stage(ledger.unseen(batch, batch_id, FIX))
-        ledger.append(unseen, batch_id)
-        runs = stage(find_runs(unseen, VEHICLE, "observed_at", MAX_SILENCE_SEC))
-        sessions.recover()
-        sessions.rewrite(
-            _days_in_touch(sessions, runs), lambda stored: merge_sessions(stored, runs, batch_id)
+        runs = find_runs(unseen, VEHICLE, "observed_at", MAX_SILENCE_SEC).withColumnRenamed("row_count", "report_count")
+        runs, _ = run_together(spark, lambda: stage(runs), lambda: ledger.append(unseen, batch_id))
+        reach = runs.groupBy(*VEHICLE).agg(
+            shifted(F.min("started_at"), -MAX_SILENCE_SEC).alias("from_at"),
+            shifted(F.max("ended_at"), MAX_SILENCE_SEC).alias("until_at"),
         )
+        later = sessions.around(reach.withColumnRenamed("from_at", "ended_at"), batch_id, onwards=True)
+        in_reach = (F.col("started_at") <= F.col("until_at")) & (F.col("ended_at") >= F.col("from_at"))
+        met = later.join(reach, VEHICLE).where(in_reach).select(*later.columns)
+        sessions.append(merge_sessions(met.unionByName(runs)), batch_id, removed=met)
 
     runner.run(reports, update)
-    return sessions.read().drop("batch_id", "day")
+    return sessions.read()
 
 
-def merge_sessions(stored: DataFrame, runs: DataFrame, batch_id: int) -> DataFrame:
-    """Merge a batch's runs of new reports into stored sessions.
+def merge_sessions(pieces: DataFrame) -> DataFrame:
+    """Join the stored sessions and new runs of a vehicle that lie within five minutes of each other.
 
-    Both are already more than five minutes apart among themselves, so a vehicle has a few hundred
-    at most per day. A session notes the last batch that it counted, which makes a replay harmless.
+    Both kinds are already further apart among themselves, so a vehicle has a few hundred at most per day.
     """
     in_order = Window.partitionBy(*VEHICLE).orderBy("started_at", "ended_at")
     heard_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = ~(seconds_between(heard_until, "started_at") <= MAX_SILENCE_SEC).eqNullSafe(True)
-    added = F.when(~F.max("batch_id").eqNullSafe(batch_id), F.sum("row_count"))
     return (
-        union_all([stored, runs])
-        .withColumn("opens", opens)
+        pieces.withColumn("opens", opens)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy(*VEHICLE, "session")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            (F.zeroifnull(F.sum("report_count")) + F.zeroifnull(added)).alias("report_count"),
-            F.when(added.isNotNull(), batch_id).otherwise(F.max("batch_id")).alias("batch_id"),
-            utc_date(F.max("ended_at")).alias("day"),
+            F.sum("report_count").alias("report_count"),
         )
         .drop("session")
     )
@@ -184,7 +175,6 @@ def stream_unbacked_estimates(
         runner.source("estimates")
         .where(all_present("line", "observed_at", "eta1_sec"))
         .select("record_id", "feed_id", "line", "stop_id", "observed_at", "eta1_sec")
-        .withColumn("day", utc_date("observed_at"))
     )
     reports = (
         runner.source("positions")
@@ -192,23 +182,21 @@ def stream_unbacked_estimates(
         .select("feed_id", F.col("line").alias("line_number"), "observed_at")
     )
     ledger = Ledger(reports, f"{runner.out_dir}/reports", "observed_at")
-    flagged = PartitionedTable.like(estimates, f"{runner.out_dir}/flagged")
+    flagged = Ledger(estimates, f"{runner.out_dir}/flagged", "observed_at", ["record_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         is_report = F.col("line_number").isNotNull()
         spans = _report_spans(batch.where(is_report))
         extremes = F.explode(F.array_distinct(F.array("first_at", "last_at"))).alias("observed_at")
         ledger.append(spans.select("feed_id", "line_number", extremes), batch_id)
-        arrived = batch.where(~is_report).select(*estimates.columns)
-        nearby = ledger.around(batch, BACKING_REACH_SEC)
-        _, _, days = time_extent(batch, "observed_at", BACKING_REACH_SEC)
-        flagged.rewrite(
-            [(day,) for day in days],
-            lambda stored: unbacked(stored.unionByName(arrived), nearby).distinct(),
-        )
+        arrived = batch.where(~is_report).select(*estimates.columns).distinct()
+        nearby = ledger.around(batch, batch_id + 1, BACKING_REACH_SEC)
+        doubted = flagged.around(batch.where(is_report), batch_id, BACKING_REACH_SEC)
+        cleared = doubted.join(unbacked(doubted, nearby), "record_id", "left_anti")
+        flagged.append(unbacked(arrived, nearby), batch_id, removed=cleared)
 
     runner.run(union_all([estimates, reports]), update)
-    return flagged.read().drop("day")
+    return flagged.read()
 
 
 def unbacked(estimates: DataFrame, reports: DataFrame) -> DataFrame:
@@ -239,19 +227,3 @@ def _report_spans(reports: DataFrame) -> DataFrame:
     return reports.groupBy("feed_id", "line_number", bucket).agg(
         F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")
     )
-
-
-def _days_in_touch(sessions: PartitionedTable, runs: DataFrame) -> list[tuple[str, ...]]:
-    """The days on which the new runs end, or a stored session that one of them reaches."""
-    ends = runs.select(utc_date("ended_at").alias("day"))
-    if stored_days := sessions.partitions():
-        _, _, reached = time_extent(runs, "started_at", MAX_SILENCE_SEC)
-        candidates = sessions.read([(day,) for (day,) in stored_days if reached and day >= reached[0]])
-        reach = runs.select(
-            *VEHICLE,
-            shifted("started_at", -MAX_SILENCE_SEC).alias("from_at"),
-            shifted("ended_at", MAX_SILENCE_SEC).alias("until_at"),
-        )
-        overlap = (F.col("started_at") <= F.col("until_at")) & (F.col("ended_at") >= F.col("from_at"))
-        ends = ends.union(candidates.join(reach, VEHICLE).where(overlap).select("day"))
-    return partitions_of(ends)

@@ -1,19 +1,17 @@
-"""Running a stream through a function of each batch, and remembering what earlier batches brought."""
+"""Running a stream through a function of each batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextvars import Context
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from routeloom.functions.times import DAY_SEC, time_buckets, utc_date
-from routeloom.sinks.partitioned import PartitionedTable
-from routeloom.sinks.tables import replace_partitions
-from routeloom.sources.tables import stream_table
-from routeloom.workspace import output_folder, scratch_scope
+from routeloom.sources.tables import read_optional_table, stream_table
+from routeloom.workspace import output_folder, scratch_scope, stage, version_of
 
 
 @dataclass(frozen=True)
@@ -59,6 +57,16 @@ class Runner:
         """An input table as a stream."""
         return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
 
+    def followed(self, table: str, prepare: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+        """A function that gives ``prepare`` of an input table, computed anew only when its files change."""
+
+        @lru_cache(maxsize=1)
+        def prepared(version: tuple) -> DataFrame:
+            # Outside the batch's scratch scope, since later batches use it too.
+            return Context().run(stage, prepare(read_optional_table(self.spark, self.data_dir, table)))
+
+        return lambda: prepared(tuple(version_of(self.spark, f"{self.data_dir}/{table}.parquet")))
+
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Pass each batch and its id to ``handle``, resuming after the last one that completed."""
 
@@ -76,55 +84,3 @@ class Runner:
                     query.stop()
         finally:
             self.ended.set()
-
-
-class Ledger:
-    """The rows that a stream has taken in, by the day of their ``time`` and the batch they came in.
-
-    A replayed batch overwrites its own partitions, so nothing is ever entered twice.
-    """
-
-    def __init__(self, stream: DataFrame, path: str, time: str):
-        self.time = time
-        self.columns = stream.columns
-        self.table = PartitionedTable.like(self._tagged(stream, 0), path, partition_by=["day", "batch_id"])
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Enter a batch's rows."""
-        replace_partitions(self._tagged(rows, batch_id), self.table.path, self.table.partition_by)
-
-    def unseen(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """One copy of each row that no earlier batch entered. Rows with equal keys must be copies."""
-        distinct = rows.distinct()
-        if not self.table.partitions():
-            return distinct
-        earlier = self.around(rows).where(F.col("batch_id") < batch_id)
-        return distinct.join(earlier, list(keys), "left_anti").select(*rows.columns)
-
-    def around(self, rows: DataFrame, margin_sec: int = 0) -> DataFrame:
-        """The entries in the stretch of time that ``rows`` covers; other days aren't even listed."""
-        first, last, days = time_extent(rows, self.time, margin_sec)
-        in_range = F.col(self.time).between(*(F.timestamp_seconds(F.lit(s)) for s in (first, last + 1)))
-        return self.table.read([(day,) for day in days]).where(in_range)
-
-    def read(self) -> DataFrame:
-        """All entries."""
-        return self.table.read().select(*self.columns)
-
-    def _tagged(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumns({"day": utc_date(self.time), "batch_id": F.lit(batch_id).cast("bigint")})
-
-
-def time_extent(rows: DataFrame, time: str, margin_sec: int = 0) -> tuple[int, int, list[str]]:
-    """The first and last Unix second within ``margin_sec`` of any row, and the days involved."""
-    day = F.explode(time_buckets(time, DAY_SEC, -margin_sec, margin_sec)).alias("day")
-    first, last, days = (
-        rows.select(F.unix_seconds(time).alias("second"), day)
-        .agg(
-            F.min("second") - margin_sec,
-            F.max("second") + margin_sec,
-            F.collect_set(F.date_from_unix_date(F.col("day").cast("int"))).cast("array<string>"),
-        )
-        .first()
-    )
-    return first or 0, last or 0, sorted(days)

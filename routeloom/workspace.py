@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
@@ -103,21 +103,18 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Store one bit as a file: a byte long when raised, empty otherwise."""
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        if raised:
-            stream.write(1)
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
-def is_flag_raised(spark: SparkSession, path: str) -> bool:
-    """The bit that :func:`set_flag` stored; false if it never did."""
+def version_of(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of a file, or of each file in a folder; it changes when they do."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted((status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in listed)
 
 
 def _locate(spark: SparkSession, path: str):

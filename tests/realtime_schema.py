@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
 from routeloom.plans.realtime_sql import TRIP_UPDATE_FEED, VEHICLE_POSITION_FEED
-from tests.comparison import run_sql
+from tests.comparison import grouped, run_sql
 
 # Fields as "number type name"; a star marks a repeated one.
 _MESSAGES = {
@@ -48,32 +51,39 @@ def expected_messages(data_dir: str) -> dict[tuple, FeedMessage]:
     """Every archived message by feed, snapshot and kind, built row by row from the SQL statements."""
     snapshots = "SELECT feed_id, snapshot_at FROM positions UNION SELECT feed_id, snapshot_at FROM estimates"
     messages = {}
-    for row in run_sql(data_dir, snapshots).to_pylist():
-        epoch = int(row["snapshot_at"].timestamp())
-        header = {"gtfs_realtime_version": "1.0", "incrementality": 0, "timestamp": epoch}
-        for kind in ("vehicle_positions", "trip_updates"):
-            messages[row["feed_id"], row["snapshot_at"], kind] = FeedMessage(header=header)
-
-    def pick(row: dict, *names: str) -> dict:
-        return {name: row[name] for name in names}
-
-    for row in run_sql(data_dir, VEHICLE_POSITION_FEED).sort_by("entity_id").to_pylist():
-        vehicle = {
-            "trip": pick(row, "trip_id", "route_id", "schedule_relationship"),
-            "position": pick(row, "latitude", "longitude", "speed"),
-            "vehicle": {"id": row["vehicle_id"], "label": row["vehicle_label"]},
-            "timestamp": row["observed_epoch"],
-            **pick(row, "current_status", "congestion_level"),
-        }
-        message = messages[row["feed_id"], row["snapshot_at"], "vehicle_positions"]
-        message.entity.add(id=row["entity_id"], vehicle=vehicle)
-
-    for row in run_sql(data_dir, TRIP_UPDATE_FEED).sort_by("entity_id").to_pylist():
-        update = {
-            "trip": pick(row, "route_id", "start_date"),
-            "stop_time_update": [{"stop_id": row["stop_id"], "arrival": {"time": row["arrival_epoch"]}}],
-            "vehicle": {"label": row["vehicle_label"]},
-        }
-        message = messages[row["feed_id"], row["snapshot_at"], "trip_updates"]
-        message.entity.add(id=row["entity_id"], trip_update=update)
+    for kind, statement in (("vehicle_positions", VEHICLE_POSITION_FEED), ("trip_updates", TRIP_UPDATE_FEED)):
+        entities = grouped(run_sql(data_dir, statement).to_pylist(), "feed_id", "snapshot_at")
+        for feed, instant in map(dict.values, run_sql(data_dir, snapshots).to_pylist()):
+            messages[feed, instant, kind] = message_of(kind, instant, entities[feed, instant])
     return messages
+
+
+def message_of(kind: str, instant: datetime, rows: Iterable[dict]) -> FeedMessage:
+    """The message that holds some flat entities of one kind."""
+    header = {"gtfs_realtime_version": "1.0", "incrementality": 0, "timestamp": int(instant.timestamp())}
+    nest = _vehicle if kind == "vehicle_positions" else _trip_update
+    return FeedMessage(header=header, entity=[nest(row) for row in sorted(rows, key=lambda row: row["entity_id"])])
+
+
+def _vehicle(row: dict) -> dict:
+    vehicle = {
+        "trip": _pick(row, "trip_id", "route_id", "schedule_relationship"),
+        "position": _pick(row, "latitude", "longitude", "speed"),
+        "vehicle": {"id": row["vehicle_id"], "label": row["vehicle_label"]},
+        "timestamp": row["observed_epoch"],
+        **_pick(row, "current_status", "congestion_level"),
+    }
+    return {"id": row["entity_id"], "vehicle": vehicle}
+
+
+def _trip_update(row: dict) -> dict:
+    update = {
+        "trip": {"route_id": row["route_id"], "start_date": row.get("start_date")},
+        "stop_time_update": [{"stop_id": row["stop_id"], "arrival": {"time": row["arrival_epoch"]}}],
+        "vehicle": {"label": row["vehicle_label"]},
+    }
+    return {"id": row["entity_id"], "trip_update": update}
+
+
+def _pick(row: dict, *names: str) -> dict:
+    return {name: row[name] for name in names}

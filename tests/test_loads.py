@@ -4,8 +4,7 @@ import pytest
 
 from routeloom import workspace
 from routeloom.plans import fleet_loads, sheets
-from routeloom.sinks import tables
-from routeloom.sinks.partitioned import PartitionedTable
+from routeloom.sinks import ledger, tables
 from routeloom.sinks.tables import read_stored
 from tests.comparison import values
 from tests.inputs import at, fix, landed, write_inputs
@@ -81,15 +80,15 @@ def test_ingesting_again_appends_only_what_is_new(spark, tmp_path):
 
 def test_an_ingest_that_dies_before_its_manifest_is_completed_without_repeats(spark, tmp_path, monkeypatch):
     data_dir = write_inputs(tmp_path, landed_files=[landed("positions", "csv", positions_csv(1, "?"))])
-    append_new = PartitionedTable.append_new
+    append_new = fleet_loads.append_new
 
-    def die_at_the_quarantine(table, rows, keys):
-        if "quarantine" in table.path:
+    def die_at_the_quarantine(rows, path, *layout):
+        if "quarantine" in path:
             raise ConnectionError
-        append_new(table, rows, keys)
+        return append_new(rows, path, *layout)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "append_new", die_at_the_quarantine)
+        patch.setattr(fleet_loads, "append_new", die_at_the_quarantine)
         fleet_loads.ingest_position_files(spark, data_dir, f"{tmp_path}/out")
     ingested = fleet_loads.ingest_position_files(spark, data_dir, f"{tmp_path}/out")
     assert values(ingested, "record_no", "verdict") == [(1, "ok"), (2, "no_vehicle")]
@@ -107,14 +106,30 @@ def test_only_a_newer_snapshot_replaces_the_current_one(table, tmp_path):
     assert load(fix(120, vehicle_id=3)) == [("f", 3), ("g", 1)]
 
 
-def test_a_snapshot_that_is_split_over_two_loads_ends_up_whole(spark, tmp_path):
-    data_dir = write_inputs(tmp_path, positions=[fix(60, vehicle_id=n) for n in range(4)])
-    assert values(fleet_loads.replace_current_snapshot(spark, data_dir), "vehicle_id") == [
-        (0,), (1,), (2,), (3,)
-    ]
+def test_a_snapshot_that_is_split_over_two_loads_ends_up_whole(table, tmp_path):
+    fleet = [fix(60, vehicle_id=n, record_id=n) for n in range(4)]
+    assert fleet_loads.load_current_state(table("positions", *fleet[:2]), str(tmp_path)).count() == 2
+    current = fleet_loads.load_current_state(table("positions", *fleet[1:]), str(tmp_path))
+    assert values(current, "vehicle_id") == [(0,), (1,), (2,), (3,)]
+
 
+def test_a_snapshot_load_that_stopped_midway_can_be_repeated(table, tmp_path, monkeypatch):
+    fleet_loads.load_current_state(table("positions", fix(0), fix(0, feed_id="g")), str(tmp_path))
+    load = table("positions", fix(0, vehicle_id=2, record_id=3), fix(60, feed_id="g", vehicle_id=3, record_id=4))
 
-def test_a_history_load_that_dies_while_swapping_folders_loses_nothing(spark, table, tmp_path, monkeypatch):
+    def die_halfway(rows, path):
+        rows.limit(0).drop("feed_id").write.mode("overwrite").parquet(f"{path}/feed_id=g")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(tables, "replace_partitions", die_halfway)
+        fleet_loads.load_current_state(load, str(tmp_path))
+    current = fleet_loads.load_current_state(load, str(tmp_path))
+    assert values(current, "feed_id", "vehicle_id") == [("f", 1), ("f", 2), ("g", 3)]
+
+
+def test_a_history_load_that_dies_while_compacting_loses_nothing(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "BATCHES_PER_COMPACTION", 2)
     first = table("positions", fix(0, record_id=5, line=5), fix(30, record_id=6), fix(86400, record_id=7))
     late = table(
         "positions", fix(0, record_id=2, line=None, snapshot_at=at(90)), fix(9, record_id=3, lat=None)
@@ -122,11 +137,11 @@ def test_a_history_load_that_dies_while_swapping_folders_loses_nothing(spark, ta
     fleet_loads.load_fix_history(first, str(tmp_path))
 
     def die_halfway(rows, path, *_):
-        rows.limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day=2017-03-06")
+        rows.limit(1).drop("day", "compaction").write.parquet(f"{path}/day=2017-03-06/compaction=0")
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(tables, "replace_partitions", die_halfway)
+        patch.setattr(ledger, "replace_partitions", die_halfway)
         fleet_loads.load_fix_history(late, str(tmp_path))
 
     history = fleet_loads.load_fix_history(late, str(tmp_path))

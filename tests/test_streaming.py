@@ -1,28 +1,66 @@
 """However a stream is cut, ordered, stopped and replayed, it ends with the rows of its statement."""
 
 import hashlib
+import json
 import os
 import random
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from routeloom.jobs import all_jobs
+from routeloom.plans.fleet_loads import load_fix_history
+from routeloom.plans.realtime_sql import DIRECT_TRIP_UPDATE_FEED, DIRECT_VEHICLE_FEED
+from routeloom.sinks import ledger
 from routeloom.streaming import monitors
+from routeloom.streaming.feeds_sql import STREAM_LANDED_SNAPSHOTS
 from routeloom.streaming.runner import Pace, Runner
-from tests.comparison import assert_same_rows, run_sql, statement_of, values
-from tests.inputs import arrow_table, at, fix, read_rows, write_inputs
-from tests.realtime_schema import expected_messages
+from tests.comparison import (
+    assert_same_rows,
+    grouped,
+    recorded_plans,
+    run_sql,
+    statement_of,
+    steps_that_cannot_scale,
+    values,
+)
+from tests.inputs import MONDAY, arrow_table, at, fix, landed, read_rows, write_inputs
+from tests.realtime_schema import FeedMessage, expected_messages, message_of
 
 STREAMS = {name: job for name, job in all_jobs().items() if ".streaming." in job.__module__}
 
 
 def deliver(folder, name, part, rows):
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"part-{part}.parquet")
+    pq.write_table(arrow_table(name, rows), draft := folder / f"{name}.parquet" / "_draft")
+    draft.rename(draft.with_name(f"part-{part}.parquet"))
+
+
+@contextmanager
+def running(name, spark, folder):
+    """Keep a job running, and give a function that lets it catch up and lists the trips of its live feed."""
+
+    def live_trips():
+        while len(spark.streams.active) < 2:
+            assert not job.done(), job.result()
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        (live,) = folder.glob("out/*/vehicle_positions/live/f.pb")
+        return [entity.vehicle.trip.trip_id for entity in FeedMessage.FromString(live.read_bytes()).entity]
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(STREAMS[name], spark, str(folder), f"{folder}/out", pace=Pace(interval="200 milliseconds"))
+        try:
+            yield live_trips
+        finally:
+            for query in spark.streams.active:
+                query.stop()
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +78,12 @@ def jumbled_dir(rough_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, jumbled_dir, tmp_path_factory):
+def plans():
+    return []
+
+
+@pytest.fixture(scope="module")
+def results(spark, jumbled_dir, tmp_path_factory, plans):
     """Each stream's result, after it died between writing its second batch and noting that it had."""
     out_dir, run, crashed = str(tmp_path_factory.mktemp("streams")), Runner.run, set()
 
@@ -58,9 +101,16 @@ def results(spark, jumbled_dir, tmp_path_factory):
             job(spark, jumbled_dir, out_dir, pace=Pace(files_per_batch=1))
         return job(spark, jumbled_dir, out_dir, pace=Pace(files_per_batch=1))
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
+    with pytest.MonkeyPatch.context() as patch, recorded_plans() as seen, ThreadPoolExecutor(len(STREAMS)) as pool:
         patch.setattr(Runner, "run", run_and_crash_once)
-        return {name: pool.submit(crash_and_resume, job) for name, job in STREAMS.items()}
+        patch.setattr(ledger, "BATCHES_PER_COMPACTION", 2)
+        futures = {name: pool.submit(crash_and_resume, job) for name, job in STREAMS.items()}
+    plans += seen
+    return futures
+
+
+def test_no_batch_has_a_step_that_cannot_scale(results, plans):
+    assert plans and not steps_that_cannot_scale(plans)
 
 
 @pytest.mark.parametrize("name", [name for name, job in STREAMS.items() if statement_of(job)])
@@ -80,6 +130,103 @@ def test_the_current_payload_is_that_of_the_whole_latest_snapshot(results, rough
     assert values(results["stream_publish_feeds"].result()) == sorted(expected)
 
 
+def test_a_direct_feed_serves_the_merged_files_of_its_latest_snapshot(results, rough_dir):
+    sound = f"""
+        SELECT l.* FROM ({STREAM_LANDED_SNAPSHOTS}) l JOIN landed_files USING (file_id)
+        WHERE file_format = 'json' AND status <> 'broken' ORDER BY file_id"""
+    kinds = {"positions": "vehicle_positions", "estimates": "trip_updates"}
+    entities = f"FROM ({DIRECT_VEHICLE_FEED}) UNION ALL BY NAME FROM ({DIRECT_TRIP_UPDATE_FEED})"
+    by_file = grouped(run_sql(rough_dir, entities).to_pylist(), "file_id")
+    expected = []
+    for (feed, dataset), files in grouped(run_sql(rough_dir, sound).to_pylist(), "feed_id", "dataset").items():
+        kind, snapshots = kinds[dataset], grouped(files, "snapshot_at")
+        (latest,) = max(snapshots)
+        rows = {row["entity_id"]: row for file in snapshots[latest,] for row in by_file[file["file_id"],]}
+        digest = hashlib.sha256(message_of(kind, latest, rows.values()).SerializeToString()).hexdigest()
+        expected.append((feed, kind, latest, len(snapshots[latest,]), len(snapshots), len(rows), digest))
+    assert values(results["stream_direct_feeds"].result()) == sorted(expected) != []
+
+
+def test_a_landed_document_changes_the_running_feed_unless_it_is_late_or_broken(spark, tmp_path):
+    def land(file_id, seconds, duty, cut_off=False):
+        record = {"ayto:vehiculo": 1, "ayto:servicio": duty, "ayto:instante": "2017-03-06T09:00:00"}
+        body = json.dumps({"resources": [record | {"wgs84_pos:lat": 1, "wgs84_pos:long": 1}, {"uri": "unusable"}]})
+        file = landed("positions", "json", body[:-1] if cut_off else body, file_id=file_id, snapshot_at=at(seconds))
+        deliver(tmp_path, "landed_files", file_id, [file])
+
+    land(1, 60, "first")
+    with running("stream_direct_feeds", spark, tmp_path) as live_trips:
+        assert live_trips() == ["first"]
+        land(2, 120, "second")
+        assert live_trips() == ["second"]
+        land(3, 90, "late")
+        land(4, 180, "broken", cut_off=True)
+        assert live_trips() == ["second"]
+    quarantine = ledger.Ledger.open(spark, f"{tmp_path}/out/direct_feeds/vehicle_positions/quarantine").read()
+    assert values(quarantine, "file_id", "verdict") == [*((n, "no_vehicle") for n in (1, 2, 3)), (4, "broken_file")]
+
+
+def test_a_running_feed_picks_up_a_changed_schedule(spark, tmp_path):
+    def plan_and_poll(part, trip_id, seconds):
+        start = {"trip_id": trip_id, "service": 100, "modified_at": MONDAY, "event_code": 3, "sched_sec": seconds}
+        deliver(tmp_path, "duty_schedule", part, [start])
+        deliver(tmp_path, "positions", part, [fix(seconds + 60)])
+
+    for name in ("estimates", "edit_rules", "feeds"):
+        deliver(tmp_path, name, 0, [])
+    plan_and_poll(0, "old", 30_000)
+    with running("stream_publish_feeds", spark, tmp_path) as live_trips:
+        assert live_trips() == ["old"]
+        plan_and_poll(1, "new", 31_000)
+        assert live_trips() == ["new"]
+
+
+def test_a_late_schedule_corrects_only_the_positions_that_it_covers(spark, tmp_path):
+    def trips_after(part, *files):
+        deliver(tmp_path, "landed_files", part, [file | {"file_id": 10 * part + n} for n, file in enumerate(files)])
+        matched = STREAMS["stream_fleet_reloads"](spark, str(tmp_path), f"{tmp_path}/out")
+        return [row[1:] for row in values(matched, "file_id", "schedule_at", "trip_id")]
+
+    def edition(day, trip_id, duty=100):
+        body = f"header\n{trip_id},2017-03-06T00:00:05Z,,,{duty},,,,,3,,28800"
+        return landed("duty_schedule", "csv", body, snapshot_at=at(86_400 * day))
+
+    body = "header\n1,0,1,1,100,,,43.4,-3.8,,2017-03-06T09:30:00"
+    polls = [landed("positions", "csv", body, snapshot_at=at(86_400 * day)) for day in (0, 1, 3, 5)]
+    start = {"trip_id": "standing", "service": 100, "modified_at": MONDAY, "event_code": 3, "sched_sec": 0}
+    deliver(tmp_path, "duty_schedule", 0, [start])
+    standing, late, other_duty = (None, "standing"), (at(86_400), "late"), (at(4 * 86_400), None)
+    assert trips_after(0, *polls, edition(4, "x", duty=7)) == [standing, standing, standing, other_duty]
+    assert trips_after(1, edition(1, "late")) == [standing, late, late, other_duty]
+
+
+def test_one_more_row_costs_a_few_rows_and_rewrites_nothing(spark, tmp_path):
+    def stored_rows():
+        files = (path for path in tmp_path.glob("out/**/*.parquet") if "restart" not in path.parts)
+        return {path: pq.read_metadata(path).num_rows for path in files}
+
+    def run_all(positions):
+        names = ["line_speed_windows", "vehicle_sessions", "unbacked_estimates", "last_known_position", "publish_feeds"]
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(lambda name: STREAMS[f"stream_{name}"](spark, str(tmp_path), f"{tmp_path}/out"), names))
+        load_fix_history(spark.createDataFrame(arrow_table("positions", positions)), f"{tmp_path}/out")
+
+    day = [(f"feed {feed}", seconds) for feed in range(20) for seconds in range(0, 86_400, 900)]
+    estimates = [{"feed_id": feed, "line": "1", "observed_at": at(s + 200), "eta1_sec": 5} for feed, s in day]
+    for name in ("duty_schedule", "edit_rules", "feeds"):
+        deliver(tmp_path, name, 0, [])
+    deliver(tmp_path, "estimates", 0, estimates)
+    deliver(tmp_path, "positions", 0, fleet := [fix(seconds, feed_id=feed) for feed, seconds in day])
+    run_all(fleet)
+    before = stored_rows()
+    deliver(tmp_path, "positions", 1, one_more := [fix(85_600, feed_id="feed 3", record_id=0)])
+    run_all(one_more)
+
+    after = stored_rows()
+    assert before.items() <= after.items() and sum(before.values()) > 15_000
+    assert 0 < sum(after.values()) - sum(before.values()) <= 15
+
+
 def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
     def sessions_after(part, *seconds):
         deliver(tmp_path, "positions", part, [fix(86400 + s) for s in seconds])
