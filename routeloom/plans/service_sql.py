@@ -13,13 +13,13 @@ _CALLS = f"""
     WHERE stop_id IS NOT NULL AND arrival_sec IS NOT NULL AND departure_sec IS NOT NULL
     WINDOW trip AS (PARTITION BY feed_id, trip_id)"""
 
-_VISITS = f"""
+VISITS = f"""
     SELECT * FROM ({_CALLS}) JOIN {first_rows(f"({BUILD_TRIPS})", "trip_id")} USING (feed_id, trip_id)"""
 
 TRIP_SPANS = f"""
     SELECT feed_id, trip_id, route_id, service_id, block_id, shape_id,
         min(departure_sec) AS start_sec, max(arrival_sec) AS end_sec
-    FROM ({_VISITS}) GROUP BY ALL"""
+    FROM ({VISITS}) GROUP BY ALL"""
 
 _PLATFORMS = f"""
     SELECT feed_id, parent_station AS station_id, stop_id FROM {first_rows("stops", "stop_id")}
@@ -78,7 +78,7 @@ STOP_HEADWAYS = f"""
     WITH gaps AS (
         SELECT *, departure_sec - lag(departure_sec) OVER (
             PARTITION BY feed_id, route_id, direction_id, service_id, stop_id ORDER BY departure_sec) AS gap
-        FROM ({_VISITS})
+        FROM ({VISITS})
         WHERE NOT is_last AND route_id IS NOT NULL AND direction_id IS NOT NULL AND service_id IS NOT NULL)
     SELECT feed_id, route_id, direction_id, service_id, stop_id, count(*) AS departure_count,
         min(departure_sec) AS first_sec, max(departure_sec) AS last_sec, min(gap) AS min_gap_sec,
@@ -88,7 +88,7 @@ STOP_HEADWAYS = f"""
 TRIP_PATTERNS = f"""
     WITH lists AS (
         SELECT feed_id, route_id, trip_id, list(stop_id ORDER BY stop_sequence) AS stop_ids
-        FROM ({_VISITS}) WHERE route_id IS NOT NULL GROUP BY ALL)
+        FROM ({VISITS}) WHERE route_id IS NOT NULL GROUP BY ALL)
     SELECT feed_id, route_id, min(trip_id) AS first_trip_id,
         CAST(row_number() OVER (PARTITION BY feed_id, route_id ORDER BY count(*) DESC, min(trip_id))
             AS INT) AS pattern_rank,
@@ -97,7 +97,7 @@ TRIP_PATTERNS = f"""
     FROM lists GROUP BY feed_id, route_id, stop_ids"""
 
 TIMED_CONNECTIONS = f"""
-    WITH visits AS MATERIALIZED ({_VISITS})
+    WITH visits AS MATERIALIZED ({VISITS})
     SELECT feed_id, a.trip_id, a.stop_sequence, d.route_id AS to_route_id, stop_id,
         d.trip_id AS to_trip_id, d.departure_sec - a.arrival_sec AS wait_sec
     FROM visits a JOIN visits d USING (feed_id, service_id, stop_id)
@@ -134,7 +134,7 @@ FEWEST_RIDES = f"""
     SELECT * FROM reached"""
 
 EARLIEST_ARRIVALS = f"""
-    WITH RECURSIVE visits AS MATERIALIZED ({_VISITS}),
+    WITH RECURSIVE visits AS MATERIALIZED ({VISITS}),
     platforms AS ({_PLATFORMS}),
     rides AS MATERIALIZED (
         SELECT feed_id, service_id, a.stop_id, a.departure_sec, b.stop_id AS to_stop_id, b.arrival_sec
