@@ -24,7 +24,7 @@ class Boosting:
     bins: int = 64
     pair_bins: int = 16
     pairs: int = 6
-    rounds: int = 50
+    cycles: int = 50
     rate: float = 0.08
 
 
@@ -80,7 +80,7 @@ class AdditiveModel:
 def _boost(terms: list[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, boosting: Boosting):
     """Add trees to the terms' tables in turn, keeping ``log_odds`` up to date."""
     cells = [term.cells(values) for term in terms]
-    for _ in range(boosting.rounds):
+    for _ in range(boosting.cycles):
         for term, own_cells in zip(terms, cells):
             sums = _histograms(own_cells, term.table.shape, *_derivatives(labels, log_odds))
             step = boosting.rate * (_line_tree(sums, depth=2) if len(term.features) == 1 else _pair_tree(sums)[1])

@@ -45,14 +45,14 @@ class Training:
 
     There are ``width`` classes of ``width`` symbols, an even number. Half the symbols are single words and
     half are spellings. Features share ``2 ** hash_bits`` rows of weights. The documents are dealt into
-    ``rounds``, so each is learned from once. In a round, tasks of about ``tokens_per_task`` tokens start
+    ``phases``, so each is learned from once. In a phase, tasks of about ``tokens_per_task`` tokens start
     from the same weights and take gradient steps of at most ``rate``; their changes are then averaged.
     """
 
     width: int = 32
     hash_bits: int = 17
     common_words: int = 1 << 18
-    rounds: int = 2
+    phases: int = 2
     tokens_per_task: int = 5_000_000
     rate: float = 0.05
 
@@ -79,9 +79,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     network = MaxEnt.untrained(lexicon["masses"].reshape(training.width, -1), training.hash_bits)
     shared_lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
-    tasks = max(1, math.ceil(tokens.sum() / training.rounds / training.tokens_per_task))
-    for number in range(training.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == number).coalesce(tasks)
+    tasks = max(1, math.ceil(tokens.sum() / training.phases / training.tokens_per_task))
+    for number in range(training.phases):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.phases)) == number).coalesce(tasks)
         change = _average(_changes(share, shared_lexicon, network, training.rate), tasks, network.weights.shape)
         network = MaxEnt(network.weights + change, network.priors)
     return LanguageModel(counts, int(tokens.sum()), int(words.sum()), shared_lexicon, network)
@@ -217,8 +217,9 @@ def _average(changes: DataFrame, tasks: int, shape: tuple[int, int]) -> np.ndarr
 
     def merge(group: pa.Table) -> pa.Table:
         parts, uses = (np.stack(arrays) for arrays in zip(*map(_unpack, group.to_pylist())))
-        total = uses.sum(axis=0)
-        mean = (parts * uses[:, :, None]).sum(axis=0) / np.maximum(total, 1)[:, None]
+        # In double precision these sums don't depend on the order in which the blocks arrive.
+        total = uses.sum(axis=0, dtype=np.float64)
+        mean = (parts.astype(np.float64) * uses[:, :, None]).sum(axis=0) / np.maximum(total, 1)[:, None]
         return pa.table(_pack(group["block"][0].as_py(), mean, total) | {"node": group["node"][:1]})
 
     changes = changes.withColumn("node", F.spark_partition_id())
@@ -234,7 +235,8 @@ def _average(changes: DataFrame, tasks: int, shape: tuple[int, int]) -> np.ndarr
 
 
 def _pack(first_row: int, change: np.ndarray, uses: np.ndarray) -> dict[str, list]:
-    return {"block": [first_row], "change": [change.astype(np.float16).tobytes()], "uses": [uses.tobytes()]}
+    change, uses = change.astype(np.float16), uses.astype(np.float32)
+    return {"block": [first_row], "change": [change.tobytes()], "uses": [uses.tobytes()]}
 
 
 def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:

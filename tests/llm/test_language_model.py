@@ -51,7 +51,7 @@ def test_the_symbols_of_a_context_sum_to_one_and_texts_do_not_see_each_other():
 
 def test_the_words_of_a_symbol_share_it_by_their_counts(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    without_context = train_language_model(docs.where("doc_id < 100"), Training(rate=0, rounds=1, common_words=700))
+    without_context = train_language_model(docs.where("doc_id < 100"), Training(rate=0, phases=1, common_words=700))
     for row in records(score_documents(docs, without_context)):
         unseen_slots = 511 / (without_context.train_tokens + without_context.distinct_tokens + 1)
         assert row["score"] == pytest.approx(row["base_score"] - row["n_tokens"] * math.log10(1 + unseen_slots))
