@@ -97,7 +97,7 @@ def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
 
 def schedules_in_turn(docs: DataFrame, cycle: Sequence[Knots]) -> DataFrame:
     """Deal the schedules of ``cycle``, over and over, to the sources in code point order with null last."""
-    sources = stage(docs.select("source", F.col("source").isNull().alias("unnamed")).distinct())
+    sources = stage(docs.select(F.col("source").cast("string"), F.isnull("source").alias("unnamed")).distinct())
     ranked = total_before(sources, [], ["unnamed", "source"], F.lit(1), "rank")
 
     def knot(at: float, weight: float) -> Column:
