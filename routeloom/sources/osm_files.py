@@ -21,6 +21,7 @@ from routeloom.operators.keys import dedup_keep_first
 from routeloom.sources.tables import spread
 
 _ELEMENT_TYPES = ("node", "way", "relation")
+_ELEMENTS_PER_BATCH = 500
 _RAW_ELEMENT = """
     feed_id string, file_id bigint, is_broken boolean, position int, element_type string,
     attributes struct<id string, version string, lat string, lon string, visible string>,
@@ -44,8 +45,7 @@ def scan_osm(files: DataFrame) -> DataFrame:
         for batch in batches:
             for feed_id, file_id, body in zip(*batch.columns):
                 origin = {"feed_id": feed_id.as_py(), "file_id": file_id.as_py()}
-                rows = _parse_extract(body.as_py() or "", origin)
-                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                yield from _parse_extract(body.as_py() or "", origin, arrow_schema)
 
     extracts = spread(files.where((F.col("file_format") == "xml") & (F.col("dataset") == "map")))
     element_type = F.col("element_type")
@@ -86,7 +86,9 @@ def read_osm_relations(scanned: DataFrame) -> DataFrame:
     return read_osm(scanned, "relation").drop("lat", "lon", "node_refs")
 
 
-def _parse_extract(body: str, origin: dict) -> list[dict]:
+def _parse_extract(body: str, origin: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """Nothing may be passed on before the file proves sound, so its elements wait in compact batches."""
+    batches: list[pa.RecordBatch] = []
     elements: list[dict] = []
     open_tags: list[str] = []
 
@@ -95,7 +97,11 @@ def _parse_extract(body: str, origin: dict) -> list[dict]:
         if open_tags[0] != "osm":
             raise expat.ExpatError("the root element is not osm")
         if len(open_tags) == 2 and name in _ELEMENT_TYPES:
-            found = {"position": len(elements), "element_type": name, "attributes": attributes}
+            if len(elements) == _ELEMENTS_PER_BATCH:
+                batches.append(pa.RecordBatch.from_pylist(elements, schema))
+                elements.clear()
+            position = len(batches) * _ELEMENTS_PER_BATCH + len(elements)
+            found = {"position": position, "element_type": name, "attributes": attributes}
             elements.append({**origin, **found, "is_broken": False, "nd": [], "member": [], "tag": []})
         elif len(open_tags) == 3 and open_tags[1] in _ELEMENT_TYPES and name in ("nd", "member", "tag"):
             elements[-1][name].append(attributes)
@@ -106,5 +112,5 @@ def _parse_extract(body: str, origin: dict) -> list[dict]:
     try:
         parser.Parse(body, True)
     except expat.ExpatError:
-        return [{**origin, "is_broken": True, "position": 0}]
-    return elements
+        return [pa.RecordBatch.from_pylist([{**origin, "is_broken": True, "position": 0}], schema)]
+    return [*batches, pa.RecordBatch.from_pylist(elements, schema)]

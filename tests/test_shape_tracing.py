@@ -17,7 +17,7 @@ from tests.inputs import MONDAY, fix, write_inputs
 ROUTES = {
     "corner": [(0, 0), (10, 0), (10, 10)],
     "spur": [(0, 0), (10, 0), (10, 6), (10, 0), (20, 0)],
-    "out, round and back": [(0, 0), (10, 0), (10, 5), (15, 5), (15, 0), (10, 0), (0, 0)],
+    "out, loop and back": [(0, 0), (10, 0), (10, 5), (15, 5), (15, 0), (10, 0), (0, 0)],
 }
 SHAPE_FIXES = f"""(
     SELECT feed_id, shape_id, lat, lon FROM {current_trips("positions")}
