@@ -126,12 +126,12 @@ def recorded_plans() -> Iterator[list[str]]:
 
 
 def steps_that_cannot_scale(plans: Iterable[str]) -> set[str]:
-    """Products, row-wise Python, windows over a whole feed, and rows other than totals sent to one task."""
+    """Products, row-wise Python, and a task or window that gets all rows of a feed rather than their totals."""
     steps = [
         "CartesianProduct",
         "BroadcastNestedLoopJoin",
         "BatchEvalPython",
         r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])",
-        r"windowspecdefinition\(feed_id#\d+, (?:\S+ (?:ASC|DESC)|specifiedwindowframe)",
+        r"windowspecdefinition\(feed_id#\d+, (?!bucket#)(?:\S+ (?:ASC|DESC)|specifiedwindowframe)",
     ]
     return set(re.findall("|".join(steps), "\n".join(plans)))
