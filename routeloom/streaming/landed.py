@@ -22,6 +22,7 @@ from routeloom.streaming.runner import Pace, Runner
 from routeloom.workspace import run_together, stage, stage_all
 
 _RECORD = ["file_id", "record_no"]
+_LABELS = {"schedule_at": "timestamp", "trip_id": "string", "elapsed_sec": "bigint"}
 
 
 @job
@@ -79,8 +80,8 @@ def stream_fleet_reloads(
         return newest.select("feed_id", *_RECORD, "snapshot_at", "vehicle_id", "observed_at", "fix_index", "service")
 
     def label(positions: DataFrame, batch_id: int) -> DataFrame:
-        in_force = latest_as_of(positions, editions.before(batch_id), ["feed_id"], "snapshot_at", "schedule_at")
-        in_force = stage(in_force) if batch_id else in_force
+        """Match positions under the editions that came before a batch."""
+        in_force = stage(latest_as_of(positions, editions.before(batch_id), ["feed_id"], "snapshot_at", "schedule_at"))
         needed = in_force.select("feed_id", F.col("schedule_at").alias("snapshot_at")).distinct()
         events = schedules.around(needed, batch_id).join(needed, SNAPSHOT, "left_semi")
         dated = positions.join(in_force, SNAPSHOT).select(*positions.columns, "schedule_at")
@@ -100,7 +101,8 @@ def stream_fleet_reloads(
     no_files = spark.createDataFrame([], stream.schema)
     editions = Ledger(no_files.select(*SNAPSHOT), f"{runner.out_dir}/editions", keys=SNAPSHOT)
     schedules = Ledger(read_fleet_csv(no_files, "duty_schedule"), f"{runner.out_dir}/schedules", "snapshot_at")
-    matched = Ledger(label(positions_in(no_files), 0), f"{runner.out_dir}/matched_positions", "snapshot_at", _RECORD)
+    labelled = positions_in(no_files).withColumns({name: F.lit(None).cast(kind) for name, kind in _LABELS.items()})
+    matched = Ledger(labelled, f"{runner.out_dir}/matched_positions", "snapshot_at", _RECORD)
     runner.run(stream, update)
     values = ["snapshot_at", "vehicle_id", "observed_at", "schedule_at", "trip_id", "elapsed_sec"]
     return matched.read().select("feed_id", *_RECORD, *values)
