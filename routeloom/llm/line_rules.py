@@ -12,16 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.partitioning import join_in_lanes, use_all_cores
-from routeloom.llm.texts import (
-    WORD,
-    attach_documents,
-    let,
-    row_key,
-    whole_text,
-    without_white_space,
-    word_count,
-    words,
-)
+from routeloom.llm.texts import attach_documents, let, lower_ascii, row_key, whole_text, without_white_space, words
 from routeloom.workspace import stage
 
 SYMBOL = r"[#*$%&|<>]"
@@ -48,7 +39,7 @@ class Limits:
 def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """Measure every row, find its boilerplate lines, and say whether it is ``kept``.
 
-    Lines end at line feeds, and are compared without case or white space and with all numbers alike.
+    Lines end at line feeds, and are compared without white space, with A to Z lowered and all numbers alike.
     Documents of a host that are equal in this way count as one, so a text is not emptied merely for
     having been copied. ``removed_lines`` numbers the boilerplate lines from zero.
 
@@ -102,14 +93,18 @@ def _profiles(docs: DataFrame) -> DataFrame:
     text = whole_text()
     host = F.xxhash64("host", F.col("host").isNull())
 
-    def describe(line: Column, number: Column) -> Column:
-        normalised = F.regexp_replace(F.lower(without_white_space(line)), "[0-9]+", "0")
+    def describe(line_words: Column, number: Column) -> Column:
+        normalised = F.regexp_replace(lower_ascii(F.array_join(line_words, "")), "[0-9]+", "0")
         hashed = F.xxhash64(host, normalised)
-        return F.struct(number.alias("number"), hashed.alias("line"), word_count(line).alias("words"))
+        return F.struct(number.alias("number"), hashed.alias("line"), F.size(line_words).alias("words"))
 
-    lines = F.split(text, "\n")
-    worded = F.filter(lines, lambda line: line.rlike(WORD))
-    described = docs.withColumn("lines", F.filter(F.transform(lines, describe), lambda line: line.words > 0))
+    described = (
+        docs.withColumn("written", F.split(text, "\n"))
+        .withColumn("line_words", F.transform("written", lambda line: words(line)))
+        .withColumn("lines", F.filter(F.transform("line_words", describe), lambda line: line.words > 0))
+    )
+    worded = F.transform("lines.number", lambda number: F.col("written")[number])
+    word_hashes = F.transform(F.flatten("line_words"), lambda word: F.xxhash64(word))
     return described.select(
         row_key("host"),
         "doc_id",
@@ -117,7 +112,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
         F.length(without_white_space(text)).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         let(worded, _surplus).cast("long").alias("n_dup_lines"),
-        let(let(words(text), _windows), _words_in_repeated_windows).cast("long").alias("n_repeat_words"),
+        let(let(word_hashes, _windows), _words_in_repeated_windows).cast("long").alias("n_repeat_words"),
         host.alias("host"),
         "lines",
     )
@@ -139,9 +134,10 @@ def _boilerplate(profiles: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _windows(sequence: Column) -> Column:
+    """A 64-bit hash of each window. In a text of a million words, two collide once in 37 million times."""
     firsts = F.slice(sequence, 1, F.greatest(F.size(sequence) - (REPEAT_WINDOW - 1), F.lit(0)))
     later = range(1, REPEAT_WINDOW)
-    return F.transform(firsts, lambda first, at: F.concat_ws(" ", first, *(sequence[at + n] for n in later)))
+    return F.transform(firsts, lambda first, at: F.xxhash64(first, *(sequence[at + n] for n in later)))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:

@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from routeloom.llm.batches import bounded_runs, offsets_of
 from routeloom.llm.bit_planes import close_pairs
 from routeloom.llm.partitioning import join_in_lanes, use_all_cores
-from routeloom.llm.texts import ROW_KEY_TYPE, kept_documents, let, row_key, whole_text, words
+from routeloom.llm.texts import ROW_KEY_TYPE, kept_documents, let, lower_ascii, row_key, whole_text, words
 from routeloom.operators.components import connected_components, unite
 from routeloom.workspace import stage
 
 SHINGLE_WORDS = 3
 RADIUS = 2
 BUCKET_SIZE = 16_384
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BUCKET = ["free_bits", "shared_bits"]
 _HASHES_AT_ONCE = 1 << 17
 
@@ -64,9 +63,8 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.set_column(1, "fingerprint", _majority_bits(batch["hashes"])) for batch in batches)
 
-    lowered = F.translate(whole_text(), _CAPITALS, _CAPITALS.lower())
     texts = use_all_cores(docs.select("doc_id", "text"))
-    hashed = texts.select(row_key(), let(words(lowered), hashes).alias("hashes"))
+    hashed = texts.select(row_key(), let(words(lower_ascii(whole_text())), hashes).alias("hashes"))
     return hashed.mapInArrow(vote, f"row_key {ROW_KEY_TYPE}, fingerprint long")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from functools import reduce
 
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
-WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY_TYPE = "struct<unnumbered: boolean, doc_id: bigint, content: bigint>"
 
 
@@ -19,8 +19,9 @@ def whole_text() -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of characters other than ASCII white space. Splitting at one character needs no matcher."""
+    spaced = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit(" ")), WHITE_SPACE.strip(" "), text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column) -> Column:
@@ -28,6 +29,11 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A to Z lowered, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def without_white_space(text: Column) -> Column:
     """A text's words run together. Plain replacements work on bytes, which a regular expression cannot."""
     return reduce(lambda rest, space: F.replace(rest, F.lit(space)), WHITE_SPACE, text)
