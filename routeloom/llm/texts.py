@@ -49,10 +49,8 @@ def row_key(*also: str) -> Column:
 
     The key is never null, tells apart different rows under one id, and sorts by id with nulls last.
     """
-    doc_id = F.col("doc_id").cast("long")
-    content = F.xxhash64(whole_text(), *also)
-    key = F.struct(doc_id.isNull().alias("unnumbered"), doc_id.alias("doc_id"), content.alias("content"))
-    return key.alias("row_key")
+    # With the very type that it has once stored, a join on the key can reuse an earlier shuffle by it.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text(), *also)).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def attach_documents(decisions: DataFrame, docs: DataFrame, *also: str) -> DataFrame:
