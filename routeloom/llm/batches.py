@@ -15,7 +15,7 @@ from routeloom.llm.partitioning import use_all_cores
 from routeloom.llm.texts import whole_text
 
 # A task's working memory is a small multiple of this, or of its longest text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_rows(docs: DataFrame, *columns: str) -> DataFrame:
@@ -47,6 +47,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         for rows in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             part = batch[rows]
             yield part.drop_columns(["text"]), part["text"].cast(pa.string())
+            pa.default_memory_pool().release_unused()
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
