@@ -369,6 +369,213 @@ def direct_trip_update_feed():
     }, [(1, "trip_update_17_1", "17-2", "7", at(60).timestamp(), "17")]
 
 
+@case
+def assemble_ways():
+    nodes = [*meridian(2), node(7, 0.0, 0.0), node(8, None, None)]
+    drawn = [way(1, 0, 7, 1, 404), way(1, 0, 7, 1, 404), way(2, 0, 1, 0, layer="railway")]
+    south, north = "POINT(0.0000000 1.0000000)", "POINT(0.0000000 1.0010000)"
+    return {"map_elements": [*nodes, *drawn, way(3, 0, 8), way(4, 0, 1, layer="building")]}, [
+        (1, "highway", "main", None, 2, south, north, False, approx(STEP_M)),
+        (2, "railway", "main", None, 3, south, south, True, approx(2 * STEP_M)),
+    ]
+
+
+@case
+def clip_map_to_box():
+    box = {"route_prefix": "", "time_zone": "UTC", "west": -1.0, "south": 1.0, "east": 0.0, "north": 1.001}
+    ways, routes = [way(1, 1, 2, 8), way(2, 2, 3)], [relation(9, 1), relation(8, 2), relation(7, 0)]
+    return {"feeds": [box], "map_elements": [*meridian(4), node(8, None, None), *ways, *routes]}, [
+        ("node", 0, "inside"),
+        ("node", 1, "inside"),
+        ("node", 2, "completes"),
+        ("node", 8, "completes"),
+        ("relation", 9, "member"),
+        ("way", 1, "touches"),
+    ]
+
+
+@case
+def street_network_components():
+    roads = [way(1, 0, 1, 404), way(2, 2, 3, 404), way(3, 4, 5, 405), way(5, 3, 405)]
+    return {"map_elements": [*meridian(6), *roads, way(4, 1, 4, layer="railway")]}, [
+        (1, "highway", 1, 2),
+        (2, "highway", 1, 2),
+        (3, "highway", 3, 1),
+        (4, "railway", 4, 1),
+    ]
+
+
+@case
+def relation_line_refs():
+    tags = [{"k": "ref", "v": "5"}, {"k": "ref", "v": "6"}, {"k": "route", "v": "bus"}]
+    return {
+        "map_elements": [relation(9, 1, 1, 404) | {"tags": tags}, relation(8, 1), relation(8, 1), relation(7)],
+        "route_relations": [{"shape_id": name, "relation_id": 9} for name in ("a", "a", "b", None)],
+    }, [(8, None, None, 1, 0), (9, "5", "bus", 3, 2)]
+
+
+STORED_BACKWARDS = [*meridian(4), way(1, 1, 0), way(2, 2, 1), way(3, 3, 2), relation(9, 1, 2, 404, 3, 405)]
+
+
+@case
+def orient_route_ways():
+    return {"map_elements": STORED_BACKWARDS}, [
+        (9, 1, 1, True, 1.0, 0.0, 1.001, 0.0),
+        (9, 2, 2, True, 1.001, 0.0, 1.002, 0.0),
+        (9, 4, 3, False, 1.003, 0.0, 1.002, 0.0),
+    ]
+
+
+@case
+def route_breaks():
+    return {"map_elements": STORED_BACKWARDS}, [(9, 4, 3, 2, 1, approx(STEP_M))]
+
+
+@case
+def merge_route_lines():
+    return {"map_elements": [*meridian(5), way(1, 0, 1), way(2, 1, 2), way(3, 3, 4), relation(9, 1, 404, 2, 3)]}, [
+        (9, 1, 1, 2, 3, "LINESTRING(0.0000000 1.0000000, 0.0000000 1.0010000, 0.0000000 1.0020000)"),
+        (9, 2, 4, 1, 2, "LINESTRING(0.0000000 1.0030000, 0.0000000 1.0040000)"),
+    ]
+
+
+@case
+def build_shapes_legacy():
+    return {
+        "map_elements": [*meridian(12), way(1, 0, 10), way(2, 11, 10), relation(9, 1, 2)],
+        "route_relations": [{"shape_id": "S", "relation_id": 9}],
+    }, [("S", 1.0, 0.0, 1, 0), ("S", 1.01, 0.0, 2, 1113)]
+
+
+@case
+def read_route_lists():
+    listed = landed("route_relations", "csv", '\ufeffs1,"A, B",9\r\n\r\ns2,,9\ns3,C,x')
+    return {"landed_files": [listed]}, [
+        (1, 1, "s1", "A, B", 9, True),
+        (1, 2, "s2", None, 9, False),
+        (1, 3, "s3", "C", None, False),
+    ]
+
+
+@case
+def build_trips():
+    trips = [trip(name, trip_headsign="Own") for name in ("a", "a", "A", "Night1", "night", None)]
+    headsigns = [rule("headsign", "a", phrase=phrase) for phrase in ("First", "Last", None)]
+    return {"trips": trips, "edit_rules": [rule("cancel", "A"), rule("cancel_like", "nIGHT_"), *headsigns]}, [
+        (1, "1", "WD", "a", "Last", 0, None, None, None),
+        (2, "1", "WD", "a", "Last", 0, None, None, None),
+        (5, "1", "WD", "night", "Own", 0, None, None, None),
+    ]
+
+
+@case
+def repair_templates():
+    offsets = [(1, "0:02"), (1, "0:00"), (1, "x"), (2, "x"), (None, "0:01")]
+    rows = [{"stop_sequence": number, "offset_time": time, "original_time": "0:07"} for number, time in offsets]
+    return {"templates": rows}, [
+        (1, None, 1, None, 0, 0, 0, True),
+        (2, None, 1, None, 0, 420, None, False),
+        (3, None, 1, None, 0, 0, 0, True),
+        (4, None, 2, None, None, 420, None, False),
+        (5, None, None, None, 60, 420, None, False),
+    ]
+
+
+@case
+def expand_stop_times():
+    heads = [head("t", "23:59", stop_headsign="H"), head("t", "23:59"), head("alone", template_id=None), head(None)]
+    return {"trip_heads": heads, "templates": template(A=5, B=2)}, [
+        ("alone", 1, "A", EIGHT, EIGHT, None, True),
+        ("t", 1, "A", 86_340, 86_340, "H", True),
+        ("t", 2, "B", 86_460, 86_460, None, False),
+    ]
+
+
+@case
+def remap_stop_sequences():
+    moves = [rule("remap", "t", old, new) for old, new in ((4, 3), (3, 2), (3, 1), (3, None))]
+    return {
+        "trip_heads": [head("t")],
+        "templates": template(A=0, B=1, C=2, D=3, E=4),
+        "edit_rules": [rule("truncate", "t", 4), rule("skip", "t", 2, 2), rule("cancel", "t"), *moves],
+    }, [
+        ("t", 1, 1, "A", EIGHT, EIGHT, True),
+        ("t", 3, 1, "C", EIGHT + 120, EIGHT + 120, True),
+        ("t", 4, 3, "D", EIGHT + 180, EIGHT + 180, False),
+    ]
+
+
+@case
+def build_stop_times_legacy():
+    calls = [("23:59:00", "A", 1), ("24:01:00", "B", 2), ("24:01:19", "C", 3), ("24:01:19", "D", 4)]
+    return {
+        "trip_heads": [head("t", "23:59"), head("skipped")],
+        "templates": template(A=0, B=2, C=2, D=2),
+        "edit_rules": [rule("truncate", "t", 2), rule("skip", "skipped", 1, 1)],
+    }, [("t", time, time, stop_id, number, None, None, None, None) for time, stop_id, number in calls]
+
+
+@case
+def match_trips_local_time():
+    in_winter, in_summer = fix(7 * 3600), fix(21 * 86_400 + 7 * 3600)
+    return {
+        "feeds": [{"route_prefix": "", "time_zone": "Europe/Paris"}],
+        "positions": [in_winter, in_summer, fix(7 * 3600 - 1)],
+        "duty_schedule": [event("eight", EIGHT), event("nine", EIGHT + 3600)],
+    }, [(1, 1, "eight", 3, EIGHT, 0, EIGHT), (2, 1, "nine", 3, EIGHT + 3600, 0, EIGHT + 3600)]
+
+
+@case
+def off_route_positions():
+    beside_the_middle, past_the_end = fix(EIGHT, lon=0.0008, lat=1.005), fix_at(EIGHT + 60, 10)
+    return {
+        "map_elements": [*meridian(10), way(1, 0, 9), relation(9, 1)],
+        "route_relations": [{"shape_id": "S", "relation_id": 9}],
+        "trips": [trip("t", shape_id="S"), trip("t", shape_id="other")],
+        "duty_schedule": [event("t", EIGHT)],
+        "positions": [beside_the_middle, past_the_end],
+    }, [(2, 1, at(EIGHT + 60), "t", "S", approx(STEP_M))]
+
+
+@case
+def speed_grid():
+    speeds = [(0, 0.0), (0, 50.0), (60, 120.0), (120, 121.0), (180, -1.0)]
+    fixes = [fix(seconds, lon=-0.001, lat=0.001, speed_kmh=speed) for seconds, speed in speeds]
+    return {"positions": [*fixes, fix(240, lat=85.1, speed_kmh=9.0)]}, [(-1, 0, 2, 1, 60.0, 0.5)]
+
+
+@case
+def realtime_static_mismatches():
+    return {
+        "positions": [fix(EIGHT), fix(EIGHT + 60)],
+        "duty_schedule": [event("t", EIGHT)],
+        "estimates": [reading(0, 60, line="N2")],
+        "trips": [trip("t")],
+        "edit_rules": [rule("cancel", "t")],
+        "stops": [stop("7", 0)],
+        "landed_files": [sheet("routes", "1", "n2")],
+    }, [
+        ("trip_updates", "route_id", "N2", 1, at(0), at(0)),
+        ("vehicle_positions", "trip_id", "t", 2, at(EIGHT), at(EIGHT + 60)),
+    ]
+
+
+@case
+def merge_fix_history():
+    repeats = [fix_at(0, snapshot_at=at(120)), fix_at(0, 5, snapshot_at=at(60), speed_kmh=9.0, fix_index=1)]
+    unusable = [fix(5, lat=91.0), fix(5, vehicle_id=None)]
+    return {"positions": repeats + unusable}, [(1, at(0), 1, 1, "100", 1.0, 0.0, None, at(60), at(120))]
+
+
+@case
+def replace_current_snapshot():
+    newest = [fix_at(60, record_id=5), fix_at(60, record_id=5), fix_at(60, record_id=6, vehicle_id=None, fix_index=1)]
+    return {"positions": [*newest, fix_at(0, vehicle_id=2, record_id=7)]}, [
+        (5, at(60), 1, 0, 1, "100", 1.0, 0.0, at(60)),
+        (6, at(60), None, 1, 1, "100", 1.0, 0.0, at(60)),
+    ]
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("worked")
