@@ -23,14 +23,13 @@ REPEAT_WINDOW = 5
 class Limits:
     """When a line is boilerplate, and when a document fails.
 
-    A line is boilerplate on a host if it is in more than ``line_documents`` of the host's documents and
-    also in more than ``line_share`` of them. A document fails on its own with fewer than ``min_words``
+    A line is boilerplate on a host if it is in more than ``line_documents`` of the host's documents,
+    however many the host has. A document fails on its own with fewer than ``min_words``
     words, or with over ``repeat_percent`` of them in repeated windows. It is depleted if removing
     boilerplate leaves fewer than ``min_words``, or less than ``min_remaining_share`` of its words.
     """
 
     line_documents: int = 4
-    line_share: float = 0.01
     min_words: int = 10
     repeat_percent: int = 20
     min_remaining_share: float = 0.25
@@ -56,7 +55,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     enough = F.greatest(F.lit(limits.min_words), limits.min_remaining_share * n_words)
     nothing = F.lit(0).cast("long")
     return (
-        profiles.drop("host", "lines")
+        profiles.drop("lines")
         .join(removals, "row_key", "left")
         .withColumn("base_failed", (n_words < limits.min_words) | too_repetitive)
         .withColumn("removed_lines", F.coalesce(F.sort_array("removed.number"), F.array()))
@@ -113,24 +112,19 @@ def _profiles(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         let(worded, _surplus).cast("long").alias("n_dup_lines"),
         let(let(word_hashes, _windows), _words_in_repeated_windows).cast("long").alias("n_repeat_words"),
-        host.alias("host"),
         "lines",
     )
 
 
 def _boilerplate(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """Each ``line`` that is over the limits, with its number of distinct ``documents``."""
-    distinct = stage(profiles.select("host", F.col("lines.line").alias("lines")).distinct())
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("host_documents"))
-    frequent = (
-        distinct.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-        .groupBy("host", "line")
+    """Each ``line`` that is over the limit, with its number of distinct ``documents``. Its hash covers the host."""
+    distinct = profiles.select(F.col("lines.line").alias("lines")).distinct()
+    return stage(
+        distinct.select(F.explode(F.array_distinct("lines")).alias("line"))
+        .groupBy("line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.line_documents)
     )
-    measured = join_in_lanes(frequent, hosts, ["host"], "host_documents", salt="line")
-    widespread = measured.where(F.col("documents") > limits.line_share * F.col("host_documents"))
-    return stage(widespread.select("line", "documents"))
 
 
 def _windows(sequence: Column) -> Column:

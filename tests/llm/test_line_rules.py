@@ -27,8 +27,7 @@ def brute_force(rows, limits=Limits()):
         windows = [tuple(tokens[at : at + 5]) for at in range(len(tokens) - 4)]
         seen = Counter(windows)
         repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
-        limit = max(limits.line_documents, limits.line_share * len(hosts[host]))
-        removed = [line for line in lines if spread[host, normalised(line)] > limit]
+        removed = [line for line in lines if spread[host, normalised(line)] > limits.line_documents]
         lost = len(words(" ".join(removed)))
         failed = len(tokens) < 10 or 100 * len(repeated) > 20 * len(tokens)
         depleted = lost > 0 and len(tokens) - lost < max(10, len(tokens) / 4)
@@ -79,5 +78,15 @@ def test_boilerplate_goes_only_where_its_host_repeats_it(spark):
     assert judge_documents(docs).count() == docs.count()
 
 
+def test_a_large_host_loses_its_boilerplate_at_the_same_count_as_a_small_one(spark):
+    footers = ["All rights reserved."] * 36 + ["Seen five times"] * 5 + ["Seen four times"] * 4
+    pages = [f"{prose(n, 12)}\n{footer}" for n, footer in enumerate(footers)]
+    hollow = [f"{prose(9_000, 60)}\n{prose(n, 3)}" for n in range(8_000, 8_030)]
+    plain = [prose(n, 12) for n in range(100, 6_000)]
+    cleaned = clean_documents(frame(spark, numbered(pages + hollow + plain)))
+    expected = [prose(n, 12) for n in range(41)] + pages[41:] + plain
+    assert Counter(row["text"] for row in records(cleaned.select("text"))) == Counter(expected)
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert records(clean_documents(frame(spark, []))) == []
