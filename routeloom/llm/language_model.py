@@ -1,19 +1,21 @@
 """A maximum-entropy language model over an open vocabulary, trained on a whole corpus.
 
-A text's tokens are its words, with A to Z lowered, and one end token. The commonest tokens are *symbols*
-of their own; every other word shares a symbol with the words that are spelled like it. The maximum-
-entropy model predicts the symbol from the context, and a word takes its add-one share of that symbol.
-So every word has a probability, and those of a context sum to one.
-
-The exact counts of all words stay in a table. Tasks get only what has a fixed size: the weights and the
-counts of the ``common_words`` most frequent words. Rarer words are joined to the table.
+A text's tokens are its words, with A to Z lowered, and one end token. Contexts are made of the words
+themselves. Every token that recurs in training is a *symbol* of its own, which the maximum-entropy model
+predicts: the commonest directly, and the others by way of their spelling. Words seen once or never take
+their add-one share of one more symbol of their spelling, so the former teach where to expect the latter.
+Thus every word has a probability, and those of a context sum to one.
+
+The exact counts of all words stay in a table. Tasks get the model and a 64-bit key for each recurring word,
+which grow with the corpus, and the counts of the ``common_words`` most frequent words. Rarer words are
+joined to the table for their counts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ from routeloom.workspace import stage
 
 _ROWS_PER_BLOCK = 512
 _TASKS_PER_SUM = 256
+_MIN_HASH_BITS = 17
+_ROWS_PER_ROOT_OF_TOKENS = 64
 
 
 @dataclass(frozen=True)
@@ -44,13 +48,16 @@ class Training:
     """The model's size and how it is trained.
 
     There are ``width`` classes of ``width`` symbols, an even number. Half the symbols are single words and
-    half are spellings. Features share ``2 ** hash_bits`` rows of weights. The documents are dealt into
-    ``phases``, so each is learned from once. In a phase, tasks of about ``tokens_per_task`` tokens start
-    from the same weights and take gradient steps of at most ``rate``; their changes are then averaged.
+    half are spellings, which are divided ``width`` ways until each word seen ``min_count`` times stands alone.
+    Features share ``2 ** hash_bits`` rows of weights, by default twice as many for four times the tokens.
+    The documents are dealt into ``phases``, so each is learned from once. In a phase, tasks of about
+    ``tokens_per_task`` tokens start from the same weights and take gradient steps of at most ``rate``;
+    their changes are then averaged.
     """
 
     width: int = 32
-    hash_bits: int = 17
+    min_count: int = 2
+    hash_bits: int | None = None
     common_words: int = 1 << 18
     phases: int = 2
     tokens_per_task: int = 5_000_000
@@ -59,7 +66,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every ``word`` and its ``count``, and ``lexicon`` the commonest ones, for tasks."""
+    """``counts`` has every ``word`` and its ``count``, and ``lexicon`` the symbols and commonest counts, for tasks."""
 
     counts: DataFrame
     train_tokens: int
@@ -75,15 +82,18 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     by_spelling = counts.groupBy("spelling").agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
     spellings, tokens, words = (column.to_numpy() for column in by_spelling.toArrow().columns)
     spelling_masses = np.bincount(spellings, tokens + words, training.width**2 // 2)
-    lexicon = _lexicon(_commonest(counts, training.common_words), spelling_masses)
+    symbols, divided = _symbols(_recurring(counts, training.min_count), spelling_masses, training.width)
+    common = _commonest(counts, training.common_words)
+    lexicon = {"words": common["word"].combine_chunks().cast(pa.string()), "counts": common["count"].to_numpy()}
 
-    network = MaxEnt.untrained(lexicon["masses"].reshape(training.width, -1), training.hash_bits)
-    shared_lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
+    hash_bits = training.hash_bits or _hash_bits(int(tokens.sum()))
+    network = MaxEnt.untrained(symbols["masses"].reshape(-1, training.width), hash_bits, divided)
+    shared_lexicon = docs.sparkSession.sparkContext.broadcast(lexicon | symbols)
     tasks = max(1, math.ceil(tokens.sum() / training.phases / training.tokens_per_task))
     for number in range(training.phases):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.phases)) == number).coalesce(tasks)
         change = _average(_changes(share, shared_lexicon, network, training.rate), tasks, network.weights.shape)
-        network = MaxEnt(network.weights + change, network.priors)
+        network = replace(network, weights=np.add(network.weights, change, out=change))
     return LanguageModel(counts, int(tokens.sum()), int(words.sum()), shared_lexicon, network)
 
 
@@ -94,13 +104,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model's per token. A null, empty or blank text is just the end token. A text of any length is scored
     whole, and repeats and null ids pass through.
     """
-    lexicon, priors = model.lexicon, model.network.priors
-    weights = docs.sparkSession.sparkContext.broadcast(model.network.weights)
+    lexicon, network = model.lexicon, docs.sparkSession.sparkContext.broadcast(model.network)
 
     def score(texts: pa.StringArray) -> list[pa.Array | np.ndarray]:
         tokens, sizes = _tokens(texts)
-        symbols, counts = _look_up(tokens, lexicon.value)
-        natural_logs = MaxEnt(weights.value, priors).log_probabilities(symbols, positions_within(sizes))
+        symbols, keys = _look_up(tokens, lexicon.value)
+        counts = _common_counts(tokens, lexicon.value)
+        natural_logs = network.value.log_probabilities(symbols, positions_within(sizes), keys)
         per_count = natural_logs / math.log(10) - np.log10(lexicon.value["masses"][symbols])
         bounds, rare = offsets_of(sizes), np.flatnonzero(counts == 0)
         sums = (np.add.reduceat(values, bounds[:-1]) for values in (per_count, np.log10(counts + 1)))
@@ -141,6 +151,20 @@ def _spellings(words: pa.StringArray, count: int) -> np.ndarray:
     return ((first << 16 | second << 8 | last) * (lasts >= starts) * 0x9E3779B1 >> 24) % count
 
 
+def _keys(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each whole word: the sum of a hash of every byte with its place."""
+    data, bounds = utf8_bytes(words)
+    terms = (positions_within(np.diff(bounds)) + 1 << 8 | data).view(np.uint64)
+    for multiplier in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        terms *= np.uint64(multiplier)
+        terms ^= terms >> 31
+    return np.diff(offsets_of(terms.view(np.int64))[bounds])
+
+
+def _hash_bits(tokens: int) -> int:
+    return max(_MIN_HASH_BITS, round(math.log2(_ROWS_PER_ROOT_OF_TOKENS * math.sqrt(tokens + 1))))
+
+
 def _count_words(texts: DataFrame, width: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in text_slices(batches):
@@ -164,50 +188,97 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return common.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _lexicon(common: pa.Table, spelling_masses: np.ndarray) -> dict:
-    """Number the symbols by falling mass, so that a class holds symbols of similar frequency.
+def _recurring(counts: DataFrame, min_count: int) -> pa.Table:
+    """The ``key``, ``spelling`` and ``count`` of all words seen ``min_count`` times, commonest first."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for others, words in text_slices(batches):
+            yield others.append_column("key", pa.array(_keys(words)))
 
-    A word's mass is its count plus one, and each spelling has one more for the words never seen.
+    words = counts.where(F.col("count") >= min_count).select("spelling", "count", F.col("word").alias("text"))
+    table = words.mapInArrow(keyed, "spelling int, count long, key long").toArrow()
+    return table.sort_by([("count", "descending"), ("key", "ascending")])
+
+
+def _symbols(recurring: pa.Table, spelling_masses: np.ndarray, width: int) -> tuple[dict, list[int]]:
+    """The symbols of words and of each spelling's remainder, with all masses; and the divided symbols.
+
+    Symbols are numbered by falling mass, so that a softmax holds symbols of similar frequency. A word's
+    mass is its count plus one, and each spelling has one more for the words never seen.
     """
     half = len(spelling_masses)
-    counts, spellings = common["count"].to_numpy(), common["spelling"].to_numpy()
+    keys, spellings, counts = (recurring[name].to_numpy() for name in ("key", "spelling", "count"))
     own_masses = counts[:half] + 1
     shared_masses = spelling_masses + 1 - np.bincount(spellings[:half], own_masses, half)
-    masses = np.concatenate([shared_masses, own_masses, np.zeros(half - len(own_masses))])
-    order = np.argsort(-masses, kind="stable")
+    top_masses = np.concatenate([shared_masses, own_masses, np.zeros(half - len(own_masses))])
+    order = np.argsort(-top_masses, kind="stable")
     numbers = np.argsort(order).astype(np.int32)
-    return {
-        "words": common["word"].combine_chunks().cast(pa.string()),
-        "counts": counts,
-        "symbols": np.concatenate([numbers[half : half + len(own_masses)], numbers[spellings[half:]]]),
-        "spelling_symbols": numbers[:half],
-        "masses": masses[order],
-    }
+
+    symbols, remainders = np.empty(len(keys), np.int32), numbers[:half].copy()
+    symbols[:half] = numbers[half : half + len(own_masses)]
+    masses, divided = [top_masses[order]], []
+    by_spelling = half + np.argsort(spellings[half:], kind="stable")
+    bounds = offsets_of(np.bincount(spellings[half:], minlength=half))
+    for spelling in np.flatnonzero(np.diff(bounds)):
+        members = by_spelling[bounds[spelling] : bounds[spelling + 1]]
+        leaves = np.append(counts[members] + 1, shared_masses[spelling] - (counts[members] + 1).sum())
+        tree, nodes = _tree(leaves, width)
+        first = (width + len(divided)) * width
+        symbols[members], remainders[spelling] = first + nodes[:-1], first + nodes[-1]
+        divided += [numbers[spelling], *range(first, first + len(tree) // width - 1)]
+        masses.append(tree)
+
+    by_key = np.argsort(keys)
+    lookup = {"keys": keys[by_key], "symbols": symbols[by_key], "spelling_symbols": remainders}
+    return lookup | {"masses": np.concatenate(masses)}, divided
+
+
+def _tree(leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The masses of the shallowest tree over two or more leaves, and each leaf's node; heavy ones lie highest.
+
+    The first ``width`` nodes divide the root, the next ``width`` divide node zero, and so on.
+    """
+    inner = math.ceil((len(leaves) - 1) / (width - 1)) - 1
+    nodes = inner + np.argsort(np.argsort(-leaves, kind="stable"))
+    masses = np.zeros((inner + 1) * width)
+    masses[nodes] = leaves
+    for node in reversed(range(inner)):
+        masses[node] = masses[(node + 1) * width : (node + 2) * width].sum()
+    return masses, nodes
 
 
 def _look_up(tokens: pa.StringArray, lexicon: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's symbol, and its count if it is common, or else zero."""
-    places = pc.index_in(tokens, lexicon["words"]).fill_null(-1).to_numpy()
-    symbols, counts = (np.append(lexicon[name], 0)[places] for name in ("symbols", "counts"))
-    rare, by_spelling = np.flatnonzero(places < 0), lexicon["spelling_symbols"]
-    symbols[rare] = by_spelling[_spellings(tokens.take(rare), len(by_spelling))]
-    return symbols, counts
+    """Each token's symbol and key."""
+    coded, known, remainders = tokens.dictionary_encode(), lexicon["keys"], lexicon["spelling_symbols"]
+    keys, symbols = _keys(coded.dictionary), remainders[_spellings(coded.dictionary, len(remainders))]
+    if len(known):
+        order = np.argsort(keys)
+        places = np.searchsorted(known, keys[order]).clip(max=len(known) - 1)
+        found = known[places] == keys[order]
+        symbols[order[found]] = lexicon["symbols"][places[found]]
+    indices = coded.indices.to_numpy()
+    return symbols[indices], keys[indices]
+
+
+def _common_counts(tokens: pa.StringArray, lexicon: dict) -> np.ndarray:
+    """Each token's count if it is common, or else zero."""
+    return np.append(lexicon["counts"], 0)[pc.index_in(tokens, lexicon["words"]).fill_null(-1).to_numpy()]
 
 
 def _changes(texts: DataFrame, lexicon: Broadcast, network: MaxEnt, rate: float) -> DataFrame:
     """How each task changed each ``block`` of weights, and how often it used the block's rows."""
-    weights, priors = texts.sparkSession.sparkContext.broadcast(network.weights), network.priors
+    start = texts.sparkSession.sparkContext.broadcast(network)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = MaxEnt(weights.value.copy(), priors)
+        own = replace(start.value, weights=start.value.weights.copy())
         uses = np.zeros(len(own.weights), np.float32)
         for _, part in text_slices(batches):
             tokens, sizes = _tokens(part)
-            own.learn(_look_up(tokens, lexicon.value)[0], positions_within(sizes), uses, rate)
-        change = own.weights - weights.value
+            symbols, keys = _look_up(tokens, lexicon.value)
+            own.learn(symbols, positions_within(sizes), keys, uses, rate)
         for first in range(0, len(uses), _ROWS_PER_BLOCK):
             rows = slice(first, first + _ROWS_PER_BLOCK)
-            yield pa.record_batch(_pack(first, change[rows], uses[rows]))
+            yield pa.record_batch(_pack(first, own.weights[rows] - start.value.weights[rows], uses[rows]))
 
     return texts.mapInArrow(learn, "block long, change binary, uses binary")
 

@@ -1,15 +1,15 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
 A symbol is predicted in two steps: its class, and its place within that class (Goodman, "Classes for
-fast maximum entropy training", 2001). Each step is a softmax over ``width`` outcomes, whose logits are
-a fixed prior plus one row of weights for each feature of the context. Features are hashed to rows
-(Mikolov et al., "Strategies for training large scale neural network language models", 2011), so the
-model's size is fixed and a token touches only a few rows.
+fast maximum entropy training", 2001). A symbol may be divided into further ones, which take one more step.
+Each step is a softmax over ``width`` outcomes, whose logits are a fixed prior plus one row of weights for
+each feature of the context. Features are hashed to rows (Mikolov et al., "Strategies for training large
+scale neural network language models", 2011), so a token touches only a few rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,27 +22,39 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``weights`` has a power of two of rows, and ``priors`` the row for classes, then one per class."""
+    """``weights`` has a power of two of rows, and ``priors`` the row for classes, then one per softmax below.
+
+    ``parents`` has for each softmax the flat place in ``priors`` of the outcome that leads to it.
+    """
 
     weights: np.ndarray
     priors: np.ndarray
+    parents: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The model that ignores context, given a square of masses with a row per class."""
-        by_class = masses.sum(axis=1)
-        shares = np.vstack([by_class / by_class.sum(), masses / np.maximum(by_class, 1e-30)[:, None]])
+    def untrained(cls, masses: np.ndarray, hash_bits: int, divided: Sequence[int] = ()) -> MaxEnt:
+        """The model that ignores context, given a row of masses per class, then one per ``divided`` symbol."""
+        width, totals = masses.shape[1], masses.sum(axis=1)
+        shares = np.vstack([totals[:width] / totals[:width].sum(), masses / np.maximum(totals, 1e-30)[:, None]])
         priors = np.log(np.maximum(shares, 1e-30)).astype(np.float32)
-        return cls(np.zeros((1 << hash_bits, len(masses)), np.float32), priors)
+        parents = np.concatenate([[0], np.arange(width), np.asarray(divided) + width]).astype(np.uint32)
+        return cls(np.zeros((1 << hash_bits, width), np.float32), priors, parents)
+
+    def log_probabilities(
+        self, symbols: np.ndarray, positions: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The natural log probability of each symbol, given its position in its text.
 
-    def log_probabilities(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The natural log probability of each symbol, given its position in its text."""
-        result = np.zeros(len(symbols))
-        for tokens, _, outcomes, odds in self._steps(symbols, positions, shuffled=False):
+        Contexts are made of the numbers in ``words``, or else of the symbols themselves.
+        """
+        result, words = np.zeros(len(symbols)), symbols if words is None else words
+        for tokens, _, outcomes, odds in self._steps(symbols, positions, words, shuffled=False):
             result[tokens] += np.log(odds.take(outcomes) / _row_sums(odds))
         return result
 
-    def learn(self, symbols: np.ndarray, positions: np.ndarray, uses: np.ndarray, rate: float) -> None:
+    def learn(
+        self, symbols: np.ndarray, positions: np.ndarray, words: np.ndarray, uses: np.ndarray, rate: float
+    ) -> None:
         """Take gradient steps in place, and count each row's ``uses``.
 
         A row's step shrinks as it is used, which keeps it near a running average of what it has seen.
@@ -50,7 +62,7 @@ class MaxEnt:
         # Two weights are added as one complex number, which halves the scattered additions.
         pairs = self.weights.view(np.complex64)
         columns = np.arange(pairs.shape[1])
-        for _, rows, outcomes, odds in self._steps(symbols, positions, shuffled=True):
+        for _, rows, outcomes, odds in self._steps(symbols, positions, words, shuffled=True):
             gradient = odds / -_row_sums(odds)[:, None]
             gradient.ravel()[outcomes] += 1
             np.add.at(uses, rows.ravel(), np.float32(1))
@@ -59,34 +71,37 @@ class MaxEnt:
                 np.add.at(pairs.ravel(), cells.ravel(), (gradient * steps[:, None]).view(np.complex64).ravel())
 
     def _steps(
-        self, symbols: np.ndarray, positions: np.ndarray, shuffled: bool
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        self, symbols: np.ndarray, positions: np.ndarray, words: np.ndarray, shuffled: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each batch and softmax: its tokens, their rows of weights, true outcomes and outcome odds.
 
         A shuffled batch takes every n-th token, and so mixes many texts.
         """
         width = self.weights.shape[1]
         shift = 33 - len(self.weights).bit_length()
-        contexts = _contexts(symbols, positions)
+        contexts = _contexts(words, positions)
+        numbers = np.arange(len(symbols))
         count = -(-len(symbols) // _TOKENS_AT_ONCE)
         for n in range(count):
-            tokens = slice(n, None, count) if shuffled else slice(n * _TOKENS_AT_ONCE, (n + 1) * _TOKENS_AT_ONCE)
-            hashes = np.ascontiguousarray(contexts[tokens].T)
-            classes, members = np.divmod(symbols[tokens].astype(np.uint32), width)
-            firsts = np.arange(len(classes)) * width
-            for softmax, outcomes in ((np.zeros_like(classes), classes), (classes + 1, members)):
+            tokens = numbers[n::count] if shuffled else numbers[n * _TOKENS_AT_ONCE : (n + 1) * _TOKENS_AT_ONCE]
+            hashes = np.ascontiguousarray(contexts.take(tokens, axis=0).T)
+            places = symbols[tokens].astype(np.uint32) + width
+            while len(tokens):
+                softmax, outcomes = np.divmod(places, width)
                 rows = (_mix(hashes + softmax) >> shift).astype(np.intp)
                 logits = self.priors.take(softmax, axis=0)
                 for own_rows in rows:
                     logits += self.weights.take(own_rows, axis=0)
-                yield tokens, rows, firsts + outcomes, np.exp(logits, out=logits)
+                yield tokens, rows, np.arange(len(tokens)) * width + outcomes, np.exp(logits, out=logits)
+                below = np.flatnonzero(softmax)
+                tokens, hashes, places = tokens[below], hashes.take(below, axis=1), self.parents[softmax[below]]
 
 
-def _contexts(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """A hash for each token and feature. Before a text's start stands a symbol of its own."""
+def _contexts(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A hash for each token and feature. Before a text's start stands a word of its own."""
     distances = {distance for feature in FEATURES for distance in feature}
-    earlier = {n: (np.roll(symbols, n).astype(np.uint32) + 1) * (positions >= n) for n in distances}
-    contexts = np.empty((len(symbols), len(FEATURES)), np.uint32)
+    earlier = {n: (np.roll(words, n).astype(np.uint32) + 1) * (positions >= n) for n in distances}
+    contexts = np.empty((len(words), len(FEATURES)), np.uint32)
     for number, feature in enumerate(FEATURES):
         state = np.uint32(number + 1 << 24)
         for distance in feature:

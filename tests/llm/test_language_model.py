@@ -6,6 +6,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from routeloom.llm import language_model
@@ -78,6 +79,33 @@ def test_tasks_together_learn_a_word_from_the_one_two_before_it(spark, monkeypat
     assert scores[0]["score"] > scores[1]["score"] + 50
 
 
+def test_uncommon_words_that_are_spelled_alike_are_told_apart_as_targets_and_as_context(spark):
+    commoner = " ".join(f"w{n}" for n in range(600))
+    phrases = ["red stone", "blue stove", "plate falls", "plane flies"]
+    texts = [f"{commoner} {n}" for n in range(120)] + [f"{phrase} {n}" for phrase in phrases for n in range(100)]
+    model = train_language_model(frame(spark, numbered(texts)))
+    probes = numbered(["red stone", "red stove", "plate falls", "plane falls"])
+    scores = by_id(score_documents(frame(spark, probes), model))
+    assert scores[0]["score"] > scores[1]["score"] + 0.1
+    assert scores[2]["score"] > scores[3]["score"] + 0.1
+
+
+def test_every_recurring_word_has_its_own_symbol_and_all_symbols_sum_to_one(spark):
+    vocabulary = [f"st{n}e" for n in range(700)] + [f"{n}" for n in range(300)]
+    texts = [" ".join(vocabulary)] * 2 + ["seen once"]
+    model = train_language_model(frame(spark, numbered(texts)), Training(width=4, common_words=10))
+    lexicon = model.lexicon.value
+    own = language_model._look_up(pa.array([*vocabulary, ""]), lexicon)[0]
+    symbols = np.concatenate([own, lexicon["spelling_symbols"]])
+    assert len(set(symbols)) == len(symbols)
+    model.network.weights[:] = np.random.default_rng(0).normal(size=model.network.weights.shape)
+    assert np.exp(model.network.log_probabilities(symbols, np.zeros(len(symbols)))).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_weights_grow_with_the_corpus():
+    assert [language_model._hash_bits(tokens) for tokens in (0, 4**11, 4**13, 4**16)] == [17, 17, 19, 22]
+
+
 def test_no_training_rows_null_ids_and_repeats_have_defined_scores(spark):
     model = train_language_model(frame(spark, []))
     rows = records(score_documents(frame(spark, [document(None, "a b")] * 2), model))
