@@ -18,6 +18,7 @@ from routeloom.workspace import stage
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 TURNS_PER_PART = 512
+CONTEXT_TURNS = 32
 
 
 def rotate_perspectives(
@@ -25,6 +26,7 @@ def rotate_perspectives(
     speaker: str = "role",
     narrators: Sequence[str] = ("system",),
     turns_per_part: int = TURNS_PER_PART,
+    context_turns: int = CONTEXT_TURNS,
 ) -> DataFrame:
     """Render each conversation once for every speaker, who is then its ``perspective``.
 
@@ -35,7 +37,9 @@ def rotate_perspectives(
     with its closing marker. Markers within messages and names are defused, so no one can forge a turn.
 
     A conversation of more than ``turns_per_part`` turns is cut into consecutive parts, each rendered for
-    those who speak in it. Every turn of a participant is thus trained on exactly once.
+    those who speak in it. A later part starts with the narrators' turns that open the conversation and the
+    ``context_turns`` turns before it, all outside the loss spans. Every turn of a participant is thus
+    trained on exactly once.
 
     Turns are ordered by number, nulls last, then by speaker and a hash of the text. A repeated row counts
     once. Null texts are empty, null speakers are ``UNKNOWN_SPEAKER``, and null ids form one conversation.
@@ -44,21 +48,26 @@ def rotate_perspectives(
     text = F.make_valid_utf8(whole_text())
     place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", name, F.xxhash64(text).alias("tie"))
     said = turns.select(F.struct("conv_id").alias("conversation"), place.alias("place"), text.alias("text"))
+    own_part = F.zeroifnull("own_part")
+    turn = F.struct("place", "text", (F.col("part") == own_part).alias("is_own"))
     parts = (
-        said.join(_later_parts(said, turns_per_part), ["conversation", "place"], "left")
-        .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "text"))).alias("turns"))
+        said.join(_later_parts(said, narrators, turns_per_part, context_turns), ["conversation", "place"], "left")
+        .withColumn("part", F.explode(F.sequence(own_part, F.zeroifnull("last_part"))))
+        .groupBy("conversation", "part")
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .withColumn("speakers", F.filter("turns", lambda turn: turn.is_own).place.speaker)
     )
-    speakers = F.array_except("turns.place.speaker", F.lit(list(narrators)).cast("array<string>"))
+    speakers = F.array_except("speakers", F.lit(list(narrators)).cast("array<string>"))
     rotated = parts.withColumn("perspective", F.explode(speakers)).withColumn("messages", _messages(narrators))
     rendered = F.transform("messages", lambda m: F.concat(_header(m), m.content, F.lit(f"{CLOSE}\n")))
+    n_trained = F.size(F.filter("speakers", lambda name: name == F.col("perspective")))
     return rotated.select(
         "conversation.conv_id",
         "part",
         "perspective",
         "messages",
         F.array_join(rendered, "").alias("text"),
-        _loss_spans().alias("loss_spans"),
+        F.slice(_loss_spans(), -n_trained, n_trained).alias("loss_spans"),
     )
 
 
@@ -75,16 +84,25 @@ def mask_tokens(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return examples.withColumns({"ids": tokens.ids, "loss_mask": tokens.loss_mask})
 
 
-def _later_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
-    """The ``part`` of each turn beyond its conversation's first part. Only keys are shuffled for this."""
+def _later_parts(said: DataFrame, narrators: Sequence[str], turns_per_part: int, context_turns: int) -> DataFrame:
+    """The ``own_part`` and ``last_part`` of each turn shown in a later part. Only keys are shuffled for this."""
     long = stage(said.groupBy("conversation").count().where(F.col("count") > turns_per_part))
     places = said.select("conversation", "place")
     if long.isEmpty():
-        return places.withColumn("part", F.lit(0).cast("long")).limit(0)
+        return places.withColumns(dict.fromkeys(("own_part", "last_part"), F.lit(0).cast("long"))).limit(0)
     places = stage(join_in_lanes(places, long, ["conversation"], "count", salt="place").drop("count").distinct())
-    ranked = total_before(places, ["conversation"], ["place"], F.lit(1), "rank")
-    part = F.floor(F.col("rank") / turns_per_part).alias("part")
-    return stage(ranked.select("conversation", "place", part).where(F.col("part") > 0))
+    ranked = stage(total_before(places, ["conversation"], ["place"], F.lit(1), "rank"))
+    rank = F.col("rank")
+    first_spoken = F.min(F.when(~F.col("place.speaker").isin(*narrators), rank)).alias("first_spoken")
+    extents = stage(ranked.groupBy("conversation").agg(F.count("*").alias("count"), first_spoken))
+    shown_until = F.when(rank < F.col("first_spoken"), F.col("count") - 1).otherwise(rank + context_turns)
+    shown = join_in_lanes(ranked, extents, ["conversation"], "count", salt="place").select(
+        "conversation",
+        "place",
+        F.floor(rank / turns_per_part).alias("own_part"),
+        F.floor(shown_until / turns_per_part).alias("last_part"),
+    )
+    return stage(shown.where(F.col("last_part") > 0))
 
 
 def _messages(narrators: Sequence[str]) -> Column:

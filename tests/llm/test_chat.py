@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from routeloom.llm.chat import CLOSE, OPEN, mask_tokens, rotate_perspectives
+from routeloom.llm.chat import CLOSE, CONTEXT_TURNS, OPEN, mask_tokens, rotate_perspectives
 from routeloom.llm.pieces import Vocabulary
 from routeloom.llm.queries import chat_examples
 from tests.comparison import grouped, records
@@ -61,8 +61,24 @@ def test_a_huge_conversation_is_cut_into_parts_that_train_every_turn_once(spark)
     examples = records(rotate_perspectives(turns(session, *rows, *rows[:50]), turns_per_part=20))
     assert Counter(said for row in examples for said in trained(row)) == Counter(row[3] for row in rows)
     parts = [members[0]["messages"][1:] for _, members in sorted(grouped(examples, "conv_id", "part").items())]
-    assert [len(part) for part in parts] == [20] * 45 + [1]
-    assert [message["content"] for part in parts[:20] for message in part] == [row[3] for row in rows[:400]]
+    assert [len(part) for part in parts] == [20 + min(20 * n, CONTEXT_TURNS) for n in range(45)] + [1]
+    for n, part in enumerate(parts[:20]):
+        shown = rows[max(20 * n - CONTEXT_TURNS, 0) : 20 * n + 20]
+        assert [message["content"] for message in part] == [row[3] for row in shown]
+
+
+def test_later_parts_show_the_opening_and_the_turns_before_without_training_on_them(spark, vocabulary):
+    roles = ["system", "system", "a", "system", "b", "a", "b", "a", "b", "a", "b", "a", "b"]
+    dialogue = turns(spark, *((1, n, role, f"t{n}") for n, role in enumerate(roles)))
+    masked = mask_tokens(rotate_perspectives(dialogue, turns_per_part=4, context_turns=2), vocabulary)
+    examples = records(masked)
+    (last,) = [row for row in examples if row["part"] == 3]
+    assert [message["content"] for message in last["messages"][1:]] == ["t0", "t1", "t10", "t11", "t12"]
+    in_loss = [token for token, counts in zip(last["ids"], last["loss_mask"]) if counts]
+    assert vocabulary.decode(pa.array([in_loss])).to_pylist() == [f"t12{CLOSE}"]
+    assert all([message["content"] for message in row["messages"][1:3]] == ["t0", "t1"] for row in examples)
+    spoken = [f"t{n}" for n, role in enumerate(roles) if role != "system"]
+    assert Counter(said for row in examples for said in trained(row)) == Counter(spoken)
 
 
 def test_masked_tokens_spell_what_the_perspective_said(spark, small_dir, vocabulary):
