@@ -83,10 +83,11 @@ _SCHEMA = "spans array<struct<kind: string, start: int, end: int, role: string,
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """The ``spans`` of the credential parts in every row, by start.
 
-    Two parts co-occur if they are in one scope with at most ``reach`` characters between them. A weak
-    secret needs an identifier; one that is labelled as a password may have an endpoint instead. A weak
-    identifier or endpoint needs a reported secret. ``credential`` is the start of the secret that a part
-    belongs to, and null for a strong identifier that has none.
+    Two parts co-occur if they are in one scope, however far apart. A secret that is labelled as a password
+    needs an identifier or an endpoint. An opaque token, which has no label, needs an identifier with at
+    most ``reach`` characters between them. A weak identifier or endpoint needs a reported secret.
+    ``credential`` is the start of the secret that a part belongs to, and null for a strong identifier
+    that has none.
 
     Rows are independent, so repeats and null ids pass through. A null or empty text has no spans, and a
     text of any length is scanned whole.
@@ -128,7 +129,7 @@ def _scopes(texts: pa.StringArray, parts: pd.DataFrame) -> np.ndarray:
 
 
 def _nearest(parts: pd.DataFrame, partners: pd.DataFrame, reach: int) -> np.ndarray:
-    """The start of each part's nearest partner within its scope and reach, or else -1.
+    """The start of each part's nearest partner within its scope, or else -1. Only opaque tokens have a reach.
 
     Both sides are sorted, so only two partners can be nearest: the next to start, and the one that
     reaches furthest among those before. A text full of parts never makes all their pairs.
@@ -141,7 +142,7 @@ def _nearest(parts: pd.DataFrame, partners: pd.DataFrame, reach: int) -> np.ndar
     furthest = np.maximum.accumulate(ends)
     preceding = np.searchsorted(furthest, furthest[np.maximum(following - 1, 0)])
 
-    least_gap = np.full(len(parts), reach + 1)
+    least_gap = np.where(parts["kind"] == "opaque", reach + 1, np.iinfo(np.int64).max)
     for partner in (preceding, np.minimum(following, len(partners) - 1)):
         gap = np.maximum(starts[partner] - place(parts, "end"), place(parts, "start") - ends[partner]).clip(0)
         is_nearer = (gap < least_gap) & (partners["scope"].to_numpy()[partner] == parts["scope"].to_numpy())
