@@ -15,15 +15,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routeloom.llm.batches import map_texts, text_rows, text_slices
-from routeloom.llm.partitioning import bounded_sample, thin_to
+from routeloom.llm.partitioning import bounded_sample
 from routeloom.llm.spans import Pattern, find_spans, in_text_order, lies_within, span_lists
 from routeloom.llm.tagger import Tagger
 from routeloom.llm.tagger_examples import EXAMPLE_SCHEMA, cut_examples, training_batches
 from routeloom.workspace import stage
 
-MAX_DOCUMENTS = 20_000
 MAX_EXAMPLES = 8_000
 MIN_SPAN_LENGTH = 7
 
@@ -93,14 +93,14 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     return map_texts(docs, find, "spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>")
 
 
-def pattern_labels(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """The ``text`` and matched ``spans`` of about ``max_documents`` rows, chosen by a hash of their ids."""
+def pattern_labels(docs: DataFrame) -> DataFrame:
+    """The ``text`` and matched ``spans`` of every row."""
 
     def label(texts: pa.StringArray) -> list[pa.Array]:
         return [texts, span_lists(find_spans(_LABEL_PATTERNS, texts), len(texts), _LABEL_FIELDS)]
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return map_texts(thin_to(docs, max_documents, "doc_id"), label, schema, carry=())
+    return map_texts(docs, label, schema, carry=())
 
 
 def train_tagger(
@@ -109,8 +109,10 @@ def train_tagger(
     """Train on rows of ``text`` and ``spans``, each span with its ``kind``, ``start`` and ``end``.
 
     Executors cut short examples around the spans and from the text between them. A hash sample of at
-    most ``max_examples`` distinct ones, half of each sort, is all that reaches the application. Of
-    overlapping spans the first counts, and incomplete ones are ignored. Without spans there is no tagger.
+    most ``max_examples`` distinct ones, half of each sort, is all that reaches the application. The kinds
+    share their half evenly, and what a rare kind cannot fill goes to the others; none is left without an
+    example. Of overlapping spans the first counts, and incomplete ones are ignored. Without spans there is
+    no tagger.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +125,19 @@ def train_tagger(
     schema = ", ".join(f"{name} string" for name in names)
     examples = stage(text_rows(labelled, "spans").mapInArrow(cut, schema).distinct())
 
-    def sample(condition: str) -> Sequence[dict]:
-        return bounded_sample(examples.where(condition), max_examples // 2, *names).toArrow().to_pylist()
+    def sample(kind: str | None, limit: int) -> Sequence[dict]:
+        return bounded_sample(examples.where(F.col("kind").eqNullSafe(kind)), limit, *names).toArrow().to_pylist()
 
-    with_spans = sample("kind IS NOT NULL")
+    sizes = examples.dropna(subset="kind").groupBy("kind").count().toArrow()
+    kinds = sizes.sort_by([("count", "ascending"), ("kind", "ascending")])["kind"].to_pylist()
+    with_spans = []
+    for done, kind in enumerate(kinds):
+        with_spans += sample(kind, max(1, (max_examples // 2 - len(with_spans)) // (len(kinds) - done)))
     if not with_spans:
         return None
     rng = np.random.default_rng(seed)
     tagger = Tagger.untrained(sorted({example["kind"] for example in with_spans}), hidden, 5, rng)
-    tagger.fit(training_batches(with_spans, sample("kind IS NULL"), tagger.kinds, seed), steps, rate=0.08)
+    tagger.fit(training_batches(with_spans, sample(None, max_examples // 2), tagger.kinds, seed), steps, rate=0.08)
     return tagger
 
 

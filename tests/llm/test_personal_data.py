@@ -109,6 +109,14 @@ def test_hand_made_labels_teach_a_new_kind(spark):
     assert as_tuples(model.tag(pa.array(["a note on ID#70707 in short"]))) == [(0, "badge", 10, 18)]
 
 
+def test_kinds_that_stand_once_in_a_large_corpus_get_their_tags(spark):
+    rare = ["call +1 202 555 0143", "host 192.0.2.7", "pay 4242 4242 4242 4242"]
+    texts = [f"write to ann{n}@example.com" for n in range(60_000)] + rare
+    labelled = pattern_labels(frame(spark, numbered(texts)))
+    assert list(train_tagger(labelled, max_examples=40, steps=1).kinds) == ["card", "email", "ip", "phone"]
+    assert labelled.where("size(spans) > 0").count() == len(texts)
+
+
 def test_the_query_holds_the_plain_spans(spark, small_dir):
     assert_report_holds_plain_spans(by_id(personal_data_report(spark, small_dir)), read_rows(small_dir), PERSONAL_DATA)
 
