@@ -2,7 +2,7 @@
 
 No piece reaches from a word into the spaces after it, so each Arrow batch is cut into words and only
 the distinct ones go through the merge agenda. The sentencepiece library then checks the batch: it
-encodes every distinct word again, and encodes and decodes some whole texts. Any difference fails the job.
+encodes and decodes every text again, whole. Any difference fails the job.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +27,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 _SPACE = ord(" ")
 _CODE_POINTS = 0x110000
-_WORDS_PER_CHECK = 32
-_TEXTS_PER_WHOLE_CHECK = 64
 
 
 class Vocabulary:
@@ -80,8 +77,7 @@ class Vocabulary:
         spelled = spellings.take(coded.indices)
         ids = as_lists(spelled.values, spelled.offsets.to_numpy()[word_bounds])
         if check:
-            self._check_words(coded.dictionary, spellings)
-            self._check_texts(texts[::_TEXTS_PER_WHOLE_CHECK], ids[::_TEXTS_PER_WHOLE_CHECK])
+            self._check_texts(texts, ids)
         return ids
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -117,17 +113,9 @@ class Vocabulary:
         ids[ids >= len(self._surfaces)] = self._byte_ids[foreign_bytes]
         return as_lists(ids, offsets_of(id_counts)[offsets_of(sizes)])
 
-    def _check_words(self, words: pa.StringArray, spellings: pa.ListArray) -> None:
-        """Words are strung together to save calls; one that is only spaces must end its string."""
-        data, bounds = utf8_bytes(words)
-        after_spaces = bounds[1:][data[bounds[1:] - 1] == _SPACE]
-        cuts = np.unique(np.concatenate([bounds[::_WORDS_PER_CHECK], after_spaces, bounds[-1:]]))
-        expected = self._word_library.encode(cut_bytes(data, cuts).to_pylist(), num_threads=1)
-        if not np.array_equal(np.fromiter(chain.from_iterable(expected), np.int32), spellings.values):
-            raise RuntimeError("the sentencepiece library encodes a word of this batch differently")
-
     def _check_texts(self, texts: pa.StringArray, ids: pa.ListArray) -> None:
-        for text, own, decoded in zip(texts.to_pylist(), ids.to_pylist(), self.decode(ids).to_pylist()):
+        lists = map(np.ndarray.tolist, ids.to_numpy(zero_copy_only=False))
+        for text, own, decoded in zip(texts.to_pylist(), lists, self.decode(ids).to_pylist()):
             if own != self._library.encode(text) or decoded != self._library.decode(own):
                 raise RuntimeError("the sentencepiece library treats a text of this batch differently")
 
@@ -141,13 +129,6 @@ class Vocabulary:
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialised)
 
-    @cached_property
-    def _word_library(self) -> SentencePieceProcessor:
-        """The library set up for words, which already have their leading space."""
-        model = sentencepiece_model_pb2.ModelProto.FromString(self._serialised)
-        model.normalizer_spec.add_dummy_prefix = False
-        return SentencePieceProcessor(model_proto=model.SerializeToString())
-
 
 def encode_documents(
     docs: DataFrame,

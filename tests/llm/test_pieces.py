@@ -88,6 +88,17 @@ def test_the_check_stops_a_batch_that_the_library_would_encode_differently(vocab
         vocabulary.encode(pa.array(["", "unmerged"]))
 
 
+@pytest.mark.parametrize("place", [1, 63, 99])
+def test_the_check_sees_a_difference_in_any_text_of_a_batch(vocabulary, monkeypatch, place):
+    texts = [prose(n, 5) for n in range(100)]
+    # One text is corrupted on purpose, made up for the test.
+    decoded = pa.array([*texts[:place], "corrupted", *texts[place + 1 :]])
+    monkeypatch.setattr(Vocabulary, "decode", lambda self, ids: decoded.take([known.index(own) for own in ids]))
+    known = list(vocabulary.encode(pa.array(texts), check=False))
+    with pytest.raises(RuntimeError, match="differently"):
+        vocabulary.encode(pa.array(texts))
+
+
 def test_a_model_of_another_type_is_refused(model):
     other = sentencepiece_model_pb2.ModelProto.FromString(model)
     other.trainer_spec.model_type = other.trainer_spec.UNIGRAM
