@@ -36,21 +36,35 @@ def count_lanes(rows: DataFrame, keys: Sequence[str], wanted: Column) -> DataFra
     return stage(rows.groupBy(*keys).agg(F.ceil(wanted).alias("lanes")).where(F.col("lanes") > 1))
 
 
+def with_lane(rows: DataFrame, lanes: DataFrame, *salt: ColumnOrName) -> DataFrame:
+    """Give each row one ``lane`` by its ``salt``, without moving it there yet."""
+    return _labelled(rows, lanes, F.pmod(F.xxhash64(*salt), F.coalesce("lanes", F.lit(1))))
+
+
 def deal_to_lanes(rows: DataFrame, lanes: DataFrame, *salt: ColumnOrName) -> DataFrame:
     """Give each row one ``lane`` by its ``salt``."""
-    return _in_lanes(rows, lanes, F.pmod(F.xxhash64(*salt), F.coalesce("lanes", F.lit(1))))
+    return _in_lanes(with_lane(rows, lanes, *salt), lanes)
 
 
 def copy_to_lanes(rows: DataFrame, lanes: DataFrame) -> DataFrame:
     """Repeat each row for every ``lane`` of its key."""
-    return _in_lanes(rows, lanes, F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)))
+    every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+    return _in_lanes(_labelled(rows, lanes, every_lane), lanes)
+
+
+def tasks_for(rows_per_task: int, *staged: DataFrame) -> int:
+    """How many tasks staged rows need if they fan out after a shuffle, so that their bytes mislead Spark."""
+    cores = staged[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, _task_count(staged[0]), sum(rows.count() for rows in staged) // rows_per_task)
+
+
+def _labelled(rows: DataFrame, lanes: DataFrame, lane: Column) -> DataFrame:
+    return rows.join(lanes, lanes.drop("lanes").columns, "left").select(*rows.columns, lane.alias("lane"))
 
 
-def _in_lanes(rows: DataFrame, lanes: DataFrame, lane: Column) -> DataFrame:
+def _in_lanes(laned: DataFrame, lanes: DataFrame) -> DataFrame:
     """The number of partitions is stated, or Spark would merge the small lanes into one task again."""
-    keys = lanes.drop("lanes").columns
-    laned = rows.join(lanes, keys, "left").select(*rows.columns, lane.alias("lane"))
-    return laned.repartition(_task_count(rows), *keys, "lane")
+    return laned.repartition(_task_count(laned), *lanes.drop("lanes").columns, "lane")
 
 
 def _task_count(rows: DataFrame) -> int:

@@ -4,7 +4,8 @@ This is the hidden Markov model of Newson and Krumm (2009). Every way near a fix
 the less likely the further it is. Moving between the candidates of consecutive fixes is the less
 likely the more the path over the map exceeds the straight line. Joins find the candidates, and
 each distinct move is routed once however many vehicles make it. Only the final choice along one
-vehicle's day is sequential.
+vehicle's day is sequential. A fix travels as one row with its list of candidates; their pairs
+with those of the fix before are never shuffled or stored.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.functions.geo import line_segments, point, point_distance, segment_offset
+from routeloom.functions.geo import METRES_PER_DEGREE, line_segments, point, point_distance, segment_offset
 from routeloom.functions.times import seconds_between, service_date
 from routeloom.operators.fixes import FIX, MAX_SILENCE_SEC, MAX_SPEED_KMH, VEHICLE, is_jump
-from routeloom.operators.series import with_adjacent_times, with_previous
-from routeloom.operators.spatial import join_within
+from routeloom.operators.lanes import copy_to_lanes, count_lanes, tasks_for, with_lane
+from routeloom.operators.series import is_at_home, lend_to_buckets, look_back, with_adjacent_times
+from routeloom.operators.spatial import CELL, with_cells_in_reach, with_home_cell
 from routeloom.operators.street_map import WAY
 from routeloom.operators.street_network import network_edges, shortest_paths
 from routeloom.workspace import stage, stage_all
@@ -35,6 +37,12 @@ TRACK = [*VEHICLE, "track_started_at"]
 _NOISE_M = 15
 _DETOUR_M = 150
 
+# Cells this much wider than the reach copy a stretch of way about twice.
+_REACHES_PER_CELL = 16
+# A busy cell, or a large feed's vehicle days, are split into lanes of about this many fixes.
+_FIXES_PER_LANE = 50_000
+_FIXES_PER_TASK = 150_000
+
 
 @dataclass(frozen=True)
 class MatchLimits:
@@ -67,45 +75,33 @@ def match_tracks(fixes: DataFrame, lines: DataFrame, limits: MatchLimits = Match
     counted on one way or unmatched.
     """
     lines, fixes = stage_all(lines.select(*WAY, "geometry"), fixes.select(*FIX, "point"))
-    reachable = stage(_candidates(fixes, lines, limits.reach_m))
-    moves = stage(_moves(without_jumps(reachable, limits.max_speed_kmh)))
-    move = ["feed_id", "source", "target"]
+    tasks = tasks_for(_FIXES_PER_TASK, fixes)
+    judged = stage(_judge_fixes(_candidates(fixes, lines, limits.reach_m, tasks), limits.max_speed_kmh, tasks))
+    usable = judged.where(F.col("reason").isNull())
+    lanes = count_lanes(usable, ["feed_id"], F.count("*") / _FIXES_PER_LANE)
+    laned = with_lane(usable, lanes, "vehicle_id", service_date("observed_at")).withColumnRenamed("lane", "day_lane")
+    lane = ["feed_id", "day_lane"]
+
     straight_m = point_distance("source", "target")
     searches = (
-        moves.where(F.col("source").isNotNull())
-        .select(*move)
+        laned.withColumn("source", F.explode("sources"))
+        .select(*lane, "source", F.explode(_vertices("candidates")).alias("target"))
         .distinct()
         .withColumn("limit_m", limits.detour_factor * straight_m + limits.detour_allowance_m)
     )
-    paths = shortest_paths(network_edges(lines), searches).where(F.col("path_m").isNotNull())
-
-    between = F.array_except("ways", F.array("from_way_id", "way_id"))
-    turns = F.array_size("between") + (F.col("from_way_id") != F.col("way_id")).cast("int")
-    move_cost = (F.col("path_m") - straight_m) / _DETOUR_M + turns
-    steps = (
-        moves.join(paths, move, "left")
-        .withColumn("between", between)
-        .select(
-            *VEHICLE,
-            F.xxhash64(*VEHICLE, "service_date").alias("vehicle_day"),
-            F.unix_micros("observed_at").alias("fix_time"),
-            "way_id",
-            F.coalesce("from_way_id", "way_id").alias("from_way_id"),
-            "between",
-            (F.pow(F.col("offset_m") / _NOISE_M, 2) / 2).alias("fix_cost"),
-            F.coalesce(move_cost, F.lit(math.inf)).alias("move_cost"),
-        )
-        .repartition("vehicle_day")
-        .sortWithinPartitions("vehicle_day", *VEHICLE, "fix_time", "way_id", "from_way_id")
-    )
-    chosen = stage(steps.mapInArrow(_choose_steps, f"{steps.schema.toNullable().toDDL()}, track_time bigint"))
-    used = chosen.select(*VEHICLE, F.timestamp_micros("fix_time").alias("observed_at"), "fix_time", "track_time")
-    unmatched = (
-        fixes.join(used, FIX, "left_anti")
-        .join(reachable.select(*FIX, F.lit("jump").alias("reason")), FIX, "left")
-        .select(*FIX, "point.*", F.coalesce("reason", F.lit("no_way_in_reach")).alias("reason"))
+    paths = (
+        shortest_paths(network_edges(lines), searches)
+        .where(F.col("path_m").isNotNull())
+        .select(*lane, "source.*", "target.*", (F.col("path_m") - straight_m) / _DETOUR_M, "ways")
+        .toDF(*lane, "lon", "lat", "to_lon", "to_lat", "detour_cost", "ways")
     )
-    return Matched(_way_sequences(chosen), unmatched, _breaks(used))
+    goes_on = F.col("sources").isNotNull().alias("goes_on")
+    steps = laned.select(*lane, "vehicle_id", F.unix_micros("observed_at").alias("fix_time"), goes_on, "candidates")
+    named = steps.select(*VEHICLE, "fix_time").schema.toDDL()
+    choice = f"{named}, track_time bigint, way_id bigint, between array<bigint>"
+    chosen = stage(steps.groupBy(*lane).cogroup(paths.groupBy(*lane)).applyInArrow(_choose_steps, choice))
+    unmatched = judged.where(F.col("reason").isNotNull()).select(*FIX, "point.*", "reason")
+    return Matched(_way_sequences(chosen), unmatched, _breaks(chosen))
 
 
 def without_jumps(fixes: DataFrame, max_kmh: float = MAX_SPEED_KMH) -> DataFrame:
@@ -113,68 +109,92 @@ def without_jumps(fixes: DataFrame, max_kmh: float = MAX_SPEED_KMH) -> DataFrame
 
     Two devices that report as one vehicle jump to and fro all the time, and are passed over.
     """
+    marked = _mark_strays(lend_to_buckets(fixes, "observed_at", MAX_SILENCE_SEC), VEHICLE, max_kmh)
+    return marked.where(is_at_home("observed_at") & ~F.col("is_stray")).select(*fixes.columns)
+
+
+def _mark_strays(lent: DataFrame, keys: list[str], max_kmh: float) -> DataFrame:
     earlier = ("previous", "second_last", "third_last")
-    steps = with_previous(fixes, VEHICLE, "observed_at", MAX_SILENCE_SEC, ["point"], names=earlier)
+    steps = look_back(lent, keys, "observed_at", MAX_SILENCE_SEC, ["point"], earlier)
     was_sound = ~is_jump("third_last", "second_last", max_kmh).eqNullSafe(True)
     returns = was_sound & is_jump("second_last", "previous", max_kmh) & ~is_jump("second_last", None, max_kmh)
     is_stray = is_jump("previous", None, max_kmh).eqNullSafe(True) & ~returns.eqNullSafe(True)
-    return steps.where(~is_stray).select(*fixes.columns)
+    return steps.select(*lent.columns, is_stray.alias("is_stray"))
 
 
-def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame:
-    """Each fix with the ways in reach: how far each is, and the vertex that stands for it there."""
+def _candidates(fixes: DataFrame, lines: DataFrame, reach_m: float, tasks: int) -> DataFrame:
+    """Each fix with the ways in reach, if any: what each costs, and the vertex that stands for it there."""
     start, end = F.col("start"), F.col("end")
     stretches = F.greatest(F.ceil(point_distance(start, end) / (2 * reach_m)), F.lit(1))
-    share = (F.col("stretch") - 0.5) / stretches
-    middle = point(*(start[axis] + share * (end[axis] - start[axis]) for axis in ("lon", "lat")))
+    middle = point(*(start[axis] + F.col("share") * (end[axis] - start[axis]) for axis in ("lon", "lat")))
     markers = (
         lines.select(*WAY, F.inline(line_segments("geometry")))
         .withColumn("stretch", F.explode(F.sequence(F.lit(1), stretches)))
-        .select(*WAY, "start", "end", middle.alias("marker"))
+        .select(*WAY, "start", "end", ((F.col("stretch") - 0.5) / stretches).alias("share"))
     )
+    side_m, place = _REACHES_PER_CELL * reach_m, ["feed_id", *CELL, "lane"]
+    homed = with_home_cell(fixes, "point", side_m)
+    lanes = count_lanes(homed, ["feed_id", *CELL], F.count("*") / _FIXES_PER_LANE)
+    probes = copy_to_lanes(with_cells_in_reach(markers, middle, 2 * reach_m, side_m), lanes).repartition(tasks, *place)
+    offset = segment_offset("point", start, end)
+    # Most stretches of a cell are ruled out by their latitude, before any trigonometry.
+    is_level = F.abs(middle["lat"] - F.col("point.lat")) * METRES_PER_DEGREE <= 2 * reach_m
+    is_near = [is_level, point_distance(middle, "point") <= 2 * reach_m, offset <= reach_m]
+    same_place = [F.col(name) == F.col(f"probe_{name}") for name in place]
+
     nearer_end = F.when(point_distance("point", start) <= point_distance("point", end), start).otherwise(end)
+    fix_cost = (F.pow(F.col("near.offset_m") / _NOISE_M, 2) / 2).alias("fix_cost")
+    candidate = F.struct("way_id", fix_cost, "near.vertex.lon", "near.vertex.lat")
+    # All of a fix's partners are in its own lane, so grouping them takes no further shuffle.
     return (
-        join_within(markers.hint("merge"), fixes, ["feed_id"], "marker", "point", 2 * reach_m)
-        .withColumn("offset_m", segment_offset("point", start, end))
-        .where(F.col("offset_m") <= reach_m)
-        .withColumn("near", F.struct("offset_m", "way_id", nearer_end.alias("vertex")))
-        .select(*FIX, "point", "way_id", "near")
-        .repartition(*FIX)
-        .groupBy(*FIX, "point", "way_id")
-        .agg(F.min("near").alias("near"))
-        .groupBy(*FIX, "point")
-        .agg(F.collect_list("near").alias("candidates"))
+        with_lane(homed, lanes, *FIX)
+        .repartition(tasks, *place)
+        .join(probes.withColumnsRenamed({name: f"probe_{name}" for name in place}), same_place + is_near, "left")
+        .groupBy(*place, "vehicle_id", "observed_at", "point", "way_id")
+        .agg(F.min(F.struct(offset.alias("offset_m"), nearer_end.alias("vertex"))).alias("near"))
+        .groupBy(*place, "vehicle_id", "observed_at", "point")
+        .agg(F.sort_array(F.collect_list(F.when(F.col("way_id").isNotNull(), candidate))).alias("candidates"))
+        .select(*FIX, "point", "candidates")
     )
 
 
-def _moves(candidates: DataFrame) -> DataFrame:
-    """Each candidate with each candidate of the fix before, if there is one."""
-    dated = candidates.withColumn("service_date", service_date("observed_at"))
+def _judge_fixes(fixes: DataFrame, max_kmh: float, tasks: int) -> DataFrame:
+    """Give a fix a ``reason`` to stay unmatched, or else the vertices of the usable fix before as ``sources``.
+
+    Rows are lent for two silences: one to find that earlier fix, and one to tell whether it is a stray.
+    """
+    lent = lend_to_buckets(fixes, "observed_at", 2 * MAX_SILENCE_SEC).repartition(tasks, *VEHICLE, "bucket")
+    lent = lent.withColumn("in_reach", F.array_size("candidates") > 0)
+    reason = F.when(~F.col("in_reach"), "no_way_in_reach").when(F.col("is_stray"), "jump")
+    marked = _mark_strays(lent, [*VEHICLE, "in_reach"], max_kmh)
+    dated = marked.withColumns({"reason": reason, "service_date": service_date("observed_at")})
     return (
-        with_previous(dated, [*VEHICLE, "service_date"], "observed_at", MAX_SILENCE_SEC, ["candidates"])
-        .withColumn("to", F.explode("candidates"))
-        .withColumn("from", F.explode_outer("previous.candidates"))
-        .select(
-            *FIX,
-            "service_date",
-            "to.way_id",
-            "to.offset_m",
-            F.col("from.way_id").alias("from_way_id"),
-            F.col("from.vertex").alias("source"),
-            F.col("to.vertex").alias("target"),
-        )
+        look_back(dated, [*VEHICLE, "service_date", "reason"], "observed_at", MAX_SILENCE_SEC, ["candidates"])
+        .where(is_at_home("observed_at"))
+        .withColumn("point", F.when(F.col("reason").isNotNull(), F.col("point")))
+        .select(*FIX, "point", "reason", "candidates", _vertices("previous.candidates").alias("sources"))
     )
 
 
-def _breaks(used: DataFrame) -> DataFrame:
+def _vertices(candidates: str) -> Column:
+    return F.arrays_zip(*(F.col(f"{candidates}.{axis}").alias(axis) for axis in ("lon", "lat")))
+
+
+def _breaks(chosen: DataFrame) -> DataFrame:
     """Where one track of a vehicle ends and its next begins."""
+    ends = (
+        chosen.groupBy(*VEHICLE, "track_time")
+        .agg(F.array_distinct(F.array("track_time", F.max("fix_time"))).alias("ends"))
+        .select(*VEHICLE, "track_time", F.explode("ends").alias("fix_time"))
+        .withColumn("observed_at", F.timestamp_micros("fix_time"))
+    )
     reason = (
         F.when(seconds_between("previous_at", "observed_at") > MAX_SILENCE_SEC, "silence")
         .when(service_date("previous_at") != service_date("observed_at"), "new_service_day")
         .otherwise("no_path_within_limits")
     )
     return (
-        with_adjacent_times(used, VEHICLE, "observed_at")
+        with_adjacent_times(ends, VEHICLE, "observed_at")
         .where((F.col("fix_time") == F.col("track_time")) & F.col("previous_at").isNotNull())
         .withColumn("reason", reason)
         .withColumnsRenamed({"previous_at": "last_fix_at", "observed_at": "track_started_at"})
@@ -207,29 +227,40 @@ def _way_sequences(chosen: DataFrame) -> DataFrame:
     )
 
 
-def _choose_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the likeliest step of each fix, with the time of its track's first fix as ``track_time``."""
-    for steps in _whole_days(batches):
-        is_new = [np.diff(steps[name].to_numpy()) != 0 for name in ("vehicle_day", "fix_time")]
-        fix_starts = [0, *(np.flatnonzero(np.logical_or(*is_new)) + 1).tolist(), len(steps)]
-        inputs = steps.select(["from_way_id", "way_id", "move_cost", "fix_cost"]).columns
-        rows, first_rows = zip(*cheapest_steps(fix_starts, *(c.to_numpy().tolist() for c in inputs)))
-        track_times = steps["fix_time"].take(list(first_rows))
-        yield from steps.take(list(rows)).append_column("track_time", track_times).to_batches()
-
-
-def _whole_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Recut sorted batches so that no ``vehicle_day`` is split."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        days = batch["vehicle_day"].to_numpy()
-        last_day_starts = int(np.argmax(days == days[-1]))
-        if last_day_starts:
-            yield pa.Table.from_batches([*held, batch[:last_day_starts]])
-            held = []
-        held.append(batch[last_day_starts:])
-    if held:
-        yield pa.Table.from_batches(held)
+def _choose_steps(fixes: pa.Table, paths: pa.Table) -> pa.Table:
+    """The likeliest way of each fix of a lane, those ``between`` it and the last, and when its track began."""
+    moves = zip(*(paths[name].to_numpy().tolist() for name in ("lon", "lat", "to_lon", "to_lat")))
+    routes = dict(zip(moves, zip(paths["detour_cost"].to_numpy().tolist(), paths["ways"].to_pylist())))
+    fixes = fixes.sort_by([("vehicle_id", "ascending"), ("fix_time", "ascending")])
+    lists = fixes["candidates"].combine_chunks()
+    listed = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
+    candidates = [list(islice(listed, size)) for size in lists.value_lengths().to_numpy()]
+
+    chosen = []
+    for first, end in pairwise([*np.flatnonzero(~fixes["goes_on"].to_numpy()), len(fixes)]):
+        chosen += [(first + start, *step) for start, *step in _likeliest_ways(candidates[first:end], routes)]
+    starts, ways, between = zip(*chosen)
+    return (
+        fixes.select([*VEHICLE, "fix_time"])
+        .append_column("track_time", fixes["fix_time"].take(list(starts)))
+        .append_column("way_id", pa.array(ways, pa.int64()))
+        .append_column("between", pa.array(between, pa.list_(pa.int64())))
+    )
+
+
+def _likeliest_ways(spell: list[list[tuple]], routes: dict[tuple, tuple]) -> Iterator[tuple[int, int, list[int]]]:
+    """For each of some consecutive fixes: the number of its track's first, its way, and those passed before."""
+    steps, fix_starts = [(0, [], way, way, math.inf, fix_cost) for way, fix_cost, _, _ in spell[0]], [0]
+    for number, (earlier, candidates) in enumerate(pairwise(spell), 1):
+        fix_starts.append(len(steps))
+        for (way, fix_cost, to_lon, to_lat), (from_way, _, lon, lat) in product(candidates, earlier):
+            detour_cost, path = routes.get((lon, lat, to_lon, to_lat), (math.inf, ()))
+            between = [passed for passed in dict.fromkeys(path) if passed not in (from_way, way)]
+            turns = len(between) + (from_way != way)
+            steps.append((number, between, from_way, way, detour_cost + turns, fix_cost))
+    numbers, betweens, from_ways, ways, *costs = zip(*steps)
+    for step, first in sorted(cheapest_steps(fix_starts + [len(steps)], from_ways, ways, *costs)):
+        yield numbers[first], ways[step], betweens[step]
 
 
 def cheapest_steps(

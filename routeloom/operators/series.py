@@ -32,20 +32,37 @@ def with_previous(
     More ``names`` look more rows back. Times must be unique per key. Rows near the end of a
     ``bucket`` are lent to the next one.
     """
-    home = time_bucket(time, bucket_sec)
-    reached = F.sequence(home, time_bucket(time, bucket_sec, reach_sec))
+    lent = lend_to_buckets(rows, time, reach_sec, bucket_sec)
+    return look_back(lent, keys, time, reach_sec, columns, names).where(is_at_home(time, bucket_sec))
+
+
+def lend_to_buckets(rows: DataFrame, time: str, reach_sec: int, bucket_sec: int = HOUR_SEC) -> DataFrame:
+    """Repeat each row for its own ``bucket`` and those that begin within ``reach_sec`` of it."""
+    reached = F.sequence(time_bucket(time, bucket_sec), time_bucket(time, bucket_sec, reach_sec))
+    return rows.withColumn("bucket", F.explode(reached))
+
+
+def is_at_home(time: str, bucket_sec: int = HOUR_SEC) -> Column:
+    """False for the rows that were only lent to their ``bucket``."""
+    return F.col("bucket") == time_bucket(time, bucket_sec)
+
+
+def look_back(
+    lent: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reach_sec: int,
+    columns: Sequence[ColumnOrName] = (),
+    names: Sequence[str] = ("previous",),
+) -> DataFrame:
+    """:func:`with_previous` within each ``bucket``. Lent rows stay, so that a further look needs no shuffle."""
     in_order = Window.partitionBy(*keys, "bucket").orderBy(time)
     row = F.struct(time, *columns)
     earlier = {name: F.lag(row, back).over(in_order) for back, name in enumerate(names, 1)}
     near = {
         name: F.when(seconds_between(F.col(name)[time], time) <= reach_sec, F.col(name)) for name in names
     }
-    return (
-        rows.withColumn("bucket", F.explode(reached))
-        .withColumns(earlier)
-        .where(F.col("bucket") == home)
-        .withColumns(near)
-    )
+    return lent.withColumns(earlier).withColumns(near)
 
 
 def find_runs(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 from itertools import count, groupby
 from operator import itemgetter
 
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from routeloom.functions.geo import EARTH_RADIUS_M, line_segments, point, point_distance
 from routeloom.operators.components import connected_components, label_components
@@ -24,6 +25,7 @@ from routeloom.workspace import stage
 # A task searches one tile of the map at a time. Tiles overlap by a tenth of their width.
 TILE_DEG = 0.2
 _TILE = ["feed_id", "tile_lon", "tile_lat"]
+_ENDS = ["source", "target"]
 # A busy tile is searched by several tasks, each with a copy of its edges and about this many labels.
 _LABELS_PER_LANE = 2_000
 
@@ -85,8 +87,21 @@ def shortest_paths(edges: DataFrame, searches: DataFrame, tile_deg: float = TILE
     The network is cut into tiles. In each pass a task runs A* within one tile for some searches
     that have reached it, and reports the places where they might usefully leave it. Those go on
     in their own tiles in the next pass. A pass thus crosses a whole tile rather than one edge, no
-    task holds more than a tile, and paths of any length are exact.
+    task holds more than a tile, and paths of any length are exact. Most searches end in the tile
+    of their source, and are answered there without any labels being pooled.
     """
+    searches, tiled_edges = stage(searches), _in_tiles(edges, tile_deg, margin_deg=tile_deg / 10)
+    home = {f"tile_{axis}": F.floor(F.col("source")[axis] / tile_deg) for axis in ("lon", "lat")}
+    answers = f"{searches.schema.toDDL()}, path_m double, ways array<bigint>, leaves_tile boolean"
+    tried = stage(_search_tiles(searches.withColumns(home), tiled_edges, _search_home, answers, *_ENDS))
+    settled = tried.where(~F.col("leaves_tile")).drop("leaves_tile")
+    leaving = tried.where("leaves_tile").select(*searches.columns)
+    if leaving.isEmpty():
+        return settled
+    return settled.unionByName(_paths_across_tiles(edges, tiled_edges, leaving, tile_deg))
+
+
+def _paths_across_tiles(edges: DataFrame, tiled_edges: DataFrame, searches: DataFrame, tile_deg: float) -> DataFrame:
     searches = stage(searches.withColumn("search_id", F.monotonically_increasing_id()))
     limit = F.col("limit_m") if "limit_m" in searches.columns else F.lit(math.inf)
     labels = searches.select(
@@ -101,7 +116,6 @@ def shortest_paths(edges: DataFrame, searches: DataFrame, tile_deg: float = TILE
         F.array().cast("array<bigint>").alias("ways"),
         F.lit(True).alias("is_open"),
     )
-    tiled_edges = _in_tiles(edges, tile_deg, margin_deg=tile_deg / 10)
     at_target = point() == point("to_lon", "to_lat")
     found = []
     for passes in count(1):
@@ -121,18 +135,25 @@ def _in_tiles(rows: DataFrame, tile_deg: float, margin_deg: float = 0) -> DataFr
     return rows
 
 
-def _advance(labels: DataFrame, tiled_edges: DataFrame, tile_deg: float) -> DataFrame:
-    """Search on from the open labels, keep the best label per place, and reopen the promising ones."""
-    frontier = _in_tiles(labels.where("is_open"), tile_deg)
-    nearby = tiled_edges.join(frontier.select(*_TILE).distinct(), _TILE, "left_semi")
+def _search_tiles(
+    frontier: DataFrame, tiled_edges: DataFrame, search: Callable, schema: StructType | str, *salt: str
+) -> DataFrame:
+    """Call ``search`` with each lane of a tile's frontier and that tile's edges."""
+    nearby = tiled_edges.join(stage(frontier.select(*_TILE).distinct()), _TILE, "left_semi")
     lanes = count_lanes(frontier, _TILE, F.count("*") / _LABELS_PER_LANE)
     copies = copy_to_lanes(nearby, lanes)
-    reached = (
-        deal_to_lanes(frontier, lanes, "search_id")
+    return (
+        deal_to_lanes(frontier, lanes, *salt)
         .groupBy(*_TILE, "lane")
         .cogroup(copies.toDF(*copies.columns).groupBy(*_TILE, "lane"))
-        .applyInArrow(_search_tile, labels.schema.toNullable())
+        .applyInArrow(search, schema)
     )
+
+
+def _advance(labels: DataFrame, tiled_edges: DataFrame, tile_deg: float) -> DataFrame:
+    """Search on from the open labels, keep the best label per place, and reopen the promising ones."""
+    frontier = _in_tiles(labels.where("is_open"), tile_deg)
+    reached = _search_tiles(frontier, tiled_edges, _search_tile, labels.schema.toNullable(), "search_id")
     pooled = labels.withColumn("is_open", F.lit(False)).unionByName(reached).repartition("search_id")
     best = dedup_keep_first(pooled, ["search_id", "lon", "lat"], ["path_m", "is_open", "ways"])
 
@@ -173,6 +194,29 @@ class _Onward(dict):
         return self[place]
 
 
+def _search_home(searches: pa.Table, edges: pa.Table) -> pa.Table:
+    """Answer the searches that start in a tile, equal ones once, and mark those that may have to leave it."""
+    onward = _Onward(edges)
+
+    @cache
+    def answer(lon: float, lat: float, to_lon: float, to_lat: float, limit_m: float) -> tuple:
+        seed = {"lon": lon, "lat": lat, "to_lon": to_lon, "to_lat": to_lat, "limit_m": limit_m}
+        label = None if None in (lon, lat) else next(_a_star(onward, [seed | {"path_m": 0.0, "ways": []}]), None)
+        if label and (label["lon"], label["lat"]) == (to_lon, to_lat):
+            return label["path_m"], label["ways"], False
+        return None, None, label is not None
+
+    ends = [searches.flatten()[f"{end}.{axis}"].to_pylist() for end in _ENDS for axis in ("lon", "lat")]
+    limits = searches["limit_m"].to_pylist() if "limit_m" in searches.column_names else [math.inf] * len(searches)
+    path_m, ways, leaves_tile = zip(*map(answer, *ends, limits)) if limits else ((), (), ())
+    return (
+        searches.drop_columns(["tile_lon", "tile_lat", "lane"])
+        .append_column("path_m", pa.array(path_m, pa.float64()))
+        .append_column("ways", pa.array(ways, pa.list_(pa.int64())))
+        .append_column("leaves_tile", pa.array(leaves_tile, pa.bool_()))
+    )
+
+
 def _search_tile(frontier: pa.Table, edges: pa.Table) -> pa.Table:
     onward = _Onward(edges)
     labels = frontier.drop_columns(["tile_lon", "tile_lat", "lane"]).sort_by("search_id")
