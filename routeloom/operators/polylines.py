@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.geo import (
@@ -21,8 +21,8 @@ from routeloom.operators.shapes import SHAPE, Shapes
 from routeloom.operators.street_map import RELATION
 from routeloom.operators.timetable import TEMPLATE
 
-_SQUARE_DEG = 0.002
-_MAX_INDEXED_SPAN_DEG = 0.02
+# A position is first tried against the segments whose bounding box, this much enlarged, holds it.
+_MARGIN_DEG = 0.0005
 _SEGMENTS_PER_CHUNK = 16
 
 
@@ -85,57 +85,65 @@ def simplify_shapes(shape_lines: DataFrame, tolerance_m: float = 10) -> DataFram
 def far_from_shape(positions: DataFrame, shapes: Shapes, limit_m: float = 100) -> DataFrame:
     """The positions more than ``limit_m`` from their ``shape_id``, with that ``offset_m``.
 
-    Most positions are on their route, and a look at the few segments in their own grid square
-    clears them. The rest are measured exactly, against those chunks of their shape whose bounding
-    box is no further away than a vertex known to be near.
+    A shape travels as one row, with a bounding box for each chunk of its line, and positions meet
+    it in one join. Most are on their route, and a look at the few segments around them clears
+    them. The rest are measured exactly, against those chunks whose box is no further away than
+    a vertex known to be near.
     """
-    vertex = point("shape_pt_lon", "shape_pt_lat")
-    following = F.lead(vertex).over(Window.partitionBy(*RELATION).orderBy("shape_pt_sequence"))
-    chunk = F.floor(F.col("shape_pt_sequence") / _SEGMENTS_PER_CHUNK).alias("chunk")
-    segments = shapes.relation_points.select(
-        *RELATION, chunk, vertex.alias("start"), following.alias("end")
-    ).where(F.col("end").isNotNull())
-    offset = segment_offset(point(), "start", "end")
-
-    indexed = segments.withColumnsRenamed({"feed_id": "segment_feed", "relation_id": "segment_relation"})
-    is_near = F.col("feed_id") == F.col("segment_feed")
-    is_near &= F.col("relation_id") == F.col("segment_relation")
-    for axis in ("lon", "lat"):
-        ends, margin = (F.col("start")[axis], F.col("end")[axis]), _SQUARE_DEG / 8
-        low, high = F.least(*ends) - margin, F.greatest(*ends) + margin
-        squares = F.sequence(F.floor(low / _SQUARE_DEG), F.floor(high / _SQUARE_DEG))
-        indexed = indexed.where(high - low < _MAX_INDEXED_SPAN_DEG)
-        indexed = indexed.withColumn(f"square_{axis}", F.explode(squares))
-        is_near &= F.floor(F.col(axis) / _SQUARE_DEG) == F.col(f"square_{axis}")
 
+    def offset(segment: Column) -> Column:
+        return segment_offset(point(), _vertex(segment), _vertex(segment + 1))
+
+    def clears(segment: Column) -> Column:
+        ends = {axis: [F.get(f"{axis}s", segment + step) for step in (0, 1)] for axis in ("lon", "lat")}
+        return _is_about("lon", *ends["lon"]) & _is_about("lat", *ends["lat"]) & (offset(segment) <= limit_m)
+
+    def has_segment_near(box: Column) -> Column:
+        east, north = (_is_about(axis, box["low"][axis], box["high"][axis]) for axis in ("lon", "lat"))
+        return east & north & F.exists(_segments(box["chunk"]), clears)
+
+    offsets = F.transform(F.flatten(F.transform(_chunks_in_question(), _segments)), offset)
+    far = F.filter(F.array(F.array_min(offsets)), lambda nearest: nearest > limit_m)
+    lines = shapes.catalog.select(*SHAPE, "relation_id").join(_boxed_lines(shapes.relation_points), RELATION)
     return (
-        positions.join(shapes.catalog.select(*SHAPE, "relation_id"), SHAPE)
-        .join(indexed, is_near & (offset <= limit_m), "left_anti")
-        .join(_chunk_boxes(segments), RELATION)
-        .withColumn("chunk", F.explode(_chunks_in_question()))
-        .drop("boxes")
-        .join(segments, [*RELATION, "chunk"])
-        .groupBy(*positions.columns)
-        .agg(F.min(offset).alias("offset_m"))
-        .where(F.col("offset_m") > limit_m)
+        positions.join(lines.drop("relation_id").hint("shuffle_hash"), SHAPE)
+        .where(~F.exists("boxes", has_segment_near).eqNullSafe(True))
+        .select(*positions.columns, F.explode(far).alias("offset_m"))
+        .distinct()
     )
 
 
-def _chunk_boxes(segments: DataFrame) -> DataFrame:
-    """Each relation's list of ``boxes``: a chunk's ``low`` and ``high`` corner, and one ``vertex`` of it."""
-    ends = [(F.col("start")[axis], F.col("end")[axis]) for axis in ("lon", "lat")]
+def _boxed_lines(points: DataFrame) -> DataFrame:
+    """Each relation's ``lons`` and ``lats``, and ``boxes``: a ``chunk``'s first index and its two corners."""
+    line = F.sort_array(F.collect_list(F.struct("shape_pt_sequence", "shape_pt_lon", "shape_pt_lat")))
+
+    def box(chunk: Column) -> Column:
+        axes = [F.slice(name, chunk + 1, _SEGMENTS_PER_CHUNK + 1) for name in ("lons", "lats")]
+        low, high = (point(*map(extreme, axes)) for extreme in (F.array_min, F.array_max))
+        return F.struct(chunk.alias("chunk"), low.alias("low"), high.alias("high"))
+
+    chunks = F.sequence(F.lit(0), F.greatest(F.array_size("lons") - 2, F.lit(0)), F.lit(_SEGMENTS_PER_CHUNK))
     return (
-        segments.groupBy(*RELATION, "chunk")
-        .agg(
-            point(*(F.min(F.least(*pair)) for pair in ends)).alias("low"),
-            point(*(F.max(F.greatest(*pair)) for pair in ends)).alias("high"),
-            F.min("start").alias("vertex"),
-        )
-        .groupBy(*RELATION)
-        .agg(F.collect_list(F.struct("chunk", "low", "high", "vertex")).alias("boxes"))
+        points.groupBy(*RELATION)
+        .agg(line["shape_pt_lon"].alias("lons"), line["shape_pt_lat"].alias("lats"))
+        .where(F.array_size("lons") >= 2)
+        .withColumn("boxes", F.transform(chunks, box))
     )
 
 
+def _vertex(index: Column) -> Column:
+    return point(F.get("lons", index), F.get("lats", index))
+
+
+def _segments(chunk: Column) -> Column:
+    """The indices of the vertices at which a chunk's segments start."""
+    return F.sequence(chunk, F.least(chunk + _SEGMENTS_PER_CHUNK, F.array_size("lons") - 1) - 1)
+
+
+def _is_about(axis: str, one: Column, other: Column) -> Column:
+    return F.col(axis).between(F.least(one, other) - _MARGIN_DEG, F.greatest(one, other) + _MARGIN_DEG)
+
+
 def _chunks_in_question() -> Column:
     """The chunks among a row's ``boxes`` that can hold its nearest segment."""
     lon, lat = F.col("lon"), F.col("lat")
@@ -148,7 +156,7 @@ def _chunks_in_question() -> Column:
         return F.filter("boxes", lambda box: degrees_to(box["low"], box["high"]) <= bound)["chunk"]
 
     def nearer(bound: Column, box: Column) -> Column:
-        return F.least(bound, degrees_to(box["vertex"], box["vertex"]))
+        return F.least(bound, degrees_to(_vertex(box["chunk"]), _vertex(box["chunk"])))
 
     return F.reduce("boxes", F.lit(math.inf), nearer, within)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.geo import point, point_distance
+from routeloom.operators.lanes import tasks_for
 from routeloom.operators.polylines import far_from_shape
 from routeloom.operators.shapes import SHAPE, Shapes, cumulative_distance, segment_distances
 from routeloom.operators.spatial import CELL, centroid, earth_centred, join_within, with_home_cell
@@ -24,6 +25,7 @@ _WAYPOINT_M = 50
 # Fixes of one place that are further apart in trip time than this belong to different visits.
 _VISIT_GAP_MIN = 4
 _SAMPLE_M = 20
+_FIXES_PER_TASK = 250_000
 _POINT = [*SHAPE, "shape_pt_sequence"]
 
 
@@ -44,7 +46,6 @@ def trace_shapes(fixes: DataFrame, min_support: float = 0.05) -> DataFrame:
     waypoint = F.struct("point", F.array(*earth_centred("point"), "elapsed_sec", "runs").alias("features"))
     traced = (
         _waypoints(fixes, min_support)
-        .repartition(fixes.sparkSession.sparkContext.defaultParallelism, *SHAPE)
         .groupBy(*SHAPE)
         .agg(F.sort_array(F.collect_list(waypoint)).alias("waypoints"))
         .withColumn("path", trace("waypoints.features"))
@@ -57,7 +58,8 @@ def trace_shapes(fixes: DataFrame, min_support: float = 0.05) -> DataFrame:
     points = stage(measured.withColumn("shape_pt_sequence", F.col("position") + 1))
 
     spots = fixes.select(*SHAPE, F.col("point").alias("spot"))
-    near = join_within(points.select(*_POINT, "point"), spots, SHAPE, "point", "spot", NEAR_M).groupBy(*_POINT).count()
+    pairs = join_within(points.select(*_POINT, "point"), spots, SHAPE, "point", "spot", NEAR_M, radii_per_cell=24)
+    near = pairs.groupBy(*_POINT).count()
     return points.join(near, _POINT, "left").select(
         *SHAPE,
         F.col("point.lat").alias("shape_pt_lat"),
@@ -77,7 +79,8 @@ def map_status(catalog: DataFrame, breaks: DataFrame) -> DataFrame:
 def fixes_left_out(fixes: DataFrame, drawn: DataFrame) -> DataFrame:
     """The fixes that no drawn line passes near, and the ``reason``."""
     placed = fixes.select("record_id", *SHAPE, "point.*")
-    undrawn = placed.join(drawn, SHAPE, "left_anti").withColumn("reason", F.lit("shape_not_drawn"))
+    lacking = stage(placed.select(*SHAPE).distinct().join(drawn.select(*SHAPE).distinct(), SHAPE, "left_anti"))
+    undrawn = placed.join(lacking, SHAPE, "left_semi").withColumn("reason", F.lit("shape_not_drawn"))
     astray = far_from_shape(placed, Shapes.of(drawn), NEAR_M).withColumn("reason", F.lit("rarely_driven"))
     return astray.unionByName(undrawn, allowMissingColumns=True)
 
@@ -86,7 +89,8 @@ def agreement(drawn: DataFrame, mapped: DataFrame, tolerance_m: float = 30) -> D
     """For shapes that both tables of points have: each line's length, and how much is near the other."""
 
     def measure(points: DataFrame, other: DataFrame, name: str) -> DataFrame:
-        samples = stage(_samples(points.join(other, SHAPE, "left_semi")))
+        # Samples are made where their shape already lies, so they are neither shuffled nor stored.
+        samples = _samples(points.join(other.select(*SHAPE).distinct(), SHAPE, "left_semi"))
         far = far_from_shape(samples, Shapes.of(other), tolerance_m).groupBy(*SHAPE).agg(F.sum("m").alias("far"))
         lengths = samples.groupBy(*SHAPE).agg(F.sum("m").alias(f"{name}_m")).join(far, SHAPE, "left")
         return lengths.withColumn(f"{name}_near_m", F.col(f"{name}_m") - F.zeroifnull("far")).drop("far")
@@ -98,8 +102,9 @@ def _waypoints(fixes: DataFrame, min_support: float) -> DataFrame:
     """A cell has at most a row for each minute of a day, however many fixes it holds."""
     cell, minute = [*SHAPE, *CELL], F.col("minute")
     in_order = Window.partitionBy(*cell).orderBy(minute)
+    tasks = tasks_for(_FIXES_PER_TASK, fixes)
     passes = (
-        with_home_cell(fixes, "point", _WAYPOINT_M)
+        with_home_cell(fixes.repartition(tasks, *SHAPE, "run"), "point", _WAYPOINT_M)
         .groupBy(*cell, "run", F.floor(F.col("elapsed_sec") / 60).alias("minute"))
         .agg(centroid("point").alias("point"), F.min("elapsed_sec").alias("elapsed_sec"))
         .withColumn("waited", minute - F.lag(minute).over(Window.partitionBy(*cell, "run").orderBy(minute)))
@@ -110,16 +115,17 @@ def _waypoints(fixes: DataFrame, min_support: float) -> DataFrame:
         elapsed = (F.sum(F.col("elapsed_sec") * weight) / F.sum(weight)).alias("elapsed_sec")
         return [centroid("point", weight).alias("point"), elapsed, F.sum(weight).alias("runs")]
 
-    visits = stage(
+    return (
         passes.groupBy(*cell, minute)
         .agg(*pooled(F.lit(1)))
+        .repartition(tasks, *SHAPE)
         .withColumn("is_new", minute - F.lag(minute).over(in_order) > _VISIT_GAP_MIN)
         .withColumn("visit", F.count_if("is_new").over(in_order))
         .groupBy(*cell, "visit")
         .agg(*pooled(F.col("runs")))
+        .withColumn("usual", F.percentile("runs", 0.25, F.col("runs")).over(Window.partitionBy(*SHAPE)))
+        .where(F.col("runs") >= F.col("usual") * min_support)
     )
-    usual = visits.groupBy(*SHAPE).agg(F.percentile("runs", 0.25, F.col("runs")).alias("usual"))
-    return visits.join(usual, SHAPE).where(F.col("runs") >= F.col("usual") * min_support)
 
 
 def _extremes(fixes: DataFrame) -> DataFrame:

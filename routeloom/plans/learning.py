@@ -131,15 +131,16 @@ def learn_shapes_from_tracks(spark: SparkSession, data_dir: str, out_dir: str |
         return mapped, stage(shape_tracing.map_status(mapped.catalog, route_breaks(orient_ways(ways))))
 
     (fixes, drawn), (mapped, status) = run_together(spark, draw, consult_map)
-    result = drawn.join(status, SHAPE, "left").fillna("missing", "map_status")
+    result = stage(drawn.join(status, SHAPE, "left").fillna("missing", "map_status"))
     tracked = fixes.groupBy(*SHAPE).agg(F.count("*").alias("fix_count"))
     sound = result.where(F.col("map_status") == "sound")
+    judged = stage(Shapes(mapped.relation_points, mapped.catalog.join(sound, SHAPE, "left_semi")).points())
     _write_reports(
         spark,
         out_dir,
         undrawn_shapes=lambda: tracked.join(drawn, SHAPE, "left_anti").withColumn("reason", F.lit("single_place")),
         fixes_left_out=lambda: shape_tracing.fixes_left_out(fixes, drawn),
-        shape_agreement=lambda: shape_tracing.agreement(sound, mapped.points()).join(tracked, SHAPE),
+        shape_agreement=lambda: shape_tracing.agreement(sound, judged).join(tracked, SHAPE),
     )
     return result
 
