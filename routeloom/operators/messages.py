@@ -64,13 +64,21 @@ def render_feed(messages: DataFrame) -> DataFrame:
 
 
 def encode_feed(entities: DataFrame, headers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The :func:`feed_messages` as a binary ``payload``, with ``entity_count``, size and SHA-256."""
+    """The :func:`feed_messages` as a binary ``payload``, with ``entity_count``, size and SHA-256.
+
+    A message's bytes are those of its fields in a row. Entities are therefore encoded before they are
+    gathered, and Python holds a batch of entities rather than a batch of whole messages.
+    """
+    field = encode_feed_message(message_struct(entity="entity"))
+    encoded = entities.withColumn("entity", message_struct(id="entity.id", field=field))
+    # Casts between bytes and text leave the bytes as they are.
+    fields = F.array_join(F.col("message.entity.field").cast("array<string>"), "").cast("binary")
     content = {
         "entity_count": F.array_size("message.entity").cast("bigint"),
-        "payload": encode_feed_message(F.col("message")),
+        "payload": F.concat(encode_feed_message(message_struct(header="message.header")), fields),
     }
     digest = {
         "payload_size": F.octet_length("payload").cast("bigint"),
         "payload_sha256": F.sha2("payload", 256),
     }
-    return feed_messages(entities, headers, keys).withColumns(content).withColumns(digest).drop("message")
+    return feed_messages(encoded, headers, keys).withColumns(content).withColumns(digest).drop("message")
