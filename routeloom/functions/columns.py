@@ -28,4 +28,4 @@ def floor_div(number: Column, divisor: int) -> Column:
 
 def surrogate_key(*values: ColumnOrName) -> Column:
     """A 128-bit digest that names a combination of values, nulls included, without a shuffle."""
-    return F.md5(F.to_json(F.struct(*values)))
+    return F.substring(F.base64(F.unhex(F.md5(F.to_json(F.struct(*values))))), 1, 22)

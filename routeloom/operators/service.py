@@ -11,7 +11,7 @@ from routeloom.functions.times import HOUR_SEC, parse_service_time
 from routeloom.operators.edits import TRIP
 from routeloom.operators.keys import distinct_keys
 from routeloom.operators.shapes import SHAPE
-from routeloom.operators.timetable import CALL, TIMES, Timetable, with_trip_totals
+from routeloom.operators.timetable import CALL, TIMES, Timetable, trips_where
 from routeloom.workspace import stage, stage_all
 
 SERVICE = ["feed_id", "service_id"]
@@ -27,9 +27,13 @@ def sound_calls(published: Timetable) -> Timetable:
     They have a stop and both times, and their trip repeats no sequence. As published sequences
     have no gaps, that is a trip with as many calls as its highest sequence.
     """
-    totals = {"call_count": F.count("*"), "last_sequence": F.max("stop_sequence")}
-    is_sound = (F.col("call_count") == F.col("last_sequence")) & all_present("stop_id", *TIMES)
-    return published.transform(lambda calls: with_trip_totals(stage(calls), **totals).where(is_sound).select(*CALL))
+
+    def keep_sound(calls: DataFrame) -> DataFrame:
+        calls = stage(calls.select(*CALL))
+        repeating = trips_where(calls, ~F.count("*").eqNullSafe(F.max("stop_sequence")))
+        return calls.join(repeating, TRIP, "left_anti").where(all_present(*CALL))
+
+    return published.transform(keep_sound)
 
 
 def mark_trip_ends(calls: DataFrame) -> DataFrame:

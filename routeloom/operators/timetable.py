@@ -8,7 +8,7 @@ expanded, deduplicated, edited and spread. The calls of all the others are the m
 and come from a plain join that needs no sort.
 
 No step puts a trip's calls into one task, as a trip id may stand on any number of heads. Whatever
-concerns a whole trip is aggregated, and joined back to its calls sequence by sequence.
+concerns a whole trip is aggregated, and joined back to its calls by a join that Spark can split.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ _HEAD_CONTENT = ["template_id", "stop_sequence", "stop_id", *HEAD_ATTRIBUTES]
 # Tied calls are spread over the seconds that remain of their minute.
 _SPARE_SECONDS = 59
 _AFTER_ALL_HEADS = 2**63 - 1
+_PERIOD_SEC = 1800
+_ROWS_PER_RANGE = 500_000
+_MAX_LISTED_CALLS = 1_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,32 @@ class Timetable:
             .drop("model_id", "shift_sec")
         )
 
+    def in_trip_ranges(self, order: Sequence[str]) -> DataFrame:
+        """:meth:`calls`, partitioned by ranges of trip and ``order``, to be written without another shuffle.
+
+        A trip travels as one row with the list of its model's calls. The calls of a giant model travel
+        singly instead, so that they are split over the ranges too.
+        """
+        calls, call = self.model_calls, F.struct(*self.model_calls.drop(*TRIP).columns)
+        sizes = stage(calls.groupBy(*TRIP).count())
+        uses = self.trips.groupBy("feed_id", F.col("model_id").alias("trip_id")).agg(F.count("*").alias("uses"))
+        total = sizes.join(uses, TRIP).agg(F.zeroifnull(F.sum(F.col("count") * F.col("uses")))).first()[0]
+        ranges = max(calls.sparkSession.sparkContext.defaultParallelism, total // _ROWS_PER_RANGE)
+
+        giants, singles = sizes.where(F.col("count") > _MAX_LISTED_CALLS), []
+        if not giants.isEmpty():
+            singles = [calls.join(giants, TRIP, "left_semi").select(*TRIP, F.array(call).alias("calls"))]
+            calls = calls.join(giants, TRIP, "left_anti")
+        lists = union_all([calls.groupBy(*TRIP).agg(F.sort_array(F.collect_list(call)).alias("calls")), *singles])
+        return (
+            self.trips.join(lists.withColumnRenamed("trip_id", "model_id").hint("merge"), ["feed_id", "model_id"])
+            .drop("model_id")
+            .repartitionByRange(ranges, *TRIP, *(F.col("calls")[0][name] for name in order))
+            .select("*", F.inline("calls"))
+            .withColumns({name: F.col(name) + F.col("shift_sec") for name in TIMES})
+            .drop("calls", "shift_sec")
+        )
+
     def calls(self) -> DataFrame:
         """The calls of all trips."""
         return self.for_every_trip(self.model_calls, TIMES)
@@ -122,35 +151,46 @@ def merge_stop_times(heads: DataFrame, expanded: DataFrame) -> DataFrame:
     pooled = heads.select(*CALL, *HEAD_ATTRIBUTES, "row_id").unionByName(
         expanded.withColumn("row_id", F.lit(_AFTER_ALL_HEADS)), allowMissingColumns=True
     )
+    # Tied calls meet in the same shuffle, so that spreading them later needs none of its own.
+    pooled = pooled.repartition(*TRIP, _period()).withColumn("period", _period())
     return (
-        dedup_keep_first(pooled, CALL, ["row_id"])
+        dedup_keep_first(pooled, [*CALL, "period"], ["row_id"])
         .withColumn("is_head", F.col("row_id") < _AFTER_ALL_HEADS)
-        .drop("row_id")
+        .drop("row_id", "period")
     )
 
 
-def with_trip_totals(calls: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over its whole trip to each call. ``calls`` is read twice."""
-    return calls.join(_trip_sequences(calls, **totals).drop("number"), SEQUENCE, "left")
+def trips_where(calls: DataFrame, holds: Column) -> DataFrame:
+    """The trips for which an aggregate over all their calls ``holds``, staged so that a few can be broadcast."""
+    return stage(calls.groupBy(*TRIP).agg(holds.alias("holds")).where("holds").select(*TRIP))
 
 
 def roll_past_midnight(calls: DataFrame, cutoff: int = NIGHT_END_SEC) -> DataFrame:
     """Undo wrapped times: move small-hours calls a day on, unless the trip itself starts then."""
     at_night = F.col("arrival_sec") < cutoff
-    night_starts = F.count_if((F.col("stop_sequence") == 1) & at_night)
-    has_wrapped = (F.col("stop_sequence") > 1) & at_night & (F.col("night_starts") == 0)
-    judged = with_trip_totals(calls, night_starts=night_starts)
-    return _delay(judged, F.when(has_wrapped, DAY_SEC).otherwise(0)).drop("night_starts")
+    starts, goes_on = (F.col("stop_sequence") == 1) & at_night, (F.col("stop_sequence") > 1) & at_night
+    wrapped = trips_where(calls.where(at_night), F.count_if(starts) == 0).withColumn("has_wrapped", F.lit(True))
+    judged = calls.join(wrapped, TRIP, "left")
+    return _delay(judged, F.when(F.col("has_wrapped") & goes_on, DAY_SEC).otherwise(0)).drop("has_wrapped")
 
 
 def renumber_stops(calls: DataFrame) -> DataFrame:
     """Number each trip's calls from 1 without gaps. Equal sequences stay equal, for validation.
 
-    ``calls`` is read twice, and joined only to the few sequences that move.
+    ``calls`` is read twice, and joined only to the few trips that have gaps.
     """
-    moves = _trip_sequences(calls).where(F.col("number") != F.col("stop_sequence"))
-    numbered = calls.join(moves, SEQUENCE, "left")
-    return numbered.withColumn("stop_sequence", F.coalesce("number", "stop_sequence")).select(*calls.columns)
+    sequences, own = F.col("sequences"), F.col("stop_sequence")
+    shifts = F.transform(sequences, lambda sequence, n: F.struct(sequence.alias("sequence"), (n + 1).alias("number")))
+    gaps = F.filter(shifts, lambda at, n: at["sequence"] != F.zeroifnull(F.get(sequences, n - 1)) + 1)
+    trips = calls.groupBy(*TRIP).agg(F.sort_array(F.collect_set(own)).alias("sequences"))
+    gapped = stage(trips.select(*TRIP, gaps.alias("gaps")).where(F.array_size("gaps") > 0))
+    last_gap = F.array_max(F.filter("gaps", lambda at: at["sequence"] <= own))
+    return (
+        calls.join(gapped, TRIP, "left")
+        .withColumn("gap", last_gap)
+        .withColumn("stop_sequence", F.coalesce(own - F.col("gap.sequence") + F.col("gap.number"), own))
+        .select(*calls.columns)
+    )
 
 
 def spread_tied_times(calls: DataFrame, compat: bool = False) -> DataFrame:
@@ -159,7 +199,7 @@ def spread_tied_times(calls: DataFrame, compat: bool = False) -> DataFrame:
     The k-th of n tied calls is delayed by k steps of ``59 // n`` seconds. With ``compat`` all but
     the first get a single step, and depart when they arrive.
     """
-    tied = Window.partitionBy(*TRIP, "arrival_sec").orderBy("stop_sequence")
+    tied = Window.partitionBy(*TRIP, "arrival_sec", _period()).orderBy("stop_sequence")
     whole = tied.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = F.when(F.col("arrival_sec").isNotNull(), F.rank().over(tied) - 1).otherwise(0)
     step = _tie_step(F.count("*").over(whole))
@@ -214,8 +254,8 @@ def expand_timetable(trip_heads: DataFrame, templates: DataFrame, *singled_out:
 def build_timetable(trip_heads: DataFrame, templates: DataFrame, rules: DataFrame) -> Timetable:
     """The timetable to publish: expanded, edited, renumbered, and with tied times separated."""
     heads = assign_models(_sequenced_heads(trip_heads), edits.named_trips(rules, "truncate", "skip"))
-    expanded = _expand_models(edits.cancel_trips(heads, rules, trip_heads), templates)
-    return expanded.transform(lambda calls: spread_tied_times(renumber_stops(stage(shorten_trips(calls, rules)))))
+    expanded = _expand_models(edits.cancel_trips(heads, rules, trip_heads), templates, rules=rules)
+    return expanded.transform(lambda calls: renumber_stops(stage(spread_tied_times(calls))))
 
 
 def build_legacy_timetable(trip_heads: DataFrame, templates: DataFrame, rules: DataFrame) -> Timetable:
@@ -293,27 +333,24 @@ def _sequenced_heads(trip_heads: DataFrame) -> DataFrame:
     return timed_heads(trip_heads.where(F.col("stop_sequence").isNotNull()))
 
 
-def _expand_models(heads: DataFrame, templates: DataFrame, compat: bool = False) -> Timetable:
-    """Expand the heads of :func:`assign_models`."""
+def _expand_models(
+    heads: DataFrame, templates: DataFrame, compat: bool = False, rules: DataFrame | None = None
+) -> Timetable:
+    """Expand the heads of :func:`assign_models`, and shorten the trips if there are ``rules``."""
     model_times = [(F.col(name) - F.col("shift_sec")).alias(name) for name in TIMES]
     trip_columns = [*TRIP, "model_id", "shift_sec"]
     heads = stage(heads.select(*trip_columns, "is_first", "row_id", *_HEAD_CONTENT, *model_times))
     model_heads = heads.groupBy("feed_id", F.col("model_id").alias("trip_id"), *_HEAD_CONTENT, *TIMES).agg(
         F.min("row_id").alias("row_id")
     )
-    calls = merge_stop_times(model_heads, expand_stop_times(model_heads, templates, compat))
+    sides = [model_heads, expand_stop_times(model_heads, templates, compat)]
+    calls = merge_stop_times(*(side if rules is None else shorten_trips(side, rules) for side in sides))
     return Timetable(calls, heads.where("is_first").select(*trip_columns))
 
 
-def _trip_sequences(calls: DataFrame, **totals: Column) -> DataFrame:
-    """Each trip's distinct sequences, with their ``number`` in order and the trip's ``totals``."""
-    sequences = F.sort_array(F.collect_set("stop_sequence")).alias("sequences")
-    return (
-        calls.groupBy(*TRIP)
-        .agg(sequences, *(total.alias(name) for name, total in totals.items()))
-        .select(*TRIP, *totals, F.posexplode("sequences").alias("number", "stop_sequence"))
-        .withColumn("number", F.col("number") + 1)
-    )
+def _period() -> Column:
+    """The half hour of a call's arrival: it keeps an ordinary trip together, and splits a giant one."""
+    return F.floor(F.col("arrival_sec") / _PERIOD_SEC)
 
 
 def _tie_step(call_count: Column) -> Column:

@@ -10,7 +10,7 @@ from routeloom.jobs import job
 from routeloom.operators.timetable import Timetable
 from routeloom.operators.validation import validate_feed
 from routeloom.plans.shapes import published_shapes
-from routeloom.plans.timetable import published_timetable, published_trips, report_sheet_faults
+from routeloom.plans.timetable import export_stop_times, published_timetable, published_trips, report_sheet_faults
 from routeloom.schemas import PASS_THROUGH_SHEETS
 from routeloom.sinks.archives import bundle_feeds, describe_archives
 from routeloom.sinks.gtfs import write_gtfs_table
@@ -36,7 +36,8 @@ def static_tables(
 
     def expand_timetable() -> Timetable:
         expanded = published_timetable(spark, data_dir).transform(stage)
-        exported(stop_times=expanded.calls())
+        if export_to:
+            export_stop_times(expanded, export_to)
         return expanded
 
     def read_sheets() -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from routeloom.operators import edits, timetable
 from routeloom.operators.edits import TRIP
 from routeloom.operators.timetable import CALL, TIMES, Timetable
 from routeloom.schemas import GTFS_FILES
-from routeloom.sinks.gtfs import project_gtfs, write_gtfs_table
+from routeloom.sinks.gtfs import CALL_ORDER, project_gtfs, write_gtfs_table
 from routeloom.sinks.tables import write_table
 from routeloom.sources.tables import read_table, read_tables
 from routeloom.workspace import output_folder, run_together, stage
@@ -33,6 +33,11 @@ def published_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.select("feed_id", "row_id", *GTFS_FILES["trips"])
 
 
+def export_stop_times(published: Timetable, folder: str) -> None:
+    """Write ``stop_times.txt``, putting the trips in order before their calls are spelled out."""
+    write_gtfs_table(published.in_trip_ranges(CALL_ORDER), folder, "stop_times", in_ranges=True)
+
+
 def report_sheet_faults(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Tell the planners which trips have several heads and which first offsets were zeroed."""
     zeroed = timetable.zeroed_offset_counts(read_table(spark, data_dir, "templates"))
@@ -44,13 +49,13 @@ def report_sheet_faults(spark: SparkSession, data_dir: str, out_dir: str) -> Non
 def build_stop_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expand each departure with its template, apply service edits and publish ``stop_times.txt``."""
     out_dir = output_folder(spark, out_dir)
-    calls, _ = run_together(
+    published, _ = run_together(
         spark,
-        lambda: published_timetable(spark, data_dir).transform(stage).calls(),
+        lambda: published_timetable(spark, data_dir).transform(stage),
         lambda: report_sheet_faults(spark, data_dir, out_dir),
     )
-    write_gtfs_table(calls, f"{out_dir}/gtfs", "stop_times")
-    return project_gtfs(calls, "stop_times")
+    export_stop_times(published, f"{out_dir}/gtfs")
+    return project_gtfs(published.calls(), "stop_times")
 
 
 @job

@@ -21,9 +21,10 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CALL_ORDER = ("stop_sequence", "arrival_sec", "departure_sec", "stop_id")
 _SORTED_TABLES = {
     "shapes": ("shape_id", "shape_pt_sequence"),
-    "stop_times": ("trip_id", "stop_sequence", "arrival_sec", "departure_sec", "stop_id"),
+    "stop_times": ("trip_id", *CALL_ORDER),
 }
 _LOAD_ORDER = ("row_id", "file_id", "record_no")
 
@@ -43,20 +44,21 @@ def project_gtfs(rows: DataFrame, table: str) -> DataFrame:
     return rows.select("feed_id", *GTFS_FILES[table])
 
 
-def sort_for_export(rows: DataFrame, table: str) -> DataFrame:
+def sort_for_export(rows: DataFrame, table: str, in_ranges: bool = False) -> DataFrame:
     """Order shapes and stop times by id and sequence, and other tables as they were loaded.
 
-    The sort is partitioned by range, so a very large feed is spread over many tasks.
+    The sort is partitioned by range, so a very large feed is spread over many tasks. Rows that
+    come ``in_ranges`` of this order already are sorted where they are.
     """
     order = _SORTED_TABLES.get(table) or [name for name in _LOAD_ORDER if name in rows.columns]
-    return rows.orderBy("feed_id", *order)
+    return (rows.sortWithinPartitions if in_ranges else rows.orderBy)("feed_id", *order)
 
 
 def write_gtfs_table(
-    rows: DataFrame, folder: str, table: str, records_per_part: int = RECORDS_PER_PART
+    rows: DataFrame, folder: str, table: str, records_per_part: int = RECORDS_PER_PART, in_ranges: bool = False
 ) -> None:
     """Write one table of every feed as CSV, replacing the earlier version."""
-    published = project_gtfs(sort_for_export(rows, table), table)
+    published = project_gtfs(sort_for_export(rows, table, in_ranges), table)
     decimals = {name: plain_decimal(name) for name, kind in published.dtypes if kind == "double"}
     (
         published.withColumns(decimals)
