@@ -141,8 +141,9 @@ def changed_trips(before: Timetable, after: Timetable) -> DataFrame:
         "shift_sec", F.col("shift_sec") - F.zeroifnull("old_shift")
     )
     trips = stage(trips.withColumn("case_id", surrogate_key("old_model", "model_id", "shift_sec")))
-    cases = trips.select("feed_id", F.col("case_id").alias("trip_id"), "old_model", "model_id", "shift_sec")
-    cases = cases.distinct()
+    cases = trips.select("feed_id", "case_id", "old_model", "model_id", "shift_sec").distinct()
+    # A serial number stands for the feed and case on every call, as it is much shorter.
+    cases = stage(cases.withColumn("trip_id", F.monotonically_increasing_id()))
     old_cases = cases.select(*TRIP, F.col("old_model").alias("model_id"), F.lit(0).alias("shift_sec"))
     sides = [
         Timetable(before.model_calls, old_cases).calls().select(*CALL, F.lit(1).alias("old")),
@@ -151,15 +152,17 @@ def changed_trips(before: Timetable, after: Timetable) -> DataFrame:
     kept = F.least("old", "new")
     changes = (
         union_all(sides)
-        .groupBy(*CALL)
+        .groupBy(*(name for name in CALL if name != "feed_id"))
         .agg(F.count("old").alias("old"), F.count("new").alias("new"))
-        .groupBy("feed_id", F.col("trip_id").alias("case_id"))
+        .groupBy("trip_id")
         .agg(
             F.sum(kept).alias("kept_calls"),
             F.sum(F.col("old") - kept).alias("removed_calls"),
             F.sum(F.col("new") - kept).alias("added_calls"),
         )
         .where(F.col("removed_calls") + F.col("added_calls") > 0)
+        .join(cases.select(*TRIP, "case_id"), "trip_id")
+        .drop("trip_id")
     )
     return trips.select(*TRIP, "case_id").join(changes, ["feed_id", "case_id"]).drop("case_id")
 
