@@ -95,12 +95,17 @@ def build_realtime_feeds(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 @job
-def render_feed_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every realtime message as a line of JSON, for debugging."""
+def render_feed_dumps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Write every realtime message as a line of JSON, for debugging.
+
+    As plain text the dumps are many times larger than the archive, so the files are compressed.
+    """
     dumps = stage(messages.render_feed(messages.feed_messages(*archived_messages(spark, data_dir))))
     folders = ["feed_id", "kind"]
     writer = table_writer(dumps.select(*folders, "message_json"), folders, ["message_json"])
-    writer.mode("overwrite").text(f"{output_folder(spark, out_dir)}/dumps")
+    writer.mode("overwrite").text(f"{output_folder(spark, out_dir)}/dumps", compression=compression)
     return dumps
 
 
