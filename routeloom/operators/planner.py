@@ -84,9 +84,9 @@ def ride_edges(model_hops: DataFrame, timetable: Timetable) -> DataFrame:
     """The quickest ride between consecutive stops and the trips that make it, counted model by model."""
     uses = timetable.trips.groupBy("feed_id", F.col("model_id").alias("trip_id")).count()
     return (
-        model_hops.groupBy(*EDGE, "trip_id")
+        model_hops.join(uses.hint("merge"), TRIP)
+        .groupBy(*EDGE, "trip_id", "count")
         .agg(F.min(F.col("arrival_sec") - F.col("departure_sec")).alias("ride_sec"))
-        .join(uses, TRIP)
         .groupBy(*EDGE)
         .agg(F.min("ride_sec").alias("ride_sec"), F.sum("count").alias("trip_count"))
     )

@@ -14,7 +14,7 @@ from routeloom.operators.entities import SNAPSHOT, TRIP_UPDATE_FIELDS, entity_co
 from routeloom.operators.keys import union_all
 from routeloom.operators.planner import EDGE
 from routeloom.operators.stops import STOP, boarding_stops, located_stops
-from routeloom.operators.timetable import TIMES, Timetable
+from routeloom.operators.timetable import Timetable
 from routeloom.plans.realtime import archived_trip_updates
 from routeloom.plans.service import service_days, sound_timetable, trip_details
 from routeloom.sinks.tables import BY_FEED, write_table
@@ -53,10 +53,13 @@ def build_planner_graph(spark: SparkSession, data_dir: str, out_dir: str | None
     edges = write_table(edges, f"{folder}/edges", BY_FEED, ["from_id"])
     beside = {
         "vertices": planner.graph_vertices(edges, vertices, located_stops(stops)),
-        "ride_times": hops.for_every_trip(hops.model_calls, TIMES),
         "unlinked_stops": boarding_stops(stops).join(links, STOP, "left_anti").select(*STOP, "place.*"),
     }
-    run_together(spark, *(partial(write_table, rows, f"{folder}/{name}", BY_FEED) for name, rows in beside.items()))
+    run_together(
+        spark,
+        lambda: write_table(hops.in_trip_ranges(["stop_sequence"]), f"{folder}/ride_times", BY_FEED, in_ranges=True),
+        *(partial(write_table, rows, f"{folder}/{name}", BY_FEED) for name, rows in beside.items()),
+    )
     return edges
 
 

@@ -18,10 +18,13 @@ PLACEHOLDER = "_placeholder"
 
 
 def table_writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+    rows: DataFrame, partition_by: Sequence[str] = (), order_by: Sequence[str] = (), in_ranges: bool = False
 ) -> DataFrameWriter:
-    """A writer of few, evenly sized, sorted files: small partitions share a task, huge ones split."""
-    if partition_by:
+    """A writer of few, evenly sized, sorted files: small partitions share a task, huge ones split.
+
+    Rows that come ``in_ranges`` of ``partition_by`` already are written where they are.
+    """
+    if partition_by and not in_ranges:
         rows = rows.hint("rebalance", *partition_by)
     if order_by:
         rows = rows.sortWithinPartitions(*partition_by, *order_by)
@@ -29,10 +32,10 @@ def table_writer(
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = (), in_ranges: bool = False
 ) -> DataFrame:
     """Replace the table at ``path``, and return it as stored."""
-    writer = table_writer(rows, partition_by, order_by)
+    writer = table_writer(rows, partition_by, order_by, in_ranges)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
