@@ -9,7 +9,8 @@ from routeloom.functions.columns import floor_div
 from routeloom.functions.geo import point, point_distance
 from routeloom.functions.times import DAY_SEC, HOUR_SEC, known_zone
 from routeloom.operators.edits import TRIP
-from routeloom.operators.keys import first_rows
+from routeloom.operators.keys import distinct_keys, first_rows
+from routeloom.operators.lanes import tasks_for
 from routeloom.operators.service import ROUTE, SERVICE, trips_having
 from routeloom.operators.spatial import join_within
 from routeloom.operators.stops import STOP
@@ -20,6 +21,8 @@ from routeloom.workspace import stage
 NODE = ["feed_id", "node_id"]
 EDGE = ["feed_id", "from_id", "to_id"]
 
+_ROWS_PER_TASK = 125_000
+
 
 def street_vertices(elements: DataFrame) -> DataFrame:
     """The located vertices of each road that has two or more, and whether each ``is_end`` of it."""
@@ -124,7 +127,8 @@ def match_arrivals(
     located = stage(arrivals.join(codes, ["feed_id", "stop_code"], "left"))
     arrival = [*ROUTE, "stop_id", "arrival_epoch"]
     routed = trips_having(trips, "route_id", "service_id").join(located.select(*ROUTE).distinct(), ROUTE)
-    calls = stage(timetable.with_details(routed).calls())
+    asked = stage(distinct_keys(located, "stop_id"))
+    calls = stage(timetable.transform(lambda rows: rows.join(asked, STOP, "left_semi")).with_details(routed).calls())
     latest = calls.groupBy(*ROUTE, "stop_id").agg(F.max("arrival_sec").alias("latest_sec"))
 
     epoch, clock = F.col("arrival_epoch"), F.col("clock_sec")
@@ -133,7 +137,7 @@ def match_arrivals(
     zone = F.coalesce("zone", F.lit("UTC"))
     noon = F.to_utc_timestamp(F.timestamp_seconds(F.col("day") * DAY_SEC + DAY_SEC // 2), zone)
     hours = F.sequence(floor_div(clock - max_delay_sec, HOUR_SEC), floor_div(clock + max_delay_sec, HOUR_SEC))
-    readings = (
+    readings = stage(
         located.select(*arrival)
         .distinct()
         .join(latest, [*ROUTE, "stop_id"])
@@ -142,14 +146,27 @@ def match_arrivals(
         .withColumn("clock_sec", epoch - F.unix_seconds(noon) + DAY_SEC // 2)
         .where(clock.between(-max_delay_sec, F.col("latest_sec") + max_delay_sec))
         .withColumn("service_date", F.date_from_unix_date(F.col("day").cast("int")))
-        .withColumn("hour", F.explode(hours))
+        .select(*arrival, "clock_sec", "service_date")
     )
+    # Calendars are tiny on disk and large in memory, so Spark must not broadcast them by their stored size.
+    dated = ["feed_id", "service_date"]
+    running = (
+        days.join(stage(readings.select(*dated).distinct()), dated, "left_semi")
+        .hint("merge")
+        .join(calls.select(*ROUTE, "service_id").distinct(), SERVICE)
+        .groupBy(*ROUTE, "service_date")
+        .agg(F.collect_set("service_id").alias("services"))
+    )
+    slot, tasks = [*ROUTE, "stop_id", "hour"], tasks_for(_ROWS_PER_TASK, readings, calls)
     delay = clock - F.col("arrival_sec")
     call = F.struct("trip_id", "stop_sequence", "service_date", delay.alias("delay_sec")).alias("call")
     nearest = (
-        readings.join(calls.withColumn("hour", floor_div(F.col("arrival_sec"), HOUR_SEC)), [*ROUTE, "stop_id", "hour"])
-        .where(F.abs(delay) <= max_delay_sec)
-        .join(days, [*SERVICE, "service_date"], "left_semi")
+        readings.join(running.hint("merge"), [*ROUTE, "service_date"])
+        .withColumn("hour", F.explode(hours))
+        .repartition(tasks, *slot)
+        .hint("merge")
+        .join(calls.withColumn("hour", floor_div(F.col("arrival_sec"), HOUR_SEC)).repartition(tasks, *slot), slot)
+        .where((F.abs(delay) <= max_delay_sec) & F.array_contains("services", F.col("service_id")))
         .groupBy(*arrival)
         .agg(F.min(F.struct(F.abs(delay), -delay, call))["call"].alias("call"))
     )
