@@ -236,8 +236,8 @@ def timed_connections(
     """For every arrival, the next departure of each other route from the same stop.
 
     Each departure is the next one of its route for a known span of arrival times. Those spans
-    don't overlap, so joining arrivals to them gives the answers and no other pairs. Only stops
-    where routes meet are looked at, and their departures are put in order an hour at a time.
+    don't overlap, so pairing arrivals with them gives the answers and no other pairs. Only stops
+    where routes meet are looked at, an hour at a time, and a call goes there once for both its roles.
     """
     routed = timetable.with_details(trips_having(trips, "route_id", "service_id"))
     visits = _at_interchanges(routed.transform(mark_trip_ends)).calls()
@@ -247,23 +247,26 @@ def timed_connections(
     def slot_of(seconds: Column) -> Column:
         return F.floor(seconds / _CONNECTION_SLOT_SEC)
 
-    served = F.sequence(slot_of(departure - max_wait_sec), slot_of(departure - min_wait_sec))
-    in_order = Window.partitionBy(*slot).orderBy("to_route_id", departure, "to_trip_id")
+    first_served, last_served = slot_of(departure - max_wait_sec), slot_of(departure - min_wait_sec)
+    served = F.when(~F.col("is_last"), F.sequence(first_served, last_served)).otherwise(F.array())
+    reached = F.when(~F.col("is_first"), F.array(slot_of(arrival))).otherwise(F.array())
+    departs = ~F.col("is_last") & F.col("slot").between(first_served, last_served)
+
+    in_order = Window.partitionBy(*slot).orderBy("to_route_id", departure, "trip_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_route = F.lag("to_route_id").over(in_order) == F.col("to_route_id")
-    departures = (
-        visits.where(~F.col("is_last"))
-        .withColumn("slot", F.explode(served))
-        .select(
-            *slot, F.col("route_id").alias("to_route_id"), F.col("trip_id").alias("to_trip_id"), departure
-        )
-        .withColumn("earlier_sec", F.when(same_route, F.lag(departure).over(in_order)))
-        .where(~departure.eqNullSafe(F.col("earlier_sec")))
-    )
-    arrivals = visits.where(~F.col("is_first")).withColumn("slot", slot_of(arrival)).drop("departure_sec")
+    is_offered = F.col("to_route_id").isNotNull() & ~departure.eqNullSafe(F.col("earlier_sec"))
+    offer = F.struct("to_route_id", F.col("trip_id").alias("to_trip_id"), departure, "earlier_sec")
     misses_earlier = F.col("earlier_sec").isNull() | (F.col("earlier_sec") - arrival < min_wait_sec)
     wait = (departure - arrival).alias("wait_sec")
     return (
-        arrivals.join(departures, slot)
+        visits.withColumn("slot", F.explode(F.array_union(served, reached)))
+        .repartition(*slot)
+        .withColumn("to_route_id", F.when(departs, F.col("route_id")))
+        .withColumn("earlier_sec", F.when(same_route, F.lag(departure).over(in_order)))
+        .withColumn("offers", F.collect_list(F.when(is_offered, offer)).over(whole))
+        .where(~F.col("is_first") & (F.col("slot") == slot_of(arrival)))
+        .select(*TRIP, "stop_sequence", "stop_id", "route_id", arrival, F.inline("offers"))
         .where(wait.between(min_wait_sec, max_wait_sec) & misses_earlier)
         .where(F.col("route_id") != F.col("to_route_id"))
         .select(*TRIP, "stop_sequence", "to_route_id", "stop_id", "to_trip_id", wait)
