@@ -33,7 +33,7 @@ from routeloom.llm.batches import (
     text_slices,
     utf8_bytes,
 )
-from routeloom.llm.maxent import MaxEnt
+from routeloom.llm.maxent import MaxEnt, aligned_copy
 from routeloom.llm.partitioning import use_all_cores
 from routeloom.workspace import stage
 
@@ -108,8 +108,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(texts: pa.StringArray) -> list[pa.Array | np.ndarray]:
         tokens, sizes = _tokens(texts)
-        symbols, keys = _look_up(tokens, lexicon.value)
-        counts = _common_counts(tokens, lexicon.value)
+        coded = tokens.dictionary_encode()
+        symbols, keys = _look_up(coded, lexicon.value)
+        counts = _common_counts(coded, lexicon.value)
         natural_logs = network.value.log_probabilities(symbols, positions_within(sizes), keys)
         per_count = natural_logs / math.log(10) - np.log10(lexicon.value["masses"][symbols])
         bounds, rare = offsets_of(sizes), np.flatnonzero(counts == 0)
@@ -247,7 +248,7 @@ def _tree(leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return masses, nodes
 
 
-def _look_up(tokens: pa.StringArray, lexicon: dict) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(tokens: pa.StringArray | pa.DictionaryArray, lexicon: dict) -> tuple[np.ndarray, np.ndarray]:
     """Each token's symbol and key."""
     coded, known, remainders = tokens.dictionary_encode(), lexicon["keys"], lexicon["spelling_symbols"]
     keys, symbols = _keys(coded.dictionary), remainders[_spellings(coded.dictionary, len(remainders))]
@@ -260,17 +261,23 @@ def _look_up(tokens: pa.StringArray, lexicon: dict) -> tuple[np.ndarray, np.ndar
     return symbols[indices], keys[indices]
 
 
-def _common_counts(tokens: pa.StringArray, lexicon: dict) -> np.ndarray:
-    """Each token's count if it is common, or else zero."""
-    return np.append(lexicon["counts"], 0)[pc.index_in(tokens, lexicon["words"]).fill_null(-1).to_numpy()]
+def _common_counts(coded: pa.DictionaryArray, lexicon: dict) -> np.ndarray:
+    """Each token's count if it is common, or else zero. The slice's words are hashed, as they are fewer."""
+    counts = np.zeros(len(coded.dictionary) + 1, np.int64)
+    counts[pc.index_in(lexicon["words"], coded.dictionary).fill_null(-1).to_numpy()] = lexicon["counts"]
+    return counts[coded.indices.to_numpy()]
 
 
 def _changes(texts: DataFrame, lexicon: Broadcast, network: MaxEnt, rate: float) -> DataFrame:
     """How each task changed each ``block`` of weights, and how often it used the block's rows."""
-    start = texts.sparkSession.sparkContext.broadcast(network)
+    # Every machine keeps a broadcast on disk, so weights that are still all zero go as a single row.
+    shape = network.weights.shape
+    sent = network if network.weights.any() else replace(network, weights=network.weights[:1])
+    start = texts.sparkSession.sparkContext.broadcast(sent)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(start.value, weights=start.value.weights.copy())
+        before = np.broadcast_to(start.value.weights, shape)
+        own = replace(start.value, weights=aligned_copy(before))
         uses = np.zeros(len(own.weights), np.float32)
         for _, part in text_slices(batches):
             tokens, sizes = _tokens(part)
@@ -278,7 +285,7 @@ def _changes(texts: DataFrame, lexicon: Broadcast, network: MaxEnt, rate: float)
             own.learn(symbols, positions_within(sizes), keys, uses, rate)
         for first in range(0, len(uses), _ROWS_PER_BLOCK):
             rows = slice(first, first + _ROWS_PER_BLOCK)
-            yield pa.record_batch(_pack(first, own.weights[rows] - start.value.weights[rows], uses[rows]))
+            yield pa.record_batch(_pack(first, own.weights[rows] - before[rows], uses[rows]))
 
     return texts.mapInArrow(learn, "block long, change binary, uses binary")
 
@@ -287,7 +294,7 @@ def _average(changes: DataFrame, tasks: int, shape: tuple[int, int]) -> np.ndarr
     """Average each row's changes by its uses, in a tree whose nodes take ``_TASKS_PER_SUM`` blocks each."""
 
     def merge(group: pa.Table) -> pa.Table:
-        parts, uses = (np.stack(arrays) for arrays in zip(*map(_unpack, group.to_pylist())))
+        parts, uses = (np.stack(arrays) for arrays in zip(*(_unpack(row, shape[1]) for row in group.to_pylist())))
         # In double precision these sums don't depend on the order in which the blocks arrive.
         total = uses.sum(axis=0, dtype=np.float64)
         mean = (parts.astype(np.float64) * uses[:, :, None]).sum(axis=0) / np.maximum(total, 1)[:, None]
@@ -301,15 +308,20 @@ def _average(changes: DataFrame, tasks: int, shape: tuple[int, int]) -> np.ndarr
 
     average = np.zeros(shape, np.float32)
     for block in changes.toArrow().to_pylist():
-        average[block["block"] : block["block"] + _ROWS_PER_BLOCK] = _unpack(block)[0]
+        average[block["block"] : block["block"] + _ROWS_PER_BLOCK] = _unpack(block, shape[1])[0]
     return average
 
 
 def _pack(first_row: int, change: np.ndarray, uses: np.ndarray) -> dict[str, list]:
-    change, uses = change.astype(np.float16), uses.astype(np.float32)
-    return {"block": [first_row], "change": [change.tobytes()], "uses": [uses.tobytes()]}
-
-
-def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    uses = np.frombuffer(block["uses"], np.float32)
-    return np.frombuffer(block["change"], np.float16).reshape(len(uses), -1), uses
+    """The low and the high bytes of the changes are stored apart, as only the latter compress."""
+    planes = change.astype(np.float16).view(np.uint8).reshape(-1, 2).T
+    packed = planes[0].tobytes() + pa.compress(planes[1].tobytes(), "zstd", asbytes=True)
+    return {"block": [first_row], "change": [packed], "uses": [uses.astype(np.float32).tobytes()]}
+
+
+def _unpack(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
+    uses, packed = np.frombuffer(block["uses"], np.float32), block["change"]
+    size = len(uses) * width
+    planes = packed[:size], pa.decompress(packed[size:], size, "zstd")
+    change = np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1).view(np.float16)
+    return change.reshape(len(uses), width), uses

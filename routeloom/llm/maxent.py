@@ -17,6 +17,7 @@ import numpy as np
 # How far back each feature looks: a bigram, a trigram, and two bigrams that skip over nearer words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 _TOKENS_AT_ONCE = 2_048
+_ALIGNMENT_BYTES = 128
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -48,7 +49,7 @@ class MaxEnt:
         Contexts are made of the numbers in ``words``, or else of the symbols themselves.
         """
         result, words = np.zeros(len(symbols)), symbols if words is None else words
-        for tokens, _, outcomes, odds in self._steps(symbols, positions, words, shuffled=False):
+        for tokens, _, _, outcomes, odds in self._steps(symbols, positions, words, shuffled=False):
             result[tokens] += np.log(odds.take(outcomes) / _row_sums(odds))
         return result
 
@@ -59,21 +60,18 @@ class MaxEnt:
 
         A row's step shrinks as it is used, which keeps it near a running average of what it has seen.
         """
-        # Two weights are added as one complex number, which halves the scattered additions.
-        pairs = self.weights.view(np.complex64)
-        columns = np.arange(pairs.shape[1])
-        for _, rows, outcomes, odds in self._steps(symbols, positions, words, shuffled=True):
+        scratch = np.empty(len(self.weights), np.int16)
+        for _, rows, held, outcomes, odds in self._steps(symbols, positions, words, shuffled=True):
             gradient = odds / -_row_sums(odds)[:, None]
             gradient.ravel()[outcomes] += 1
             np.add.at(uses, rows.ravel(), np.float32(1))
-            for own_rows, steps in zip(rows, rate / (1 + uses[rows] * (rate / self.weights.shape[1]))):
-                cells = own_rows[:, None] * len(columns) + columns
-                np.add.at(pairs.ravel(), cells.ravel(), (gradient * steps[:, None]).view(np.complex64).ravel())
+            steps = rate / (1 + uses.take(rows) * (rate / self.weights.shape[1]))
+            _take_steps(self.weights, rows, held, steps, gradient, scratch)
 
     def _steps(
         self, symbols: np.ndarray, positions: np.ndarray, words: np.ndarray, shuffled: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and softmax: its tokens, their rows of weights, true outcomes and outcome odds.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each batch and softmax: its tokens, their rows, copies of those weights, true outcomes and outcome odds.
 
         A shuffled batch takes every n-th token, and so mixes many texts.
         """
@@ -81,6 +79,7 @@ class MaxEnt:
         shift = 33 - len(self.weights).bit_length()
         contexts = _contexts(words, positions)
         numbers = np.arange(len(symbols))
+        buffers = np.empty((len(FEATURES), _TOKENS_AT_ONCE, width), self.weights.dtype)
         count = -(-len(symbols) // _TOKENS_AT_ONCE)
         for n in range(count):
             tokens = numbers[n::count] if shuffled else numbers[n * _TOKENS_AT_ONCE : (n + 1) * _TOKENS_AT_ONCE]
@@ -90,13 +89,56 @@ class MaxEnt:
                 softmax, outcomes = np.divmod(places, width)
                 rows = (_mix(hashes + softmax) >> shift).astype(np.intp)
                 logits = self.priors.take(softmax, axis=0)
-                for own_rows in rows:
-                    logits += self.weights.take(own_rows, axis=0)
-                yield tokens, rows, np.arange(len(tokens)) * width + outcomes, np.exp(logits, out=logits)
+                held = list(buffers[:, : len(tokens)])
+                for own_rows, copies in zip(rows, held):
+                    logits += self.weights.take(own_rows, axis=0, out=copies, mode="clip")
+                yield tokens, rows, held, np.arange(len(tokens)) * width + outcomes, np.exp(logits, out=logits)
                 below = np.flatnonzero(softmax)
                 tokens, hashes, places = tokens[below], hashes.take(below, axis=1), self.parents[softmax[below]]
 
 
+def aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that looking up a row touches as few of them as possible."""
+    raw = np.empty(weights.nbytes + _ALIGNMENT_BYTES, np.uint8)
+    copy = np.ndarray(weights.shape, weights.dtype, raw, -raw.ctypes.data % _ALIGNMENT_BYTES)
+    copy[:] = weights
+    return copy
+
+
+def _take_steps(
+    weights: np.ndarray,
+    rows: np.ndarray,
+    held: list[np.ndarray],
+    steps: np.ndarray,
+    gradient: np.ndarray,
+    scratch: np.ndarray,
+) -> None:
+    """Add each token's ``gradient``, times its ``steps``, to its ``rows`` of all features in turn.
+
+    Scattered additions are slow. A row's first change is made to the copy already ``held``, which is
+    put back in one piece; only its further changes are scattered.
+    """
+    flat, numbers = rows.ravel(), np.arange(rows.size, dtype=scratch.dtype)
+    # Of several values put in one place the last stays, so they are put in reverse.
+    scratch.put(flat[::-1], numbers[::-1])
+    firsts = scratch.take(flat)
+    repeats = np.flatnonzero(firsts != numbers)
+    features, tokens = np.divmod(repeats, len(gradient))
+    first_tokens = firsts.take(repeats) % len(gradient)
+    whole_row = np.dtype((np.void, weights.strides[0]))
+    for feature, changed in reversed(list(enumerate(held))):
+        changed += np.einsum("ij,i->ij", gradient, steps[feature])
+        own = features == feature
+        changed.view(whole_row).put(tokens[own], changed.view(whole_row).take(first_tokens[own]))
+        weights.view(whole_row).put(rows[feature], changed.view(whole_row))
+
+    # Two weights are added as one complex number, which halves the scattered additions.
+    pairs = weights.view(np.complex64)
+    cells = flat.take(repeats)[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    changes = gradient.take(tokens, axis=0) * steps.take(repeats)[:, None]
+    np.add.at(pairs.ravel(), cells.ravel(), changes.view(np.complex64).ravel())
+
+
 def _contexts(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """A hash for each token and feature. Before a text's start stands a word of its own."""
     distances = {distance for feature in FEATURES for distance in feature}

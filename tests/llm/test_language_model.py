@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from routeloom.llm import language_model
+from routeloom.llm import language_model, maxent
 from routeloom.llm.language_model import Training, score_documents, train_language_model
 from routeloom.llm.maxent import MaxEnt
 from routeloom.llm.queries import language_model_scores
@@ -112,3 +112,26 @@ def test_no_training_rows_null_ids_and_repeats_have_defined_scores(spark):
     assert [(row["n_tokens"], row["n_known"], row["base_score"]) for row in rows] == [(3, 0, 0.0)] * 2
     assert rows[0]["perplexity"] == pytest.approx(512, rel=1e-4)
     assert score_documents(frame(spark, []), model).count() == 0
+
+
+def test_steps_on_repeated_rows_add_up_exactly_as_scattered_additions_do():
+    rng = np.random.default_rng(0)
+    weights, gradient, steps = (rng.normal(size=shape).astype(np.float32) for shape in ((256, 4), (90, 4), (4, 90)))
+    rows, expected = rng.integers(0, 256, steps.shape), weights.copy()
+    np.add.at(expected, rows, gradient * steps[:, :, None])
+    maxent._take_steps(weights, rows, list(weights[rows]), steps, gradient, np.empty(256, np.int16))
+    assert np.array_equal(weights, expected)
+
+
+def test_untrained_weights_are_not_sent_to_the_tasks(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    train_language_model(frame(spark, numbered(["a b a b"] * 4)), Training(width=4, hash_bits=10, phases=1))
+    assert [len(value.weights) for value in sent if isinstance(value, MaxEnt)] == [1]
+
+
+def test_changes_are_packed_smaller_without_loss():
+    change = np.random.default_rng(0).normal(0, 0.05, (512, 32)).astype(np.float16)
+    block = {name: value for name, (value,) in language_model._pack(0, change, np.ones(512)).items()}
+    assert len(block["change"]) < 0.9 * change.nbytes
+    assert np.array_equal(language_model._unpack(block, 32)[0], change)
