@@ -53,7 +53,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
-    rows.write.mode("errorifexists").parquet(path, compression="zstd")
+    rows.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     file_system, location = _locate(spark, path)
     if scope := _scope.get():
         scope.callback(file_system.delete, location, True)
