@@ -86,6 +86,11 @@ class Vocabulary:
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         data, piece_bounds = utf8_bytes(self._surfaces.take(flat))
         text_bounds = piece_bounds[bounds]
+        # No character goes on across a control id, so a byte that would continue one there is made a stray.
+        after_controls = piece_bounds[:-1][(np.diff(piece_bounds) == 0) & (piece_bounds[:-1] < len(data))]
+        if len(after_controls):
+            data = data.copy()
+            data[after_controls[data[after_controls] & 0xC0 == 0x80]] = 0xFF
 
         starts = text_bounds[:-1][np.diff(text_bounds) > 0]
         first_pieces = flat[np.searchsorted(piece_bounds, starts, "right") - 1]

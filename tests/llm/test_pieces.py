@@ -104,3 +104,8 @@ def test_a_model_of_another_type_is_refused(model):
     other.trainer_spec.model_type = other.trainer_spec.UNIGRAM
     with pytest.raises(ValueError, match="BPE"):
         Vocabulary(other.SerializeToString())
+
+
+def test_bytes_are_not_joined_across_a_control_id(vocabulary, library):
+    ids = [[197, 1, 131], [215, 2, 184], [229, 133, 2, 175], [197, 131, 1], [1]]
+    assert vocabulary.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [library.decode(own) for own in ids]
