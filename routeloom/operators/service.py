timed_connections: spell out calls after the shuffle

Symptom: timed_connections shuffled 365 MB for 14 MB of input (ten times sf0.1).
Evidence: one exchange of 154 MB carried every call of every trip, 4.4 million rows, to its stop and hour.
Fix: stops along a route share a lane, trips and model calls move there once and are spelled out in place; tasks follow the number of calls, and stops too crowded for a lane are still split by service and hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1179 -> 1222 s, shuffle 4.83 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 243 MB; at 6 GB of input CPU 5334 -> 4765 s, shuffle 30.14 -> 18.01 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 5.30 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 814 -> 772 MB; with hot keys, at 1 GB of input CPU 1066 -> 1028 s, shuffle 3.98 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.86 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,8 @@ from routeloom.functions.columns import all_present
 from routeloom.functions.text import read_compact_date, read_integer
 from routeloom.functions.times import HOUR_SEC, parse_service_time
 from routeloom.operators.edits import TRIP
-from routeloom.operators.keys import distinct_keys
+from routeloom.operators.keys import distinct_keys, union_all
+from routeloom.operators.lanes import count_lanes, with_lane
 from routeloom.operators.shapes import SHAPE
 from routeloom.operators.timetable import CALL, TIMES, Timetable, trips_where
 from routeloom.workspace import stage, stage_all
@@ -20,6 +21,12 @@ ROUTE = ["feed_id", "route_id"]
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 _CONNECTION_SLOT_SEC = HOUR_SEC
 
+_MODEL = ["feed_id", "model_id"]
+_LANE = ["feed_id", "lane"]
+# A task gets several lanes, so that large and small ones even out.
+_CALLS_PER_TASK = 100_000
+_CALLS_PER_LANE = _CALLS_PER_TASK // 4
+
 
 def sound_calls(published: Timetable) -> Timetable:
     """Keep the published calls that analysis can rely on.
@@ -237,11 +244,22 @@ def timed_connections(
 
     Each departure is the next one of its route for a known span of arrival times. Those spans
     don't overlap, so pairing arrivals with them gives the answers and no other pairs. Only stops
-    where routes meet are looked at, an hour at a time, and a call goes there once for both its roles.
+    where routes meet are looked at, an hour at a time.
+
+    Stops along a route share a lane, to which a trip goes once for all its calls there. Only the calls
+    at stops too crowded for a lane travel singly, so that they are split by service, stop and hour.
     """
     routed = timetable.with_details(trips_having(trips, "route_id", "service_id"))
-    visits = _at_interchanges(routed.transform(mark_trip_ends)).calls()
-    slot = [*SERVICE, "stop_id", "slot"]
+    meeting, call_count = _at_interchanges(routed.transform(mark_trip_ends))
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, call_count // _CALLS_PER_TASK)
+    crowded = meeting.transform(lambda calls: calls.where(F.isnull("lane")))
+    parts = _calls_in_lanes(meeting, tasks), crowded.calls()
+    return union_all(_next_departures(visits, min_wait_sec, max_wait_sec) for visits in parts)
+
+
+def _next_departures(visits: DataFrame, min_wait_sec: int, max_wait_sec: int) -> DataFrame:
+    """The connections among some calls. Those that come partitioned by lane stay where they are."""
+    slot = [*_LANE, "service_id", "stop_id", "slot"]
     arrival, departure = F.col("arrival_sec"), F.col("departure_sec")
 
     def slot_of(seconds: Column) -> Column:
@@ -261,7 +279,6 @@ def timed_connections(
     wait = (departure - arrival).alias("wait_sec")
     return (
         visits.withColumn("slot", F.explode(F.array_union(served, reached)))
-        .repartition(*slot)
         .withColumn("to_route_id", F.when(departs, F.col("route_id")))
         .withColumn("earlier_sec", F.when(same_route, F.lag(departure).over(in_order)))
         .withColumn("offers", F.collect_list(F.when(is_offered, offer)).over(whole))
@@ -273,14 +290,44 @@ def timed_connections(
     )
 
 
-def _at_interchanges(routed: Timetable) -> Timetable:
-    """Keep the calls at stops that more than one route serves."""
+def _at_interchanges(routed: Timetable) -> tuple[Timetable, int]:
+    """Keep the calls at stops that more than one route serves, and count them over all trips.
+
+    A call gets the ``lane`` of the lowest route at its stop, or none if that lane is too much for one task.
+    """
     calls, trips = stage_all(routed.model_calls, routed.trips)
-    model_routes = trips.select(*ROUTE, F.col("model_id").alias("trip_id")).distinct()
-    interchanges = (
-        calls.join(model_routes, TRIP)
-        .groupBy("feed_id", "stop_id")
-        .agg((F.min("route_id") < F.max("route_id")).alias("routes_meet"))
-        .where("routes_meet")
+    stop, call_count = ["feed_id", "stop_id"], F.sum("call_count")
+    models = trips.groupBy("feed_id", F.col("model_id").alias("trip_id")).agg(
+        F.min("route_id").alias("lowest"), F.max("route_id").alias("highest"), F.count("*").alias("uses")
+    )
+    interchanges = stage(
+        calls.join(models, TRIP)
+        .groupBy(*stop)
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.sum("uses").alias("call_count"))
+        .where(F.col("lowest") < F.col("highest"))
+    )
+    laned = with_lane(interchanges, count_lanes(interchanges, ["feed_id"], call_count / _CALLS_PER_LANE), "lowest")
+    fits = call_count.over(Window.partitionBy(*_LANE)) <= _CALLS_PER_TASK
+    stop_lanes = laned.select(*stop, F.when(fits, F.col("lane")).alias("lane"))
+    total = interchanges.agg(F.zeroifnull(call_count)).first()[0]
+    return Timetable(stage(calls.join(stop_lanes.hint("merge"), stop)), trips), total
+
+
+def _calls_in_lanes(timetable: Timetable, tasks: int) -> DataFrame:
+    """The calls that have a ``lane``, spelled out for every trip only after models and trips have moved there.
+
+    They meet in a window, as a join would partition them by model again.
+    """
+    calls = timetable.model_calls.where(F.isnotnull("lane")).withColumnRenamed("trip_id", "model_id")
+    model_in_lane = [*_LANE, "model_id"]
+    call = F.struct(*calls.drop(*model_in_lane).columns).alias("call")
+    trips = timetable.trips.join(calls.select(*model_in_lane).distinct().hint("merge"), _MODEL)
+    return (
+        union_all([trips, calls.select(*model_in_lane, call)])
+        .repartition(tasks, *_LANE)
+        .withColumn("calls", F.collect_list("call").over(Window.partitionBy(*model_in_lane)))
+        .where(F.isnull("call"))
+        .select(*trips.columns, F.inline("calls"))
+        .withColumns({name: F.col(name) + F.col("shift_sec") for name in TIMES})
+        .drop("model_id", "shift_sec")
     )
-    return Timetable(stage(calls.join(interchanges, ["feed_id", "stop_id"], "left_semi")), trips)
