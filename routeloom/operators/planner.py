match_estimates_to_trips: shuffle each arrival once

Symptom: match_estimates_to_trips shuffled 382 MB for 65 MB of input (ten times sf0.1).
Evidence: the million arrivals went through eight exchanges, 171 MB in all, to get their stop, service days and nearest call, to be joined back and to be written.
Fix: stops and service days are looked up once per route, stop and hour; arrivals then line up with that hour's calls in one range shuffle, take the nearer neighbour in a window and are written where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1473 -> 1326 s, shuffle 5.36 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.20 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6152 -> 4419 s, shuffle 34.70 -> 19.18 GB, spill 1.99 -> 1.73 GB, read 6.58 -> 8.06 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 1615 -> 839 MB; with hot keys, at 1 GB of input CPU 1427 -> 1254 s, shuffle 4.59 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ from routeloom.functions.columns import floor_div
 from routeloom.functions.geo import point, point_distance
 from routeloom.functions.times import DAY_SEC, HOUR_SEC, known_zone
 from routeloom.operators.edits import TRIP
-from routeloom.operators.keys import distinct_keys, first_rows
+from routeloom.operators.keys import distinct_keys, first_rows, union_all
 from routeloom.operators.lanes import tasks_for
 from routeloom.operators.service import ROUTE, SERVICE, trips_having
 from routeloom.operators.spatial import join_within
@@ -22,6 +22,8 @@ NODE = ["feed_id", "node_id"]
 EDGE = ["feed_id", "from_id", "to_id"]
 
 _ROWS_PER_TASK = 125_000
+# The arrivals of one route at one stop within one hour of Unix time.
+_PERIOD = ["feed_id", "period", "route_id", "stop_code"]
 
 
 def street_vertices(elements: DataFrame) -> DataFrame:
@@ -119,34 +121,64 @@ def match_arrivals(
 ) -> DataFrame:
     """Give each ``arrival_epoch`` of a route at a ``stop_code`` the call that is due nearest to it.
 
-    Ties go to the earlier call, then the lowest trip, sequence and date. The timetable is never
-    repeated for its dates: each distinct arrival is put on the clock of the few service days that can
-    reach it, and meets only the calls of its route, stop and hour.
+    Ties go to the earlier call, then the lowest trip, sequence and date. Calls are dated only for the
+    hours in which something arrives on their route at their stop. An arrival moves once, to line up
+    with those calls, and the result comes partitioned by ranges of feed and hour.
     """
     codes = first_rows(stops, "stop_code").select("feed_id", "stop_code", "stop_id")
-    located = stage(arrivals.join(codes, ["feed_id", "stop_code"], "left"))
-    arrival = [*ROUTE, "stop_id", "arrival_epoch"]
-    routed = trips_having(trips, "route_id", "service_id").join(located.select(*ROUTE).distinct(), ROUTE)
-    asked = stage(distinct_keys(located, "stop_id"))
+    hourly = stage(arrivals.withColumn("period", floor_div(F.col("arrival_epoch"), HOUR_SEC)))
+    periods = stage(hourly.select(*_PERIOD).distinct().join(codes, ["feed_id", "stop_code"]))
+    routed = trips_having(trips, "route_id", "service_id").join(periods.select(*ROUTE).distinct().hint("merge"), ROUTE)
+    asked = stage(distinct_keys(periods, "stop_id"))
     calls = stage(timetable.transform(lambda rows: rows.join(asked, STOP, "left_semi")).with_details(routed).calls())
-    latest = calls.groupBy(*ROUTE, "stop_id").agg(F.max("arrival_sec").alias("latest_sec"))
+    due = _due_calls(periods, calls, days, feeds, max_delay_sec)
+
+    epoch = F.col("arrival_epoch")
+    in_time = Window.partitionBy(*_PERIOD).orderBy(F.coalesce(epoch, "call.due"), "call")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest_first = F.when(F.isnotnull("call"), F.struct(-F.col("call.due"), "call"))
+    around = {
+        "stop_id": F.max("stop_id").over(whole),
+        "before": F.min(latest_first).over(so_far)["call"],
+        "after": F.expr("lead(call) IGNORE NULLS").over(in_time),
+    }
+    is_before_nearer = F.isnull("after") | (epoch - F.col("before.due") <= F.col("after.due") - epoch)
+    delay = (epoch - F.col("call.due")).alias("delay_sec")
+    return (
+        # A period's own row brings its stop_id, which arrivals get even if no call is due.
+        union_all([hourly.withColumn("is_arrival", F.lit(True)), periods, due])
+        .repartitionByRange(tasks_for(_ROWS_PER_TASK, hourly, periods, calls), *_PERIOD)
+        .withColumns(around)
+        .where("is_arrival")
+        .withColumn("call", F.when(is_before_nearer, F.col("before")).otherwise(F.col("after")))
+        .withColumn("call", F.when(F.abs(delay) <= max_delay_sec, F.col("call")))
+        .select(*arrivals.columns, "stop_id", "call.trip_id", "call.stop_sequence", "call.service_date", delay)
+    )
 
-    epoch, clock = F.col("arrival_epoch"), F.col("clock_sec")
-    first_day = floor_div(epoch - F.col("latest_sec") - max_delay_sec, DAY_SEC)
-    dates = F.sequence(first_day - 1, floor_div(epoch + max_delay_sec, DAY_SEC) + 1)
+
+def _due_calls(
+    periods: DataFrame, calls: DataFrame, days: DataFrame, feeds: DataFrame, max_delay_sec: int
+) -> DataFrame:
+    """Each ``call`` that is ``due``, in Unix seconds, in a period or within ``max_delay_sec`` of it.
+
+    A period is put on the clock of the few service days that can reach it, and meets only the calls of
+    its route, stop and hours.
+    """
+    latest = calls.groupBy(*ROUTE, "stop_id").agg(F.max("arrival_sec").alias("latest_sec"))
+    start, end = F.col("period") * HOUR_SEC - max_delay_sec, (F.col("period") + 1) * HOUR_SEC - 1 + max_delay_sec
+    dates = F.sequence(floor_div(start - F.col("latest_sec"), DAY_SEC) - 1, floor_div(end, DAY_SEC) + 1)
     zone = F.coalesce("zone", F.lit("UTC"))
     noon = F.to_utc_timestamp(F.timestamp_seconds(F.col("day") * DAY_SEC + DAY_SEC // 2), zone)
-    hours = F.sequence(floor_div(clock - max_delay_sec, HOUR_SEC), floor_div(clock + max_delay_sec, HOUR_SEC))
+    start_sec, end_sec = start - F.col("origin"), end - F.col("origin")
     readings = stage(
-        located.select(*arrival)
-        .distinct()
-        .join(latest, [*ROUTE, "stop_id"])
+        periods.join(latest.hint("merge"), [*ROUTE, "stop_id"])
         .join(feeds.select("feed_id", known_zone("time_zone").alias("zone")), "feed_id", "left")
         .withColumn("day", F.explode(dates))
-        .withColumn("clock_sec", epoch - F.unix_seconds(noon) + DAY_SEC // 2)
-        .where(clock.between(-max_delay_sec, F.col("latest_sec") + max_delay_sec))
+        .withColumn("origin", F.unix_seconds(noon) - DAY_SEC // 2)
+        .where((end_sec >= 0) & (start_sec <= F.col("latest_sec")))
         .withColumn("service_date", F.date_from_unix_date(F.col("day").cast("int")))
-        .select(*arrival, "clock_sec", "service_date")
+        .select(*periods.columns, "origin", "service_date")
     )
     # Calendars are tiny on disk and large in memory, so Spark must not broadcast them by their stored size.
     dated = ["feed_id", "service_date"]
@@ -158,19 +190,16 @@ def match_arrivals(
         .agg(F.collect_set("service_id").alias("services"))
     )
     slot, tasks = [*ROUTE, "stop_id", "hour"], tasks_for(_ROWS_PER_TASK, readings, calls)
-    delay = clock - F.col("arrival_sec")
-    call = F.struct("trip_id", "stop_sequence", "service_date", delay.alias("delay_sec")).alias("call")
-    nearest = (
+    due = (F.col("origin") + F.col("arrival_sec")).alias("due")
+    return (
         readings.join(running.hint("merge"), [*ROUTE, "service_date"])
-        .withColumn("hour", F.explode(hours))
+        .withColumn("hour", F.explode(F.sequence(floor_div(start_sec, HOUR_SEC), floor_div(end_sec, HOUR_SEC))))
         .repartition(tasks, *slot)
         .hint("merge")
         .join(calls.withColumn("hour", floor_div(F.col("arrival_sec"), HOUR_SEC)).repartition(tasks, *slot), slot)
-        .where((F.abs(delay) <= max_delay_sec) & F.array_contains("services", F.col("service_id")))
-        .groupBy(*arrival)
-        .agg(F.min(F.struct(F.abs(delay), -delay, call))["call"].alias("call"))
+        .where(F.col("arrival_sec").between(start_sec, end_sec) & F.array_contains("services", F.col("service_id")))
+        .select(*_PERIOD, F.struct(due, "trip_id", "stop_sequence", "service_date").alias("call"))
     )
-    return located.join(nearest, arrival, "left").select(*located.columns, "call.*")
 
 
 def _both_ways(rows: DataFrame, one: Column, other: Column) -> DataFrame:

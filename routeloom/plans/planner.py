@@ -79,4 +79,4 @@ def match_estimates_to_trips(spark: SparkSession, data_dir: str, out_dir: str |
     matched = planner.match_arrivals(arrivals, stops, timetable, trip_details(spark, data_dir), days, feeds)
     call = [F.col("stop_id").alias("static_stop_id"), "trip_id", "stop_sequence", "service_date", "delay_sec"]
     path = f"{output_folder(spark, out_dir)}/matched_updates"
-    return write_table(matched.select(*update, *call), path, BY_FEED, ["snapshot_at", "entity_id"])
+    return write_table(matched.select(*update, *call), path, BY_FEED, ["snapshot_at", "entity_id"], in_ranges=True)
