@@ -143,7 +143,8 @@ def cumulative_distance(segments: DataFrame, compat: bool = False) -> DataFrame:
 
 def relation_points(ways: DataFrame, compat: bool = False) -> DataFrame:
     """The measured points of each relation, from its ways as stored."""
-    points = shape_points(orient_ways(ways, compat), compat)
+    # Left to the first window, the shuffle would also carry three copies of each way's endpoints.
+    points = shape_points(orient_ways(ways.repartition(*RELATION), compat), compat)
     return cumulative_distance(segment_distances(points, compat), compat).select(
         *RELATION,
         F.col("point.lat").alias("shape_pt_lat"),
