@@ -137,10 +137,13 @@ def expand_stop_times(heads: DataFrame, templates: DataFrame, compat: bool = Fal
     the sums wrap at 24:00, as legacy timetables did.
     """
     departures = heads.select(*TRIP, "template_id", "arrival_sec", "departure_sec").distinct()
+    # Unlike distinct(), this finds a template's copies in the shuffle and sort that the join needs anyway.
+    in_order = Window.partitionBy(*TEMPLATE).orderBy("stop_sequence", "stop_id", "offset_sec")
     offsets = (
         zero_first_offset(templates.where(F.col("stop_sequence").isNotNull()))
         .select(*TEMPLATE, "stop_sequence", "stop_id", "offset_sec")
-        .distinct()
+        .withColumn("is_copy", F.row_number().over(in_order) > F.rank().over(in_order))
+        .where(~F.col("is_copy"))
     )
     times = {name: add_offset(name, "offset_sec", compat) for name in TIMES}
     return departures.join(offsets, TEMPLATE).withColumns(times).select(*CALL)

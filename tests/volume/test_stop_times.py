@@ -9,7 +9,7 @@ from routeloom.operators.timetable import CALL
 from routeloom.plans.timetable import published_timetable
 from routeloom.sinks.gtfs import CALL_ORDER, sort_for_export
 from routeloom.workspace import stage
-from tests.comparison import physical_plan, recorded_plans, records
+from tests.comparison import physical_plan, recorded_plans, records, values
 
 
 def test_one_shuffle_serves_both_merging_and_spreading(spark, small_dir, as_if_large):
@@ -25,3 +25,14 @@ def test_trips_are_put_in_order_before_their_calls_are_spelled_out(spark, small_
     ordered = sort_for_export(published.in_trip_ranges(CALL_ORDER), "stop_times", in_ranges=True)
     assert "Generate inline" in physical_plan(ordered).partition("Exchange")[0]
     assert records(ordered.select(*CALL)) == records(sort_for_export(published.calls(), "stop_times").select(*CALL))
+
+
+def test_template_rows_are_shuffled_once_and_only_their_copies_are_dropped(table, as_if_large):
+    rows = [("T", 2, "B", "0:05"), ("T", 2, "B", "0:06"), ("T", 2, None, None), ("T", None, "C", "0:09")]
+    rows += [*rows, ("T", 2, "B", "00:05:00"), (None, 2, "B", "0:05")]
+    columns = ["template_id", "stop_sequence", "stop_id", "offset_time"]
+    templates = table("templates", *(dict(zip(columns, row)) for row in rows))
+    heads = table("trip_heads", *({"trip_id": "t", "template_id": t, "arrival_time": "1:00"} for t in ("T", "T", None)))
+    calls = timetable.expand_stop_times(timetable.timed_heads(heads), templates)
+    assert not re.search(r"Exchange .*offset_sec#", physical_plan(calls))
+    assert values(calls, "stop_sequence", "stop_id", "arrival_sec") == [(2, None, None), (2, "B", 3900), (2, "B", 3960)]
